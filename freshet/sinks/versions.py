@@ -1,0 +1,90 @@
+"""The numbered notes that say which Parquet folders make up a table.
+
+Overwriting Parquet in place shows readers half a write, and leaves half a write after a crash.
+So Spark writes every batch to a new folder, and one small note then makes it part of the table.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from datetime import datetime
+from typing import NamedTuple
+
+from freshet.paths import SharedPath
+from freshet.sinks.spec import TableSpec
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. A table takes one writer at a time."""
+
+
+class Part(NamedTuple):
+    """A folder with the files that one write made for one partition."""
+
+    folder: str
+    partition: str
+    files: int
+    size: int
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table as one commit left it.
+
+    `pending` holds upserted rows that still have to be folded into `parts`. `applied` has each
+    writer's last batch number, and `notes` whatever a job must remember together with the rows.
+    """
+
+    number: int
+    committed_at: datetime
+    operation: str
+    spec: TableSpec
+    batch: int | None = None
+    parts: tuple[Part, ...] = ()
+    pending: tuple[Part, ...] = ()
+    applied: dict[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+
+class VersionLog:
+    """The versions of one table, numbered from 0 without gaps."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+        self._newest: Version | None = None
+
+    def newest(self) -> Version | None:
+        """The last version committed by anyone, found by probing rather than listing them all."""
+        known = self._newest
+        number, step = known.number if known else -1, 1
+        while step:
+            if (self._folder / f"{number + step}.json").exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number >= 0 and (known is None or number > known.number):
+            known = self._newest = self.get(number)
+        return known
+
+    def get(self, number: int) -> Version:
+        note = self._folder.read_note(f"{number}.json")
+        if note is None:
+            raise LookupError(f"no version {number} in {self._folder}")
+        note["committed_at"] = datetime.fromisoformat(note["committed_at"])
+        note["spec"] = TableSpec.from_json(note["spec"])
+        for name in ("parts", "pending"):
+            note[name] = tuple(Part(*part) for part in note[name])
+        return Version(**note)
+
+    def add(self, version: Version) -> Version:
+        note = {
+            **vars(version),
+            "committed_at": version.committed_at.isoformat(),
+            "spec": version.spec.to_json(),
+        }
+        try:
+            self._folder.write_note(f"{version.number}.json", note)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{error} was committed by another writer") from error
+        self._newest = version
+        return version
