@@ -1,0 +1,21 @@
+"""Turning arrays of tokens into sparse vectors of a bounded length."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from freshet.operators.grouping import summarize
+
+
+def fit_vocabulary(rows: DataFrame, size: int, min_rows: str = "1") -> CountVectorizerModel | None:
+    """A transformer from `tokens` to `features` for the `size` commonest tokens; None if none.
+
+    `min_rows` is an expression of `token`. Ties are settled by the token, so that the same rows
+    always give the same model.
+    """
+    counts = summarize(rows.selectExpr("explode(tokens) AS token"), ["token"], "count(*) AS seen")
+    common = counts.where(f"seen >= {min_rows}").orderBy(F.desc("seen"), "token").limit(size)
+    tokens = [row.token for row in common.collect()]
+    if not tokens:
+        return None
+    return CountVectorizerModel.from_vocabulary(tokens, "tokens", "features", binary=True)
