@@ -7,10 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.runtime import materialize
+from freshet.runtime import concurrently, materialize
 
+# About one start in five ends in a poor local optimum, so the best of several is taken.
+_SEEDS = (1, 2, 3)
 
-def with_segments(rows: DataFrame, measures: Sequence[str], count: int, seed: int = 1) -> DataFrame:
+
+def with_segments(rows: DataFrame, measures: Sequence[str], count: int) -> DataFrame:
     """Add `segment`, from 0, by k-means over the `measures`, each scaled to unit variance."""
     rows = materialize(rows)
     moments = rows.selectExpr(*(f"array(avg({m}), stddev_pop({m}))" for m in measures)).first()
@@ -22,5 +25,9 @@ def with_segments(rows: DataFrame, measures: Sequence[str], count: int, seed: in
     if not scaled:
         return rows.selectExpr("*", "0 AS segment")
     points = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    starts = [
+        KMeans(k=count, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment") for seed in _SEEDS
+    ]
+    models = concurrently(rows.sparkSession, lambda start: start.fit(points), starts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")

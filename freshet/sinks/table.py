@@ -59,9 +59,12 @@ class Write:
 def apply_writes(writes: Iterable[Write]) -> None:
     """Write the files of several batches or tables side by side, and commit them in order.
 
-    A batch that its table already holds is skipped, and one without rows makes no version.
+    A write without rows makes no version. One that its table already holds is skipped, and so are
+    the earlier writes of the same batch: they were done too, though an empty one left no trace.
     """
-    due = [write for write in writes if not write.table.has_applied(write.batch)]
+    writes = list(writes)
+    done = {write.batch: n for n, write in enumerate(writes) if write.table.has_applied(write.batch)}
+    due = [write for n, write in enumerate(writes) if n > done.get(write.batch, -1)]
     if due:
         staged = concurrently(due[0].table.spark, lambda write: write.table._stage(write), due)
         for write, parts in zip(due, staged, strict=True):
