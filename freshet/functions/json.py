@@ -35,6 +35,7 @@ _UTC_TIME = literal(rf"^{_DAY}[ T]\d\d:\d\d:\d\d(\.\d+)?\z")
 _OFFSET_TIME = literal(rf"^{_DAY}[ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z")
 _WITHOUT_SECONDS = literal(r"^(.{16})(?!:)")
 _INTEGER = literal(r"^-?\d{1,12}\z")
+_QUOTED_BRACE = literal(r'"(\{|\\u007[bB])')
 
 # Epoch seconds of the years 1 to 9999.
 _EPOCH_SECONDS = "BETWEEN -62135596800 AND 253402300799"
@@ -131,10 +132,12 @@ def as_array(text: str) -> str:
 def array_objects(array: str) -> str:
     """The JSON text of each element of an array, with null in place of those that are no object.
 
-    Read as text, a string that holds an object looks like one; its variant tells them apart.
+    Read as text, a string that holds an object looks like one. Where there may be such a string, a
+    second parse tells them apart.
     """
     texts = f"from_json({array}, 'ARRAY<STRING>', {_READ_OPTIONS})"
-    variants = f"coalesce(from_json({array}, 'ARRAY<VARIANT>', {_READ_OPTIONS}), array())"
+    parsed = f"from_json({array}, 'ARRAY<VARIANT>', {_READ_OPTIONS})"
+    variants = f"coalesce(IF({array} RLIKE {_QUOTED_BRACE}, {parsed}, NULL), array())"
     is_object = (
         "startswith(element, '{') "
         "AND (parsed IS NULL OR try_cast(parsed AS STRUCT<any: VARIANT>) IS NOT NULL)"

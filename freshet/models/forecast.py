@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from freshet.operators.grouping import summarize
 
 # A series' level is its mean over these last weeks, unless the very last week lies more than this
-# many standard deviations of a count away from it. Then the series has shifted, and that week holds.
+# many standard deviations of a count away from it. Then it has shifted, and that week holds.
 LEVEL_WEEKS = 4
 SHIFT_DEVIATIONS = 3
 

@@ -39,8 +39,9 @@ def predict_outcome(
     """
     traits = (f"concat_ws('=', '{name}', string({value}))" for name, value in _TRAITS.items())
     tokens = f"array({', '.join(traits)}) AS tokens"
-    with cached(training.selectExpr(f"double({label}) AS label", tokens)) as examples:
-        size, mean, spread = examples.selectExpr("count(*)", "avg(label)", "var_pop(label)").first()
+    examples = training.selectExpr(f"double({label}) AS label", tokens)
+    with cached(examples) as size:
+        mean, spread = examples.selectExpr("avg(label)", "var_pop(label)").first()
         vocabulary = fit_vocabulary(examples, _MAX_FEATURES, _MIN_ROWS) if spread else None
         if vocabulary is None:
             return orders.withColumn("prediction", F.lit(mean or 0.0))

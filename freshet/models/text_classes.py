@@ -21,7 +21,8 @@ def predict_class(training: DataFrame, rows: DataFrame, text: str, label: str) -
     Equal texts get equal predictions. Without training rows the prediction is null.
     """
     words = f"regexp_extract_all(lower({text}), {_WORD}, 0) AS words"
-    with cached(summarize(training, [text, label], "double(count(*)) AS weight")) as examples:
+    examples = summarize(training, [text, label], "double(count(*)) AS weight")
+    with cached(examples):
         classes = StringIndexer(inputCol=label, outputCol="class_no").fit(examples)
         labels = classes.labels
         if not labels:

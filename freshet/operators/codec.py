@@ -31,14 +31,14 @@ def decode(
 def encode(
     rows: DataFrame, schema: StructType, key: str | None = None, serial: str | None = None
 ) -> DataFrame:
-    """Messages of `msg_key`, `msg_value` and `msg_serial` with the `schema` columns as JSON.
+    """Messages of `msg_key` and `msg_value`, which holds the `schema` columns as JSON.
 
-    `key` and `serial` are expressions; messages go unkeyed or unnumbered without them.
+    They go unkeyed without the expression `key`. `serial` adds `msg_serial`, their running number.
     """
     return rows.selectExpr(
         f"CAST(CAST({key or 'NULL'} AS STRING) AS BINARY) AS msg_key",
         f"CAST({json.to_object(schema)} AS BINARY) AS msg_value",
-        f"CAST({serial or 'NULL'} AS BIGINT) AS msg_serial",
+        *([f"CAST({serial} AS BIGINT) AS msg_serial"] if serial else []),
     )
 
 

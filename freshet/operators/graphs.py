@@ -90,7 +90,9 @@ def _flows(
     known = lookup_join(known, targets, ["target"], spread_by=["source"], at_most=edge_count)
     receivers = "IF(to_dead_end, array(concat('+', target), ''), array(concat('+', target)))"
     along_edges = known.selectExpr(
-        "concat('+', source) AS source", f"explode({receivers}) AS target", "weight / outflow AS share"
+        "concat('+', source) AS source",
+        f"explode({receivers}) AS target",
+        "weight / outflow AS share",
     )
     from_pool = nodes.selectExpr("''", "concat('+', node)", f"1 / {node_count}D")
     within_pool = nodes.sparkSession.range(1).selectExpr("''", "''", f"{dead_ends} / {node_count}D")

@@ -35,6 +35,14 @@ def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     return top_per_key(rows, keys, order, 1, rank="_rank").drop("_rank")
 
 
+def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows that agree in `keys` and are known to be copies.
+
+    Unlike `distinct`, this doesn't make Spark read and shuffle columns that go unused later.
+    """
+    return latest(rows, keys, [quoted(keys[0])])
+
+
 def latest_with_totals(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], counters: Sequence[str]
 ) -> DataFrame:

@@ -4,14 +4,12 @@ Values are compared as columns and never pasted into SQL, so a quote in an id is
 Many requests may ask for the same order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.operators.grouping import latest, summarize
 from freshet.operators.skew import lookup_join
 
-_RECENCY = "updated_time DESC NULLS LAST, order_id NULLS LAST, category NULLS LAST"
-
 
 def _ask(requests: DataFrame, answers: DataFrame, keys: list[str], at_most: int) -> DataFrame:
     return lookup_join(requests, answers, keys, "left", spread_by=["lookup_id"], at_most=at_most)
@@ -52,10 +50,9 @@ def count_matching(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
 def most_recent(orders: DataFrame, count: int) -> DataFrame:
     """The `count` most recently updated rows, numbered by `rank_no`, without a full sort."""
-    first = orders.orderBy(
-        F.desc_nulls_last("updated_time"), F.asc_nulls_last("order_id"), F.asc_nulls_last("category")
-    ).limit(count)
-    return first.selectExpr(f"row_number() OVER (ORDER BY {_RECENCY}) AS rank_no", "*")
+    recency = [F.desc_nulls_last("updated_time"), *map(F.asc_nulls_last, ("order_id", "category"))]
+    first = orders.orderBy(recency).limit(count)
+    return first.select(F.row_number().over(Window.orderBy(recency)).alias("rank_no"), "*")
 
 
 def answer_all(requests: DataFrame, orders: DataFrame) -> DataFrame:
@@ -68,9 +65,10 @@ def answer_all(requests: DataFrame, orders: DataFrame) -> DataFrame:
         "lookup_id", "lookup_kind", "product_name AS expected", f"explode_outer({ids}) AS order_id"
     )
     held = orders.selectExpr("order_id", "order_status", "product_name", "true AS found")
+    name_fits = "(lookup_kind != 'integrity' OR product_name = expected)"
     return summarize(
         _ask(asked, held, ["order_id"], asked.count()),
         ["lookup_id", "lookup_kind"],
-        "count_if(found AND (lookup_kind != 'integrity' OR product_name = expected)) AS order_count",
+        f"count_if(found AND {name_fits}) AS order_count",
         "max(IF(lookup_kind = 'status', order_status, NULL)) AS order_status",
     )

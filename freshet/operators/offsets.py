@@ -28,6 +28,11 @@ def _positions(messages: DataFrame) -> DataFrame:
     return messages.selectExpr(*PARTITION, "msg_offset", "msg_time").distinct()
 
 
+def _logs(positions: DataFrame, keys: list[str], bits: int) -> Sequences:
+    block = _block("msg_offset", bits)
+    return Sequences.in_chunks(positions, keys, ["msg_offset"], block, null_keys=False)
+
+
 def last_commits(commits: DataFrame) -> DataFrame:
     """Each consumer group's last commit per partition, even if it rewound."""
     return latest(commits, CONSUMER, ["commit_time", "commit_id"])
@@ -37,9 +42,7 @@ def offset_gaps(
     messages: DataFrame, fail_on_data_loss: bool = False, block_bits: int = BLOCK_BITS
 ) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
-    logs = Sequences.in_chunks(
-        _positions(messages), PARTITION, ["msg_offset"], _block("msg_offset", block_bits)
-    )
+    logs = _logs(_positions(messages), PARTITION, block_bits)
     gaps = (
         logs.annotate(before=previous("struct(msg_offset, msg_time)"))
         .rows()
@@ -139,9 +142,8 @@ def admission_plan(messages: DataFrame, batch_cap: int, block_bits: int = BLOCK_
     if batch_cap < 1:
         raise ValueError("batch_cap must be at least 1")
     backlog = messages.selectExpr("msg_partition", "msg_offset").distinct()
-    numbered = Sequences.in_chunks(
-        backlog, ["msg_partition"], ["msg_offset"], _block("msg_offset", block_bits)
-    ).annotate(i=running_sum("1"), n=group_sum("1"))
+    logs = _logs(backlog, ["msg_partition"], block_bits)
+    numbered = logs.annotate(i=running_sum("1"), n=group_sum("1"))
 
     # Doubles confuse close fractions in long partitions; 26 decimal places tell all apart.
     scaled = f"CAST(i AS DECIMAL(19, 0)) * {10**13}"
@@ -150,9 +152,8 @@ def admission_plan(messages: DataFrame, batch_cap: int, block_bits: int = BLOCK_
     )
     # Progress is spread evenly by construction, so equal slices of it hold equal numbers of rows.
     slices = (messages.count() >> block_bits) + 1
-    queue = Sequences.in_chunks(
-        progress, [], ["coarse", "fine", "msg_partition"], f"coarse DIV {10**13 // slices}"
-    )
+    turn, piece = ["coarse", "fine", "msg_partition"], f"coarse DIV {10**13 // slices}"
+    queue = Sequences.in_chunks(progress, [], turn, piece, null_keys=False)
     return summarize(
         queue.annotate(turn=running_sum("1")).rows(),
         [f"(turn - 1) DIV {batch_cap} AS batch_no", "msg_partition"],

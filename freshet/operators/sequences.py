@@ -86,6 +86,7 @@ class Sequences:
     order: Sequence[str]
     chunked: bool = False
     few_chunks: bool = False
+    null_keys: bool = True
 
     @classmethod
     def of(
@@ -121,13 +122,20 @@ class Sequences:
 
     @classmethod
     def in_chunks(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: str
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        chunk: str,
+        null_keys: bool = True,
     ) -> Sequences:
         """Cut every group where the expression `chunk` changes; it must rise with `order`.
 
-        This needs no sample, and suits dense numbers such as offsets. `keys` may be empty.
+        This needs no sample, and suits dense numbers such as offsets. `keys` may be empty. Ruling
+        out `null_keys` lets the chunks' summaries be joined on without another shuffle.
         """
-        return cls(rows.selectExpr("*", f"{chunk} AS _chunk"), keys, order, chunked=True)
+        chunks = rows.selectExpr("*", f"{chunk} AS _chunk")
+        return cls(chunks, keys, order, chunked=True, null_keys=null_keys)
 
     def annotate(self, **columns: Running) -> Sequences:
         """Add a column per window function."""
@@ -140,7 +148,11 @@ class Sequences:
         if not self.chunked:
             return replace(self, frame=frame)
 
-        frame = null_safe_join(frame, self._across_chunks(columns), [*self.keys, "_chunk"], "left")
+        across, on = self._across_chunks(columns), [*self.keys, "_chunk"]
+        if self.null_keys:
+            frame = null_safe_join(frame, across, on, "left")
+        else:
+            frame = frame.join(across, on, "left")
         merged = {
             name: F.expr(running.merged.format(within=name, across=f"_across_{name}"))
             for name, running in columns.items()

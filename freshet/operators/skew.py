@@ -5,6 +5,7 @@ usual lookup, rows against an aggregate per key, doesn't qualify, so hot keys ar
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import hash_sampled
 from freshet.functions.text import quoted
 from freshet.operators.grouping import summarize
+from freshet.runtime import cached
 
 # Inputs up to this many rows fit one task whatever their skew, and get the plain plan.
 SMALL_INPUT_SETTING = "spark.freshet.smallInputRows"
@@ -23,13 +25,22 @@ SLICE_ROWS = 500_000
 # The hard limit on the number of hot keys or cut points, and so on what is broadcast about them.
 MAX_SLICES = 100_000
 
-_SLICES_PER_CORE = 4
+_SLICES_PER_CORE = 16
 _SAMPLES_PER_SLICE = 16
 
 
+def is_small(spark: SparkSession, rows: int) -> bool:
+    return rows <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS)))
+
+
+def measured(rows: DataFrame, at_most: int) -> AbstractContextManager[int]:
+    """A bound on the number of `rows`: `at_most` if that is small, or else their cached count."""
+    return nullcontext(at_most) if is_small(rows.sparkSession, at_most) else cached(rows)
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int | None:
     """How many rows of one key a task should get; None when the input is too small to matter."""
-    if total_rows <= int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
+    if is_small(spark, total_rows):
         return None
     even_share = total_rows // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     return max(min(even_share, SLICE_ROWS), 2 * total_rows // MAX_SLICES, 1)
@@ -53,6 +64,7 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     at_most: int,
+    lookup_at_most: int | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to `lookup`, which has few rows per key.
@@ -62,7 +74,8 @@ def lookup_join(
     alone, so a retried task deals its rows the same way.
 
     `how` is inner, left, left_semi or left_anti. `at_most` bounds the number of `rows`; the size
-    of the table they come from will do.
+    of the table they come from will do. If `lookup_at_most` shows that `lookup` is small, it is
+    broadcast and `rows` aren't shuffled at all.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -71,6 +84,8 @@ def lookup_join(
     per_slice = slice_rows(rows.sparkSession, at_most)
     if per_slice is None:
         return join(rows, lookup, list(keys))
+    if lookup_at_most is not None and is_small(rows.sparkSession, lookup_at_most):
+        return join(rows, F.broadcast(lookup), list(keys))
 
     spread = [quoted(name) for name in spread_by]
     names = [quoted(key) for key in keys]

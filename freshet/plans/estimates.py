@@ -65,7 +65,8 @@ def approx_key_presence(
     """Tell sure inserts from possible updates with a Bloom filter of the stored order ids."""
     stored_keys = sketches.bloom_filter(read_stored(spark, data_dir), "order_id")
     summary = save(stored_keys, work_folder(spark, work_dir) / "key_summary")
-    return sketches.might_contain(summary, read_changes(spark, data_dir), "order_id", "maybe_stored")
+    changes = read_changes(spark, data_dir)
+    return sketches.might_contain(summary, changes, "order_id", "maybe_stored")
 
 
 def order_history_sample(

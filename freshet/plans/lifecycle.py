@@ -48,6 +48,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .rows()
     )
     stay = seconds_between("entered", "updated_time")
+    exits = "sum(transitions) OVER (PARTITION BY from_status)"
     return summarize(
         transitions,
         ["from_status", "status AS to_status"],
@@ -55,7 +56,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         "count(DISTINCT order_id) AS orders",
         f"avg({stay}) AS mean_seconds",
         f"max({stay}) AS max_seconds",
-    ).selectExpr("*", "transitions / sum(transitions) OVER (PARTITION BY from_status) AS exit_share")
+    ).selectExpr("*", f"transitions / {exits} AS exit_share")
 
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:

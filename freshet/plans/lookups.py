@@ -1,10 +1,12 @@
 """Jobs that answer the logged requests from the order table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.functions.text import literal
 from freshet.operators import lookups
 from freshet.operators.changes import IS_VERSION
+from freshet.operators.skew import is_small
 from freshet.operators.temporal import greatest_as_of
 from freshet.sources.tables import read_changes, read_stored, read_table
 
@@ -42,9 +44,13 @@ def status_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = _requests(spark, data_dir, "status")
     changes = read_changes(spark, data_dir)
+    asked, held = requests.count(), changes.count()
     versions = changes.where(IS_VERSION).selectExpr(
         "order_id", "arrival_time", "updated_time", "change_id", "order_status"
     )
+    if is_small(spark, asked):
+        wanted = requests.selectExpr("order_id").distinct()
+        versions = versions.join(F.broadcast(wanted), "order_id", "left_semi")
     version = "struct(updated_time, change_id, order_status)"
     facts = versions.distinct().selectExpr(
         "order_id",
@@ -58,7 +64,7 @@ def status_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         facts,
         key="order_id",
         question_id="lookup_id",
-        at_most=2 * changes.count() + requests.count(),
+        at_most=2 * held + asked,
     )
     return answers.selectExpr(
         "lookup_id",

@@ -17,11 +17,11 @@ from freshet.operators.cleaning import (
 from freshet.operators.codec import classify_payloads, decode, flatten
 from freshet.operators.payloads import member_census
 from freshet.runtime import work_folder
-from freshet.schemas import CHANGE, ORDER, ORDER_EXTENSIONS, ORDER_FIELDS, ORDER_TOPIC, record
+from freshet.schemas import CHANGE, ORDER, ORDER_EXTENSIONS, ORDER_FIELDS, record
 from freshet.sinks.table import save, save_all
 from freshet.sources.json_files import load_files, read_folder, split_files
 from freshet.sources.replay import stream_whole
-from freshet.sources.tables import on_topics, read_changes, read_for_parsing, read_table
+from freshet.sources.tables import read_changes, read_order_files, read_order_topic, read_table
 from freshet.streaming.job import StreamJob
 
 _POSITION = ["msg_partition", "msg_offset"]
@@ -35,8 +35,7 @@ def payload_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_decode(spark: SparkSession, data_dir: str, schema: StructType = ORDER) -> DataFrame:
     """Decode every message of the order topic into typed columns, unreadable ones into nulls."""
-    messages = read_for_parsing(spark, data_dir, "order_messages").where(on_topics(ORDER_TOPIC))
-    return decode(messages, schema, keep=_POSITION)
+    return decode(read_order_topic(spark, data_dir), schema, keep=_POSITION)
 
 
 def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +61,7 @@ def json_array_load(
 
     The files come from the `order_files` table, or from the folder `files_dir` if that is given.
     """
-    if files_dir is None:
-        files = read_for_parsing(spark, data_dir, "order_files")
-    else:
-        files = read_folder(spark, files_dir)
+    files = read_folder(spark, files_dir) if files_dir else read_order_files(spark, data_dir)
     loaded = load_files(split_files(files), ORDER)
     save(loaded.unreadable, work_folder(spark, work_dir) / "unreadable")
     return loaded.records.drop("element_no")
@@ -98,5 +94,4 @@ def processor_chain(
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the members and JSON types that producers really send, declared or not."""
-    messages = read_for_parsing(spark, data_dir, "order_messages")
-    return member_census(messages.where(on_topics(ORDER_TOPIC)), ORDER)
+    return member_census(read_order_topic(spark, data_dir), ORDER)

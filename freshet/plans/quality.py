@@ -12,6 +12,7 @@ from freshet.operators.grouping import summarize
 from freshet.operators.quantiles import exact_quantiles
 from freshet.operators.sequences import Sequences, max_before, previous
 from freshet.operators.skew import lookup_join
+from freshet.runtime import materialize
 from freshet.schemas import DOUBLE, ORDER, ORDER_FIELDS, TEXT, TIME
 from freshet.sources.tables import read_changes
 
@@ -40,7 +41,7 @@ def overwrite_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(held) AS rows_held",
         "max(struct(updated_time, change_id, category, held)) AS newest",
     )
-    problem = "CASE WHEN rows_held = 0 THEN 'lost' WHEN newest.held THEN 'duplicated' ELSE 'stale' END"
+    problem = "IF(rows_held = 0, 'lost', IF(newest.held, 'duplicated', 'stale'))"
     return orders.where("NOT (rows_held = 1 AND newest.held)").selectExpr(
         "order_id", f"{problem} AS problem", "rows_held", "newest.change_id", "newest.category"
     )
@@ -69,11 +70,29 @@ def stale_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find versions of an order that share an update time but differ in content."""
+    """Find versions of an order that share an update time but differ in content.
+
+    Conflicts are rare, so they are first located by a hash of each image. Only their own rows are
+    then shuffled whole and compared field by field.
+    """
     version = ["order_id", "updated_time"]
     image = sorted(set(ORDER_FIELDS) - set(version))
+    changes = read_changes(spark, data_dir)
+    digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in image)})"
+    versions = changes.where(IS_VERSION).selectExpr("*", f"{digest} AS digest")
+    compared = summarize(versions, version, "min(digest) != max(digest) AS differs")
+    conflicts = materialize(compared.where("differs"))
+    rivals = lookup_join(
+        versions,
+        conflicts,
+        version,
+        "left_semi",
+        spread_by=["change_id"],
+        at_most=changes.count(),
+        lookup_at_most=conflicts.count(),
+    )
     images = summarize(
-        read_changes(spark, data_dir).where(IS_VERSION),
+        rivals,
         [*version, *image],
         "count(DISTINCT change_id) AS changes",
         "max(change_id) AS change_id",
@@ -111,9 +130,9 @@ def category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each field's missing, blank and distinct values per batch, to spot a bad producer."""
     changes = read_changes(spark, data_dir).drop("arrival_time").distinct()
-    cells = ", ".join(map(_profile_cell, ORDER))
+    cells = f"stack({len(ORDER)}, {', '.join(map(_profile_cell, ORDER))})"
     values = summarize(
-        changes.selectExpr("batch_id", f"stack({len(ORDER)}, {cells}) AS (field_name, text, blank)"),
+        changes.selectExpr("batch_id", f"{cells} AS (field_name, text, blank)"),
         ["batch_id", "field_name", "text", "blank"],
         "count(*) AS weight",
     )

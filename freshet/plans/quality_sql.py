@@ -42,7 +42,9 @@ STALE_CHANGE_REPORT = f"""
 """
 
 _IMAGE = sorted(set(ORDER_FIELDS) - {"order_id", "updated_time"})
-_DIFFERING = ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in _IMAGE)
+_DIFFERING = ", ".join(
+    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in _IMAGE
+)
 
 VERSION_CONFLICTS = f"""
     SELECT order_id, updated_time, count(*) AS changes,

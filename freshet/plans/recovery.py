@@ -19,7 +19,14 @@ from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table, Write, apply_writes, save
 from freshet.sources.json_files import load_files, split_files
 from freshet.sources.replay import REPLAY_BATCHES, Deliveries
-from freshet.sources.tables import on_topics, read_for_parsing, read_table, table_path
+from freshet.sources.tables import (
+    on_topics,
+    read_order_files,
+    read_order_topic,
+    read_table,
+    spread_for_parsing,
+    table_path,
+)
 from freshet.sources.topic_folder import TopicFolder, to_offsets
 from freshet.streaming.job import StreamJob
 
@@ -145,10 +152,11 @@ def order_replay_merge(
     reached = summarize(
         unread, PARTITION, f"{literal(group)} AS group_name", "max(msg_offset) + 1 AS next_offset"
     )
+    spread = spread_for_parsing(unread, table_path(data_dir, "order_messages"), uneven=True)
     apply_writes(
         [
             initial_load(table, data_dir),
-            Write(table, "upsert", decode(unread, ORDER, keep=_POSITION)),
+            Write(table, "upsert", decode(spread, ORDER, keep=_POSITION)),
             Write(positions, "upsert", reached, unique=True),
         ]
     )
@@ -161,7 +169,8 @@ def order_file_backfill(
     """Restore missing and stale orders from exported files; what is unfit goes to `quarantine`."""
     folder = work_folder(spark, work_dir)
     table = Table.ensure(spark, folder / "orders", _BACKFILLED_ORDERS)
-    with cached(split_files(read_for_parsing(spark, data_dir, "order_files"))) as files:
+    files = split_files(read_order_files(spark, data_dir))
+    with cached(files):
         loaded = load_files(files, ORDER)
         orders = clean_orders(loaded.records)
         unfit = orders.where(REJECTED).unionByName(
@@ -187,8 +196,8 @@ def dead_letter_redrive(
     They go to the table `redriven`; dead letters that yield nothing are kept in `unrecovered`.
     """
     folder = work_folder(spark, work_dir)
-    messages = read_for_parsing(spark, data_dir, "order_messages").where(on_topics(ORDER_TOPIC))
-    with cached(dead_letters(messages, "order_id")) as letters:
+    letters = dead_letters(read_order_topic(spark, data_dir), "order_id")
+    with cached(letters):
         recovered = recover(letters, ORDER, "order_id", keep=_POSITION).selectExpr(
             "*",
             "CAST(order_id AS BINARY) AS msg_key",

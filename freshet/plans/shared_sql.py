@@ -121,9 +121,8 @@ def cleaned(rows: str) -> str:
     """The orders in `rows` with trimmed text and `reject_reason`."""
     texts = ("order_id", "user_id", "product_id", "product_name", "category", "order_status")
     trims = ", ".join(f"nullif(trim({name}, ' '), '') AS {name}" for name in texts)
-    return (
-        f"(SELECT *, {REJECT_REASON} AS reject_reason FROM (SELECT * REPLACE ({trims}) FROM {rows}))"
-    )
+    trimmed = f"(SELECT * REPLACE ({trims}) FROM {rows})"
+    return f"(SELECT *, {REJECT_REASON} AS reject_reason FROM {trimmed})"
 
 
 def merged_into_stored(incoming: str, order: str) -> str:

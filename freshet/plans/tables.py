@@ -162,11 +162,13 @@ def upsert_change_feed(
 ) -> DataFrame:
     """Write the inserts and updates that upserting each batch makes, with old and new values.
 
-    The feed is a Parquet folder partitioned by `batch_id`, so a reader can start at any batch.
+    The table `change_feed` is partitioned by `batch_id`, so a reader can start at any batch.
     """
     offered = latest_in_batch(read_changes(spark, data_dir).where("order_id IS NOT NULL"))
     # After that reduction an order has one row per batch at most, however hot it is.
-    earlier = "PARTITION BY order_id ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = (
+        "PARTITION BY order_id ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     change = "struct(updated_time, change_id, order_status, category)"
     feed = (
         offered.selectExpr("*", f"{change} AS new", f"max({change}) OVER ({earlier}) AS old")

@@ -28,7 +28,8 @@ KEYED_UPSERT = merged_into_stored("order_changes", NEWEST_CHANGE)
 BATCH_AUDIT = f"""
     WITH written AS (
         SELECT batch_id, category, count(*) AS added,
-            lag(count(*), 1, 0) OVER (PARTITION BY category ORDER BY batch_id NULLS FIRST) AS removed
+            lag(count(*), 1, 0) OVER (PARTITION BY category ORDER BY batch_id NULLS FIRST)
+                AS removed
         FROM (FROM {LATEST_IN_BATCH} UNION ALL BY NAME FROM stored_orders)
         GROUP BY batch_id, category
     ),

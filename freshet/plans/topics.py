@@ -10,8 +10,9 @@ from freshet.functions.time import utc_date
 from freshet.operators import offsets
 from freshet.operators.changes import split_batches
 from freshet.operators.codec import decode, encode
+from freshet.operators.grouping import drop_repeats
 from freshet.runtime import work_folder
-from freshet.schemas import ORDER, ORDER_FIELDS, ORDER_TOPIC, RETRY_TOPIC
+from freshet.schemas import ORDER, ORDER_TOPIC, RETRY_TOPIC
 from freshet.sources.subscription import DEFAULT_BATCH_CAP, Offsets, Subscription
 from freshet.sources.tables import on_topics, read_changes, read_table, table_path
 from freshet.sources.topic_folder import Publisher, TopicFolder
@@ -24,7 +25,7 @@ def change_sends(changes: DataFrame) -> list[tuple[int, DataFrame]]:
     """A send per batch, with each distinct change as a message keyed by its order."""
     sends = []
     for number, rows in split_batches(changes):
-        distinct = rows.selectExpr("change_id", *ORDER_FIELDS).distinct()
+        distinct = drop_repeats(rows, ["change_id", "order_id"])
         sends.append((number, encode(distinct, ORDER, key="order_id", serial="change_id")))
     return sends
 

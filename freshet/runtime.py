@@ -29,6 +29,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this a cached plan keeps all of its shuffle partitions, however few rows they hold.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _scope_lock = threading.Lock()
 _scope_depth: Counter = Counter()
 _scope_saved: dict = {}
@@ -67,11 +70,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors' cache for the length of the block."""
-    rows.persist()
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep `rows` in the executors' cache for the length of the block, which gets their number.
+
+    The cache is filled up front; jobs that raced to fill it would each compute the rows.
+    """
+    with scoped_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows
+        yield rows.count()
     finally:
         rows.unpersist()
 

@@ -114,9 +114,7 @@ def repair(table: Table, quarantine: Table, key: str, version: str) -> None:
     quarantine.append(surplus, attempt)
 
     if quarantine.has_applied(attempt):
-        saved = quarantine.refresh()
-        earlier = set(quarantine.version(saved.number - 1).parts)
-        removed = quarantine.scan(sorted(set(saved.parts) - earlier), saved.spec)
+        removed = quarantine.last_added()
         places = removed.selectExpr(f"{quoted(key)} AS _key", f"{quoted(partition)} AS _partition")
         same_place = F.expr(f"{quoted(key)} <=> _key AND {quoted(partition)} <=> _partition")
         table.rewrite_partitions(
@@ -187,7 +185,7 @@ def changes_between(table: Table, old: Version, new: Version) -> DataFrame:
         )
         for version, side in ((old, "before"), (new, "after"))
     )
-    kind = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    kind = "IF(before IS NULL, 'insert', IF(after IS NULL, 'delete', 'update'))"
     return (
         before.join(after, list(keys), "full")
         .where("NOT (before <=> after)")

@@ -11,11 +11,13 @@ each time would make its cost grow with the table. Readers merge the pending bat
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.functions.text import quoted
@@ -27,6 +29,7 @@ from freshet.sinks.versions import Part, Version, VersionLog
 
 MIB = 1024 * 1024
 TARGET_FILE_BYTES = 128 * MIB
+_SHUFFLE_BYTES_PER_FILE_BYTE = 3
 
 # Pending upserts are folded in at this share of the table's size, but not below one full file.
 PENDING_SHARE = 0.1
@@ -43,8 +46,9 @@ _WRITE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Write:
-    """Rows on their way into a table. `notes` are committed together with them.
+    """Rows on their way into a table.
 
+    `notes` is given the rows as written, and returns what to remember in the same commit.
     `unique` promises that an upsert has one row per key already, which saves its shuffle.
     """
 
@@ -52,7 +56,7 @@ class Write:
     mode: Literal["append", "overwrite_partitions", "replace", "upsert"]
     rows: DataFrame
     batch: Batch | None = None
-    notes: dict | None = None
+    notes: Callable[[DataFrame], dict] | None = None
     unique: bool = False
 
 
@@ -63,7 +67,9 @@ def apply_writes(writes: Iterable[Write]) -> None:
     the earlier writes of the same batch: they were done too, though an empty one left no trace.
     """
     writes = list(writes)
-    done = {write.batch: n for n, write in enumerate(writes) if write.table.has_applied(write.batch)}
+    done = {
+        write.batch: n for n, write in enumerate(writes) if write.table.has_applied(write.batch)
+    }
     due = [write for n, write in enumerate(writes) if n > done.get(write.batch, -1)]
     if due:
         staged = concurrently(due[0].table.spark, lambda write: write.table._stage(write), due)
@@ -127,6 +133,26 @@ class Table:
         version = version or self.refresh()
         return _live(self._merged(version, version.parts), version.spec)
 
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows whose partition column has one of the `values`.
+
+        Other partitions aren't opened, unless a pending upsert may have moved keys out of them.
+        """
+        version = self.refresh()
+        column = StructType([version.spec.schema[version.spec.partition_by]])
+        names = self.partitions_of(small_frame(self.spark, ([value] for value in values), column))
+        parts = [part for part in version.parts if version.pending or part.partition in names]
+        rows = _live(self._merged(version, parts), version.spec)
+        return rows.where(F.expr(partition_name(version.spec)).isin(names))
+
+    def last_added(self) -> DataFrame:
+        """The rows of the newest batch that was appended."""
+        version = self.refresh()
+        while version.number > 0 and version.operation != "append":
+            version = self.version(version.number - 1)
+        earlier = self.version(version.number - 1).parts if version.number else ()
+        return self.scan(_swap(version.parts, earlier, ()), version.spec)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current row of each key in `keys`. Only those keys' rows are shuffled and merged."""
         version = self.refresh()
@@ -187,7 +213,8 @@ class Table:
             moved = self.scan(affected, spec).join(changes, list(spec.keys), "left_semi")
             names = self.partitions_of(changes.unionByName(moved))
             affected = [part for part in affected if part.partition in names]
-        written = self.write_parts(self._merged(version, affected), spec)
+        with self._tasks_sized_for([*affected, *version.pending]):
+            written = self.write_parts(self._merged(version, affected), spec)
         return self.commit(
             version, "consolidate", parts=_swap(version.parts, affected, written), pending=()
         )
@@ -199,7 +226,8 @@ class Table:
         version = self.consolidate()
         affected = [part for part in version.parts if part.partition in names]
         if affected:
-            written = self.write_parts(change(self.scan(affected, version.spec)), version.spec)
+            with self._tasks_sized_for(affected):
+                written = self.write_parts(change(self.scan(affected, version.spec)), version.spec)
             self.commit(version, "rewrite", parts=_swap(version.parts, affected, written))
 
     def write_parts(
@@ -242,6 +270,13 @@ class Table:
         )
         return self._log.add(version)
 
+    def _tasks_sized_for(self, parts: Sequence[Part]) -> AbstractContextManager:
+        """While `parts` are rewritten, aim at full files, or smaller ones if cores would idle."""
+        even_share = sum(part.size for part in parts) // self.spark.sparkContext.defaultParallelism
+        task_bytes = _SHUFFLE_BYTES_PER_FILE_BYTE * min(max(even_share, MIB), TARGET_FILE_BYTES)
+        setting = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
+        return scoped_settings(self.spark, setting)
+
     def _merged(self, version: Version, parts: Sequence[Part]) -> DataFrame:
         """The rows of `parts` with the version's pending upserts applied."""
         spec = version.spec
@@ -282,8 +317,9 @@ class Table:
             touched = {part.partition for part in written} if write.mode != "append" else ()
             dropped = [part for part in base.parts if part.partition in touched]
             changes = {"parts": _swap(base.parts, dropped, written)}
-        notes = {**base.notes, **(write.notes or {})}
-        self._limit_pending(self.commit(base, write.mode, write.batch, notes=notes, **changes))
+        if write.notes:
+            changes["notes"] = {**base.notes, **write.notes(self.scan(written, base.spec))}
+        self._limit_pending(self.commit(base, write.mode, write.batch, **changes))
 
     def _limit_pending(self, version: Version) -> None:
         """Keep what readers have to merge small, at a cost proportional to what was upserted."""

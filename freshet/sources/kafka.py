@@ -47,18 +47,15 @@ class KafkaBroker:
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Send encoded messages, acknowledged by all replicas, at least once each.
 
-        Tasks send side by side, so a key's messages may overtake one another. Each carries its
-        serial number, by which consumers can put them in order.
+        Tasks send side by side, so a key's messages may overtake one another. Consumers can put
+        them in order by `msg_serial`, which goes along as a header if the messages have it.
         """
         header = (
             f"named_struct('key', '{SERIAL_HEADER}', "
             "'value', CAST(CAST(msg_serial AS STRING) AS BINARY))"
         )
-        records = messages.selectExpr(
-            "msg_key AS key",
-            "msg_value AS value",
-            f"IF(msg_serial IS NULL, NULL, array({header})) AS headers",
-        )
+        headers = [f"array({header}) AS headers"] if "msg_serial" in messages.columns else []
+        records = messages.selectExpr("msg_key AS key", "msg_value AS value", *headers)
         options = {"topic": topic, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
         records.write.format("kafka").options(**self._options(options)).mode("append").save()
 

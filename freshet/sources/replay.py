@@ -12,9 +12,12 @@ from freshet.schemas import TABLES
 from freshet.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+_USUAL_PORTIONS = 8
 
 _STAGED_NOTE = "staged.json"
-_FILES_PER_BATCH = 4
+
+# A batch gets a file per core, unless the files would hold fewer rows than this.
+_MIN_FILE_ROWS = 5000
 
 
 def stream_files(
@@ -69,9 +72,8 @@ def split_table(
 
     note = folder.read_note(_STAGED_NOTE)
     if note is None:
-        total = rows.count()
-        per_batch = max(min(_FILES_PER_BATCH, total // batches), 1)
-        per_file = max(math.ceil(total / (batches * per_batch)), 1)
+        batch_rows = max(math.ceil(rows.count() / batches), 1)
+        per_file = min(_file_rows(spark, batch_rows), batch_rows)
         target = folder.unique_child("files")
         rows.write.option("maxRecordsPerFile", per_file).parquet(str(target))
         note = [str(target), math.ceil(len(target.names()) / batches), per_file]
@@ -79,6 +81,10 @@ def split_table(
     return FileSet(SharedPath(spark, note[0]), *note[1:])
 
 
+def _file_rows(spark: SparkSession, batch_rows: int) -> int:
+    return max(math.ceil(batch_rows / spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -107,7 +113,9 @@ class Deliveries:
         if waiting is None:
             waiting = str(folder.unique_child("waiting"))
             numbered = rows.selectExpr("*", f"CAST({by} AS BIGINT) AS delivery")
-            numbered.write.partitionBy("delivery").parquet(waiting)
+            per_file = _file_rows(rows.sparkSession, rows.count() // _USUAL_PORTIONS)
+            writer = numbered.write.option("maxRecordsPerFile", per_file)
+            writer.partitionBy("delivery").parquet(waiting)
             folder.write_note(_STAGED_NOTE, waiting)
         self._waiting = SharedPath(rows.sparkSession, waiting)
 

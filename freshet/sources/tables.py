@@ -5,9 +5,10 @@ from pyspark.sql.types import StructType
 
 from freshet.functions.text import literal
 from freshet.paths import SharedPath
-from freshet.schemas import TABLES
+from freshet.schemas import ORDER_TOPIC, TABLES
 
 _MIN_BYTES_PER_CORE = 4 * 1024 * 1024
+_UNEVEN_FACTOR = 32
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,16 +30,29 @@ def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_orders")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON text, spread over the cores if it is too small for its scan to use them.
+def spread_for_parsing(rows: DataFrame, path: str, uneven: bool = False) -> DataFrame:
+    """Rows of JSON text from the table at `path`, shuffled if its scan would leave cores idle.
 
-    Such text compresses tenfold, so a few row groups can hold minutes of parsing. A large table
-    is returned as it is, without a shuffle.
+    Such text compresses tenfold, so a few row groups can hold minutes of parsing. Rows are `uneven`
+    when a filter leaves them in a stretch of the table. A large table is never shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    _, size = SharedPath(spark, table_path(data_dir, name)).usage()
-    return rows.repartition(cores) if size < cores * _MIN_BYTES_PER_CORE else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    _, size = SharedPath(rows.sparkSession, path).usage()
+    enough = cores * _MIN_BYTES_PER_CORE * (_UNEVEN_FACTOR if uneven else 1)
+    return rows.repartition(cores) if size < enough else rows
+
+
+def read_order_topic(spark: SparkSession, data_dir: str, where: str | None = None) -> DataFrame:
+    """The messages of the order topic, or those that meet `where`, ready to be parsed."""
+    messages = read_table(spark, data_dir, "order_messages").where(on_topics(ORDER_TOPIC))
+    path = table_path(data_dir, "order_messages")
+    return spread_for_parsing(messages.where(where or "true"), path, uneven=where is not None)
+
+
+def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported order files, ready to be parsed."""
+    files = read_table(spark, data_dir, "order_files")
+    return spread_for_parsing(files, table_path(data_dir, "order_files"))
 
 
 def on_topics(*topics: str) -> str:

@@ -47,7 +47,7 @@ class WindowActivity:
             f"{AMOUNT} AS amount",
         )
         counted = (
-            drop_copies(timed, ["change_id"], lane="spark_partition_id()")
+            drop_copies(timed, "change_id")
             .groupBy(F.window("updated_time", length, slide), "category")
             .agg(
                 F.expr("count(*) AS changes"),

@@ -1,20 +1,25 @@
 """Dropping copies from a stream, however far apart they arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-_LANES = 64
 
-
-def drop_copies(stream: DataFrame, keys: Sequence[str], lane: str) -> DataFrame:
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     """Pass on the first row of each key, remembering the keys in the state store.
 
-    Streaming deduplication has no partial step, so a flood of one key would all go to one task. A
-    first pass per key and `lane`, an integer that varies among copies, lets only a few through.
+    Streaming deduplication has no partial step, so a flood of one key would all go to one task.
+    Copies are therefore thinned out before the shuffle, within each Arrow batch of rows.
     """
-    laned = stream.selectExpr("*", f"pmod({lane}, {_LANES}) AS _lane")
-    return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+
+    # Defined in place, so that executors need only Arrow to run it.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.take(pc.index_in(rows[key].unique(), value_set=rows[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:
@@ -22,5 +27,5 @@ def distinct_payloads(messages: DataFrame) -> DataFrame:
     digested = messages.where("msg_value IS NOT NULL").selectExpr(
         "*", "unhex(sha2(msg_value, 256)) AS _digest"
     )
-    passed = drop_copies(digested, ["_digest"], lane="spark_partition_id()")
+    passed = drop_copies(digested, "_digest")
     return passed.selectExpr("* EXCEPT (_digest)", "lower(hex(_digest)) AS value_sha256")

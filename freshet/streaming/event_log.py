@@ -1,46 +1,54 @@
 """A table of past events that a streaming job can look into around the times of a batch."""
 
-from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
+from freshet.functions.time import to_micros
 from freshet.operators.skew import lookup_join
 from freshet.paths import SharedPath
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table, Write, apply_writes
 
-_ROWS = "rows_offered"
-
 
 class EventLog:
-    """Events that each have a `key` and a `time`, kept in `path` for as long as late ones matter.
+    """The events of a stream, which have a `key` and an `updated_time`, kept in `path`.
 
-    A state store would hold all of a key's events in one task. Here they are rows of a table, and
-    a hot key's are spread like any others.
+    A state store would hold all of a key's events in one task. Here they are rows of a table, asked
+    for by key and slot of time, so a batch shuffles only the events near its own.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: SharedPath, schema: StructType, key: str, time: str
-    ):
-        self._table = Table.ensure(spark, path, TableSpec(schema))
-        self._columns: Sequence[str] = schema.fieldNames()
+    def __init__(self, events: DataFrame, path: SharedPath, key: str, slot_length: timedelta):
+        self._table = Table.ensure(events.sparkSession, path, TableSpec(events.schema))
+        self._columns = events.columns
         self._key = key
-        self._time = time
+        self._slot_micros = to_micros(slot_length)
 
     @property
     def size(self) -> int:
-        """An upper bound on the number of events."""
-        return self._table.refresh().notes.get(_ROWS, 0)
-
-    def add(self, events: DataFrame, batch: Batch) -> None:
-        notes = {_ROWS: self.size + events.count()}
-        apply_writes([Write(self._table, "append", events, batch, notes)])
-
-    def within(self, spans: DataFrame) -> DataFrame:
-        """The distinct events from `span_start` to `span_end` of each key, which has one span."""
-        events = lookup_join(
-            self._table.read(), spans, [self._key], spread_by=self._columns, at_most=self.size
+        """The number of events, counting those again that came in several batches."""
+        return self._table.refresh().notes.get("events", 0)
+
+    def slot(self, time: str) -> str:
+        """The expression for the slot that a time falls into."""
+        return f"(unix_micros({time}) DIV {self._slot_micros})"
+
+    def add(self, events: DataFrame, batch: Batch) -> DataFrame | None:
+        """Store a batch's events and return them as stored; None if there are none."""
+
+        def notes(stored: DataFrame) -> dict:
+            return {"events": self.size + stored.count()}
+
+        apply_writes([Write(self._table, "append", events.distinct(), batch, notes)])
+        return self._table.last_added() if self._table.has_applied(batch) else None
+
+    def in_slots(self, slots: DataFrame, at_most: int) -> DataFrame:
+        """The events joined to `slots`, which has `at_most` rows, one per key and `slot`."""
+        return lookup_join(
+            self._table.read().selectExpr("*", f"{self.slot('updated_time')} AS slot"),
+            slots,
+            [self._key, "slot"],
+            spread_by=self._columns,
+            at_most=self.size,
+            lookup_at_most=at_most,
         )
-        inside = events.where(f"{self._time} BETWEEN span_start AND span_end")
-        return inside.distinct()

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from freshet.functions.orders import STATUS
 from freshet.functions.time import seconds_between, shifted
 from freshet.operators.changes import IS_VERSION
-from freshet.operators.grouping import summarize
 from freshet.operators.sequences import Sequences, following
+from freshet.operators.skew import measured
 from freshet.paths import SharedPath
-from freshet.runtime import cached
 from freshet.schemas import DOUBLE, TEXT, TIME, record
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table, Write, apply_writes
@@ -40,7 +39,7 @@ class FulfilmentMatches:
             "order_id", "updated_time", f"{STATUS} = 'shipped' AS is_shipment"
         )
         self._deadline = deadline
-        self._log = EventLog(spark, folder / "events", events.schema, "order_id", "updated_time")
+        self._log = EventLog(events, folder / "events", "order_id", slot_length=deadline)
         self._matches = Table.ensure(spark, folder / "matches", _MATCHES)
         self.job = StreamJob.for_each_batch(events, self._handle, folder / "checkpoint")
 
@@ -48,30 +47,31 @@ class FulfilmentMatches:
         return self._matches.read()
 
     def _handle(self, events: DataFrame, batch: Batch) -> None:
-        with cached(events.distinct()) as arrived:
-            self._log.add(arrived, batch)
-            spans = summarize(
-                arrived,
-                ["order_id"],
-                f"{shifted('min(updated_time)', -self._deadline)} AS span_start",
-                f"{shifted('max(updated_time)', self._deadline)} AS span_end",
-            )
-            lines = Sequences.of(
-                self._log.within(spans),
-                ["order_id"],
-                ["updated_time", "is_shipment"],
-                at_most=self._log.size,
-            )
-            in_time = f"shipment <= {shifted('updated_time', self._deadline)}"
-            matches = (
-                lines.annotate(shipment=following("IF(is_shipment, updated_time, NULL)"))
-                .rows()
-                .where("NOT is_shipment")
-                .selectExpr(
-                    "order_id",
-                    "updated_time AS paid_time",
-                    f"IF({in_time}, shipment, NULL) AS shipped_time",
-                    f"{seconds_between('paid_time', 'shipped_time')} AS wait_seconds",
-                )
+        arrived = self._log.add(events, batch)
+        if arrived is None:
+            return
+        # A slot is as long as the deadline, so an event's partners lie in its own or the next one.
+        own = self._log.slot("updated_time")
+        slots = arrived.selectExpr(
+            "order_id", f"explode(array({own}, {own} + IF(is_shipment, -1, 1))) AS slot"
+        ).distinct()
+        with measured(slots, 2 * self._log.size) as slot_count:
+            nearby = self._log.in_slots(slots, slot_count).drop("slot").distinct()
+            with measured(nearby, self._log.size) as size:
+                matches = self._match(nearby, size)
+                apply_writes([Write(self._matches, "upsert", matches, batch, unique=True)])
+
+    def _match(self, events: DataFrame, at_most: int) -> DataFrame:
+        lines = Sequences.of(events, ["order_id"], ["updated_time", "is_shipment"], at_most=at_most)
+        in_time = f"shipment <= {shifted('updated_time', self._deadline)}"
+        return (
+            lines.annotate(shipment=following("IF(is_shipment, updated_time, NULL)"))
+            .rows()
+            .where("NOT is_shipment")
+            .selectExpr(
+                "order_id",
+                "updated_time AS paid_time",
+                f"IF({in_time}, shipment, NULL) AS shipped_time",
+                f"{seconds_between('paid_time', 'shipped_time')} AS wait_seconds",
             )
-            apply_writes([Write(self._matches, "upsert", matches, batch, unique=True)])
+        )

@@ -40,8 +40,11 @@ class LateChanges:
             f"timestamp_micros(CAST({mark} AS BIGINT)) AS mark_time",
             f"{seconds_between('updated_time', 'mark_time')} AS seconds_late",
         )
-        arrived = changes.selectExpr("unix_micros(max(updated_time))").first()[0]
-        notes = {_NEWEST: max({newest, arrived} - {None}, default=None)}
+
+        def notes(on_time: DataFrame) -> dict:
+            arrived = on_time.selectExpr("unix_micros(max(updated_time))").first()[0]
+            return {_NEWEST: max({newest, arrived} - {None}, default=None)}
+
         is_late = "updated_time < mark_time"
         apply_writes(
             [

@@ -46,13 +46,13 @@ class StatusNotices:
         return self._notices.read()
 
     def _handle(self, changes: DataFrame, batch: Batch) -> None:
-        with cached(changes):
+        with cached(changes) as size:
             remembered = self._applied.lookup(changes).selectExpr("*", "false AS is_new")
             arrivals = Sequences.of(
                 remembered.unionByName(changes.distinct().selectExpr("*", "true AS is_new")),
                 ["order_id"],
                 ["is_new", "batch_id", "change_id"],
-                at_most=2 * changes.count(),
+                at_most=2 * size,
             )
             change = f"struct({', '.join(_APPLIED.precedence)}, status)"
             notices = (

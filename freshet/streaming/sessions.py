@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from freshet.functions.orders import STATUS
 from freshet.functions.time import shifted
 from freshet.operators.grouping import summarize
+from freshet.operators.skew import measured
 from freshet.operators.temporal import with_session_start
 from freshet.paths import SharedPath
-from freshet.runtime import cached
 from freshet.schemas import LONG, TEXT, TIME, record
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table
@@ -27,12 +27,14 @@ _SESSIONS = TableSpec(
     deleted_when="changes IS NULL",
 )
 
+_DAY = ["user_id", "slot"]
+
 
 class UserSessions:
     """Each buyer's order placements, split wherever more than `gap` passes, kept in `folder`.
 
-    A batch works out again only the stretch of each of its buyers' time that it can affect: from
-    the first stored session within reach of its placements to the last.
+    A batch works out again only the sessions on the days around its own placements, from the
+    stored placements of those sessions.
     """
 
     def __init__(
@@ -43,9 +45,8 @@ class UserSessions:
             f"{STATUS} = 'pending' AND user_id IS NOT NULL AND updated_time IS NOT NULL"
         ).selectExpr("user_id", "updated_time", "change_id", "order_id")
         self._gap = gap
-        self._log = EventLog(
-            spark, folder / "placements", placements.schema, "user_id", "updated_time"
-        )
+        day = max(timedelta(days=1), gap)
+        self._log = EventLog(placements, folder / "placements", "user_id", slot_length=day)
         self._sessions = Table.ensure(spark, folder / "sessions", _SESSIONS)
         self.job = StreamJob.for_each_batch(placements, self._handle, folder / "checkpoint")
 
@@ -53,39 +54,59 @@ class UserSessions:
         return self._sessions.read().drop("revision")
 
     def _handle(self, placements: DataFrame, batch: Batch) -> None:
-        with cached(placements.distinct()) as arrived:
-            self._log.add(arrived, batch)
-            reach = summarize(
-                arrived,
-                ["user_id"],
-                f"{shifted('min(updated_time)', -self._gap)} AS span_start",
-                f"{shifted('max(updated_time)', self._gap)} AS span_end",
+        arrived = self._log.add(placements, batch)
+        if arrived is None:
+            return
+        reach = self._by_day(
+            arrived.selectExpr(
+                "user_id",
+                f"{shifted('updated_time', -self._gap)} AS session_start",
+                f"{shifted('updated_time', self._gap)} AS session_end",
             )
-            stored = self._sessions.refresh()
-            # Sessions lie more than a gap apart, so the calendar bounds how many a buyer has.
-            reached = (
-                self._sessions.read(stored)
-                .join(reach, "user_id")
-                .where("session_end >= span_start AND session_start <= span_end")
-                .selectExpr("user_id", "session_start", "session_end")
-            )
-            spans = summarize(
-                reach.union(reached),
-                ["user_id"],
-                "min(span_start) AS span_start",
-                "max(span_end) AS span_end",
+        )
+        stored = self._sessions.refresh()
+        # Sessions lie more than a gap apart, so even a hot buyer has only a few per day.
+        reached = (
+            self._by_day(self._sessions.read(stored))
+            .join(reach.selectExpr(*_DAY).distinct(), _DAY, "left_semi")
+            .drop("slot")
+            .distinct()
+        )
+        spans = summarize(
+            reach.unionByName(self._by_day(reached)),
+            _DAY,
+            "min(session_start) AS span_start",
+            "max(session_end) AS span_end",
+        )
+        with measured(spans, 2 * self._log.size) as span_count:
+            affected = (
+                self._log.in_slots(spans, span_count)
+                .where("updated_time BETWEEN span_start AND span_end")
+                .selectExpr(*placements.columns)
+                .distinct()
             )
-            revised = self._sessions_in(spans).unionByName(reached, allowMissingColumns=True)
-            self._sessions.upsert(revised.selectExpr("*", f"{stored.number}L AS revision"), batch)
+            with measured(affected, self._log.size) as size:
+                found = self._sessions_of(affected, size)
+                revision = found.unionByName(reached, allowMissingColumns=True).selectExpr(
+                    "*", f"{stored.number}L AS revision"
+                )
+                self._sessions.upsert(revision, batch)
+
+    def _by_day(self, sessions: DataFrame) -> DataFrame:
+        """Each session once for every `slot` that it overlaps."""
+        slots = f"sequence({self._log.slot('session_start')}, {self._log.slot('session_end')})"
+        return sessions.selectExpr(
+            "user_id", "session_start", "session_end", f"explode({slots}) AS slot"
+        )
 
-    def _sessions_in(self, spans: DataFrame) -> DataFrame:
+    def _sessions_of(self, affected: DataFrame, at_most: int) -> DataFrame:
         placements = with_session_start(
-            self._log.within(spans),
+            affected,
             key="user_id",
             time="updated_time",
             tiebreak="change_id",
             gap=self._gap,
-            at_most=self._log.size,
+            at_most=at_most,
         )
         return summarize(
             placements,

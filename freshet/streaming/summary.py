@@ -57,7 +57,10 @@ class CategorySummary:
         )
 
     def _handle(self, changes: DataFrame, batch: Batch) -> None:
-        with cached(_CONTRIBUTIONS.reduce(changes)) as offered:
+        offered = _CONTRIBUTIONS.reduce(changes)
+        with cached(offered) as size:
+            if size == 0:
+                return
             old = self._contributions.lookup(offered)
             new = _CONTRIBUTIONS.reduce(old.unionByName(offered))
             entries = _signed(new, +1).unionByName(_signed(old, -1))

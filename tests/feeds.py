@@ -105,6 +105,7 @@ class _OddFeed:
 
     def order(self) -> dict:
         product = self.random.randrange(12)
+        name = self.pick([" ITEM ", "item "]) + str(product)
         placed = date(2025, 3, 1) + timedelta(days=self.random.randrange(90))
         delivered = placed + timedelta(days=self.random.randrange(-1, 9))
         user = self.sometimes(["GUEST"], f"U{self.random.randrange(12)}", 0.35)
@@ -112,7 +113,7 @@ class _OddFeed:
             "order_id": self.order_id(),
             "user_id": self.sometimes([None, "", " U1"], user, 0.1),
             "product_id": self.sometimes([None, "", "+"], f"P{product}", 0.1),
-            "product_name": self.sometimes(_NAMES, self.pick([" ITEM ", "item "]) + str(product), 0.04),
+            "product_name": self.sometimes(_NAMES, name, 0.04),
             "category": self.sometimes(_CATEGORIES, "Toys", 0.6),
             "price": self.sometimes(_PRICES, self.pick([9.99, 12.5, 20.0])),
             "quantity": self.sometimes(_QUANTITIES, self.pick([1, 2])),

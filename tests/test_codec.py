@@ -22,11 +22,17 @@ DECODED = [
     (b'{"ORDER_ID":"A","extra":{"order_id":"B"},"quantity":-3}', {"quantity": -3}),
     (b'{"price":"1.5","quantity":1.5,"category":"kept"}', {"category": "kept"}),
     (b'{"price":"NaN","quantity":2147483648,"category":""}', {"category": ""}),
-    (b'{"order_date":"2024-02-29","delivery_date":"2025-02-29"}', {"order_date": date(2024, 2, 29)}),
+    (
+        b'{"order_date":"2024-02-29","delivery_date":"2025-02-29"}',
+        {"order_date": date(2024, 2, 29)},
+    ),
     (b'{"order_date":"12345","delivery_date":"today"}', {}),
     (b'{"updated_time":"2025-03-09 02:30:00"}', {"updated_time": at("2025-03-09 02:30")}),
     (b'{"updated_time":"2025-03-09T04:30+02:00"}', {"updated_time": at("2025-03-09 02:30")}),
-    (b'{"updated_time":"2025-03-09T01:00:00.5-0130"}', {"updated_time": at("2025-03-09 02:30:00.5")}),
+    (
+        b'{"updated_time":"2025-03-09T01:00:00.5-0130"}',
+        {"updated_time": at("2025-03-09 02:30:00.5")},
+    ),
     (b'{"updated_time":86400}', {"updated_time": at("1970-01-02")}),
     (b'{"updated_time":"86400"}', {}),
     (b'{"updated_time":1750000000000}', {}),
@@ -41,6 +47,8 @@ DECODED = [
     (None, {}),
 ]
 
+MALFORMED = [b" ", b"{}{}", b"1,2", b"1]", b"[1,]", b"{'a':1}", b"NaN", b"01"]
+
 KINDS = {
     None: "tombstone",
     b"": "empty",
@@ -50,7 +58,7 @@ KINDS = {
     b"null": "scalar",
     b'"{}"': "scalar",
     b"-1.5e3": "scalar",
-    **dict.fromkeys([b" ", b"{}{}", b"1,2", b"1]", b"[1,]", b"{'a':1}", b"NaN", b"01"], "malformed"),
+    **dict.fromkeys(MALFORMED, "malformed"),
 }
 
 
@@ -108,7 +116,8 @@ def test_census_counts_top_level_members_of_whole_objects_only(spark):
 def test_dead_letters_are_recovered_without_touching_their_text(spark):
     name = 'says "PRICE": 1'
     order = {"Order_ID": 7, "PRODUCT_NAME": name}
-    values = [order, [3, json.dumps(order), order], json.dumps(order), json.dumps(json.dumps(order))]
+    text = json.dumps(order)
+    values = [order, [3, text, order], text, json.dumps(text)]
     payloads = [json.dumps(value).encode() for value in [*values, {"order_id": False}]]
     letters = dead_letters(messages(spark, payloads), "order_id")
     assert sorted(row.msg_offset for row in letters.collect()) == [0, 1, 2, 3]

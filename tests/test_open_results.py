@@ -4,11 +4,20 @@ import hashlib
 import json
 import math
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
 
-from freshet.plans import acceptance, estimates, lifecycle, messages, products, streams, tables, topics
+from freshet.functions.time import from_micros
+from freshet.plans import (
+    acceptance,
+    estimates,
+    lifecycle,
+    messages,
+    products,
+    streams,
+    tables,
+    topics,
+)
 from freshet.plans.shared_sql import (
     BY_VERSION,
     CURRENT_ORDERS,
@@ -19,7 +28,6 @@ from freshet.plans.shared_sql import (
     first_per,
     utc_day,
 )
-from freshet.functions.time import from_micros
 from freshet.schemas import ORDER_FIELDS
 from tests.compare import assert_matches_sql, assert_same_rows, fetch, query
 from tests.feeds import on_the_wire
@@ -117,8 +125,8 @@ def test_freshness_report_accounts_for_every_message(spark, shop_dir):
             spark, shop_dir, trigger_seconds=0.5, deadline_seconds=600
         )
     )
-    [topic] = query(shop_dir, "SELECT count(*) AS n FROM order_messages WHERE topic = 'ODS_ORDER_LOG'")
-    assert sum(row["messages"] for row in report) == topic["n"]
+    topic = query(shop_dir, "FROM order_messages WHERE topic = 'ODS_ORDER_LOG'")
+    assert sum(row["messages"] for row in report) == len(topic)
     for row in report:
         assert row["orders_readable"] == row["orders"] > 0
         assert row["within_deadline"] and row["max_wait_seconds"] > 0
@@ -172,7 +180,7 @@ def test_hot_keys_are_exactly_those_above_one_percent(spark, data_dir):
 
 def test_key_summary_is_small_and_never_denies_a_stored_key(spark, large_shop_dir, tmp_path):
     answers = fetch(estimates.approx_key_presence(spark, large_shop_dir, str(tmp_path)))
-    stored = [row["order_id"] for row in query(large_shop_dir, "SELECT order_id FROM stored_orders")]
+    stored = [row["order_id"] for row in query(large_shop_dir, "FROM stored_orders")]
     asked = {row["order_id"] for row in query(large_shop_dir, "SELECT order_id FROM order_changes")}
     asked.discard(None)
     assert sorted(row["order_id"] for row in answers) == sorted(asked)
@@ -186,7 +194,8 @@ def test_sample_holds_whole_histories_of_a_tenth_of_the_orders(spark, data_dir):
     sample = fetch(estimates.order_history_sample(spark, data_dir))
     chosen = {row["order_id"] for row in sample}
     columns = ", ".join(["change_id", "batch_id", *ORDER_FIELDS])
-    changes = query(data_dir, f"SELECT {columns} FROM {DISTINCT_CHANGES} WHERE order_id IS NOT NULL")
+    keyed = f"SELECT {columns} FROM {DISTINCT_CHANGES} WHERE order_id IS NOT NULL"
+    changes = query(data_dir, keyed)
     assert_same_rows(sample, [row for row in changes if row["order_id"] in chosen])
     orders = len({row["order_id"] for row in changes})
     assert abs(len(chosen) - orders / 10) <= 1.5 * math.sqrt(orders)

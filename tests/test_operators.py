@@ -38,11 +38,10 @@ ROWS = 6000
 def skewed(spark):
     """A third of the rows under one key, a third under null, and long stretches of null values."""
     draws = random.Random(5)
-    rows = [
-        (draws.choice(["hot", None, f"k{draws.randrange(900)}"]), n // 2000, n, draws.randrange(999))
-        for n in range(ROWS)
-    ]
-    rows = [(*row, row[3] if row[3] < 3 else None) for row in rows]
+    rows = []
+    for serial in range(ROWS):
+        key, value = draws.choice(["hot", None, f"k{draws.randrange(900)}"]), draws.randrange(999)
+        rows.append((key, serial // 2000, serial, value, value if value < 3 else None))
     return frame(spark, rows, "key string, day int, serial int, value int, rare int")
 
 
@@ -134,7 +133,8 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_support):
     baskets = [sorted(draws.sample(range(60), size)) for size in sizes]
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    pairs = frequent_pairs(frame(spark, rows * 2, "basket int, item int"), min_support, block_items=4)
+    memberships = frame(spark, rows * 2, "basket int, item int")
+    pairs = frequent_pairs(memberships, min_support, block_items=4)
     assert sorted(((row.item_a, row.item_b), row.together) for row in pairs.collect()) == sorted(
         (pair, count) for pair, count in together.items() if count >= min_support
     )

@@ -113,9 +113,8 @@ def test_proposed_categories_come_from_training_and_the_name_alone(spark, odd_di
 
 def test_segments_are_tight_and_all_used(spark, shop_dir):
     rows = fetch(predictions.user_segments(spark, shop_dir))
-    points = np.column_stack(
-        [np.log1p(column(rows, "orders")), np.log1p(column(rows, "spend")), column(rows, "recency_days")]
-    )
+    logs = [np.log1p(column(rows, name)) for name in ("orders", "spend")]
+    points = np.column_stack([*logs, column(rows, "recency_days")])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segment = column(rows, "segment")
     assert set(segment) == set(range(5))
@@ -186,9 +185,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, split_hot_keys
 
 
 def test_forecast_beats_repeating_the_last_week(spark, large_shop_dir):
-    days = query(
-        large_shop_dir, f"SELECT category, order_date, count(*) AS n FROM {CURRENT_ORDERS} GROUP BY ALL"
-    )
+    counting = f"SELECT category, order_date, count(*) AS n FROM {CURRENT_ORDERS} GROUP BY ALL"
+    days = query(large_shop_dir, counting)
     demand = Counter({(row["category"], row["order_date"]): row["n"] for row in days})
     first, last = predictions.DEMAND_FROM, predictions.DEMAND_UNTIL
     categories = {category for category, day in demand if day and first <= day <= last} - {None}
@@ -211,4 +209,5 @@ def test_forecast_follows_weekdays_notices_an_end_and_ignores_the_future(spark):
     rows += [("steady", days[30], 9999), ("new", days[30], 5)]
     history = frame(spark, rows, "series string, day date, demand long")
     result = forecast_counts(history, "series", days[0], days[27], 7).orderBy("series", "day")
-    assert [row.forecast for row in result.collect()] == pytest.approx([0] * 7 + [10] * 5 + [60, 10])
+    ended, steady = [0] * 7, [10] * 5 + [60, 10]
+    assert [row.forecast for row in result.collect()] == pytest.approx(ended + steady)

@@ -1,4 +1,4 @@
-"""The stateful streams give their defined result though every one of their commits is interrupted."""
+"""The stateful streams give their defined result though they crash after every commit."""
 
 import pytest
 from pyspark.errors import StreamingQueryException

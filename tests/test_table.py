@@ -62,6 +62,15 @@ def test_overwrite_replaces_only_the_touched_partitions(table, rows):
     assert parts_on(table, "y") == untouched
 
 
+def test_reading_partitions_opens_no_others_and_sees_moves(table, rows):
+    table.append(rows(("a", "x", 1), ("b", "y", 5), ("c", None, 1), ("d", "", 1)))
+    chosen = table.read_partitions(["x", None])
+    assert sorted(row.key for row in chosen.collect()) == ["a", "c"]
+    assert len(chosen.inputFiles()) == 2
+    table.upsert(rows(("a", "y", 2), ("b", "x", 4), ("d", "x", 2)))
+    assert table.read_partitions(["x"]).collect() == [("d", "x", 2)]
+
+
 def test_upsert_moves_keys_ignores_older_rows_and_leaves_other_partitions(table, rows):
     table.append(rows(("a", "x", 1), ("b", "y", 5), ("c", "z", 1), ("c", "y", 1), (None, "z", 1)))
     untouched = parts_on(table, "z")
@@ -75,10 +84,11 @@ def test_upsert_moves_keys_ignores_older_rows_and_leaves_other_partitions(table,
 
 
 _ROWS = st.tuples(st.sampled_from("abc"), st.sampled_from(["x", "y", ""]), st.integers(0, 3))
+_STEPS = st.tuples(st.lists(_ROWS, max_size=5), st.booleans())
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(steps=st.lists(st.tuples(st.lists(_ROWS, max_size=5), st.booleans()), min_size=2, max_size=4))
+@given(steps=st.lists(_STEPS, min_size=2, max_size=4))
 def test_upserts_give_the_latest_rows_however_they_are_cut(spark, tmp_path_factory, steps):
     table = Table.ensure(spark, str(tmp_path_factory.mktemp("table")), SPEC)
     for batch, consolidate in steps:
@@ -175,7 +185,9 @@ def test_a_deleted_key_stays_deleted_for_older_rows(spark, folder, rows):
 
 
 def test_compaction_aims_at_the_target_and_then_rests(spark, table, rows):
-    bulk = spark.range(20_000).selectExpr("md5(string(id)) AS key", "'big' AS shelf", "id % 10 AS n")
+    bulk = spark.range(20_000).selectExpr(
+        "md5(string(id)) AS key", "'big' AS shelf", "id % 10 AS n"
+    )
     apply_writes(Write(table, "append", bulk.where(f"n = {n}")) for n in range(10))
     table.append(rows(("a", "small", 1), ("b", "single", 1)))
     table.append(rows(("a", "small", 1)))
