@@ -40,12 +40,10 @@ def order_timelines(changes: DataFrame, columns: Sequence[str], where: str = "tr
 
     A version has `order_id`, `updated_time`, `change_id` and the `columns` expressions.
     """
-    versions = (
-        changes.where(f"{IS_VERSION} AND {where}")
-        .selectExpr("order_id", *CHANGE_PRECEDENCE, *columns)
-        .distinct()
+    versions = changes.where(f"{IS_VERSION} AND {where}").selectExpr(
+        "order_id", *CHANGE_PRECEDENCE, *columns
     )
-    return Sequences.of(versions, ["order_id"], CHANGE_PRECEDENCE, at_most=changes.count())
+    return Sequences.of_distinct(versions, ["order_id"], CHANGE_PRECEDENCE, at_most=changes.count())
 
 
 def batch_ids(changes: DataFrame) -> list[int]:

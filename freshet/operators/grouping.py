@@ -21,7 +21,9 @@ def top_per_key(
     Spark plans a filter on `row_number` as a group limit on both sides of the shuffle: each task
     sends at most `count` rows per key, however many it holds.
     """
-    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {', '.join(order)}"
+    names = ", ".join(map(quoted, keys))
+    # Spark sorts fastest on the first eight bytes, in which ids tend to agree and hashes don't.
+    window = f"PARTITION BY xxhash64({names}), {names} ORDER BY {', '.join(order)}"
     ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
     return ranked.where(f"{rank} <= {count}")
 
@@ -35,14 +37,6 @@ def latest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> D
     return top_per_key(rows, keys, order, 1, rank="_rank").drop("_rank")
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One of the rows that agree in `keys` and are known to be copies.
-
-    Unlike `distinct`, this doesn't make Spark read and shuffle columns that go unused later.
-    """
-    return latest(rows, keys, [quoted(keys[0])])
-
-
 def latest_with_totals(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], counters: Sequence[str]
 ) -> DataFrame:

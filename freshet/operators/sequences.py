@@ -13,9 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.numbers import hash_sampled
 from freshet.operators.grouping import summarize
-from freshet.operators.skew import MAX_SLICES, null_safe_join, slice_rows
+from freshet.operators.skew import MAX_SLICES, null_safe_join, reusable, slice_rows
+from freshet.runtime import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -74,6 +74,22 @@ def group_sum(value: str) -> Running:
     return Running(value, total, "sum({value})", total, "coalesce({across}, {within})")
 
 
+@dataclass(frozen=True)
+class _Sample:
+    """About one distinct row per chunk, and `limit` at most. Every use sees the same rows."""
+
+    rows: DataFrame
+    limit: int
+
+    @classmethod
+    def draw(cls, rows: DataFrame, at_most: int) -> _Sample | None:
+        per_chunk = slice_rows(rows.sparkSession, at_most)
+        if per_chunk is None:
+            return None
+        limit = min(2 * at_most // per_chunk, MAX_SLICES)
+        return cls(materialize(rows.sample(1 / per_chunk, seed=0).distinct().limit(limit)), limit)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows grouped by `keys` and sorted by `order`, which must be unique within a group.
@@ -92,29 +108,46 @@ class Sequences:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, at_most: int
     ) -> Sequences:
-        """Cut the long groups at a hash sample of their own rows, and leave the others whole.
+        """Cut the long groups at a sample of their own rows, and leave the others whole.
 
         This assumes nothing about how values are distributed. `at_most` bounds the number of
-        `rows`; the size of the table they come from will do.
+        `rows`; the size of the table they come from will do. Many rows are checkpointed first.
         """
-        per_chunk = slice_rows(rows.sparkSession, at_most)
-        if per_chunk is None:
-            return cls(rows, keys, order)
+        rows = reusable(rows, at_most)
+        sample = _Sample.draw(rows, at_most)
+        return cls._cut_at(rows, keys, order, sample) if sample else cls(rows, keys, order)
 
+    @classmethod
+    def of_distinct(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, at_most: int
+    ) -> Sequences:
+        """Like `of`, for rows that are copies if they agree in the columns `keys` and `order`.
+
+        Copies end up side by side, where they are dropped without a shuffle of their own. A flood
+        of them can't be cut, but it is sure to be sampled, and sampled rows are sent only once.
+        `rows` are read more than once, so they should be a plain scan or cached.
+        """
+        sequences = cls(rows, keys, order)
+        if sample := _Sample.draw(rows, at_most):
+            others = null_safe_join(rows, F.broadcast(sample.rows), [*keys, *order], "left_anti")
+            sequences = cls._cut_at(others.unionByName(sample.rows), keys, order, sample)
         place = f"struct({', '.join(order)})"
-        max_cuts = min(2 * at_most // per_chunk, MAX_SLICES)
-        sample = (
-            rows.where(hash_sampled([*keys, *order], 1 / per_chunk))
-            .selectExpr(*keys, f"{place} AS _place")
-            .orderBy(F.xxhash64(*keys, "_place"), *keys, "_place")
-            .limit(max_cuts)
-        )
-        cuts = summarize(sample, keys, "sort_array(collect_list(_place)) AS _cuts")
+        window = cls._window([*keys, *sequences._chunk_columns], order)
+        marked = sequences.frame.selectExpr("*", f"lag({place}) OVER ({window}) AS _last")
+        return replace(sequences, frame=marked.where(f"NOT ({place} <=> _last)").drop("_last"))
+
+    @classmethod
+    def _cut_at(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: _Sample
+    ) -> Sequences:
+        """Cut the groups that occur more than once in the sample."""
+        place = f"struct({', '.join(order)})"
+        cuts = summarize(sample.rows, keys, f"sort_array(collect_list({place})) AS _cuts")
         marked = null_safe_join(rows, F.broadcast(cuts.where("size(_cuts) > 1")), keys, "left")
 
         # A binary search for the number of cuts at or before the row; null in an uncut group.
         marked = marked.selectExpr("*", "IF(_cuts IS NULL, NULL, 0) AS _chunk")
-        for power in reversed(range(max_cuts.bit_length())):
+        for power in reversed(range(sample.limit.bit_length())):
             passed = f"get(_cuts, _chunk + {2**power - 1}) <= {place}"
             marked = marked.withColumn("_chunk", F.expr(f"_chunk + IF({passed}, {2**power}, 0)"))
         marked = marked.selectExpr("* EXCEPT (_cuts)", "_cuts IS NOT NULL AS _is_cut")
@@ -135,6 +168,9 @@ class Sequences:
         out `null_keys` lets the chunks' summaries be joined on without another shuffle.
         """
         chunks = rows.selectExpr("*", f"{chunk} AS _chunk")
+        if not null_keys:
+            # Spark adds this filter to the summaries' input; on both, it lets them share one scan.
+            chunks = chunks.where(" AND ".join(f"{key} IS NOT NULL" for key in [*keys, "_chunk"]))
         return cls(chunks, keys, order, chunked=True, null_keys=null_keys)
 
     def annotate(self, **columns: Running) -> Sequences:

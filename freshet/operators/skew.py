@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from freshet.functions.numbers import hash_sampled
 from freshet.functions.text import quoted
 from freshet.operators.grouping import summarize
-from freshet.runtime import cached
+from freshet.runtime import cached, materialize
 
 # Inputs up to this many rows fit one task whatever their skew, and get the plain plan.
 SMALL_INPUT_SETTING = "spark.freshet.smallInputRows"
@@ -38,6 +38,11 @@ def measured(rows: DataFrame, at_most: int) -> AbstractContextManager[int]:
     return nullcontext(at_most) if is_small(rows.sparkSession, at_most) else cached(rows)
 
 
+def reusable(rows: DataFrame, at_most: int) -> DataFrame:
+    """Rows that may be read several times: checkpointed, unless they are cheaper to recompute."""
+    return rows if is_small(rows.sparkSession, at_most) else materialize(rows)
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int | None:
     """How many rows of one key a task should get; None when the input is too small to matter."""
     if is_small(spark, total_rows):

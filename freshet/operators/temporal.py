@@ -38,14 +38,11 @@ def validity_periods(versions: Sequences, tracked: Sequence[str], time: str) ->
     )
 
 
-def with_session_start(
-    events: DataFrame, *, key: str, time: str, tiebreak: str, gap: timedelta, at_most: int
-) -> DataFrame:
+def with_session_start(events: Sequences, time: str, gap: timedelta) -> DataFrame:
     """Add `session_start`: the time of the last event that followed a pause longer than `gap`."""
     opening = f"IF({time} <= {shifted('_before', gap)}, NULL, {time})"
     return (
-        Sequences.of(events, [key], [time, tiebreak], at_most=at_most)
-        .annotate(_before=previous(time))
+        events.annotate(_before=previous(time))
         .annotate(_opened=previous(opening))
         .rows()
         .selectExpr("* EXCEPT (_before, _opened)", f"coalesce({opening}, _opened) AS session_start")
@@ -57,12 +54,12 @@ def greatest_as_of(
 ) -> DataFrame:
     """Give each question the greatest facts of its key whose `moment` isn't after its own.
 
-    Both sides have `key` and `moment`. Every other column of the distinct rows in `facts` is
-    answered on its own, skipping nulls. The two sides are sorted into one line per key, so a hot
-    key's questions and facts are never paired up.
+    Both sides have `key` and `moment`. Every other column of `facts` is answered on its own,
+    skipping nulls. The two sides are sorted into one line per key, so a hot key's questions and
+    facts are never paired up.
     """
     names = [name for name in facts.columns if name not in (key, "moment")]
-    line = Sequences.of(
+    line = Sequences.of_distinct(
         facts.unionByName(questions, allowMissingColumns=True),
         [key],
         ["moment", question_id, *names],

@@ -39,6 +39,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def is_partitioned(self) -> bool:
+        """Whether this folder has `column=value` subfolders."""
+        return len(self._fs.globStatus((self / "*=*")._path) or ()) > 0
+
     def make_folder(self) -> SharedPath:
         self._fs.mkdirs(self._path)
         return self

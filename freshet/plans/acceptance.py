@@ -93,7 +93,7 @@ def read_during_ingest(
 ) -> DataFrame:
     """Answer the requests while a stream is writing the table, each from one whole version.
 
-    The changes arrive in a few portions, and the requests in as many waves, dealt by `lookup_id`.
+    The changes arrive in a few portions, and the requests in as many waves, by `asked_time`.
     A wave reads the version that was newest when it began while the next portion is being written.
     Each answer names that version and the last batch of changes in it.
     """
@@ -106,8 +106,12 @@ def read_during_ingest(
     reader = Table(spark, writer.path)
     answers = Table.ensure(spark, folder / "answers", _ANSWERS)
 
+    asked_at = "unix_seconds(asked_time)"
+    first, last = requests.selectExpr(f"min({asked_at})", f"max({asked_at})").fillna(0).first()
+    wave_of = f"({asked_at} - {first}L) * {len(portions)} DIV {last - first + 1}"
+
     def answer(wave: int, version: Version) -> None:
-        asked = requests.where(f"pmod(lookup_id, {len(portions)}) = {wave}")
+        asked = requests.where(f"{wave_of} = {wave}")
         stamps = {"version_no": F.lit(version.number), "through_batch_id": F.lit(portions[wave])}
         answers.append(answer_all(asked, reader.read(version)).withColumns(stamps))
 

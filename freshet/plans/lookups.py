@@ -52,7 +52,7 @@ def status_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         wanted = requests.selectExpr("order_id").distinct()
         versions = versions.join(F.broadcast(wanted), "order_id", "left_semi")
     version = "struct(updated_time, change_id, order_status)"
-    facts = versions.distinct().selectExpr(
+    facts = versions.selectExpr(
         "order_id",
         f"""stack(2,
             updated_time, {version}, NULL,

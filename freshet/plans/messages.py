@@ -17,7 +17,7 @@ from freshet.operators.cleaning import (
 from freshet.operators.codec import classify_payloads, decode, flatten
 from freshet.operators.payloads import member_census
 from freshet.runtime import work_folder
-from freshet.schemas import CHANGE, ORDER, ORDER_EXTENSIONS, ORDER_FIELDS, record
+from freshet.schemas import CHANGE, ORDER, ORDER_EXTENSIONS, ORDER_FIELDS, record, subset
 from freshet.sinks.table import save, save_all
 from freshet.sources.json_files import load_files, read_folder, split_files
 from freshet.sources.replay import stream_whole
@@ -43,7 +43,7 @@ def struct_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Messages that carry none of them are left out.
     """
-    schema = record(StructType([ORDER["order_id"]]), ORDER_EXTENSIONS)
+    schema = record(subset(ORDER, "order_id"), ORDER_EXTENSIONS)
     flat = flatten(json_decode(spark, data_dir, schema))
     return flat.dropna(how="all", subset=["channel", "shipping_carrier", "shipping_fee"])
 

@@ -11,7 +11,7 @@ from freshet.operators.changes import IS_VERSION, current_orders, latest_in_batc
 from freshet.operators.grouping import summarize
 from freshet.operators.quantiles import exact_quantiles
 from freshet.operators.sequences import Sequences, max_before, previous
-from freshet.operators.skew import lookup_join
+from freshet.operators.skew import lookup_join, reusable
 from freshet.runtime import materialize
 from freshet.schemas import DOUBLE, ORDER, ORDER_FIELDS, TEXT, TIME
 from freshet.sources.tables import read_changes
@@ -23,17 +23,12 @@ def overwrite_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A category ends with the rows of the last batch that touched it, so no table has to be built.
     """
     changes = read_changes(spark, data_dir)
-    kept = latest_in_batch(changes).selectExpr(
-        "batch_id", "order_id", "updated_time", "change_id", "category"
-    )
+    size = changes.count()
+    columns = ["batch_id", "order_id", "updated_time", "change_id", "category"]
+    kept = reusable(latest_in_batch(changes).selectExpr(*columns), size)
     last_batches = summarize(kept, ["category"], "max(batch_id) AS last_batch")
     marked = lookup_join(
-        kept,
-        last_batches,
-        ["category"],
-        spread_by=["change_id"],
-        at_most=changes.count(),
-        match_nulls=True,
+        kept, last_batches, ["category"], spread_by=["change_id"], at_most=size, match_nulls=True
     ).selectExpr("*", "batch_id = last_batch AS held")
     orders = summarize(
         marked.where("order_id IS NOT NULL"),
@@ -50,23 +45,26 @@ def overwrite_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per batch the changes that are new, newer, repeated or out of order."""
     changes = read_changes(spark, data_dir)
-    distinct = summarize(
-        changes, ["order_id", "batch_id", "change_id", "updated_time"], "count(*) AS copies"
-    )
-    arrivals = Sequences.of(
-        distinct, ["order_id"], ["batch_id", "change_id"], at_most=changes.count()
+    arrivals = Sequences.of_distinct(
+        changes.selectExpr("order_id", "batch_id", "change_id", "updated_time"),
+        ["order_id"],
+        ["batch_id", "change_id"],
+        at_most=changes.count(),
     )
-    return summarize(
+    classes = summarize(
         arrivals.annotate(newest=max_before("updated_time")).rows(),
         ["batch_id"],
-        "sum(copies) AS input_rows",
-        "sum(copies - 1) AS replayed",
+        "count(*) AS changes",
         f"count_if(NOT {IS_VERSION}) AS unusable",
         f"count_if({IS_VERSION} AND newest IS NULL) AS first_seen",
         f"count_if({IS_VERSION} AND updated_time > newest) AS newer",
         f"count_if({IS_VERSION} AND updated_time = newest) AS same_time",
         f"count_if({IS_VERSION} AND updated_time < newest) AS stale",
     )
+    inputs = summarize(changes, ["batch_id"], "count(*) AS input_rows")
+    return inputs.join(classes, "batch_id").selectExpr(
+        "batch_id", "input_rows", "input_rows - changes AS replayed", *classes.columns[2:]
+    )
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,11 +163,8 @@ def price_outliers(
     """Flag current orders priced more than `factor` times off their product's median."""
     changes = read_changes(spark, data_dir)
     size = changes.count()
-    priced = (
-        current_orders(changes)
-        .where(f"product_id IS NOT NULL AND {HAS_USABLE_PRICE}")
-        .selectExpr("order_id", "product_id", "price")
-    )
+    orders = current_orders(changes).where(f"product_id IS NOT NULL AND {HAS_USABLE_PRICE}")
+    priced = reusable(orders.selectExpr("order_id", "product_id", "price"), size)
     usual = exact_quantiles(
         summarize(priced, ["product_id", "price"], "count(*) AS weight"),
         ["product_id"],

@@ -15,22 +15,23 @@ from freshet.sources.tables import read_changes, read_stored
 def category_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the table `category_summary`: orders, buyers, units and revenue, with a total."""
     scopes = read_stored(spark, data_dir).selectExpr(
-        "* EXCEPT (category)", "stack(2, false, category, true, NULL) AS (is_total, category)"
+        "* EXCEPT (category)",
+        "true AS is_row",
+        "stack(2, false, category, true, NULL) AS (is_total, category)",
     )
+    # A blank line gives even an empty table its total, which a rollup would leave out.
+    blank = spark.range(1, numPartitions=1).selectExpr("true AS is_total")
     summary = summarize(
-        scopes,
+        scopes.unionByName(blank, allowMissingColumns=True),
         ["is_total", "category"],
-        "count(*) AS row_count",
+        "count(is_row) AS row_count",
         "count(DISTINCT order_id) AS orders",
         "count(DISTINCT user_id) AS buyers",
         "coalesce(sum(quantity), 0) AS units",
         f"coalesce(sum({AMOUNT}), 0D) AS revenue",
         "max(updated_time) AS last_update",
     )
-    # An empty table still has its total.
-    total = spark.range(1).selectExpr("true AS is_total")
-    complete = summary.join(total, "is_total", "full").fillna(0)
-    return save(complete, work_folder(spark, work_dir) / "category_summary")
+    return save(summary, work_folder(spark, work_dir) / "category_summary")
 
 
 def daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

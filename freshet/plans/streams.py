@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.paths import SharedPath
 from freshet.runtime import work_folder
-from freshet.schemas import ORDER_TOPIC, RETRY_TOPIC
+from freshet.schemas import CHANGE, ORDER_TOPIC, RETRY_TOPIC, subset
 from freshet.sources.replay import Deliveries, batch_portions, stream_table
 from freshet.sources.tables import on_topics, read_changes
 from freshet.streaming.activity import WindowActivity
@@ -17,8 +17,10 @@ from freshet.streaming.sessions import UserSessions
 from freshet.streaming.summary import CategorySummary
 
 
-def _changes(spark: SparkSession, data_dir: str, folder: SharedPath) -> DataFrame:
-    return stream_table(spark, data_dir, "order_changes", folder / "feed")
+def _changes(spark: SparkSession, data_dir: str, folder: SharedPath, *fields: str) -> DataFrame:
+    """The stream of changes with their ids, their time and the other `fields`."""
+    schema = subset(CHANGE, "change_id", "order_id", "updated_time", *fields)
+    return stream_table(spark, data_dir, "order_changes", folder / "feed", schema)
 
 
 def category_summary_stream(
@@ -26,7 +28,8 @@ def category_summary_stream(
 ) -> DataFrame:
     """Keep orders, units and revenue per category current as versions supersede one another."""
     folder = work_folder(spark, work_dir)
-    summary = CategorySummary(_changes(spark, data_dir, folder), folder)
+    changes = _changes(spark, data_dir, folder, "category", "price", "quantity")
+    summary = CategorySummary(changes, folder)
     summary.job.drain()
     return summary.read()
 
@@ -36,7 +39,8 @@ def stream_window_activity(
 ) -> DataFrame:
     """Track changes and completions per category in one-hour windows every quarter hour."""
     folder = work_folder(spark, work_dir)
-    activity = WindowActivity(_changes(spark, data_dir, folder), folder)
+    changes = _changes(spark, data_dir, folder, "category", "order_status", "price", "quantity")
+    activity = WindowActivity(changes, folder)
     activity.job.drain()
     return activity.read()
 
@@ -46,7 +50,7 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Group each buyer's order placements into sessions that end after 30 idle minutes."""
     folder = work_folder(spark, work_dir)
-    sessions = UserSessions(_changes(spark, data_dir, folder), folder)
+    sessions = UserSessions(_changes(spark, data_dir, folder, "user_id", "order_status"), folder)
     sessions.job.drain()
     return sessions.read()
 
@@ -56,7 +60,7 @@ def stream_fulfilment_match(
 ) -> DataFrame:
     """Match payments with shipments, to find the payments not shipped within 72 hours."""
     folder = work_folder(spark, work_dir)
-    matches = FulfilmentMatches(_changes(spark, data_dir, folder), folder)
+    matches = FulfilmentMatches(_changes(spark, data_dir, folder, "order_status"), folder)
     matches.job.drain()
     return matches.read()
 

@@ -3,16 +3,14 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from freshet.functions.text import utf8_text
 from freshet.functions.time import utc_date
 from freshet.operators import offsets
 from freshet.operators.changes import split_batches
 from freshet.operators.codec import decode, encode
-from freshet.operators.grouping import drop_repeats
 from freshet.runtime import work_folder
-from freshet.schemas import ORDER, ORDER_TOPIC, RETRY_TOPIC
+from freshet.schemas import ORDER, ORDER_TOPIC, RETRY_TOPIC, subset
 from freshet.sources.subscription import DEFAULT_BATCH_CAP, Offsets, Subscription
 from freshet.sources.tables import on_topics, read_changes, read_table, table_path
 from freshet.sources.topic_folder import Publisher, TopicFolder
@@ -22,12 +20,11 @@ SUBSCRIBED_AT = datetime(2025, 6, 23, tzinfo=timezone.utc)
 
 
 def change_sends(changes: DataFrame) -> list[tuple[int, DataFrame]]:
-    """A send per batch, with each distinct change as a message keyed by its order."""
-    sends = []
-    for number, rows in split_batches(changes):
-        distinct = drop_repeats(rows, ["change_id", "order_id"])
-        sends.append((number, encode(distinct, ORDER, key="order_id", serial="change_id")))
-    return sends
+    """A send per batch, with each change as a message keyed by its order."""
+    return [
+        (number, encode(rows, ORDER, key="order_id", serial="change_id"))
+        for number, rows in split_batches(changes)
+    ]
 
 
 def order_publish(
@@ -36,7 +33,7 @@ def order_publish(
     """Publish the changes to a topic folder, once each and in order per key, and read it back."""
     topic = TopicFolder(spark, work_folder(spark, work_dir) / "topics")
     Publisher(topic, ORDER_TOPIC, partitions).send_all(change_sends(read_changes(spark, data_dir)))
-    shown = StructType([ORDER["order_status"], ORDER["updated_time"]])
+    shown = subset(ORDER, "order_status", "updated_time")
     envelope = ["msg_serial", "msg_key", "msg_partition", "msg_offset"]
     return decode(topic.read(), shown, keep=envelope).selectExpr(
         "msg_serial AS change_id",

@@ -29,8 +29,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without this a cached plan keeps all of its shuffle partitions, however few rows they hold.
-_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_CACHE_SETTINGS = {
+    # Without this a cached plan keeps all of its shuffle partitions, however few rows they hold.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Compressing costs more than it saves for rows that are read twice and dropped.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 _scope_lock = threading.Lock()
 _scope_depth: Counter = Counter()

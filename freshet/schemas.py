@@ -36,6 +36,11 @@ def record(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def subset(schema: StructType, *names: str) -> StructType:
+    """A struct of the named fields of `schema`."""
+    return StructType([schema[name] for name in names])
+
+
 # The wire format of an order: every message is a full image with these eleven fields.
 ORDER = record(
     order_id=TEXT,

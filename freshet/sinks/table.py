@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.functions.text import quoted
+from freshet.operators.skew import is_small
 from freshet.paths import SharedPath
 from freshet.runtime import concurrently, scoped_settings, small_frame
 from freshet.schemas import TIME, record
@@ -35,13 +36,18 @@ _SHUFFLE_BYTES_PER_FILE_BYTE = 3
 PENDING_SHARE = 0.1
 MAX_PENDING_PARTS = 32
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # A small batch is mostly the cost of opening files, which is worth spreading over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default, this type has statistics, so filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# A small batch over many partitions is mostly the cost of opening files, which the cores can share.
+_PARTITIONED_WRITE_SETTINGS = {
+    **_WRITE_SETTINGS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 
 
 @dataclass(frozen=True)
@@ -153,11 +159,16 @@ class Table:
         earlier = self.version(version.number - 1).parts if version.number else ()
         return self.scan(_swap(version.parts, earlier, ()), version.spec)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current row of each key in `keys`. Only those keys' rows are shuffled and merged."""
+    def lookup(self, keys: DataFrame, at_most: int | None = None) -> DataFrame:
+        """The current row of each key in `keys`.
+
+        If `at_most` shows that the keys are few, they are broadcast and the table isn't shuffled.
+        """
         version = self.refresh()
         spec = version.spec
         wanted = keys.selectExpr(*map(quoted, spec.keys)).distinct()
+        if at_most is not None and is_small(self.spark, at_most):
+            wanted = F.broadcast(wanted)
         stored = self.scan(version.parts + version.pending, spec)
         return _live(spec.reduce(stored.join(wanted, list(spec.keys), "left_semi")), spec)
 
@@ -166,7 +177,10 @@ class Table:
         if not parts:
             return small_frame(self.spark, [], spec.schema).limit(0)
         folders = [str(self.path / part.folder) for part in parts]
-        return self.spark.read.schema(spec.schema).parquet(*folders)
+        # Spark would otherwise start a task per folder to list them.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {_LISTING_TASKS: tasks}):
+            return self.spark.read.schema(spec.schema).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that `rows` belong to."""
@@ -202,16 +216,22 @@ class Table:
             self.commit(version, "add_columns", spec=spec)
 
     def consolidate(self) -> Version:
-        """Fold pending upserts into the partitions they enter or leave; the others stay put."""
+        """Fold pending upserts into the partitions they enter or leave; the others stay put.
+
+        Finding where keys leave from takes a scan of the key column, unless the partition column
+        is itself a key.
+        """
         version = self.refresh()
         if not version.pending:
             return version
         spec = version.spec
         affected = version.parts
         if affected and spec.partition_by:
-            changes = self.scan(version.pending, spec)
-            moved = self.scan(affected, spec).join(changes, list(spec.keys), "left_semi")
-            names = self.partitions_of(changes.unionByName(moved))
+            touching = self.scan(version.pending, spec)
+            if spec.partition_by not in spec.keys:
+                left_behind = self.scan(affected, spec).join(touching, list(spec.keys), "left_semi")
+                touching = touching.unionByName(left_behind)
+            names = self.partitions_of(touching)
             affected = [part for part in affected if part.partition in names]
         with self._tasks_sized_for([*affected, *version.pending]):
             written = self.write_parts(self._merged(version, affected), spec)
@@ -244,7 +264,8 @@ class Table:
             rows = rows if balanced else rows.hint("rebalance", quoted(column))
             rows = rows.sortWithinPartitions(*map(quoted, (column, *spec.keys)))
         target = (self.path / "data").unique_child("write")
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+        settings = _PARTITIONED_WRITE_SETTINGS if spec.partition_by else _WRITE_SETTINGS
+        with scoped_settings(rows.sparkSession, settings):
             writer = rows.write.option("compression", "zstd")
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             writer.partitionBy(column).parquet(str(target))

@@ -20,6 +20,11 @@ _STAGED_NOTE = "staged.json"
 _MIN_FILE_ROWS = 5000
 
 
+def nested_files(path: SharedPath) -> dict[str, bool]:
+    """The reader option that finds files in subfolders without losing partition columns."""
+    return {"recursiveFileLookup": not path.is_partitioned()}
+
+
 def stream_files(
     spark: SparkSession,
     path: SharedPath,
@@ -28,7 +33,7 @@ def stream_files(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The Parquet files at or under `path` as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **(options or {}))
+    reader = spark.readStream.schema(schema).options(**nested_files(path), **(options or {}))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.is_file():

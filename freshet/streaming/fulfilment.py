@@ -56,13 +56,14 @@ class FulfilmentMatches:
             "order_id", f"explode(array({own}, {own} + IF(is_shipment, -1, 1))) AS slot"
         ).distinct()
         with measured(slots, 2 * self._log.size) as slot_count:
-            nearby = self._log.in_slots(slots, slot_count).drop("slot").distinct()
+            nearby = self._log.in_slots(slots, slot_count).drop("slot")
             with measured(nearby, self._log.size) as size:
                 matches = self._match(nearby, size)
                 apply_writes([Write(self._matches, "upsert", matches, batch, unique=True)])
 
     def _match(self, events: DataFrame, at_most: int) -> DataFrame:
-        lines = Sequences.of(events, ["order_id"], ["updated_time", "is_shipment"], at_most=at_most)
+        payments_first = ["updated_time", "is_shipment"]
+        lines = Sequences.of_distinct(events, ["order_id"], payments_first, at_most=at_most)
         in_time = f"shipment <= {shifted('updated_time', self._deadline)}"
         return (
             lines.annotate(shipment=following("IF(is_shipment, updated_time, NULL)"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import signal
 import threading
 import time
@@ -111,17 +112,22 @@ class StreamJob:
         self,
         trigger_seconds: float | None = DEFAULT_TRIGGER_SECONDS,
         timeout_seconds: float | None = None,
-    ) -> None:
-        """Run until the timeout or a shutdown signal; without a trigger, until drained."""
+    ) -> bool:
+        """Run until the timeout or a shutdown signal; without a trigger, until drained.
+
+        Returns whether the query came to its own end.
+        """
         with _shutdown_signal() as shutdown, self.running(trigger_seconds) as query:
-            started = time.monotonic()
-            while not query.awaitTermination(_POLL_SECONDS) and not shutdown.is_set():
-                if timeout_seconds is not None and time.monotonic() - started >= timeout_seconds:
-                    break
+            limit = math.inf if timeout_seconds is None else time.monotonic() + timeout_seconds
+            while not query.awaitTermination(_POLL_SECONDS):
+                if shutdown.is_set() or time.monotonic() >= limit:
+                    return False
+        return True
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.run(trigger_seconds=None)
+        if not self.run(trigger_seconds=None):
+            raise InterruptedError("shut down before the stream was drained")
 
     def drain_each(self, arrivals: Iterable) -> None:
         """Drain after each step of `arrivals`, so that no two of them share a micro-batch."""
@@ -149,6 +155,6 @@ def _shutdown_signal() -> Iterator[threading.Event]:
     try:
         yield requested
     finally:
-        signal.signal(signal.SIGTERM, usual)
+        signal.signal(signal.SIGTERM, signal.SIG_DFL if usual is None else usual)
         if requested.is_set():
             signal.raise_signal(signal.SIGTERM)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from freshet.functions.orders import STATUS
 from freshet.operators.changes import IS_VERSION
 from freshet.operators.sequences import Sequences, max_before
+from freshet.operators.skew import measured
 from freshet.paths import SharedPath
 from freshet.runtime import cached
 from freshet.schemas import LONG, TEXT, TIME, record
@@ -47,24 +48,28 @@ class StatusNotices:
 
     def _handle(self, changes: DataFrame, batch: Batch) -> None:
         with cached(changes) as size:
-            remembered = self._applied.lookup(changes).selectExpr("*", "false AS is_new")
-            arrivals = Sequences.of(
-                remembered.unionByName(changes.distinct().selectExpr("*", "true AS is_new")),
-                ["order_id"],
-                ["is_new", "batch_id", "change_id"],
-                at_most=2 * size,
-            )
-            change = f"struct({', '.join(_APPLIED.precedence)}, status)"
-            notices = (
-                arrivals.annotate(last=max_before(change))
-                .rows()
-                .where(f"is_new AND (last IS NULL OR ({change} > last AND status != last.status))")
-                .selectExpr("*", "last.status AS old_status", "status AS new_status")
-            )
-            # The notices commit first, while what is remembered still predates the batch.
-            apply_writes(
-                [
-                    Write(self._notices, "append", notices, batch),
-                    Write(self._applied, "upsert", changes, batch),
-                ]
-            )
+            remembered = self._applied.lookup(changes, at_most=size)
+            with measured(remembered, size) as known:
+                notices = _notices(remembered, changes, at_most=known + size)
+                # The notices commit first, while what is remembered still predates the batch.
+                apply_writes(
+                    [
+                        Write(self._notices, "append", notices, batch),
+                        Write(self._applied, "upsert", changes, batch),
+                    ]
+                )
+
+
+def _notices(remembered: DataFrame, changes: DataFrame, at_most: int) -> DataFrame:
+    rows = remembered.selectExpr("*", "false AS is_new").unionByName(
+        changes.selectExpr("*", "true AS is_new")
+    )
+    arrival = ["is_new", "batch_id", "change_id"]
+    change = f"struct({', '.join(_APPLIED.precedence)}, status)"
+    return (
+        Sequences.of_distinct(rows, ["order_id"], arrival, at_most=at_most)
+        .annotate(last=max_before(change))
+        .rows()
+        .where(f"is_new AND (last IS NULL OR ({change} > last AND status != last.status))")
+        .selectExpr("*", "last.status AS old_status", "status AS new_status")
+    )

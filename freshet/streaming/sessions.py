@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from freshet.functions.orders import STATUS
 from freshet.functions.time import shifted
+from freshet.operators.changes import CHANGE_PRECEDENCE
 from freshet.operators.grouping import summarize
+from freshet.operators.sequences import Sequences
 from freshet.operators.skew import measured
 from freshet.operators.temporal import with_session_start
 from freshet.paths import SharedPath
@@ -83,7 +85,6 @@ class UserSessions:
                 self._log.in_slots(spans, span_count)
                 .where("updated_time BETWEEN span_start AND span_end")
                 .selectExpr(*placements.columns)
-                .distinct()
             )
             with measured(affected, self._log.size) as size:
                 found = self._sessions_of(affected, size)
@@ -100,16 +101,9 @@ class UserSessions:
         )
 
     def _sessions_of(self, affected: DataFrame, at_most: int) -> DataFrame:
-        placements = with_session_start(
-            affected,
-            key="user_id",
-            time="updated_time",
-            tiebreak="change_id",
-            gap=self._gap,
-            at_most=at_most,
-        )
+        lines = Sequences.of_distinct(affected, ["user_id"], CHANGE_PRECEDENCE, at_most=at_most)
         return summarize(
-            placements,
+            with_session_start(lines, "updated_time", self._gap),
             ["user_id", "session_start"],
             "max(updated_time) AS session_end",
             "count(*) AS changes",

@@ -61,7 +61,7 @@ class CategorySummary:
         with cached(offered) as size:
             if size == 0:
                 return
-            old = self._contributions.lookup(offered)
+            old = self._contributions.lookup(offered, at_most=size)
             new = _CONTRIBUTIONS.reduce(old.unionByName(offered))
             entries = _signed(new, +1).unionByName(_signed(old, -1))
             totals = summarize(

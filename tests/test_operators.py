@@ -45,14 +45,14 @@ def skewed(spark):
     return frame(spark, rows, "key string, day int, serial int, value int, rare int")
 
 
-@pytest.mark.parametrize("cut", ["sampled", "by expression"])
+@pytest.mark.parametrize("cut", ["sampled", "with copies", "by expression"])
 def test_sequences_equal_plain_windows(skewed, cut):
     keys, order = ["key"], ["day", "serial"]
-    sequences = (
-        Sequences.of(skewed, keys, order, at_most=ROWS)
-        if cut == "sampled"
-        else Sequences.in_chunks(skewed, keys, order, "serial DIV 100")
-    )
+    sequences = {
+        "sampled": Sequences.of(skewed, keys, order, at_most=ROWS),
+        "with copies": Sequences.of_distinct(skewed.union(skewed), keys, order, at_most=2 * ROWS),
+        "by expression": Sequences.in_chunks(skewed, keys, order, "serial DIV 100"),
+    }[cut]
     actual = (
         sequences.annotate(
             before=previous("rare"),
@@ -91,6 +91,16 @@ def test_a_hot_group_is_cut_into_small_chunks(skewed):
     assert max(chunk["count"] for chunk in chunks) < ROWS / 6
 
 
+def test_a_flood_of_copies_never_reaches_the_shuffle(spark, skewed, monkeypatch):
+    flood = spark.range(ROWS).selectExpr("'flooded'", "0", "-1", "0", "0")
+    shuffled = []
+    monkeypatch.setattr(
+        Sequences, "_cut_at", lambda rows, *_: shuffled.append(rows) or Sequences(rows, [], [])
+    )
+    Sequences.of_distinct(skewed.union(flood), ["key"], ["day", "serial"], at_most=2 * ROWS)
+    assert shuffled[0].count() == ROWS + 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, skewed, how):
     pairs = [("hot", 1), ("hot", 2), (None, 3), ("k7", 4), ("absent", 5)]

@@ -83,6 +83,15 @@ def test_upsert_moves_keys_ignores_older_rows_and_leaves_other_partitions(table,
     assert parts_on(table, "x") == [] and parts_on(table, "z") == untouched
 
 
+def test_a_partition_column_among_the_keys_keeps_partitions_apart(spark, folder, rows):
+    table = Table.ensure(spark, folder, replace(SPEC, keys=("key", "shelf")))
+    table.append(rows(("a", "x", 1), ("a", "y", 1)))
+    untouched = parts_on(table, "x")
+    table.upsert(rows(("a", "y", 2)))
+    assert contents(table, table.consolidate()) == [("a", "x", 1), ("a", "y", 2)]
+    assert parts_on(table, "x") == untouched
+
+
 _ROWS = st.tuples(st.sampled_from("abc"), st.sampled_from(["x", "y", ""]), st.integers(0, 3))
 _STEPS = st.tuples(st.lists(_ROWS, max_size=5), st.booleans())
 
