@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from freshet.operators.grouping import summarize, top_per_key
-from freshet.operators.skew import lookup_join
+from freshet.operators.skew import lookup_join, reusable
 from freshet.runtime import materialize
 
 # A task pairs at most two blocks of about this many items at a time.
@@ -31,9 +31,8 @@ def frequent_pairs(
     sizes = summarize(memberships, ["basket"], "count(*) AS size")
     baskets, rows = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
 
-    weighed = lookup_join(
-        memberships, sizes, ["basket"], spread_by=["item"], at_most=rows
-    ).selectExpr("basket", "item", "struct(size, basket) AS weight")
+    sized = lookup_join(memberships, sizes, ["basket"], spread_by=["item"], at_most=rows)
+    weighed = reusable(sized.selectExpr("basket", "item", "struct(size, basket) AS weight"), rows)
     largest = summarize(
         top_per_key(weighed, ["item"], ["weight DESC"], spare),
         ["item"],
@@ -67,7 +66,7 @@ def frequent_pairs(
         hopeful = candidates.where(f"together + {spare - checked} >= {min_support}")
         asking = hopeful.selectExpr("*", f"unchecked[{checked}] AS basket")
         candidates = lookup_join(
-            asking,
+            reusable(asking, proposals),
             held,
             ["basket", "item"],
             "left",

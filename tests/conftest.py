@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,9 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            # Hundreds of tiny queries never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -64,6 +64,31 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def started_cases():
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Run `check(name)` for this case, having started it for all selected cases of the test.
+
+    A job on a tiny feed mostly waits for its own planning, so several of them overlap well.
+    """
+    pool, outcomes = started_cases
+
+    def run(check):
+        if request.node not in outcomes:
+            for case in request.session.items:
+                if case.function is request.function:
+                    outcomes[case] = pool.submit(check, case.callspec.params["name"])
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return SharedPath(spark, str(tmp_path))

@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from freshet.cli import jobs
+from freshet.operators.skew import SMALL_INPUT_SETTING
 from tests.compare import assert_matches_sql
 
 JOBS = jobs()
@@ -18,15 +20,35 @@ def definition(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if definition(name)])
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(name))
+DEFINED = [name for name in JOBS if definition(name)]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def check(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
     if definition(name):
-        assert_matches_sql(result, empty_dir, definition(name))
+        assert_matches_sql(result, data_dir, definition(name))
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def splitting_spark(spark):
+    """A session that treats even tiny inputs as large, so that hot keys are salted and cut."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_SETTING, "0")
+    return session
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_on_the_shop_feed(spark, shop_dir, side_by_side, name):
+    side_by_side(partial(check, spark, shop_dir))
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_on_odd_rows_with_hot_keys_split(splitting_spark, odd_dir, side_by_side, name):
+    side_by_side(partial(check, splitting_spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables(spark, empty_dir, side_by_side, name):
+    side_by_side(partial(check, spark, empty_dir))

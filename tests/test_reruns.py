@@ -1,6 +1,7 @@
 """A job that is run again in the same work folder resumes, and what it wrote beside its result."""
 
 import inspect
+from functools import partial
 
 import pytest
 
@@ -59,15 +60,19 @@ def another_odd_dir(tmp_path_factory):
     return feeds.write_tables(tmp_path_factory.mktemp("odd"), **feeds.odd_tables(seed=2))
 
 
-@pytest.mark.parametrize("name", RESUMING)
-def test_a_second_run_changes_nothing(spark, another_odd_dir, folder, name):
-    job = JOBS[name]
-    job(spark, another_odd_dir, str(folder))
-    assert_matches_sql(job(spark, another_odd_dir, str(folder)), another_odd_dir, definition(name))
+def check_second_run(spark, data_dir, folders, name):
+    job, folder = JOBS[name], folders / name
+    job(spark, data_dir, str(folder))
+    assert_matches_sql(job(spark, data_dir, str(folder)), data_dir, definition(name))
     if job in SIDE_TABLES:
         table, columns, source = SIDE_TABLES[job]
         held = Table(spark, folder / table).read().select(columns.split(", "))
-        assert_matches_sql(held, another_odd_dir, f"SELECT {columns} FROM {source}")
+        assert_matches_sql(held, data_dir, f"SELECT {columns} FROM {source}")
+
+
+@pytest.mark.parametrize("name", RESUMING)
+def test_a_second_run_changes_nothing(spark, another_odd_dir, folder, side_by_side, name):
+    side_by_side(partial(check_second_run, spark, another_odd_dir, folder))
 
 
 def test_a_consumer_keeps_its_first_starting_position(spark, odd_dir, folder):
