@@ -8,6 +8,7 @@ from freshet.runtime import materialize
 
 # A task pairs at most two blocks of about this many items at a time.
 BLOCK_ITEMS = 128
+_PAIRS_PER_TASK = 5_000_000
 
 
 def frequent_pairs(
@@ -50,7 +51,7 @@ def frequent_pairs(
     proposals = int(widths.selectExpr("coalesce(sum(width / 2 * width), 0)").first()[0])
     # Shared baskets that weren't counted were set aside by the item that set aside the smaller.
     candidates = summarize(
-        _pairs_by_tile(prefixes, widths, block_items, rows),
+        _pairs_by_tile(prefixes, widths, block_items, rows, proposals),
         [
             "a.item AS item_a",
             "b.item AS item_b",
@@ -86,7 +87,7 @@ def frequent_pairs(
 
 
 def _pairs_by_tile(
-    prefixes: DataFrame, widths: DataFrame, block_items: int, at_most: int
+    prefixes: DataFrame, widths: DataFrame, block_items: int, at_most: int, proposals: int
 ) -> DataFrame:
     """The candidate pairs `a` and `b` of each basket; a wide one is cut into bounded tiles."""
     wide = lookup_join(
@@ -103,7 +104,7 @@ def _pairs_by_tile(
     )
     # A fixed number of partitions: judged by their few bytes, tiles would be merged into one task.
     spark = prefixes.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, at_most // 1_000_000)
+    tasks = max(spark.sparkContext.defaultParallelism, proposals // _PAIRS_PER_TASK)
     tiles = summarize(
         placed.repartition(tasks, "tile"), ["tile"], "collect_list(member) AS members"
     )

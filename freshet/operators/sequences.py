@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.grouping import summarize
-from freshet.operators.skew import MAX_SLICES, null_safe_join, reusable, slice_rows
+from freshet.operators.skew import MAX_SLICES, is_small, null_safe_join, slice_rows
 from freshet.runtime import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -111,9 +111,12 @@ class Sequences:
         """Cut the long groups at a sample of their own rows, and leave the others whole.
 
         This assumes nothing about how values are distributed. `at_most` bounds the number of
-        `rows`; the size of the table they come from will do. Many rows are checkpointed first.
+        `rows`; the size of the table they come from will do. If that is large, the rows are
+        checkpointed and counted first.
         """
-        rows = reusable(rows, at_most)
+        if not is_small(rows.sparkSession, at_most):
+            rows = materialize(rows)
+            at_most = rows.count()
         sample = _Sample.draw(rows, at_most)
         return cls._cut_at(rows, keys, order, sample) if sample else cls(rows, keys, order)
 

@@ -34,7 +34,9 @@ _SHUFFLE_BYTES_PER_FILE_BYTE = 3
 
 # Pending upserts are folded in at this share of the table's size, but not below one full file.
 PENDING_SHARE = 0.1
-MAX_PENDING_PARTS = 32
+
+# At this many small batches, pending or appended to an unpartitioned table, half are merged.
+MAX_SMALL_PARTS = 32
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -340,19 +342,21 @@ class Table:
             changes = {"parts": _swap(base.parts, dropped, written)}
         if write.notes:
             changes["notes"] = {**base.notes, **write.notes(self.scan(written, base.spec))}
-        self._limit_pending(self.commit(base, write.mode, write.batch, **changes))
+        self._tidy(self.commit(base, write.mode, write.batch, **changes))
 
-    def _limit_pending(self, version: Version) -> None:
-        """Keep what readers have to merge small, at a cost proportional to what was upserted."""
+    def _tidy(self, version: Version) -> None:
+        """Keep what readers have to open and merge small, however long a stream runs."""
+        spec = version.spec
         stored = sum(part.size for part in version.parts)
         pending = sum(part.size for part in version.pending)
         if pending >= max(TARGET_FILE_BYTES, PENDING_SHARE * stored):
             self.consolidate()
-        elif len(version.pending) >= MAX_PENDING_PARTS:
-            smallest = sorted(version.pending, key=lambda part: part.size)[: MAX_PENDING_PARTS // 2]
-            rows = version.spec.reduce(self.scan(smallest, version.spec))
-            merged = _swap(version.pending, smallest, self._write_pending(rows, version.spec))
-            self.commit(version, "merge_pending", pending=merged)
+        elif crowd := _smallest_if_crowded(version.pending):
+            merged = self._write_pending(spec.reduce(self.scan(crowd, spec)), spec)
+            self.commit(version, "merge_small", pending=_swap(version.pending, crowd, merged))
+        elif spec.partition_by is None and (crowd := _smallest_if_crowded(version.parts)):
+            merged = self.write_parts(self.scan(crowd, spec).hint("rebalance"), spec)
+            self.commit(version, "merge_small", parts=_swap(version.parts, crowd, merged))
 
 
 def save(rows: DataFrame, path: str | SharedPath, partition_by: str | None = None) -> DataFrame:
@@ -392,6 +396,12 @@ def _live(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.where(f"({spec.deleted_when}) IS NOT TRUE") if spec.deleted_when else rows
 
 
+def _smallest_if_crowded(parts: Sequence[Part]) -> list[Part]:
+    small = [part for part in parts if part.size < TARGET_FILE_BYTES]
+    small.sort(key=lambda part: part.size)
+    return small[: MAX_SMALL_PARTS // 2] if len(small) >= MAX_SMALL_PARTS else []
+
+
 def _swap(
     parts: Sequence[Part], dropped: Collection[Part], added: Sequence[Part]
 ) -> tuple[Part, ...]:

@@ -169,7 +169,7 @@ def test_added_columns_are_null_in_earlier_rows(table, rows):
 
 
 def test_counters_survive_the_merging_of_many_small_upserts(spark, folder, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_PARTS", 4)
+    monkeypatch.setattr(table_module, "MAX_SMALL_PARTS", 4)
     spec = replace(SPEC, schema=record(SCHEMA, seen=LONG), counters=("seen",))
     table = Table.ensure(spark, folder, spec)
     for version in range(7):
@@ -178,6 +178,16 @@ def test_counters_survive_the_merging_of_many_small_upserts(spark, folder, rows,
     assert contents(table) == contents(table, table.consolidate()) == [("a", "x", 6, 14)]
 
 
+def test_a_log_of_many_small_appends_stays_in_few_folders(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_SMALL_PARTS", 4)
+    table = Table.ensure(spark, folder, TableSpec(SCHEMA))
+    for version in range(6):
+        table.append(rows(("a", "x", version // 2)))
+        assert len(table.refresh().parts) < 4
+    assert [row[2] for row in contents(table)] == [0, 0, 1, 1, 2, 2]
+    assert table.last_added().collect() == [("a", "x", 2)]
+
+
 def test_large_upserts_are_folded_in_unasked(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "TARGET_FILE_BYTES", 1)
     table.upsert(rows(("a", "x", 1)))
