@@ -144,20 +144,27 @@ def _ingest(options: argparse.Namespace) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs with their purposes and settings."""
+    entries = []
     for name, job in jobs().items():
-        settings = " ".join(f"[{name}=]" for name in list(inspect.signature(job).parameters)[2:])
-        print(f"{name} {settings}\n    {inspect.getdoc(job).splitlines()[0]}")
+        usage = " ".join([name, *(f"[{setting}=]" for setting in _settings_of(job))])
+        entries.append(f"{usage}\n    {inspect.getdoc(job).splitlines()[0]}\n")
+    print("".join(entries), end="")
+
+
+def _settings_of(job: Callable) -> dict[str, object]:
+    """A job's settings with their defaults."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in parameters}
 
 
 def _run_job(options: argparse.Namespace) -> None:
     """Run one job over the tables of an order feed."""
     job = jobs()[options.job]
-    parameters = inspect.signature(job).parameters
-    settings = {}
+    defaults, settings = _settings_of(job), {}
     for name, text in options.settings:
-        if name not in list(parameters)[2:]:
+        if name not in defaults:
             raise SystemExit(f"{options.job} has no setting {name}")
-        settings[name] = _PARSERS.get(type(parameters[name].default), str)(text)
+        settings[name] = _PARSERS.get(type(defaults[name]), str)(text)
     _report(job(build_session(), options.data_dir, **settings), options.output)
 
 

@@ -90,5 +90,5 @@ class FreshnessProbe:
         query.awaitTermination(max(seconds, _POLL_SECONDS))
         if len(self._durations) < len(self._batches):
             for progress in query.recentProgress:
-                if progress.numInputRows:
+                if "addBatch" in progress.durationMs:
                     self._durations[progress.batchId] = progress.batchDuration / 1000
