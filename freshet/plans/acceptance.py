@@ -55,6 +55,7 @@ def order_round_trip_check(
     def table_after(batch_id: int) -> DataFrame:
         return Table(spark, destination.table).read().selectExpr("*", f"{batch_id}L AS batch_id")
 
+    # The table is still empty, so this first reading adds only its columns.
     readings = [table_after(0)]
     for batch_id in publisher.send_each(change_sends(changes)):
         ingest.job.drain()

@@ -11,14 +11,17 @@ from freshet.paths import SharedPath
 from freshet.schemas import TABLES
 from freshet.sources.tables import read_table, table_path
 
+# A backlog is played in this many micro-batches, or in more if they would be too large to cache.
 REPLAY_BATCHES = 3
+MAX_ROWS_PER_CORE = 2_000_000
+
+# A batch gets a file per core, unless the files would hold fewer rows than this. Deliveries are
+# laid out before their number is known, so their files are sized for a usual one.
+_MIN_FILE_ROWS = 5000
 _USUAL_PORTIONS = 8
 
 _STAGED_NOTE = "staged.json"
 
-# A batch gets a file per core, unless the files would hold fewer rows than this.
-_MIN_FILE_ROWS = 5000
-
 
 def nested_files(path: SharedPath) -> dict[str, bool]:
     """The reader option that finds files in subfolders without losing partition columns."""
@@ -64,20 +67,24 @@ def split_table(
     schema: StructType | None = None,
     batches: int = REPLAY_BATCHES,
 ) -> FileSet:
-    """A table as enough files for about `batches` micro-batches.
+    """A table as enough files for `batches` micro-batches or more.
 
     A table that has them is used where it lies. Only one of very few files is copied to `folder`.
     """
     rows = read_table(spark, data_dir, name, schema)
     files = len(rows.inputFiles())
+    max_rows = MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
     if files >= batches:
         sizes = rows.groupBy("_metadata.file_path").count()
         largest = sizes.selectExpr("max(count)").first()[0] or 1
-        return FileSet(SharedPath(spark, table_path(data_dir, name)), files // batches, largest)
+        per_batch = max(min(files // batches, max_rows // largest), 1)
+        return FileSet(SharedPath(spark, table_path(data_dir, name)), per_batch, largest)
 
     note = folder.read_note(_STAGED_NOTE)
     if note is None:
-        batch_rows = max(math.ceil(rows.count() / batches), 1)
+        total = rows.count()
+        batches = max(batches, math.ceil(total / max_rows))
+        batch_rows = max(math.ceil(total / batches), 1)
         per_file = min(_file_rows(spark, batch_rows), batch_rows)
         target = folder.unique_child("files")
         rows.write.option("maxRecordsPerFile", per_file).parquet(str(target))
