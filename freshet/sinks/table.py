@@ -94,17 +94,24 @@ class Table:
         self._log = VersionLog(self.path / "versions")
 
     @classmethod
-    def ensure(cls, spark: SparkSession, path: str | SharedPath, spec: TableSpec) -> Table:
-        """Create the table if it is absent. An existing one keeps its columns and rows."""
+    def ensure(
+        cls, spark: SparkSession, path: str | SharedPath, spec: TableSpec, widen: bool = False
+    ) -> Table:
+        """Create the table if it is absent. An existing one keeps its columns and rows.
+
+        It is refused if it lacks columns of `spec`, unless `widen` allows adding them.
+        """
         table = cls(spark, path)
         existing = table._log.newest()
         if existing is None:
             table._log.add(Version(0, datetime.now(timezone.utc), "create", spec))
             return table
-        held = {field.name: field.dataType for field in existing.spec.schema}
+        available = [*(spec.schema if widen else ()), *existing.spec.schema]
+        held = {field.name: field.dataType for field in available}
         same_columns = all(held.get(field.name) == field.dataType for field in spec.schema)
         if not same_columns or replace(spec, schema=existing.spec.schema) != existing.spec:
             raise ValueError(f"{path} holds a different table: {existing.spec}")
+        table.add_columns(spec.schema)
         return table
 
     def refresh(self) -> Version:
