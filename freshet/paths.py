@@ -5,6 +5,8 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -57,6 +59,15 @@ class SharedPath:
         self._fs.deleteOnExit(scratch._path)
         return scratch
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """Create a new folder under this one that is removed when the block ends."""
+        scratch = self.unique_child(prefix).make_folder()
+        try:
+            yield scratch
+        finally:
+            self._fs.delete(scratch._path, True)
+
     def names(self) -> list[str]:
         """Sorted names in this folder, without the hidden ones that Spark skips too."""
         if not self.exists():
