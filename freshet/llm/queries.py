@@ -1,16 +1,29 @@
 """The corpus operators as jobs over a folder with `documents`, `labels` and `embeddings`."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.llm import vector_search
 from freshet.llm.corpus import read, texts
+from freshet.llm.language import fit_languages, text_language
+from freshet.llm.mixing import MixTarget, mixture_schedule
+from freshet.llm.near_dedup import near_duplicate_classes
+from freshet.llm.pieces import PieceModel, encode_and_verify, load_pieces
 from freshet.llm.quality import fit_quality, quality_score
+from freshet.llm.substring_dedup import find_copied_spans
+from freshet.llm.suffix_dedup import find_repeats
 from freshet.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 
 # A classifier's score from which a document counts as having the label.
 SCORE_THRESHOLD = 0.3
 
+VOCABULARY_FILE = "piece_bpe_32k.model"
+
+_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed"
+_KEPT_DIGEST = "sha2(kept, 256) AS kept_sha256"
+
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
@@ -42,6 +55,47 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _verdicts(docs, held_out, quality_score(model))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the language of every document, with a quarter of them held out from learning."""
+    docs, held_out = read(spark, sf_dir, "documents"), _in_fold(2, of=4)
+    model = fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), text_language(model).alias("found"))
+    return found.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    return encode_and_verify(read(spark, sf_dir, "documents"), default_vocabulary())
+
+
+def default_vocabulary(tokenizer_dir: str | None = None) -> PieceModel:
+    """The SentencePiece model in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
+    return load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when all 400-byte strings that occur twice are removed."""
+    found = find_repeats(read(spark, sf_dir, "documents"), length=400)
+    spans = "CAST(size(spans) AS BIGINT) AS n_spans"
+    return found.selectExpr("doc_id", "n_bytes", _REMOVED, spans, _KEPT_DIGEST)
+
+
+def copied_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when the 13-word sequences of earlier documents are removed."""
+    found = find_copied_spans(read(spark, sf_dir, "documents"), window=13)
+    return found.selectExpr("doc_id", "n_words", _REMOVED, _KEPT_DIGEST)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of every document, by five-word shingles and a similarity of 0.8 or more."""
+    return near_duplicate_classes(read(spark, sf_dir, "documents"))
+
+
+def temperature_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The draws of a training mixture that evens out the sources within a limit on repetition."""
+    return mixture_schedule(read(spark, sf_dir, "documents"), MixTarget()).drop("row_key")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
 
