@@ -108,7 +108,8 @@ def _weighted_sums(addends: np.ndarray, weights: np.ndarray) -> np.ndarray:
     sums = zero
     for place in reversed(range(int(np.abs(weights).max()).bit_length())):
         used = (np.abs(weights) >> place & 1).astype(bool)
-        chosen = np.sort(np.where(used, signed, 2 * width), axis=1)[:, : used.sum(axis=1).max()]
+        most = used.sum(axis=1).max(initial=1)
+        chosen = np.sort(np.where(used, signed, 2 * width), axis=1)[:, :most]
         sums = add_slices(np.concatenate([zero, sums]), _add_all(addends.take(chosen.T, axis=1)))
         while len(sums) > 1 and not sums[-1].any():
             sums = sums[:-1]
