@@ -33,6 +33,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+def shuffled(findings: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, so that no size gets it broadcast."""
+    return findings.hint("merge")
+
+
 def stored(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back, so that no lost executor takes them.
 

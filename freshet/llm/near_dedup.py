@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.arrays import GOLDEN, mix, portions, run_bounds, to_lists
-from freshet.llm.corpus import Store, map_groups, map_portions, stored, temporary_store, texts, text_or_empty
+from freshet.llm.corpus import (
+    Store,
+    map_groups,
+    map_portions,
+    shuffled,
+    stored,
+    temporary_store,
+    text_or_empty,
+    texts,
+)
 from freshet.llm.probminhash import ShingleSets
 from freshet.llm.words import PORTION_BYTES, text_bytes
 from freshet.operators.graphs import connected_components
@@ -130,7 +139,7 @@ def _bucket_members(distinct: DataFrame, count: int, rule: Resemblance, store: S
 
 def _link_texts(corpus: DataFrame, members: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """The `component` of each linked `node` that isn't the smallest of it."""
-    needed = corpus.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")
+    needed = corpus.select("doc_id", "text").join(shuffled(members), "doc_id", "left_semi")
     needed = store(latest(needed, ["doc_id"], ["sha2(text, 256)"]))
 
     def verify(tiles: DataFrame) -> DataFrame:
