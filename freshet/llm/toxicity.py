@@ -23,14 +23,17 @@ POSITIVE_SAMPLE = SampleBound(rows=8_000, text_bytes=32 << 20)
 UNLABELLED_SAMPLE = SampleBound(rows=24_000, text_bytes=96 << 20)
 
 _FEATURE_BITS = 24
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A feature gets a weight if it is, by this many standard errors, over twice as common in toxic text.
-_EVIDENCE = 3.0
+# A feature gets a weight if toxic text has it more often by this many standard errors.
+_EVIDENCE = 4.0
 
 _STEPS = 300
 _RATE = 0.1
-_SPARSITY = 0.02
+_SPARSITY = 0.05
+
+# Each step hides this share of the features, so that a slur is learned even among commoner ones.
+_DROPOUT = 0.3
 
 
 class ToxicityModel:
@@ -70,7 +73,7 @@ def fit_toxicity(
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
-    """The score of each whole `text`, from 0 to 1. Null and empty texts score as harmless words."""
+    """The score of each whole `text`, from 0 to 1. Null and empty texts score the lowest."""
     return per_text(model.scores, "double")
 
 
@@ -121,12 +124,11 @@ def _feature_lists(among: np.ndarray | None = None) -> Column:
 
 
 def _telling_features(positives: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
-    """The feature slots that are significantly more common in the toxic sample, in order."""
+    """The feature slots, in order, that stand out in toxic text and mostly occur in such text."""
     known, unknown = positives.count(), unlabelled.count()
     if not (known and unknown and prior):
         return np.zeros(0, np.int64)
-    lift = min(2.0, (1 + 1 / prior) / 2)
-    share = lift * known / (lift * known + unknown)
+    share = known / (known + unknown)
     both = positives.withColumn("toxic", F.lit(1)).union(unlabelled.withColumn("toxic", F.lit(0)))
     counts = (
         both.select("toxic", F.explode_outer(_feature_lists()).alias("feature"))
@@ -135,7 +137,8 @@ def _telling_features(positives: DataFrame, unlabelled: DataFrame, prior: float)
     )
     excess = F.col("toxic") - share * F.col("seen")
     telling = counts.where(excess > _EVIDENCE * F.sqrt(share * (1 - share) * F.col("seen")))
-    found = telling.where("seen > 1").select("feature").toArrow()["feature"]
+    mostly_toxic = f"toxic > 1 AND toxic * {2 * prior * unknown / known}D > seen - toxic"
+    found = telling.where(mostly_toxic).select("feature").toArrow()["feature"]
     return np.sort(found.to_numpy().astype(np.int64))
 
 
@@ -147,30 +150,30 @@ class _Examples:
         present, sizes = from_lists(table.sort_by("doc_id")["features"])
         self.count, self.width = len(sizes), len(features)
         self._rows, self._columns = owners(sizes), np.searchsorted(features, present)
+        self._shown = np.ones(len(present), bool)
 
-    def by_row(self, feature_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, feature_values[self._columns], self.count)
+    def margins(self, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Each document's sum of weights, under a new draw of which features are hidden."""
+        self._shown = random.random(len(self._rows)) >= _DROPOUT
+        return np.bincount(self._rows, self._shown * weights[self._columns], self.count)
 
-    def by_feature(self, row_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, row_values[self._rows], self.width)
+    def weight_slopes(self, margin_slopes: np.ndarray) -> np.ndarray:
+        return np.bincount(self._columns, self._shown * margin_slopes[self._rows], self.width)
 
 
-def _minimise_risk(positive: _Examples, unknown: _Examples, prior: float) -> tuple[np.ndarray, float]:
+def _minimise_risk(known: _Examples, unknown: _Examples, prior: float) -> tuple[np.ndarray, float]:
     """Weights and a bias. Weights stay at or above zero, so padding can't hide a slur."""
-    weights = np.zeros(positive.width)
+    weights, random = np.zeros(known.width), np.random.default_rng(0)
     bias = np.array([np.log((prior + 1e-9) / (1 - prior + 1e-9))])
-    if not positive.width:
-        return weights, float(bias[0])
     optimiser = Adam({"weights": weights, "bias": bias})
-    for step in range(_STEPS):
-        known_slopes, unknown_slopes = risk_slopes(
-            bias + positive.by_row(weights), bias + unknown.by_row(weights), prior
+    for step in range(_STEPS if known.width else 0):
+        by_known, by_unknown = risk_slopes(
+            bias + known.margins(weights, random), bias + unknown.margins(weights, random), prior
         )
-        slopes = positive.by_feature(known_slopes) + unknown.by_feature(unknown_slopes)
+        slopes = known.weight_slopes(by_known) + unknown.weight_slopes(by_unknown)
         gradients = {
-            "weights": slopes + _SPARSITY * prior / positive.count,
-            "bias": known_slopes.sum() + unknown_slopes.sum(),
+            "weights": slopes + _SPARSITY * prior / known.count,
+            "bias": by_known.sum() + by_unknown.sum(),
         }
         optimiser.step(gradients, _RATE * min(1, 4 * (1 - step / _STEPS)))
-        np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
