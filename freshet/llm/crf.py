@@ -15,7 +15,8 @@ def forward_backward(
     """
     potentials, moves = np.exp(emissions - emissions.max(axis=0)), np.exp(transitions)
     starts = bounds_of(sizes)[np.argsort(-sizes, kind="stable")]
-    steps = [starts[: np.count_nonzero(sizes > step)] + step for step in range(sizes.max(initial=0))]
+    longest = sizes.max(initial=0)
+    steps = [starts[: np.count_nonzero(sizes > step)] + step for step in range(longest)]
     local = [potentials.take(items, axis=1) for items in steps]
 
     forward: list[np.ndarray] = []

@@ -12,7 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.arrays import bounds_of, even_parts, mix, owners, ranges, run_bounds, slots, to_lists
+from freshet.llm.arrays import (
+    bounds_of,
+    even_parts,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    slots,
+    to_lists,
+)
 from freshet.llm.corpus import per_text
 from freshet.llm.crf import forward_backward
 from freshet.llm.training import Adam, SampleBound, bounded_sample
@@ -52,7 +61,9 @@ class LanguageModel:
         self.weights = np.zeros((len(languages), 1 << _FEATURE_BITS), np.float32)
         self.transitions = np.zeros((len(languages), len(languages)))
 
-    def features(self, words: Words, hashes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def features(
+        self, words: Words, hashes: np.ndarray, chosen: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The features of the `chosen` words, as (place in `chosen`, feature slot) pairs."""
         starts, sizes, hashes = words.starts[chosen], words.sizes[chosen], hashes[chosen]
         entry = np.searchsorted(self.lexicon, hashes)
@@ -64,10 +75,12 @@ class LanguageModel:
         grams = np.maximum(sizes - _GRAM_BYTES + 1, 0)
         places = np.append(np.tile(np.arange(len(chosen)), len(values)), owners(grams))
         values.append(words.packed(ranges(starts, grams), _GRAM_BYTES))
-        return places, np.concatenate([slots(v, kind, _FEATURE_BITS) for kind, v in enumerate(values)])
+        hashed = [slots(value, kind, _FEATURE_BITS) for kind, value in enumerate(values)]
+        return places, np.concatenate(hashed)
 
     def emissions(self, places: np.ndarray, features: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(places, weights[features]) for weights in self.weights], dtype=float)
+        sums = [np.bincount(places, weights[features]) for weights in self.weights]
+        return np.stack(sums, dtype=float)
 
     def marginals(self, words: Words) -> np.ndarray:
         """The chance of each language for every word. Each distinct word is scored once."""
@@ -82,7 +95,8 @@ class LanguageModel:
     def label_words(self, batch: pa.Array) -> pa.Array:
         words = Words.of_letters(batch)
         chances = self.marginals(words)
-        fields = [words.strings(), pa.array(self.languages).take(chances.argmax(axis=0)), chances.max(axis=0)]
+        best = pa.array(self.languages).take(chances.argmax(axis=0))
+        fields = [words.strings(), best, chances.max(axis=0)]
         return to_lists(pa.StructArray.from_arrays(fields, ["word", "lang", "score"]), words.counts)
 
     def label_texts(self, batch: pa.Array) -> pa.Array:
@@ -91,11 +105,14 @@ class LanguageModel:
         totals = np.stack([np.bincount(text, row, len(batch)) for row in self.marginals(words)])
         shares = np.minimum(totals.max(axis=0) / np.maximum(words.counts, 1), 1.0)
         lettered = pc.match_substring_regex(batch, r"\pL")
-        best = pc.if_else(lettered, pa.array(self.languages).take(totals.argmax(axis=0)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(lettered, shares, 0.0)], ["lang", "score"])
+        best = pa.array(self.languages).take(totals.argmax(axis=0))
+        fields = [pc.if_else(lettered, best, UNDETERMINED), pc.if_else(lettered, shares, 0.0)]
+        return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
 
-def fit_languages(docs: DataFrame, sample: SampleBound = TRAINING_SAMPLE, seed: int = 0) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, sample: SampleBound = TRAINING_SAMPLE, seed: int = 0
+) -> LanguageModel:
     """Fit on a bounded sample of `text` and `lang`, in which all languages have the same chance.
 
     Rows with a null `lang` or without words teach nothing. If no row is left, the model's only
@@ -131,7 +148,11 @@ def _lexicons(hashes: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _train(
-    model: LanguageModel, words: Words, hashes: np.ndarray, truth: np.ndarray, random: np.random.Generator
+    model: LanguageModel,
+    words: Words,
+    hashes: np.ndarray,
+    truth: np.ndarray,
+    random: np.random.Generator,
 ) -> None:
     """Maximise the conditional likelihood: a gradient is expected less observed feature counts."""
     optimiser = Adam({"weights": model.weights, "transitions": model.transitions})
@@ -141,7 +162,8 @@ def _train(
         chosen = ranges(random.integers(len(truth), size=phrases), sizes) % len(truth)
         chains, labels = sizes.reshape(-1, _PHRASES_PER_CHAIN).sum(axis=1), truth[chosen]
         places, features = model.features(words, hashes, chosen)
-        errors, moves = forward_backward(model.emissions(places, features), model.transitions, chains)
+        emissions = model.emissions(places, features)
+        errors, moves = forward_backward(emissions, model.transitions, chains)
         errors[labels, np.arange(len(labels))] -= 1
         earlier = ranges(bounds_of(chains)[:-1], chains - 1)
         np.subtract.at(moves, (labels[earlier], labels[earlier + 1]), 1)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.corpus import stored, temporary_store, text_or_empty
+from freshet.llm.corpus import shuffled, stored, temporary_store, text_or_empty
 from freshet.operators.grouping import summarize
 from freshet.operators.skew import lookup_join, null_safe_join
 
@@ -81,10 +81,12 @@ def mixture_schedule(docs: DataFrame, target: MixTarget, tokens: Column | None =
     with temporary_store(docs.sparkSession) as store:
         measures = "min(doc_id) AS doc_id", "sum(n_tokens) AS n_tokens"
         units = store(summarize(sized, ["row_key", "source"], *measures))
-        sources = store(summarize(units, ["source"], "sum(n_tokens) AS tokens", "count(*) AS units"))
+        totals = "sum(n_tokens) AS tokens", "count(*) AS units"
+        sources = store(summarize(units, ["source"], *totals))
+        quotas = _quotas(sources, target)
         bounds = {"at_most": units.count(), "lookup_at_most": sources.count()}
         planned = lookup_join(
-            units, _quotas(sources, target), ["source"], spread_by=["row_key"], match_nulls=True, **bounds
+            units, quotas, ["source"], spread_by=["row_key"], match_nulls=True, **bounds
         )
         return stored(_draws(planned, target.seed))
 
@@ -93,7 +95,7 @@ def mix_sources(docs: DataFrame, target: MixTarget, tokens: Column | None = None
     """The rows of `docs`, with all their columns, each as often as `mixture_schedule` draws it."""
     drawn = mixture_schedule(docs, target, tokens).select("row_key", "source")
     rows = docs.select(_row_key(), "source", F.struct("*").alias("row"))
-    return null_safe_join(rows, drawn, ["row_key", "source"]).select("row.*")
+    return null_safe_join(rows, shuffled(drawn), ["row_key", "source"]).select("row.*")
 
 
 def _row_key() -> Column:
@@ -118,7 +120,7 @@ def _quotas(sources: DataFrame, target: MixTarget) -> DataFrame:
 def _draws(units: DataFrame, seed: int) -> DataFrame:
     """Spend each quota on permuted blocks.
 
-    A source of n documents has about √n blocks of √n documents, so neither window grows with it.
+    A source of n documents has about √n blocks of √n documents, which is all that a window sees.
     """
     units = units.selectExpr("*", f"pmod(xxhash64(row_key, {seed}), ceil(sqrt(units))) AS block")
 
@@ -133,10 +135,11 @@ def _draws(units: DataFrame, seed: int) -> DataFrame:
         .where("start < quota")
         .select("source", "block", "epoch", "start")
     )
+    plan = "quota", "weight", "exponent"
     offset = f"start + {before('n_tokens', 'source, block, epoch', 'row_key')} AS token_offset"
     return (
         null_safe_join(units, blocks, ["source", "block"])
-        .selectExpr("doc_id", "source", "n_tokens", "epoch", offset, "quota", "weight", "exponent", "row_key")
+        .selectExpr("doc_id", "source", "n_tokens", "epoch", offset, *plan, "row_key")
         .where("2 * token_offset + n_tokens <= 2 * quota")
         .withColumn("progress", F.col("token_offset") / F.col("quota"))
     )

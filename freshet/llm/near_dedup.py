@@ -43,6 +43,8 @@ _BYTES_PER_PLACE = 4096
 _ROUNDING = 1e-9
 _CEILING_ROUNDING = 1e-4
 
+_salted_join = partial(lookup_join, spread_by=["doc_id"])
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -80,8 +82,10 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """One whole row for each class, that of its smallest id, and the rows without an id."""
-    rows = docs.select("doc_id", F.sha2(text_or_empty(), 256).alias("digest"), F.struct("*").alias("row"))
-    firsts = rows.dropna(subset="doc_id").join(_duplicates(docs, rule), "doc_id", "left_anti")
+    digest = F.sha2(text_or_empty(), 256).alias("digest")
+    rows = docs.select("doc_id", digest, F.struct("*").alias("row"))
+    duplicates = shuffled(_duplicates(docs, rule))
+    firsts = rows.dropna(subset="doc_id").join(duplicates, "doc_id", "left_anti")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("digest")))
     once = firsts.withColumn("copy", copy).where("copy = 1").select("row.*")
     return once.union(docs.where("doc_id IS NULL"))
@@ -97,15 +101,16 @@ def _duplicates(docs: DataFrame, rule: Resemblance) -> DataFrame:
     )
     with temporary_store(docs.sparkSession) as store:
         schema = "doc_id long, digest binary, places long, buckets array<long>"
-        sketches = store(latest(map_portions(corpus, partial(_sketch, rule), schema), ["doc_id"], ["digest"]))
+        sketches = map_portions(corpus, partial(_sketch, rule), schema)
+        sketches = store(latest(sketches, ["doc_id"], ["digest"]))
         count = sketches.count()
         distinct = store(latest(sketches, ["digest"], ["~doc_id"]))
         firsts = distinct.selectExpr("digest", "doc_id AS first_id")
-        copies = lookup_join(sketches.select("doc_id", "digest"), firsts, ["digest"], spread_by=["doc_id"], at_most=count)
+        copies = _salted_join(sketches, firsts, ["digest"], at_most=count)
 
         classes = _link_texts(corpus, _bucket_members(distinct, count, rule, store), rule, store)
         classes = classes.selectExpr("node AS first_id", "component")
-        classed = lookup_join(copies, classes, ["first_id"], "left", spread_by=["doc_id"], at_most=count)
+        classed = _salted_join(copies, classes, ["first_id"], "left", at_most=count)
         classed = classed.selectExpr("doc_id", "coalesce(component, first_id) AS class_id")
         return stored(classed.where("class_id != doc_id"))
 
@@ -134,18 +139,22 @@ def _bucket_members(distinct: DataFrame, count: int, rule: Resemblance, store: S
     ).where("size > 1")
     alike = ["size", "parts", "IF(parts = 1, roster, bucket)"]
     buckets = store(summarize(buckets, alike, "min(bucket) AS bucket").select("bucket", "parts"))
-    return store(lookup_join(entries, buckets, ["bucket"], spread_by=["doc_id"], at_most=count * rule.bands))
+    return store(_salted_join(entries, buckets, ["bucket"], at_most=count * rule.bands))
 
 
-def _link_texts(corpus: DataFrame, members: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
+def _link_texts(
+    corpus: DataFrame, members: DataFrame, rule: Resemblance, store: Store
+) -> DataFrame:
     """The `component` of each linked `node` that isn't the smallest of it."""
     needed = corpus.select("doc_id", "text").join(shuffled(members), "doc_id", "left_semi")
     needed = store(latest(needed, ["doc_id"], ["sha2(text, 256)"]))
 
     def verify(tiles: DataFrame) -> DataFrame:
         tiles = summarize(tiles, ["doc_id", "class_id"], "collect_list(tile) AS tiles")
-        filled = tiles.join(needed, "doc_id").selectExpr("explode(tiles) AS tile", "class_id", "text")
-        return store(map_groups(filled, "tile", partial(_verified_links, rule), "node long, other long"))
+        filled = needed.join(shuffled(tiles), "doc_id")
+        filled = filled.selectExpr("explode(tiles) AS tile", "class_id", "text")
+        links = map_groups(filled, "tile", partial(_verified_links, rule), "node long, other long")
+        return store(links)
 
     def components(links: DataFrame) -> DataFrame:
         return connected_components(links, at_most=links.count())
@@ -157,18 +166,20 @@ def _link_texts(corpus: DataFrame, members: DataFrame, rule: Resemblance, store:
         return classes
 
     loners = _loners(needed.join(divided, "doc_id", "left_semi"), rule)
-    divided = divided.join(loners, "doc_id", "left_anti").join(classes, F.expr("node = doc_id"), "left")
-    divided = store(divided.selectExpr("bucket", "doc_id", "places", "coalesce(component, doc_id) AS class_id"))
+    divided = divided.join(loners, "doc_id", "left_anti")
+    divided = divided.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
+    divided = store(divided.withColumn("class_id", F.coalesce("class_id", "doc_id")))
     links = verify(_remaining_tiles(divided, rule, store))
     return classes if links.isEmpty() else components(links.union(classes))
 
 
 def _loners(docs: DataFrame, rule: Resemblance) -> DataFrame:
-    """The `doc_id`s with so much weight in shingles of their own that none of `docs` is like them."""
+    """The `doc_id`s with too much weight in shingles of their own to resemble any of `docs`."""
 
     def shingles(rows: pa.RecordBatch) -> pa.RecordBatch:
         sets = ShingleSets(rows["text"], rule.shingle_words)
-        columns = [sets.hashes.view(np.int64), rows["doc_id"].take(sets.texts), sets.weights / sets.totals[sets.texts]]
+        shares = sets.weights / sets.totals[sets.texts]
+        columns = [sets.hashes.view(np.int64), rows["doc_id"].take(sets.texts), shares]
         return pa.record_batch(columns, ["shingle", "doc_id", "share"])
 
     holders = summarize(
@@ -205,7 +216,7 @@ def _remaining_tiles(members: DataFrame, rule: Resemblance, store: Store) -> Dat
 
 
 def _verified_links(rule: Resemblance, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each class that a tile's links reach, one edge to the smallest class they join it with."""
+    """For each class that a tile's links reach, one edge to the smallest class they join it to."""
     bounds = run_bounds(tiles["tile"].to_numpy())
     for part in portions(np.diff(text_bytes(tiles["text"])[1][bounds]), PORTION_BYTES):
         rows = tiles[bounds[part.start] : bounds[part.stop]]
@@ -218,7 +229,7 @@ def _verified_links(rule: Resemblance, tiles: pa.RecordBatch) -> Iterator[pa.Rec
 
 
 def _join_classes(sets: ShingleSets, start: int, classes: np.ndarray, threshold: float) -> None:
-    """Merge, in place, the `classes` of the texts from `start` on wherever two of them are linked."""
+    """Merge, in place, the `classes` of the texts from `start` on wherever two are linked."""
     ceilings = sets.similarity_ceilings(start, start + len(classes))
     possible = np.triu(ceilings >= threshold - _CEILING_ROUNDING, 1)
     for text in np.flatnonzero(possible.any(axis=1)):

@@ -67,15 +67,16 @@ class PieceModel:
         Every segmentation breaks between two bytes that are neighbours in no piece. So the texts
         are cut there, and each distinct stretch is segmented once.
         """
-        led = pc.if_else(pc.equal(batch, ""), batch, pc.binary_replace_slice(batch, 0, 0, self._lead))
-        data, bounds = text_bytes(led)
+        led = pc.binary_replace_slice(batch, 0, 0, self._lead)
+        data, bounds = text_bytes(pc.if_else(pc.equal(batch, ""), batch, led))
         breaks = np.ones(len(data) + 1, bool)
         breaks[1:-1] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         breaks[bounds] = True
         cuts = np.flatnonzero(breaks)
         stretches = to_binary(data, cuts).dictionary_encode()
         encoded = self._segment(*text_bytes(stretches.dictionary)).take(stretches.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, bounds)), encoded.values)
+        offsets = encoded.offsets.take(np.searchsorted(cuts, bounds))
+        return pa.ListArray.from_arrays(offsets, encoded.values)
 
     def decode(self, encoded: pa.ListArray) -> pa.Array:
         """The text of each list of ids.
@@ -108,7 +109,7 @@ class PieceModel:
     def _segment_together(
         self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, chosen: np.ndarray
     ) -> None:
-        """Note each piece of the best paths in `chosen`, at its last byte. Longest stretch first."""
+        """Note each piece of the best paths in `chosen`, at its last byte. `sizes` descend."""
         automaton, origins = self._automaton, bounds_of(sizes + 1)
         best, last = np.zeros(origins[-1]), np.zeros(origins[-1], np.int64)
         states = np.zeros(len(sizes), np.int64)
@@ -188,7 +189,8 @@ def decode(model: PieceModel, token_ids: Column | str) -> Column:
 
     def apply(batch: pa.Array) -> pa.Array:
         sizes = batch.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([model.decode(batch[part]) for part in portions(sizes, _PORTION_BYTES)])
+        parts = portions(sizes, _PORTION_BYTES)
+        return pa.concat_arrays([model.decode(batch[part]) for part in parts])
 
     return F.arrow_udf(apply, "string")(token_ids)
 

@@ -40,8 +40,8 @@ class ShingleSets:
         """A row per text; two texts agree in a register with the chance of their similarity.
 
         Each shingle arrives as a Poisson process that its hash seeds and its weight speeds up. An
-        arrival falls on a random register, which keeps its earliest shingle. A shingle stops as soon
-        as it is later than every register of its text, in a long text after its first arrival.
+        arrival falls on a random register, which keeps its earliest shingle. A shingle stops once
+        it is later than every register of its text, in a long text after its first arrival.
         """
         earliest = np.full(len(self.totals) * registers, np.inf)
         winners = np.zeros(len(earliest), np.uint64)

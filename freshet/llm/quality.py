@@ -29,7 +29,7 @@ _BYTE_KINDS = [
     bytes(range(0x80, 0x100)),
     bytes(range(0x80)),
 ]
-_KIND_OF_BYTE = np.array([[code in kind for kind in _BYTE_KINDS].index(True) for code in range(256)])
+_KIND_OF_BYTE = np.argmax([[code in kind for kind in _BYTE_KINDS] for code in range(256)], axis=1)
 _WORD_SIZES = 16
 FEATURES = len(_BYTE_KINDS) + _WORD_SIZES + 5
 
@@ -59,10 +59,12 @@ def passage_features(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stutters[1:] = (hashes[1:] == hashes[:-1]) & (passage[1:] == passage[:-1])
     phrases, counts = words.window_hashes(3)
     echoes[ranges(bounds_of(words.counts)[:-1], counts)] = _repeated(phrases, owners(counts))
-    repeats = [_shares(flags, sizes, 2)[:, 1] for flags in (stutters, echoes, _repeated(hashes, passage))]
+    marks = stutters, echoes, _repeated(hashes, passage)
+    repeats = [_shares(marked, sizes, 2)[:, 1] for marked in marks]
 
     lengths = [sizes / PASSAGE_WORDS, np.repeat(np.log1p(words.counts) / 10, bags)]
-    return np.sqrt(np.column_stack([byte_kinds, word_sizes, *repeats, *lengths]), dtype=np.float32), bags
+    features = np.column_stack([byte_kinds, word_sizes, *repeats, *lengths])
+    return np.sqrt(features, dtype=np.float32), bags
 
 
 def _shares(kinds: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:

@@ -69,7 +69,7 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def default_vocabulary(tokenizer_dir: str | None = None) -> PieceModel:
-    """The SentencePiece model in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names."""
+    """The SentencePiece model in `tokenizer_dir`, or else in the folder TOKENIZER_DIR names."""
     return load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 

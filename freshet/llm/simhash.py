@@ -45,7 +45,7 @@ def simhash(terms: DataFrame) -> DataFrame:
         terms.selectExpr("doc_id", "xxhash64(term) AS bits", "CAST(weight AS BIGINT) AS weight"),
         ["doc_id"],
         "sum(weight) AS total",
-        *(f"sum(weight * (shiftright(bits, {bit}) & {lanes})) AS for_{bit}" for bit in range(_LANE)),
+        *(f"sum(weight * (shiftright(bits, {n}) & {lanes})) AS for_{n}" for n in range(_LANE)),
     )
     carried = (
         f"IF(2 * (shiftright(for_{bit % _LANE}, {bit // _LANE * _LANE}) & {2**_LANE - 1}L) > total,"
@@ -82,7 +82,7 @@ def near_fingerprints(
     """Each distinct `fingerprint` that has others within `radius` bits, and all those as `near`.
 
     Copies are one entry and nulls take no part, so a list is bounded by the size of the Hamming
-    ball. A crowded bucket of a table is cut into parts of about `part_rows` that meet two at a time.
+    ball. A crowded bucket is cut into parts of about `part_rows` that meet two at a time.
     More `key_blocks` mean more tables with emptier buckets.
     """
     masks = F.array(*(F.lit(mask).cast("long") for mask in table_masks(radius, key_blocks)))
@@ -94,7 +94,9 @@ def near_fingerprints(
         sizes = summarize(entries, ["bucket"], "count(*) AS size").where("size > 1")
         shared = store(sizes.selectExpr("bucket", f"ceil(size / {part_rows}) AS parts"))
         at_most = distinct.count() * len(table_masks(radius, key_blocks))
-        members = lookup_join(entries, shared, ["bucket"], spread_by=["fingerprint"], at_most=at_most)
+        members = lookup_join(
+            entries, shared, ["bucket"], spread_by=["fingerprint"], at_most=at_most
+        )
         keys = ["bucket", "parts", "pmod(xxhash64(fingerprint), parts) AS own"]
         parts = store(summarize(members, keys, "collect_list(fingerprint) AS members"))
 

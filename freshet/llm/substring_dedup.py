@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.arrays import ranges, run_bounds
-from freshet.llm.corpus import Store, map_groups, map_portions, stored, temporary_store, texts
+from freshet.llm.corpus import (
+    Store,
+    map_groups,
+    map_portions,
+    shuffled,
+    stored,
+    temporary_store,
+    texts,
+)
 from freshet.llm.words import Words, to_binary
 from freshet.operators.grouping import summarize
 from freshet.operators.skew import lookup_join
@@ -35,7 +43,9 @@ SHARD_TEXT_BYTES = 1 << 22
 _PORTION_BYTES = 1 << 22
 
 _POSTINGS = "shard long, base long, hashes binary, ids binary, blocks binary"
-_FACTOR = pa.struct({"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64(), "source_start": pa.int32()})
+_FACTOR = pa.struct(
+    {"start": pa.int32(), "stop": pa.int32(), "source_id": pa.int64(), "source_start": pa.int32()}
+)
 _SPAN = pa.struct({"start": pa.int32(), "stop": pa.int32()})
 _PARSED = (
     "doc_id long, n_words long,"
@@ -61,7 +71,9 @@ class Factor(NamedTuple):
     source_start: int
 
 
-def find_copied_spans(docs: DataFrame, window: int = 13, shard_text_bytes: int = SHARD_TEXT_BYTES) -> DataFrame:
+def find_copied_spans(
+    docs: DataFrame, window: int = 13, shard_text_bytes: int = SHARD_TEXT_BYTES
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_words`, its `factors`, their merged `spans`, and `kept`.
 
     Words are runs of anything but ASCII white space. The spans cover exactly the words of every
@@ -76,7 +88,8 @@ def find_copied_spans(docs: DataFrame, window: int = 13, shard_text_bytes: int =
         known = corpus.where("doc_id IS NOT NULL")
         links = store(_nominations(known, window, shard_text_bytes))
         references = stored(_references(known, links, window, store))
-    parsed = map_portions(corpus.join(references, "doc_id", "left"), partial(_parse, window), _PARSED)
+    equipped = corpus.join(shuffled(references), "doc_id", "left")
+    parsed = map_portions(equipped, partial(_parse, window), _PARSED)
     return parsed.withColumn("kept", F.col("kept").cast("string"))
 
 
@@ -144,9 +157,11 @@ def _merged(factors: list[Factor]) -> list[tuple[int, int]]:
 def _nominations(corpus: DataFrame, window: int, shard_text_bytes: int) -> DataFrame:
     """Which `block` of which earlier `source_id` each `doc_id` has to be factored against."""
     size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(size // shard_text_bytes, int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(size // shard_text_bytes, tasks)
     postings = map_portions(corpus, partial(_postings, window, shards), _POSTINGS, _PORTION_BYTES)
-    return map_groups(postings, "shard", _links, "doc_id long, source_id long, block long").distinct()
+    links = map_groups(postings, "shard", _links, "doc_id long, source_id long, block long")
+    return links.distinct()
 
 
 def _earliest(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +213,7 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 
 def _unpacked(base: int, hashes: bytes, ids: bytes, blocks: bytes) -> np.ndarray:
     count = len(hashes) // 8
-    columns = [np.frombuffer(packed, f"<u{len(packed) // count}") for packed in (hashes, ids, blocks)]
+    columns = [np.frombuffer(data, f"<u{len(data) // count}") for data in (hashes, ids, blocks)]
     entries = np.stack(columns, dtype=np.int64, casting="unsafe")
     entries[1] += base
     return entries
@@ -209,7 +224,7 @@ def _links(shards: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         postings = shards[start:stop].drop_columns("shard").to_pylist()
         hashes, doc_ids, blocks = np.concatenate([_unpacked(**row) for row in postings], axis=1)
         shared, earliest = _earliest(hashes, doc_ids)
-        links = {"doc_id": doc_ids[shared], "source_id": doc_ids[earliest], "block": blocks[earliest]}
+        links = dict(doc_id=doc_ids[shared], source_id=doc_ids[earliest], block=blocks[earliest])
         yield pa.record_batch(links).filter(links["doc_id"] > links["source_id"])
 
 
@@ -223,10 +238,12 @@ def _references(corpus: DataFrame, links: DataFrame, window: int, store: Store)
             starts = (block * BLOCK_WINDOWS for block in wanted)
             excerpts += [b" ".join(words[at : at + BLOCK_WINDOWS + window - 1]) for at in starts]
         source_ids = rows["doc_id"].take(rows["wanted"].value_parent_indices())
-        return pa.record_batch({"source_id": source_ids, "block": rows["wanted"].flatten(), "words": excerpts})
+        columns = [source_ids, rows["wanted"].flatten(), excerpts]
+        return pa.record_batch(columns, ["source_id", "block", "words"])
 
     wanted = summarize(links, ["source_id AS doc_id"], "collect_set(block) AS wanted")
-    blocks = store(map_portions(corpus.join(wanted, "doc_id"), cut_out, "source_id long, block long, words binary"))
-    found = lookup_join(links, blocks, ["source_id", "block"], spread_by=["doc_id"], at_most=links.count())
+    sources, key = corpus.join(shuffled(wanted), "doc_id"), ["source_id", "block"]
+    blocks = store(map_portions(sources, cut_out, "source_id long, block long, words binary"))
+    found = lookup_join(links, blocks, key, spread_by=["doc_id"], at_most=links.count())
     block = f"struct(source_id, block * {BLOCK_WINDOWS} AS start, words)"
     return summarize(found, ["doc_id"], f"sort_array(collect_list({block})) AS blocks")

@@ -21,8 +21,26 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.arrays import even_parts, gram_hashes, mix, owners, portions, ranges, run_bounds, bounds_of
-from freshet.llm.corpus import Store, map_groups, map_portions, stored, temporary_store, texts, text_or_empty
+from freshet.llm.arrays import (
+    bounds_of,
+    even_parts,
+    gram_hashes,
+    mix,
+    owners,
+    portions,
+    ranges,
+    run_bounds,
+)
+from freshet.llm.corpus import (
+    Store,
+    map_groups,
+    map_portions,
+    shuffled,
+    stored,
+    temporary_store,
+    text_or_empty,
+    texts,
+)
 from freshet.llm.suffix_sort import rank_suffixes
 from freshet.llm.words import text_bytes
 from freshet.operators.grouping import summarize
@@ -40,7 +58,9 @@ _RUNS = "doc_id long, variant int, start int, stop int"
 _EXCERPTS = "doc_id long, variant int, start int, anchor long, copies long, text binary"
 
 
-def find_repeats(docs: DataFrame, length: int = 400, bucket_excerpts: int = BUCKET_EXCERPTS) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = 400, bucket_excerpts: int = BUCKET_EXCERPTS
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_bytes`, the repeated `spans`, and the bytes `kept`.
 
     A span is a maximal run, from `start` up to `stop`, of UTF-8 bytes covered by a string of
@@ -53,7 +73,9 @@ def find_repeats(docs: DataFrame, length: int = 400, bucket_excerpts: int = BUCK
     return rows.select("doc_id", size, "spans", _without_spans(False).alias("kept"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, bucket_excerpts: int = BUCKET_EXCERPTS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, bucket_excerpts: int = BUCKET_EXCERPTS
+) -> DataFrame:
     """`docs` with the spans of `find_repeats`, widened to whole characters, cut out of `text`.
 
     All rows and all other columns stay as they are, and so do null texts.
@@ -72,7 +94,7 @@ def _with_spans(docs: DataFrame, length: int, bucket_excerpts: int) -> DataFrame
     with temporary_store(docs.sparkSession) as store:
         suspects = store(_suspects(corpus, length, store))
         cleared = _cleared(corpus, suspects, length, bucket_excerpts, store)
-        spans = stored(_spans(suspects, cleared, length))
+        spans = shuffled(stored(_spans(suspects, cleared, length)))
     rows = null_safe_join(docs.select(*key, F.struct("*").alias("row")), spans, _TEXT_KEY, "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -96,7 +118,7 @@ def _suspects(corpus: DataFrame, length: int, store: Store) -> DataFrame:
     counts = summarize(runs, ["anchor"], "sum(seen) AS seen")
     shared = store(counts.where("seen > 1").select("anchor"))
     spread = [*_TEXT_KEY, "start"]
-    runs = lookup_join(runs, shared, ["anchor"], "left_semi", spread_by=spread, at_most=runs.count())
+    runs = lookup_join(runs, shared, ["anchor"], spread_by=spread, at_most=runs.count())
     return summarize(runs, _TEXT_KEY, "collect_set(struct(start, stop, anchor)) AS runs")
 
 
@@ -130,11 +152,12 @@ def _cleared(
             return sort(excerpts)
         bounds = {"at_most": excerpts.count(), "lookup_at_most": crowded_count}
         marked = lookup_join(excerpts, crowded, ["anchor"], "left", spread_by=["text"], **bounds)
-        finer = map_portions(marked.where("crowded"), partial(split, reaches[0]), _EXCERPTS, _TILE_BYTES)
+        splitting = partial(split, reaches[0])
+        finer = map_portions(marked.where("crowded"), splitting, _EXCERPTS, _TILE_BYTES)
         return sort(marked.where("crowded IS NULL")).union(settle(finer, reaches[1:]))
 
-    excerpts = map_portions(null_safe_join(corpus, suspects, _TEXT_KEY), cut_out, _EXCERPTS)
-    return settle(excerpts, _reaches(length)[1:])
+    suspected = null_safe_join(corpus, shuffled(suspects), _TEXT_KEY)
+    return settle(map_portions(suspected, cut_out, _EXCERPTS), _reaches(length)[1:])
 
 
 def _spans(suspects: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
@@ -149,11 +172,13 @@ def _spans(suspects: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
         "zip_with(sort_array(collect_list(start)), sort_array(collect_list(stop)),"
         f" (start, stop) -> named_struct('start', start, 'stop', stop + {length - 1}))"
     )
-    covers = summarize(edges, _TEXT_KEY, f"filter({paired}, c -> c.stop - c.start >= {length}) AS covers")
+    not_empty = f"filter({paired}, c -> c.stop - c.start >= {length})"
+    covers = summarize(edges, _TEXT_KEY, f"{not_empty} AS covers")
     opening = "filter(covers, (c, n) -> coalesce(get(covers, n - 1).stop < c.start, true))"
     closing = "filter(covers, (c, n) -> coalesce(c.stop < get(covers, n + 1).start, true))"
     span = "named_struct('start', first.start, 'stop', last.stop)"
-    return covers.selectExpr(*_TEXT_KEY, f"zip_with({opening}, {closing}, (first, last) -> {span}) AS spans")
+    merged = f"zip_with({opening}, {closing}, (first, last) -> {span})"
+    return covers.selectExpr(*_TEXT_KEY, f"{merged} AS spans")
 
 
 def _without_spans(whole_characters: bool) -> Column:

@@ -17,7 +17,9 @@ _COMPARED_AT_ONCE = 1 << 19
 _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 
 
-def rank_suffixes(data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
+def rank_suffixes(
+    data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
+) -> np.ndarray:
     """Each suffix's place in the suffix array, ordered by bucket and then by `depth` bytes.
 
     Suffixes that agree in both share the first of their places. `buckets` are small numbers, and
@@ -61,7 +63,8 @@ def _multikey_quicksort(
         depths[1::3] += 8
         unsettled = (sizes > 1) & (depths < limit)
         stays = np.flatnonzero(unsettled[part])
-        active, group, depths = active[stays], np.cumsum(unsettled)[part[stays]] - 1, depths[unsettled]
+        active, depths = active[stays], depths[unsettled]
+        group = np.cumsum(unsettled)[part[stays]] - 1
 
 
 class _BlindTries:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.arrays import from_lists, owners, ranges
 from freshet.llm.bit_sliced import SlicedBlock
-from freshet.llm.corpus import stored
+from freshet.llm.corpus import shuffled, stored
 
 _TILES_PER_TASK = 32
 
@@ -85,8 +85,9 @@ def top_k(
         partners = F.expr(f"explode(sequence(0L, {count - 1}L))")
         return blocks.withColumn(other, partners).repartition(tasks, *tile)
 
-    asked = asked.groupBy("query_block").agg(F.collect_set(F.struct("vec_id", "vector")).alias("asked"))
-    tiles = dealt(index, "query_block", query_blocks).join(dealt(asked, "block", index_blocks), tile)
+    gathered = F.collect_set(F.struct("vec_id", "vector")).alias("asked")
+    asked = dealt(asked.groupBy("query_block").agg(gathered), "block", index_blocks)
+    tiles = dealt(index, "query_block", query_blocks).join(shuffled(asked), tile)
     found = tiles.select("ids", "floor", "slices", "asked").mapInArrow(
         search, "query_id long, vec_id long, score long"
     )

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from freshet.llm.arrays import even_parts, portions, whole_groups
 from freshet.llm.words import Words
 
-TEXTS = st.lists(st.text(st.sampled_from(" \t\n\x0b\x00abÄ́ß語🙂1…"), max_size=40), max_size=6)
+TEXT = st.text(st.sampled_from(" \t\n\x0b\x00abÄ́ß語🙂1…"), max_size=40)
+TEXTS = st.lists(TEXT, max_size=6)
 SIZES = st.lists(st.integers(0, 30), max_size=12).map(lambda sizes: np.array(sizes, np.int64))
 
 

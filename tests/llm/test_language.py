@@ -15,7 +15,10 @@ def model(spark):
     """Learned where one language dwarfs the others, and all of them use the word "ok"."""
     rng = random.Random(9)
     langs = ["aa"] * 2000 + ["bb", "cc"] * 15
-    rows = [(n, " ok ".join(prose(rng, 8, lang) for _ in range(6)), lang, "web") for n, lang in enumerate(langs)]
+    rows = [
+        (number, " ok ".join(prose(rng, 8, lang) for _ in range(6)), lang, "web")
+        for number, lang in enumerate(langs)
+    ]
     return fit_languages(spark.createDataFrame(rows, DOCUMENT), SampleBound(40, 1 << 20))
 
 
@@ -25,7 +28,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     marginals, moves = np.zeros_like(emissions), np.zeros_like(transitions)
     for items in filter(len, np.split(np.arange(sizes.sum()), sizes.cumsum())):
         paths = list(product(range(3), repeat=len(items)))
-        odds = np.exp([emissions[p, items].sum() + sum(map(transitions.item, pairwise(p))) for p in paths])
+        moving = [sum(map(transitions.item, pairwise(path))) for path in paths]
+        odds = np.exp(emissions[paths, items].sum(axis=1) + moving)
         for path, chance in zip(paths, odds / odds.sum(), strict=True):
             marginals[path, items] += chance
             for move in pairwise(path):
@@ -38,7 +42,8 @@ def test_words_of_code_switched_text_get_their_own_language(spark, model):
     rng = random.Random(10)
     truth = [lang for lang in rng.choices(list(SYLLABLES), k=200) for _ in range(rng.randint(2, 9))]
     spoken = [words(rng, 1, lang)[0] for lang in truth]
-    labelled = documents(spark, [", ".join(spoken).upper()]).select(word_languages(model)).first()[0]
+    docs = documents(spark, [", ".join(spoken).upper()])
+    labelled = docs.select(word_languages(model)).first()[0]
     assert [word.word for word in labelled] == spoken
     assert np.mean([word.lang == lang for word, lang in zip(labelled, truth, strict=True)]) > 0.99
 

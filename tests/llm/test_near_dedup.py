@@ -46,7 +46,9 @@ def test_similarity_and_its_ceiling(left, right):
     assert sets.similarity_ceilings(1, 3)[0, 1] >= expected - 1e-6
 
 
-@pytest.mark.parametrize("left, right", [("a b c d", "c d e"), ("a a a a a a b c", "a b b c c c"), ("a", "a a")])
+@pytest.mark.parametrize(
+    "left, right", [("a b c d", "c d e"), ("a a a a a a b c", "a b b c c c"), ("a", "a a")]
+)
 def test_registers_agree_as_often_as_the_similarity_says(left, right):
     first, second = ShingleSets(pa.array([left, right]), 1).signatures(8192)
     expected = probability_jaccard(shingles(left, 1), shingles(right, 1))
@@ -74,7 +76,8 @@ def test_classes_are_those_of_brute_force(spark, part_documents):
     texts += [f"{'spam eggs ham ' * 100} {prose(rng, 12)}" for _ in range(3)]
     texts += [prose(rng, n) for n in range(20)] + [None, " "]
     rng.shuffle(texts)
-    found = near_duplicate_classes(documents(spark, texts), Resemblance(part_documents=part_documents))
+    rule = Resemblance(part_documents=part_documents)
+    found = near_duplicate_classes(documents(spark, texts), rule)
     assert [row.class_id for row in found.orderBy("doc_id").collect()] == brute_force(texts)
 
 
@@ -86,7 +89,7 @@ def test_odd_rows(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.row) for row in kept.collect()) == {(n, "own"): 1 for n in alone}
+    assert Counter(kept.select("doc_id", "row").collect()) == {(n, "own"): 1 for n in alone}
 
 
 def test_no_documents(spark):

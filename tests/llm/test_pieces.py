@@ -14,6 +14,7 @@ from freshet.llm.queries import VOCABULARY_FILE, default_vocabulary
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose
 
 LETTERS = st.lists(st.sampled_from([0, 63, 64, 255]), min_size=1, max_size=5).map(bytes)
+AWKWARD = st.sampled_from(["<s>", "<0x41>", " ▁ a▁", "é" * 200])
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,8 @@ def model():
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return SentencePieceProcessor(model_file=path)
 
 
 @settings(deadline=None)
@@ -44,7 +46,8 @@ def test_no_segmentation_scores_higher(model, library):
     @cache
     def best(text):
         heads = [text[:size] for size in range(1, min(len(text), 16) + 1)]
-        return max((scores[head] + best(text[len(head) :]) for head in heads if head in scores), default=0)
+        totals = (scores[head] + best(text[len(head) :]) for head in heads if head in scores)
+        return max(totals, default=0)
 
     rng = random.Random(7)
     texts = [prose(rng, 12, lang) for lang in ("aa", "bb", "cc") for _ in range(20)]
@@ -54,7 +57,7 @@ def test_no_segmentation_scores_higher(model, library):
 
 
 @settings(deadline=None)
-@given(texts=st.lists(st.text() | st.sampled_from(["<s>", "<0x41>", " ▁ a▁", "é" * 200]), max_size=5))
+@given(texts=st.lists(st.text() | AWKWARD, max_size=5))
 def test_any_text_survives_the_round_trip(model, library, texts):
     ids = model.encode(pa.array(texts, pa.string()))
     assert model.decode(ids).to_pylist() == texts
@@ -63,7 +66,8 @@ def test_any_text_survives_the_round_trip(model, library, texts):
 
 def test_the_librarys_ids_decode_too(model, library):
     texts = ["Hello, wörld!\n\t語 🙂", "  indented"]
-    assert model.decode(pa.array(library.encode(texts, add_bos=True, add_eos=True))).to_pylist() == texts
+    ids = library.encode(texts, add_bos=True, add_eos=True)
+    assert model.decode(pa.array(ids)).to_pylist() == texts
 
 
 def test_odd_ids(model, library):

@@ -48,7 +48,8 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
     labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(200)], LABELS)
     model = fit_quality(docs, labels)
     held_out = docs.where("doc_id >= 200")
-    for doc_id, score, weights in held_out.select("doc_id", quality_score(model), passage_attention(model)).collect():
+    scored = held_out.select("doc_id", quality_score(model), passage_attention(model))
+    for doc_id, score, weights in scored.collect():
         assert (score < 0.3) == (doc_id in spoiled) and sum(weights) == pytest.approx(1)
         assert doc_id not in spoiled or np.argmax(weights) == spoiled[doc_id]
 

@@ -14,7 +14,8 @@ def distance(left, right):
 def test_fingerprints_are_the_weighted_votes_of_the_terms(spark):
     docs = odd_documents(spark)
     votes = defaultdict(lambda: [0] * 64)
-    for doc_id, bits, weight in weighted_words(docs).selectExpr("doc_id", "xxhash64(term)", "weight").collect():
+    terms = weighted_words(docs).selectExpr("doc_id", "xxhash64(term)", "weight")
+    for doc_id, bits, weight in terms.collect():
         for bit in range(64):
             votes[doc_id][bit] += weight if bits >> bit & 1 else -weight
     expected = {

@@ -53,7 +53,8 @@ def test_factors_cover_exactly_the_windows_of_the_reference(words, blocks, size)
 
 def test_a_match_that_straddles_the_end_of_a_factor_is_found():
     reference = [Block(1, 0, b"a b c d".split()), Block(2, 64, b"x c d e".split())]
-    assert factorise(b"a b c d e f".split(), reference, 3) == [Factor(0, 4, 1, 0), Factor(2, 5, 2, 65)]
+    factors = factorise(b"a b c d e f".split(), reference, 3)
+    assert factors == [Factor(0, 4, 1, 0), Factor(2, 5, 2, 65)]
 
 
 @pytest.mark.parametrize("size, shard_text_bytes", [(13, 1 << 22), (13, 300), (2, 5000)])
@@ -62,7 +63,8 @@ def test_spans_are_those_of_brute_force(spark, size, shard_text_bytes):
     passage, article, twelve = prose(rng, 13, "cc"), prose(rng, 300), prose(rng, 12, "bb")
     texts = [f"{prose(rng, rng.randrange(150))}\n{passage}\t {prose(rng, n)}" for n in range(40)]
     texts += [edited(rng, article, 8) for _ in range(20)] + [article, article]
-    texts += [f"< {twelve} >", f"[ {twelve} ]", f"{prose(rng, 20)} " * 3, passage.replace(" ", " ")]
+    texts += [f"< {twelve} >", f"[ {twelve} ]", f"{prose(rng, 20)} " * 3]
+    texts.append(passage.replace(" ", "\N{NO-BREAK SPACE}"))
     texts += [f"{prose(rng, 20_000)} {article}", "la " * 500, "la " * 14, passage.upper()]
     rng.shuffle(texts)
     rows = find_copied_spans(documents(spark, texts), size, shard_text_bytes).collect()

@@ -14,7 +14,8 @@ from tests.llm.corpora import documents, edited, odd_documents, odd_rows, prose
 
 def brute_force(rows, length):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    seen = Counter(data[n : n + length] for _, data in encoded for n in range(len(data) - length + 1))
+    starts = ((data, n) for _, data in encoded for n in range(len(data) - length + 1))
+    seen = Counter(data[start : start + length] for data, start in starts)
     results = Counter()
     for doc_id, data in encoded:
         removed = np.zeros(len(data), bool)

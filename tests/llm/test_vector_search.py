@@ -22,7 +22,9 @@ def brute_force(rows, queries, k):
     return sorted(found)
 
 
-@pytest.mark.parametrize("count, width, spread", [(1, 1, 3), (64, 3, 1), (333, 7, 200), (90, 4, 2**30)])
+@pytest.mark.parametrize(
+    "count, width, spread", [(1, 1, 3), (64, 3, 1), (333, 7, 200), (90, 4, 2**30)]
+)
 def test_a_block_finds_what_brute_force_finds(count, width, spread):
     rng = np.random.default_rng(count)
     ids, vectors = rng.permutation(count), rng.integers(-spread, spread + 1, (count, width))
@@ -30,7 +32,8 @@ def test_a_block_finds_what_brute_force_finds(count, width, spread):
     batches = SlicedBlock.build(ids, vectors).search(ids, vectors, 5, skip_own=True)
     found = [row for batch in batches for row in zip(*batch, strict=True)]
     rows = list(zip(ids.tolist(), vectors.tolist(), strict=True))
-    assert sorted(found) == sorted((q, row, score) for q, _, row, score in brute_force(rows, rows, 5))
+    expected = [(query, row, score) for query, _, row, score in brute_force(rows, rows, 5)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_search_over_many_blocks_with_odd_rows(spark):
