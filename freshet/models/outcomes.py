@@ -2,52 +2,61 @@
 
 from typing import Literal
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.orders import HAS_USABLE_PRICE
-from freshet.models.vocabulary import fit_vocabulary
 from freshet.runtime import cached
 
+FEATURE_SLOTS = 2**17
+
 # Numbers enter as doubling bands, so that absurd prices and quantities can't tilt the model.
 _TRAITS = {
     "category": "lower(trim(category))",
     "weekday": "weekday(order_date)",
     "quantity": "ceil(log2(quantity))",
     "price": f"IF({HAS_USABLE_PRICE}, floor(log2(price)), NULL)",
-    "id:product": "product_id",
-    "id:user": "user_id",
+    "product": "product_id",
+    "user": "user_id",
 }
 
-# Each training pass sums a matrix of this size squared. A single product or buyer gets a weight
-# only with enough orders to estimate one.
-_MAX_FEATURES = 256
-_MIN_ROWS = "IF(startswith(token, 'id:'), 40, 2)"
-
-# The ridge penalty, summed over the orders, so that it matters less the more of them there are.
-_PENALTY = {"gaussian": 1.0, "binomial": 3.0}
+# The ridge penalty, summed over the orders: the fewer orders a value has, the more it is shrunk.
+_PENALTY = {"gaussian": 2.0, "binomial": 5.0}
 
 
 def predict_outcome(
-    training: DataFrame, orders: DataFrame, label: str, family: Literal["gaussian", "binomial"]
+    training: DataFrame,
+    orders: DataFrame,
+    label: str,
+    family: Literal["gaussian", "binomial"],
+    feature_slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
     """Add `prediction` to `orders`: the expected `label` under a model fitted on `training`.
 
-    The model is additive in an order's category, weekday, quantity, price, product and buyer. A
-    null is a value like any other, and a value that training never saw adds nothing.
+    The model is additive in an order's category, weekday, quantity, price, product and buyer. Every
+    value, however rare, is hashed to one of `feature_slots` weights, which L-BFGS fits on all
+    training rows. A null is a value like any other.
     """
     traits = (f"concat_ws('=', '{name}', string({value}))" for name, value in _TRAITS.items())
     tokens = f"array({', '.join(traits)}) AS tokens"
-    examples = training.selectExpr(f"double({label}) AS label", tokens)
+    hashing = HashingTF(numFeatures=feature_slots, inputCol="tokens", outputCol="features")
+    examples = hashing.transform(training.selectExpr(f"double({label}) AS label", tokens))
     with cached(examples) as size:
-        mean, spread = examples.selectExpr("avg(label)", "var_pop(label)").first()
-        vocabulary = fit_vocabulary(examples, _MAX_FEATURES, _MIN_ROWS) if spread else None
-        if vocabulary is None:
+        mean, spread = examples.selectExpr("avg(label)", "stddev_pop(label)").first()
+        if not spread:
             return orders.withColumn("prediction", F.lit(mean or 0.0))
-        regression = GeneralizedLinearRegression(
-            family=family, regParam=_PENALTY[family] / size, tol=1e-2
-        )
-        model = regression.fit(vocabulary.transform(examples))
-    scored = model.transform(vocabulary.transform(orders.selectExpr("*", tokens)))
-    return scored.drop("tokens", "features")
+        ridge = {"standardization": False, "tol": 1e-4}
+        if family == "binomial":
+            model = LogisticRegression(regParam=_PENALTY[family] / size, **ridge).fit(examples)
+            prediction = vector_to_array(F.col("probability"))[1]
+        else:
+            # Spark divides this penalty by the spread of the labels.
+            penalty = _PENALTY[family] * spread / size
+            model = LinearRegression(regParam=penalty, solver="l-bfgs", **ridge).fit(examples)
+            prediction = F.col("prediction")
+    scored = model.transform(hashing.transform(orders.selectExpr("*", tokens)))
+    return scored.select(*orders.columns, prediction.alias("prediction"))

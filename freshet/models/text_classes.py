@@ -10,15 +10,16 @@ from freshet.runtime import cached
 
 _WORD = literal(r"[\p{L}\p{M}\p{N}]+")
 
-# The model has a weight per class and word slot; the slots shrink to keep their product bounded.
-_MAX_WEIGHTS = 2**22
-_MAX_SLOTS = 2**15
+WORD_SLOTS = 2**15
 
 
-def predict_class(training: DataFrame, rows: DataFrame, text: str, label: str) -> DataFrame:
+def predict_class(
+    training: DataFrame, rows: DataFrame, text: str, label: str, word_slots: int = WORD_SLOTS
+) -> DataFrame:
     """Add `prediction` to `rows`: the likeliest of the training labels, by naive Bayes on `text`.
 
-    Equal texts get equal predictions. Without training rows the prediction is null.
+    Words are hashed into `word_slots`, and the model has that many weights for each label. Equal
+    texts get equal predictions. Without training rows the prediction is null.
     """
     words = f"regexp_extract_all(lower({text}), {_WORD}, 0) AS words"
     examples = summarize(training, [text, label], "double(count(*)) AS weight")
@@ -27,8 +28,9 @@ def predict_class(training: DataFrame, rows: DataFrame, text: str, label: str) -
         labels = classes.labels
         if not labels:
             return rows.selectExpr("*", "string(NULL) AS prediction")
-        slots = max(min(_MAX_WEIGHTS // len(labels), _MAX_SLOTS), 1)
-        hashing = HashingTF(numFeatures=slots, binary=True, inputCol="words", outputCol="features")
+        hashing = HashingTF(
+            numFeatures=word_slots, binary=True, inputCol="words", outputCol="features"
+        )
         bayes = NaiveBayes(
             labelCol="class_no",
             weightCol="weight",

@@ -1,66 +1,69 @@
 """Absorption chances of many small Markov chains, one per group."""
 
+import heapq
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from freshet.functions.text import literal
 from freshet.schemas import DOUBLE, LONG, TEXT, record
 
-# Chains with more states than this are iterated, which needs no square matrix.
-DENSE_STATES = 2000
-
 
 def absorption_chances(
-    counts: DataFrame,
-    group: str,
-    success: str,
-    failures: Sequence[str],
-    dense_states: int = DENSE_STATES,
+    counts: DataFrame, group: str, success: str, failures: Sequence[str]
 ) -> DataFrame:
     """Per `group` and `state` with exits, its `transitions` and its `chance` to reach `success`.
 
     `counts` has one row per group, `state` and `next_state` with its number of `transitions`, so a
     group's size depends on the vocabulary of states and not on the data behind it. The chance is
     the smallest non-negative solution: a loop that can't reach `success` has none.
+
+    States are eliminated one by one, the least connected first: whatever led to one leads on to its
+    targets instead. That is exact, needs no square matrix, and is the same at every size.
     """
 
-    # Defined in place, so that executors need only NumPy and Arrow to run it.
+    # Defined in place, so that executors need only Arrow to run it.
     def solve(chain: pa.Table) -> pa.Table:
-        states = chain["state"].unique()
-        size = len(states)
-        index = {state: number for number, state in enumerate(states.to_pylist())}
-        # Two more slots stand for every state without exits: `size` fails, `size + 1` succeeds.
-        index[success] = size + 1
-        source = np.array([index[state] for state in chain["state"].to_pylist()])
-        target = np.array([index.get(state, size) for state in chain["next_state"].to_pylist()])
-        weight = chain["transitions"].to_numpy()
-        exits = np.bincount(source, weight, size)
-        share = weight / exits[source]
+        exits, entries = defaultdict(Counter), defaultdict(set)
+        steps = chain.select(["state", "next_state", "transitions"]).to_pydict().values()
+        for state, target, transitions in sorted(zip(*steps, strict=True)):
+            exits[state][target] += transitions
+            entries[target].add(state)
+        totals = {state: targets.total() for state, targets in exits.items()}
+
+        def cost(state: str) -> tuple[int, str]:
+            return len(entries[state]) * len(exits[state]), state
 
-        hopeful = np.arange(size + 2) == size + 1
-        while not hopeful[source[hopeful[target]]].all():
-            hopeful[source[hopeful[target]]] = True
-        share = share * hopeful[source]
+        queue, eliminated = sorted(map(cost, totals)), []
+        while queue:
+            _, state = queued = heapq.heappop(queue)
+            if cost(state) > queued:
+                heapq.heappush(queue, cost(state))
+                continue
+            exits[state].pop(state, None)
+            leaving = exits[state].total()
+            shares = {target: weight / leaving for target, weight in exits.pop(state).items()}
+            # A state that only leads back to itself is a dead end, like one without exits.
+            sources = entries.pop(state) - {state} if shares else set()
+            for source in sources:
+                weight = exits[source].pop(state)
+                exits[source].update({target: weight * part for target, part in shares.items()})
+            for target in shares:
+                entries[target].discard(state)
+                entries[target] |= sources
+            eliminated.append((state, shares))
 
-        chance = (np.arange(size + 2) == size + 1).astype(float)
-        if size <= dense_states:
-            system = np.eye(size + 2)
-            np.subtract.at(system, (source, target), share)
-            chance = np.linalg.solve(system, chance)
-        else:
-            gain = 1.0
-            while gain > 1e-15:
-                step = np.bincount(source, share * chance[target], size)
-                gain, chance[:size] = (step - chance[:size]).max(), step
+        chance = defaultdict(float, {success: 1.0})
+        for state, shares in reversed(eliminated):
+            chance[state] = min(sum(part * chance[to] for to, part in shares.items()), 1.0)
         return pa.table(
             {
-                group: chain[group].take(np.zeros(size, dtype=int)),
-                "state": states,
-                "transitions": exits.astype(np.int64),
-                "chance": chance[:size].clip(0, 1) + 0.0,
+                group: chain[group].take([0] * len(totals)),
+                "state": list(totals),
+                "transitions": list(totals.values()),
+                "chance": pa.array([chance[state] for state in totals], pa.float64()),
             }
         )
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.functions.orders import AMOUNT, STATUS
 from freshet.functions.text import trimmed
 from freshet.models.forecast import forecast_counts
-from freshet.models.outcomes import predict_outcome
+from freshet.models.outcomes import FEATURE_SLOTS, predict_outcome
 from freshet.models.recommendations import recommend
 from freshet.models.segments import with_segments
-from freshet.models.text_classes import predict_class
+from freshet.models.text_classes import WORD_SLOTS, predict_class
 from freshet.operators.changes import current_orders
 from freshet.operators.grouping import summarize
 from freshet.plans.lifecycle import REPORT_DAY
@@ -32,7 +32,10 @@ def _split(orders: DataFrame, train_before: date) -> tuple[DataFrame, DataFrame]
 
 
 def delivery_days_model(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = TRAIN_BEFORE,
+    feature_slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
     """Predict the delivery days of later completed orders, next to the days they really took."""
     delivered = (
@@ -41,13 +44,17 @@ def delivery_days_model(
         .selectExpr("order_id", *_KNOWN_AT_PLACEMENT, "datediff(delivery_date, order_date) AS days")
         .where("days BETWEEN 0 AND 60")
     )
-    return predict_outcome(*_split(delivered, train_before), "days", "gaussian").selectExpr(
+    earlier, later = _split(delivered, train_before)
+    return predict_outcome(earlier, later, "days", "gaussian", feature_slots).selectExpr(
         "order_id", "days AS lead_days", "greatest(prediction, 0D) AS predicted_days"
     )
 
 
 def cancellation_model(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = TRAIN_BEFORE,
+    feature_slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
     """Give later settled orders their risk of cancellation, next to what became of them."""
     settled = (
@@ -55,13 +62,17 @@ def cancellation_model(
         .where(f"order_date IS NOT NULL AND {STATUS} IN ('completed', 'returned', 'cancelled')")
         .selectExpr("order_id", *_KNOWN_AT_PLACEMENT, f"{STATUS} = 'cancelled' AS cancelled")
     )
-    return predict_outcome(*_split(settled, train_before), "cancelled", "binomial").selectExpr(
+    earlier, later = _split(settled, train_before)
+    return predict_outcome(earlier, later, "cancelled", "binomial", feature_slots).selectExpr(
         "order_id", "cancelled", "prediction AS risk"
     )
 
 
 def category_from_name(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = TRAIN_BEFORE,
+    word_slots: int = WORD_SLOTS,
 ) -> DataFrame:
     """Propose a category from the product name for later orders and for those that have none."""
     named = materialize(
@@ -70,8 +81,8 @@ def category_from_name(
         .selectExpr("order_id", "product_name", "order_date", f"{trimmed('category')} AS known")
     )
     teaches = f"known IS NOT NULL AND order_date < DATE '{train_before}'"
-    others = named.where(f"({teaches}) IS NOT TRUE")
-    return predict_class(named.where(teaches), others, "product_name", "known").selectExpr(
+    training, others = named.where(teaches), named.where(f"({teaches}) IS NOT TRUE")
+    return predict_class(training, others, "product_name", "known", word_slots).selectExpr(
         "order_id", "known AS known_category", "prediction AS predicted_category"
     )
 

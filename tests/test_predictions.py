@@ -91,6 +91,15 @@ def test_outcome_model_copes_with_little_or_separable_training(spark, labels):
     assert 0 <= row.prediction <= 1
 
 
+@pytest.mark.parametrize("family", ["binomial", "gaussian"])
+def test_rare_products_count_among_many_common_ones(spark, family):
+    products = [{"product_id": f"P{n}", "outcome": float(n % 2)} for n in range(1000)]
+    training = frame(spark, products[:400] * 50 + products[400:] * 5, record(ORDER, outcome=DOUBLE))
+    rare = frame(spark, products[400:], record(ORDER, outcome=DOUBLE))
+    rows = fetch(predict_outcome(training, rare, "outcome", family))
+    assert (np.abs(column(rows, "prediction") - column(rows, "outcome")) < 0.45).mean() > 0.98
+
+
 def test_categories_are_recognised_from_names(spark, shop_dir):
     rows = fetch(predictions.category_from_name(spark, shop_dir).dropna())
     assert (column(rows, "known_category") == column(rows, "predicted_category")).mean() >= 0.9
