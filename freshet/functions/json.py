@@ -1,11 +1,14 @@
 """Strict JSON reading and writing on top of `from_json` and `to_json`.
 
 Left to itself `from_json` stops at the end of the first value and ignores what follows, and it
-hands any object, array or boolean to a text field as text. The helpers here parse a payload inside
-a frame, whose end is only reached after exactly one well-formed value, and look a second time at
-the rare field whose JSON type is in doubt.
+hands any object, array or boolean to a text field as text. The helpers here parse a payload as the
+first element of an array whose second is an end mark. The mark is drawn at random, so no payload
+can supply it, and it is in second place only if the payload is exactly one well-formed value. The
+rare field whose JSON type is in doubt is looked at a second time.
 """
 
+import secrets
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -40,17 +43,22 @@ _QUOTED_BRACE = literal(r'"(\{|\\u007[bB])')
 # Epoch seconds of the years 1 to 9999.
 _EPOCH_SECONDS = "BETWEEN -62135596800 AND 253402300799"
 
-_END = "end of frame"
+_END = f"end_{secrets.token_hex(12)}"
 
 
 def parse_object(text: str, schema: StructType) -> str:
-    """A struct of `body`, the loosely typed members, and `whole`, true if the text is one value.
+    """The framed payload with loosely typed members, to be opened by `object_body`."""
+    frame = f"""concat('[', {text}, ',{{"{_END}":true}}]')"""
+    layout = f"ARRAY<STRUCT<{_loose(schema).toDDL()}, {_END} BOOLEAN>>"
+    return f"from_json({frame}, {literal(layout)}, {_READ_OPTIONS})"
+
 
-    Pass each member of `body` through `typed_member` to get the declared type.
+def object_body(parsed: str) -> str:
+    """The members that `parse_object` found; null unless the text was exactly one object.
+
+    Pass each of them through `typed_member` to get the declared type.
     """
-    frame = f"""concat('{{"body":', {text}, ',"whole":true}}')"""
-    layout = f"body STRUCT<{_loose(schema).toDDL()}>, whole BOOLEAN"
-    return f"from_json({frame}, {literal(layout)}, {_READ_OPTIONS})"
+    return f"IF(get({parsed}, 1).{_END}, get({parsed}, 0), NULL)"
 
 
 def _loose(kind: DataType) -> DataType:
@@ -65,15 +73,17 @@ def typed_member(body: str, field: StructField, text: str, parent: str = "$") ->
     value = f"{body}.{quoted(field.name)}"
     path = f'{parent}["{field.name}"]'
     member = f"try_variant_get(try_parse_json({text}), {literal(path)}, 'variant')"
-    # A second parse. It only ever stands in a later CASE branch, which few rows reach.
-    is_string = f"(schema_of_variant({member}) = 'STRING')"
+    # A second parse. It only ever stands in a later CASE branch, which few rows reach. It refuses
+    # text that repeats a member, and then the quote after the name has to tell.
+    opens_string = literal(rf'"\Q{field.name}\E"\s*:\s*"')
+    is_string = f"coalesce(schema_of_variant({member}) = 'STRING', {text} RLIKE {opens_string})"
     kind = field.dataType
     if isinstance(kind, StringType):
         doubtful = (
             f"startswith({value}, '{{') OR startswith({value}, '[') "
             f"OR {value} IN ('true', 'false')"
         )
-        return f"IF({doubtful}, IF(NOT {is_string}, NULL, {value}), {value})"
+        return f"IF({doubtful}, IF({is_string}, {value}, NULL), {value})"
     if isinstance(kind, DateType):
         return f"CASE WHEN {value} RLIKE {_DATE} THEN try_cast({value} AS DATE) END"
     if isinstance(kind, TimestampType):

@@ -21,7 +21,7 @@ def decode(
     texts = rows.selectExpr(*kept, f"{utf8_text(payload)} AS _text")
     # Behind a generator the parse runs once; a later filter would otherwise get its own copy.
     parsed = texts.selectExpr("*", f"explode(array({json.parse_object('_text', schema)})) AS _json")
-    bodies = parsed.selectExpr("*", "IF(_json.whole, _json.body, NULL) AS _body")
+    bodies = parsed.selectExpr("*", f"{json.object_body('_json')} AS _body")
     fields = (
         f"{json.typed_member('_body', field, '_text')} AS {quoted(field.name)}" for field in schema
     )

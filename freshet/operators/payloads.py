@@ -48,7 +48,7 @@ def dead_letters(messages: DataFrame, key: str) -> DataFrame:
     probe = json.parse_object(utf8_text("msg_value"), record(**{key: TEXT}))
     return (
         messages.selectExpr("*", f"explode(array({probe})) AS _probe")
-        .where(f"(_probe.whole AND _probe.body.{quoted(key)} IS NOT NULL) IS NOT TRUE")
+        .where(f"{json.object_body('_probe')}.{quoted(key)} IS NULL")
         .drop("_probe")
         .distinct()
     )
