@@ -6,8 +6,10 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,7 @@ from freshet.streaming.job import DEFAULT_TRIGGER_SECONDS
 
 _PARSERS: dict[type, Callable[[str], object]] = {
     bool: json.loads,
+    Mapping: json.loads,
     int: int,
     float: float,
     date: date.fromisoformat,
@@ -78,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--tolerate-data-loss", action="store_true")
     ingest.add_argument("--table", required=True, help="a folder, or with --provider a table name")
     ingest.add_argument("--provider", help="format of a catalog table, such as iceberg")
+    ingest.add_argument("--name", help="a catalog name by which SQL reads a table in a folder")
+    ingest.add_argument("--table-property", type=_pair, action="append", default=[], metavar="K=V")
     ingest.add_argument("--mode", choices=["upsert", "overwrite_partitions"], default="upsert")
     ingest.add_argument("--raw", action="store_true", help="neither trim nor validate the orders")
     ingest.add_argument("--quarantine", metavar="PATH", help="table for rejected messages")
@@ -95,16 +100,14 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _run_sql)
     sql.add_argument("statement")
-    sql.add_argument("tables", type=_pair, nargs="+", metavar="NAME=PATH")
+    sql.add_argument("tables", type=_pair, nargs="*", metavar="NAME=PATH")
 
     for reporting in (run, sql):
         reporting.add_argument("--output", metavar="PATH", help="new folder for the whole result")
 
     table = command("table", _maintain)
-    table.add_argument("action", choices=["history", "compact", "obsolete", "restore"])
+    table.add_argument("action", choices=["history", "compact"])
     table.add_argument("path")
-    table.add_argument("--keep-versions", type=int, default=100, help="for obsolete")
-    table.add_argument("--version", type=int, help="for restore")
     return parser
 
 
@@ -135,7 +138,13 @@ def _ingest(options: argparse.Namespace) -> None:
         fail_on_data_loss=not options.tolerate_data_loss,
     )
     destination = Destination(
-        options.table, options.checkpoint, options.mode, options.quarantine, options.provider
+        options.table,
+        options.checkpoint,
+        options.mode,
+        options.quarantine,
+        options.provider,
+        options.name,
+        dict(options.table_property),
     )
     feed = RAW_ORDERS if options.raw else CLEAN_ORDERS
     ingest = Ingest.from_topics(spark, broker, subscription, feed, destination)
@@ -151,25 +160,29 @@ def _list_jobs(_: argparse.Namespace) -> None:
     print("".join(entries), end="")
 
 
-def _settings_of(job: Callable) -> dict[str, object]:
-    """A job's settings with their defaults."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
-    return {parameter.name: parameter.default for parameter in parameters}
+def _settings_of(job: Callable) -> dict[str, Callable[[str], object]]:
+    """A job's settings, each with the function that reads its value from text."""
+    settings = {}
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        kind = parameter.annotation
+        kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+        settings[parameter.name] = _PARSERS.get(get_origin(kind) or kind, str)
+    return settings
 
 
 def _run_job(options: argparse.Namespace) -> None:
     """Run one job over the tables of an order feed."""
     job = jobs()[options.job]
-    defaults, settings = _settings_of(job), {}
+    parsers, settings = _settings_of(job), {}
     for name, text in options.settings:
-        if name not in defaults:
+        if name not in parsers:
             raise SystemExit(f"{options.job} has no setting {name}")
-        settings[name] = _PARSERS.get(type(defaults[name]), str)(text)
+        settings[name] = parsers[name](text)
     _report(job(build_session(), options.data_dir, **settings), options.output)
 
 
 def _run_sql(options: argparse.Namespace) -> None:
-    """Run Spark SQL over the newest version of one or more tables."""
+    """Run Spark SQL over the catalog's tables and any that are given by their folder."""
     spark = build_session()
     for name, path in options.tables:
         Table(spark, path).read().createOrReplaceTempView(name)
@@ -184,17 +197,10 @@ def _report(result: DataFrame, output: str | None) -> None:
 
 
 def _maintain(options: argparse.Namespace) -> None:
-    """Show a table's history, compact it, list its obsolete folders or restore a version."""
+    """Show a table's history, or compact it."""
     table = Table(build_session(), options.path)
     if options.action == "compact":
         maintenance.compact(table)
-    elif options.action == "restore":
-        if options.version is None:
-            raise SystemExit("restore needs --version")
-        maintenance.restore(table, table.version(options.version))
-    elif options.action == "obsolete":
-        for folder in maintenance.obsolete_folders(table, options.keep_versions):
-            print(folder)
-    else:
-        for version in table.history():
-            print(version.number, version.committed_at.isoformat(), version.operation, sep="\t")
+        return
+    for version in map(table.version, range(table.refresh().number + 1)):
+        print(version.number, version.committed_at.isoformat(), version.operation, sep="\t")

@@ -10,6 +10,28 @@ from pyspark.sql import functions as F
 from freshet.operators.grouping import latest, summarize
 from freshet.operators.skew import lookup_join
 
+_NAMED_TABLE_READS = """
+    WITH asked AS (
+        SELECT lookup_id, lookup_kind, product_name, explode_outer(
+            IF(lookup_kind = 'count', array_distinct(order_ids), array(order_id))) AS order_id
+        FROM {requests} WHERE lookup_kind IN ('count', 'status', 'integrity')
+    ),
+    newest AS (
+        SELECT order_id, updated_time FROM IDENTIFIER(:table)
+        ORDER BY updated_time DESC, order_id LIMIT 2
+    )
+    SELECT lookup_kind, lookup_id AS request_no,
+        count(held.order_id) FILTER (
+            WHERE lookup_kind != 'integrity' OR held.product_name = asked.product_name
+        ) AS order_count,
+        max(IF(lookup_kind = 'status', order_status, NULL)) AS answer
+    FROM asked LEFT JOIN IDENTIFIER(:table) AS held ON held.order_id = asked.order_id
+    GROUP BY lookup_kind, lookup_id
+    UNION ALL
+    SELECT 'recent', row_number() OVER (ORDER BY updated_time DESC, order_id), 1, order_id
+    FROM newest
+"""
+
 
 def _ask(requests: DataFrame, answers: DataFrame, keys: list[str], at_most: int) -> DataFrame:
     return lookup_join(requests, answers, keys, "left", spread_by=["lookup_id"], at_most=at_most)
@@ -72,3 +94,12 @@ def answer_all(requests: DataFrame, orders: DataFrame) -> DataFrame:
         f"count_if(found AND {name_fits}) AS order_count",
         "max(IF(lookup_kind = 'status', order_status, NULL)) AS order_status",
     )
+
+
+def answer_in_sql(requests: DataFrame, table: str) -> DataFrame:
+    """Count, status and integrity requests and the two newest orders, by the table's name alone.
+
+    The table has one row per order. `request_no` is a request's id, or a recent order's rank.
+    """
+    requests.sparkSession.catalog.refreshTable(table)
+    return requests.sparkSession.sql(_NAMED_TABLE_READS, {"table": table}, requests=requests)

@@ -4,6 +4,10 @@ A topic partition can hold a third of all messages. Its offsets are distinct int
 block of consecutive offsets has a known greatest size, and the work is split along those blocks.
 """
 
+import heapq
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 from freshet.functions.text import utf8_text
@@ -133,6 +137,25 @@ def partition_load(messages: DataFrame) -> DataFrame:
     ).selectExpr("*", "messages / avg(messages) OVER (PARTITION BY topic) AS load_ratio")
 
 
+def with_places(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add `place`, the number of each row within its partition by offset, from 1."""
+    return _logs(messages, PARTITION, block_bits).annotate(place=running_sum("1")).rows()
+
+
+def admitted(backlogs: Sequence[int], turns: int) -> list[int]:
+    """How many messages of each partition enter in the first `turns` turns of `admission_plan`."""
+    total = sum(backlogs)
+    turns = min(turns, total)
+    counts = [turns * size // total for size in backlogs]
+    queue = [(Fraction(counts[n] + 1, size), n) for n, size in enumerate(backlogs)]
+    heapq.heapify(queue)
+    for _ in range(turns - sum(counts)):
+        _, next_up = queue[0]
+        counts[next_up] += 1
+        heapq.heapreplace(queue, (Fraction(counts[next_up] + 1, backlogs[next_up]), next_up))
+    return counts
+
+
 def admission_plan(messages: DataFrame, batch_cap: int, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Cut one topic's backlog into batches of `batch_cap` that advance all partitions evenly.
 
@@ -152,10 +175,13 @@ def admission_plan(messages: DataFrame, batch_cap: int, block_bits: int = BLOCK_
     )
     # Progress is spread evenly by construction, so equal slices of it hold equal numbers of rows.
     slices = (messages.count() >> block_bits) + 1
-    turn, piece = ["coarse", "fine", "msg_partition"], f"coarse DIV {10**13 // slices}"
-    queue = Sequences.in_chunks(progress, [], turn, piece, null_keys=False)
+    sliced = progress.selectExpr("*", f"coarse DIV {10**13 // slices} AS slice")
+    sizes = summarize(sliced, ["slice"], "count(*) AS size")
+    firsts = Sequences.in_chunks(sizes, [], ["slice"], _block("slice", block_bits), null_keys=False)
+    firsts = firsts.annotate(through=running_sum("size")).rows()
+    within = "row_number() OVER (PARTITION BY slice ORDER BY coarse, fine, msg_partition)"
     return summarize(
-        queue.annotate(turn=running_sum("1")).rows(),
+        sliced.join(firsts, "slice").selectExpr("*", f"through - size + {within} AS turn"),
         [f"(turn - 1) DIV {batch_cap} AS batch_no", "msg_partition"],
         "min(msg_offset) AS first_offset",
         "max(msg_offset) AS last_offset",

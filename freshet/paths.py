@@ -1,4 +1,4 @@
-"""Paths on whatever file system the cluster shares: HDFS, an object store or a local disk."""
+"""Paths on whatever file system the cluster shares."""
 
 from __future__ import annotations
 
@@ -8,9 +8,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+# Object stores whose rename is a copy, so that a folder would appear piece by piece.
+_WITHOUT_ATOMIC_RENAME = {"cos", "gs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs"}
+
 
 class SharedPath:
     """A file or folder reached through the session's Hadoop configuration.
@@ -35,6 +39,12 @@ class SharedPath:
     def _path(self):
         return self._path_class(self._text)
 
+    def qualified(self) -> SharedPath:
+        """The same path with its scheme and from the root."""
+        whole = copy.copy(self)
+        whole._text = self._fs.makeQualified(self._path).toString()
+        return whole
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -75,13 +85,28 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def skipped_files(self, hidden: bool = False) -> Iterator[tuple[str, bool]]:
+        """The files under this folder that Spark's readers pass over, and whether each is hidden.
+
+        Those that aren't hidden by their own name or a folder's have no bytes.
+        """
+        for status in self._fs.listStatus(self._path):
+            name = status.getPath().getName()
+            is_hidden = hidden or name.startswith(("_", "."))
+            if status.isDirectory():
+                yield from (self / name).skipped_files(is_hidden)
+            elif is_hidden or not status.getLen():
+                yield status.getPath().toString(), is_hidden
+
     def usage(self) -> tuple[int, int]:
         """The number of files under this folder and their total size in bytes."""
         summary = self._fs.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
     def move_to(self, target: SharedPath) -> None:
-        """Rename to `target`, which must not exist yet."""
+        """Rename to `target`, which must not exist yet, in one step."""
+        if urlsplit(str(target.qualified())).scheme in _WITHOUT_ATOMIC_RENAME:
+            raise OSError(f"{target} is on a store without atomic renames")
         if target.exists():
             raise FileExistsError(str(target))
         if not self._fs.rename(self._path, target._path):

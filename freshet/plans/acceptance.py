@@ -1,24 +1,25 @@
 """Jobs that run the ingest end to end and check what its users rely on."""
 
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.time import whole_seconds
-from freshet.operators.changes import latest_in_batch
-from freshet.operators.grouping import summarize, top_per_key
-from freshet.operators.lookups import answer_all
+from freshet.operators.changes import current_orders
+from freshet.operators.lookups import answer_all, answer_in_sql
 from freshet.plans.ingest import MESSAGE_WEEK, WHOLE_TOPIC
 from freshet.plans.tables import MERGED_ORDER_TABLE
 from freshet.plans.topics import change_sends
-from freshet.runtime import work_folder
-from freshet.schemas import LONG, ORDER, ORDER_TOPIC, TEXT, record
-from freshet.sinks.spec import TableSpec
+from freshet.runtime import concurrently, small_frame, work_folder
+from freshet.schemas import LONG, ORDER, ORDER_FIELDS, ORDER_TOPIC, TEXT, record
+from freshet.sinks.commits import Commit
+from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table
-from freshet.sinks.versions import Version
-from freshet.sources.replay import Deliveries, batch_portions
-from freshet.sources.tables import on_topics, read_changes, read_table
+from freshet.sources.replay import REPLAY_BATCH_CAP, Deliveries, batch_portions, stream_table
+from freshet.sources.tables import on_topics, read_changes, read_stored, read_table
 from freshet.sources.topic_folder import Publisher, TopicFolder
 from freshet.streaming.freshness import FreshnessProbe
 from freshet.streaming.ingest import CLEAN_ORDERS, Destination, Feed, Ingest
@@ -26,6 +27,19 @@ from freshet.streaming.job import DEFAULT_TRIGGER_SECONDS, StreamJob
 
 _NUMBERED_ORDERS = Feed(ORDER, "order_id", "updated_time", "category", tiebreak=("msg_serial",))
 
+# The properties that the order table has in a catalog, unless others are given.
+ORDER_TABLE_PROPERTIES = {"format-version": "2", "write.upsert.enabled": "true"}
+
+_ROUND_TRIP = record(
+    batch_id=LONG,
+    orders_sent=LONG,
+    rows_found=LONG,
+    status_matches=LONG,
+    name_matches=LONG,
+    newest_order=TEXT,
+    second_order=TEXT,
+)
+
 _ANSWERS = TableSpec(
     record(
         lookup_id=LONG,
@@ -51,42 +65,65 @@ def order_round_trip_check(
     publisher = Publisher(topic, ORDER_TOPIC)
     destination = Destination(folder / "orders", folder / "checkpoint")
     ingest = Ingest.from_topics(spark, topic, WHOLE_TOPIC, _NUMBERED_ORDERS, destination)
+    report = Table.ensure(spark, folder / "report", TableSpec(_ROUND_TRIP))
 
-    def table_after(batch_id: int) -> DataFrame:
-        return Table(spark, destination.table).read().selectExpr("*", f"{batch_id}L AS batch_id")
+    def publish_then_check() -> Iterator[int]:
+        for batch_id in publisher.send_each(change_sends(changes)):
+            yield batch_id
+            sent = changes.where(f"batch_id = {batch_id}")
+            figures = _compare_with_sent(Table(spark, destination.table), sent)
+            report.append(small_frame(spark, [(batch_id, *figures)], _ROUND_TRIP))
 
-    # The table is still empty, so this first reading adds only its columns.
-    readings = [table_after(0)]
-    for batch_id in publisher.send_each(change_sends(changes)):
-        ingest.job.drain()
-        readings.append(table_after(batch_id))
-    return _compare_with_sent(reduce(DataFrame.union, readings), changes)
+    ingest.job.drain_each(publish_then_check())
+    return report.read().where("orders_sent > 0")
 
 
-def _compare_with_sent(readings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Hold the table as read after each `batch_id` against the newest changes of that batch."""
-    on_the_wire = changes.where("order_id IS NOT NULL").selectExpr(
+def _compare_with_sent(table: Table, changes: DataFrame) -> tuple:
+    """Look up the orders of one batch in the table, and name the table's two newest."""
+    on_the_wire = changes.selectExpr(
         "* EXCEPT (updated_time)", f"{whole_seconds('updated_time')} AS updated_time"
     )
-    sent = latest_in_batch(on_the_wire).selectExpr(
-        "batch_id", "order_id", "order_status AS sent_status", "product_name AS sent_name"
+    sent = current_orders(on_the_wire).selectExpr(
+        "order_id", "order_status AS sent_status", "product_name AS sent_name"
     )
-    found = readings.selectExpr("*", "true AS found")
-    matches = summarize(
-        sent.join(found, ["batch_id", "order_id"], "left"),
-        ["batch_id"],
-        "count(DISTINCT order_id) AS orders_sent",
-        "count(found) AS rows_found",
-        "count_if(found AND order_status <=> sent_status) AS status_matches",
-        "count_if(found AND product_name <=> sent_name) AS name_matches",
+    found = table.lookup(changes).selectExpr("*", "true AS found")
+    matches = sent.join(found, "order_id", "left").selectExpr(
+        "count(DISTINCT order_id)",
+        "count(found)",
+        "count_if(found AND order_status <=> sent_status)",
+        "count_if(found AND product_name <=> sent_name)",
     )
-    newest = summarize(
-        top_per_key(readings, ["batch_id"], ["updated_time DESC NULLS LAST", "order_id"], 2),
-        ["batch_id"],
-        "max(IF(rank_no = 1, order_id, NULL)) AS newest_order",
-        "max(IF(rank_no = 2, order_id, NULL)) AS second_order",
+    recent = table.read().orderBy(F.desc_nulls_last("updated_time"), "order_id").limit(2)
+    questions = [matches, recent.select("order_id")]
+    [counts], newest = concurrently(table.spark, lambda rows: rows.collect(), questions)
+    return *counts, *[*(row.order_id for row in newest), None, None][:2]
+
+
+def order_table_sql(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    name: str | None = None,
+    properties: Mapping[str, str] = ORDER_TABLE_PROPERTIES,
+    batch_cap: int = REPLAY_BATCH_CAP,
+) -> DataFrame:
+    """Ingest the orders into a named table, and answer the requests in plain SQL by that name.
+
+    The stored orders go in first and the changes follow as a stream. Without a `name` the table
+    gets one from its folder.
+    """
+    folder = work_folder(spark, work_dir)
+    name = name or f"orders_{sha256(str(folder).encode()).hexdigest()[:12]}"
+    changes = stream_table(spark, data_dir, "order_changes", folder / "feed", batch_cap=batch_cap)
+    ingest = Ingest(
+        changes.selectExpr(*ORDER_FIELDS, "change_id AS msg_serial"),
+        replace(_NUMBERED_ORDERS, tiebreak=("msg_serial", "category")),
+        Destination(folder / "orders", folder / "checkpoint", name=name, properties=properties),
     )
-    return matches.join(newest, "batch_id", "left")
+    stored = read_stored(spark, data_dir).selectExpr("*", "bigint(NULL) AS msg_serial")
+    ingest.take(stored, Batch("initial load", 0))
+    ingest.job.drain()
+    return answer_in_sql(read_table(spark, data_dir, "order_lookups"), name)
 
 
 def read_during_ingest(
@@ -111,7 +148,7 @@ def read_during_ingest(
     first, last = requests.selectExpr(f"min({asked_at})", f"max({asked_at})").fillna(0).first()
     wave_of = f"({asked_at} - {first}L) * {len(portions)} DIV {last - first + 1}"
 
-    def answer(wave: int, version: Version) -> None:
+    def answer(wave: int, version: Commit) -> None:
         asked = requests.where(f"{wave_of} = {wave}")
         stamps = {"version_no": F.lit(version.number), "through_batch_id": F.lit(portions[wave])}
         answers.append(answer_all(asked, reader.read(version)).withColumns(stamps))
@@ -135,12 +172,12 @@ def stream_freshness_report(
     work_dir: str | None = None,
     trigger_seconds: float = DEFAULT_TRIGGER_SECONDS,
     deadline_seconds: float = 20.0,
-    feed_seconds: float = 3.0,
+    feed_rate: float = 10_000.0,
 ) -> DataFrame:
     """Time the triggered ingest against a live feed, and check how soon orders are readable.
 
-    The order topic arrives week by week over `feed_seconds` while the ingest runs. The result has
-    a row per micro-batch; its times are measured, and differ from run to run.
+    The order topic arrives week by week, `feed_rate` messages a second, while the ingest runs. The
+    result has a row per micro-batch; its times are measured, and differ from run to run.
     """
     folder = work_folder(spark, work_dir).unique_child("run")
     messages = read_table(spark, data_dir, "order_messages").where(on_topics(ORDER_TOPIC))
@@ -148,8 +185,8 @@ def stream_freshness_report(
     destination = Destination(folder / "orders", folder / "checkpoint")
     probe = FreshnessProbe(Table(spark, destination.table), weeks)
     topic = TopicFolder(spark, weeks.inbox)
-    ingest = Ingest.from_topics(spark, topic, WHOLE_TOPIC, CLEAN_ORDERS, destination, probe.check)
-    return probe.measure(ingest.job, trigger_seconds, feed_seconds).selectExpr(
+    ingest = Ingest.from_topics(spark, topic, WHOLE_TOPIC, CLEAN_ORDERS, destination, probe.note)
+    return probe.measure(ingest.job, trigger_seconds, feed_rate).selectExpr(
         "*",
         f"orders_readable = orders AND max_wait_seconds <= {deadline_seconds} AS within_deadline",
     )

@@ -28,3 +28,28 @@ ORDER_ROUND_TRIP_CHECK = f"""
     FROM held LEFT JOIN sent USING (batch_id, order_id)
     GROUP BY batch_id
 """
+
+_ALL_ROWS = """(
+    FROM (FROM order_changes UNION ALL BY NAME FROM stored_orders) WHERE order_id IS NOT NULL
+)"""
+
+ORDER_TABLE_SQL = f"""
+    WITH held AS {first_per('order_id', f'{NEWEST_CHANGE}, category DESC NULLS LAST', _ALL_ROWS)},
+    asked AS (
+        SELECT DISTINCT lookup_id,
+            unnest(CASE WHEN lookup_kind = 'count' THEN order_ids ELSE [order_id] END) AS id
+        FROM order_lookups
+    )
+    SELECT lookup_kind, lookup_id AS request_no,
+        count(held.order_id) FILTER (
+            lookup_kind != 'integrity' OR held.product_name = requests.product_name
+        ) AS order_count,
+        max(order_status) FILTER (lookup_kind = 'status') AS answer
+    FROM order_lookups AS requests LEFT JOIN asked USING (lookup_id)
+    LEFT JOIN held ON held.order_id = asked.id
+    WHERE lookup_kind IN ('count', 'status', 'integrity') GROUP BY lookup_kind, lookup_id
+    UNION ALL
+    SELECT 'recent', row_number() OVER (ORDER BY updated_time DESC NULLS LAST, order_id) AS place,
+        1, order_id
+    FROM held QUALIFY place <= 2
+"""

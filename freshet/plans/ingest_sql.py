@@ -23,6 +23,33 @@ ORDER_STREAM_UPSERT = f"""
     SELECT {FIELDS} FROM {first_per('order_id', NEWEST_MESSAGE, 'accepted')}
 """
 
+CAPPED_BACKLOG_INGEST = f"""
+    WITH backlog AS (
+        SELECT *, cume_dist() OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS progress,
+            row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_MESSAGE}) AS age
+        FROM (SELECT DISTINCT msg_partition, msg_offset, order_id, updated_time
+            FROM {DECODED_MESSAGES})
+    ),
+    admitted AS (
+        SELECT *, (row_number() OVER (ORDER BY progress, msg_partition) - 1) // 3000 AS batch_no
+        FROM backlog
+    ),
+    offers AS (
+        SELECT batch_no, order_id, count(*) AS sent, min(age) AS offered,
+            min(min(age)) OVER (PARTITION BY order_id ORDER BY batch_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+        FROM admitted GROUP BY batch_no, order_id
+    ),
+    batches AS (
+        SELECT batch_no, CAST(sum(sent) AS BIGINT) AS messages,
+            coalesce(max(sent) FILTER (order_id IS NULL), 0) AS rejected,
+            count(order_id) FILTER (held IS NULL) AS inserted,
+            count(order_id) FILTER (offered < held) AS updated
+        FROM offers GROUP BY batch_no
+    )
+    SELECT *, CAST(sum(inserted) OVER (ORDER BY batch_no) AS BIGINT) AS table_rows FROM batches
+"""
+
 GENERIC_FEED_UPSERT = """
     SELECT user_id, event_id, ts, event_type, value, props FROM events
     WHERE user_id IS NOT NULL

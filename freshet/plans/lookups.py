@@ -1,4 +1,7 @@
-"""Jobs that answer the logged requests from the order table."""
+"""Jobs that answer the logged requests from the order table.
+
+That is the stored orders, unless `table` gives the catalog name of one that an ingest fills.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,25 +18,35 @@ def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "order_lookups").where(f"lookup_kind = {literal(kind)}")
 
 
-def count_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def _orders(spark: SparkSession, data_dir: str, table: str | None) -> DataFrame:
+    if table is None:
+        return read_stored(spark, data_dir)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def count_by_keys(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Count the stored rows whose order id is in a request's list."""
-    return lookups.count_listed(_requests(spark, data_dir, "count"), read_stored(spark, data_dir))
+    requests = _requests(spark, data_dir, "count")
+    return lookups.count_listed(requests, _orders(spark, data_dir, table))
 
 
-def point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_lookup(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Look up the stored status of a request's order; an absent order is no error."""
-    return lookups.status_of(_requests(spark, data_dir, "status"), read_stored(spark, data_dir))
+    return lookups.status_of(_requests(spark, data_dir, "status"), _orders(spark, data_dir, table))
 
 
-def integrity_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrity_count(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Check that stored orders carry the product name that a request expects."""
     requests = _requests(spark, data_dir, "integrity")
-    return lookups.count_matching(requests, read_stored(spark, data_dir))
+    return lookups.count_matching(requests, _orders(spark, data_dir, table))
 
 
-def top_k_recent(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
+def top_k_recent(
+    spark: SparkSession, data_dir: str, count: int = 2, table: str | None = None
+) -> DataFrame:
     """List the most recently updated stored orders, to check the sequence of events."""
-    recent = lookups.most_recent(read_stored(spark, data_dir), count)
+    recent = lookups.most_recent(_orders(spark, data_dir, table), count)
     return recent.selectExpr("rank_no", "order_id", "category", "updated_time")
 
 

@@ -16,11 +16,11 @@ from freshet.operators.cleaning import (
 )
 from freshet.operators.codec import classify_payloads, decode, flatten
 from freshet.operators.payloads import member_census
-from freshet.runtime import work_folder
+from freshet.runtime import materialize, work_folder
 from freshet.schemas import CHANGE, ORDER, ORDER_EXTENSIONS, ORDER_FIELDS, record, subset
 from freshet.sinks.table import save, save_all
-from freshet.sources.json_files import load_files, read_folder, split_files
-from freshet.sources.replay import stream_whole
+from freshet.sources.json_files import JSON_NAMES, load_files, split_files, split_folder
+from freshet.sources.replay import REPLAY_BATCH_CAP, stream_table
 from freshet.sources.tables import read_changes, read_order_files, read_order_topic, read_table
 from freshet.streaming.job import StreamJob
 
@@ -55,14 +55,22 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_array_load(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_dir: str | None = None,
+    pattern: str = JSON_NAMES,
 ) -> DataFrame:
     """Load exported JSON files of orders, and list the files that can't be read in `unreadable`.
 
     The files come from the `order_files` table, or from the folder `files_dir` if that is given.
+    Every file there is either loaded or listed; only names that match `pattern` are opened.
     """
-    files = read_folder(spark, files_dir) if files_dir else read_order_files(spark, data_dir)
-    loaded = load_files(split_files(files), ORDER)
+    if files_dir:
+        files = split_folder(spark, files_dir, pattern)
+    else:
+        files = split_files(read_order_files(spark, data_dir))
+    loaded = load_files(materialize(files), ORDER)
     save(loaded.unreadable, work_folder(spark, work_dir) / "unreadable")
     return loaded.records.drop("element_no")
 
@@ -83,10 +91,12 @@ def processor_chain(
     data_dir: str,
     work_dir: str | None = None,
     steps: Sequence[Step] = BUSINESS_STEPS,
+    batch_cap: int = REPLAY_BATCH_CAP,
 ) -> DataFrame:
     """Stream the changes through business-rule `steps`, keeping the ids and what the steps add."""
     folder = work_folder(spark, work_dir)
-    processed = apply_steps(stream_whole(spark, data_dir, "order_changes"), steps)
+    changes = stream_table(spark, data_dir, "order_changes", folder / "feed", batch_cap=batch_cap)
+    processed = apply_steps(changes, steps)
     result = processed.drop(*(set(CHANGE.fieldNames()) - {"change_id", "order_id"}))
     StreamJob.to_folder(result, folder / "processed", folder / "checkpoint").drain()
     return spark.read.schema(result.schema).parquet(str(folder / "processed"))

@@ -1,24 +1,39 @@
 """Jobs that put things right after a stop, a crash, an outage or a producer's mistake."""
 
+from dataclasses import replace
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.functions.json import to_object
-from freshet.functions.text import literal
+from freshet.functions.text import literal, utf8_text
 from freshet.operators.cleaning import ACCEPTED, REJECTED, clean_orders
 from freshet.operators.codec import decode
 from freshet.operators.grouping import summarize
 from freshet.operators.offsets import CONSUMER, PARTITION, last_commits
 from freshet.operators.payloads import dead_letters, recover
-from freshet.paths import SharedPath
+from freshet.plans.ingest import WHOLE_TOPIC
 from freshet.plans.tables import initial_load
-from freshet.runtime import cached, work_folder
-from freshet.schemas import INT, LONG, ORDER, ORDER_FIELDS, ORDER_TOPIC, POSITION, TEXT, record
+from freshet.plans.topics import broker_at
+from freshet.runtime import cached, materialize, work_folder
+from freshet.schemas import (
+    INT,
+    LONG,
+    MESSAGE,
+    ORDER,
+    ORDER_FIELDS,
+    ORDER_TOPIC,
+    POSITION,
+    TEXT,
+    record,
+    subset,
+)
 from freshet.sinks.maintenance import IntegrityError
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table, Write, apply_writes, save
 from freshet.sources.json_files import load_files, split_files
-from freshet.sources.replay import REPLAY_BATCHES, Deliveries
+from freshet.sources.replay import REPLAY_BATCH_CAP, split_table
+from freshet.sources.subscription import Offsets
 from freshet.sources.tables import (
     on_topics,
     read_order_files,
@@ -27,18 +42,22 @@ from freshet.sources.tables import (
     spread_for_parsing,
     table_path,
 )
-from freshet.sources.topic_folder import TopicFolder, to_offsets
-from freshet.streaming.job import StreamJob
+from freshet.sources.topic_folder import TopicFolder, compared_to, to_offsets
+from freshet.streaming.ingest import RAW_ORDERS, Destination, Ingest
 
 INGEST_GROUP = "order-ingest"
+RELAY_GROUP = "order-legacy"
+RELAY_TOPIC = "ODS_ORDER_BY_ID"
+
+# A relayed message's serial number is its source partition followed by this many bits of offset.
+_OFFSET_BITS = 47
 
 _POSITION = POSITION.fieldNames()
 
-_COUNTED_ORDERS = TableSpec(
-    record(ORDER, POSITION, deliveries=LONG),
-    partition_by="category",
-    keys=("order_id",),
-    precedence=("updated_time", *_POSITION),
+# Each order's deliveries are counted, so that a batch that was applied twice would show.
+_COUNTED_ORDERS = replace(
+    RAW_ORDERS,
+    steps=(lambda orders: orders.selectExpr("*", "1L AS deliveries"),),
     counters=("deliveries",),
 )
 
@@ -69,98 +88,158 @@ class DrillFailure(RuntimeError):
     """The failure that the restart drill brings about on purpose."""
 
 
-class _RestartDrill:
-    """An ingest that counts each order's deliveries, so that a batch applied twice would show."""
-
-    def __init__(self, messages: DataFrame, folder: SharedPath):
-        self.table = Table.ensure(messages.sparkSession, folder / "orders", _COUNTED_ORDERS)
-        orders = decode(messages, ORDER, keep=_POSITION).selectExpr("*", "1L AS deliveries")
-        self.job = StreamJob.for_each_batch(orders, self._handle, folder / "checkpoint")
-        self._armed = False
-
-    def crash(self) -> None:
-        """Run until the next batch is in the table, and fail before its progress is recorded."""
-        self._armed = True
-        try:
-            self.job.drain()
-        except StreamingQueryException:
-            if self._armed:
-                raise
-        finally:
-            self._armed = False
-
-    def _handle(self, orders: DataFrame, batch: Batch) -> None:
-        self.table.upsert(orders, batch)
-        if self._armed:
-            self._armed = False
-            raise DrillFailure(f"planned failure after writing batch {batch.number}")
-
-
 def order_stream_restart(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_cap: int = REPLAY_BATCH_CAP,
 ) -> DataFrame:
     """Rehearse a clean stop and a crash of the ingest, to show that each message counts once.
 
-    The planned crash is logged like any other failure.
+    The first start stops after one batch. The second fails once its batch is in the table but not
+    in the checkpoint, which is logged like any other failure. The third finishes the topic.
     """
     folder = work_folder(spark, work_dir)
-    messages = read_table(spark, data_dir, "order_messages").where(on_topics(ORDER_TOPIC))
-    portion = f"pmod(hash(msg_partition, msg_offset), {REPLAY_BATCHES})"
-    deliveries = Deliveries(messages, portion, folder / "topic")
-    drill = _RestartDrill(deliveries.stream(), folder)
-
-    for turn, _ in enumerate(deliveries):
-        if turn == 1:
-            drill.crash()
-        else:
-            drill.job.drain()
-    settled = drill.table.refresh()
-    drill.job.drain()
-    if drill.table.refresh() != settled:
+    files = split_table(spark, data_dir, "order_messages", folder / "topic", batch_cap=batch_cap)
+    topic = TopicFolder(spark, files.path, files.files_per_batch)
+    destination = Destination(folder / "orders", folder / "checkpoint")
+    settings = (spark, topic, WHOLE_TOPIC, _COUNTED_ORDERS, destination)
+    ingest, crashes = Ingest.from_topics(*settings), []
+
+    def crash(_: DataFrame, batch: Batch) -> None:
+        crashes.append(batch)
+        raise DrillFailure(f"planned failure after writing batch {batch.number}")
+
+    ingest.job.step()
+    try:
+        Ingest.from_topics(*settings, after_write=crash).job.drain()
+    except StreamingQueryException:
+        if not crashes:
+            raise
+    ingest.job.drain()
+
+    settled = ingest.table.refresh()
+    orders = ingest.run(trigger_seconds=None)
+    if ingest.table.refresh() != settled:
         raise IntegrityError("a start without new input changed the table")
+    return orders.selectExpr("order_id", "category", "order_status", "updated_time", "deliveries")
 
-    return drill.table.read(drill.table.consolidate()).selectExpr(
-        "order_id", "category", "order_status", "updated_time", "deliveries"
-    )
+
+def _unread_messages(
+    spark: SparkSession, data_dir: str, start: str | Offsets, kafka: str | None
+) -> DataFrame:
+    """The order topic from given offsets on, or from the last commits of the group `start`.
+
+    Partitions without an offset give nothing.
+    """
+    if isinstance(start, str):
+        commits = read_table(spark, data_dir, "offset_commits").where(
+            f"group_name = {literal(start)} AND {on_topics(ORDER_TOPIC)}"
+        )
+        start = to_offsets(last_commits(commits).selectExpr(*PARTITION, "next_offset"))
+    unread = broker_at(spark, kafka, table_path(data_dir, "order_messages")).read_from(start)
+    # A live topic grows between two reads, and the offsets reached must be those of the rows used.
+    return materialize(unread) if kafka else unread
 
 
-def _unread_messages(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    """The order topic from the group's last commits on; partitions without one give nothing."""
-    commits = read_table(spark, data_dir, "offset_commits").where(
-        f"group_name = {literal(group)} AND {on_topics(ORDER_TOPIC)}"
+def _offsets_reached(unread: DataFrame, group: str) -> DataFrame:
+    return summarize(
+        unread, PARTITION, f"{literal(group)} AS group_name", "max(msg_offset) + 1 AS next_offset"
     )
-    offsets = to_offsets(last_commits(commits).selectExpr(*PARTITION, "next_offset"))
-    return TopicFolder(spark, table_path(data_dir, "order_messages")).read_from(offsets)
 
 
-def offset_replay(spark: SparkSession, data_dir: str, group: str = INGEST_GROUP) -> DataFrame:
-    """Preview a catch-up: the decoded messages that a consumer group has yet to read."""
-    return decode(_unread_messages(spark, data_dir, group).distinct(), ORDER, keep=_POSITION)
+def offset_replay(
+    spark: SparkSession, data_dir: str, group: str = INGEST_GROUP, kafka: str | None = None
+) -> DataFrame:
+    """Preview a catch-up: the decoded messages that a consumer group has yet to read.
+
+    They come from the stored topic, unless `kafka` names a cluster.
+    """
+    unread = _unread_messages(spark, data_dir, group, kafka)
+    return decode(unread.distinct(), ORDER, keep=_POSITION)
 
 
 def order_replay_merge(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, group: str = INGEST_GROUP
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    group: str = INGEST_GROUP,
+    kafka: str | None = None,
 ) -> DataFrame:
     """Catch up after an outage: merge what a consumer group hasn't read into the stored orders.
 
-    The new positions are committed to the table `offsets` only after the orders are.
+    The messages come from the stored topic, unless `kafka` names a cluster. The new positions are
+    committed to the table `offsets` only after the orders are.
     """
     folder = work_folder(spark, work_dir)
     table = Table.ensure(spark, folder / "orders", _REPLAYED_ORDERS)
     positions = Table.ensure(spark, folder / "offsets", _CONSUMER_OFFSETS)
-    unread = _unread_messages(spark, data_dir, group)
-    reached = summarize(
-        unread, PARTITION, f"{literal(group)} AS group_name", "max(msg_offset) + 1 AS next_offset"
-    )
-    spread = spread_for_parsing(unread, table_path(data_dir, "order_messages"), uneven=True)
+    unread = _unread_messages(spark, data_dir, group, kafka)
+    stored_topic = table_path(data_dir, "order_messages")
+    spread = unread if kafka else spread_for_parsing(unread, stored_topic, uneven=True)
     apply_writes(
         [
             initial_load(table, data_dir),
             Write(table, "upsert", decode(spread, ORDER, keep=_POSITION)),
-            Write(positions, "upsert", reached, unique=True),
+            Write(positions, "upsert", _offsets_reached(unread, group), unique=True),
         ]
     )
-    return table.read(table.consolidate()).selectExpr(*ORDER_FIELDS)
+    return table.read().selectExpr(*ORDER_FIELDS)
+
+
+def order_topic_relay(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    group: str = RELAY_GROUP,
+    offsets: Offsets | None = None,
+    source_kafka: str | None = None,
+    target_kafka: str | None = None,
+    target_topic: str = RELAY_TOPIC,
+) -> DataFrame:
+    """Publish what a group hasn't read to a topic keyed by order id, and read that back.
+
+    `offsets` replace the group's commits. A message without an order id keeps its key, and each
+    carries its source position as its serial number. Source and target are folders unless clusters
+    are named. A second run on the same `work_dir` goes on from the positions in its `offsets`.
+    """
+    folder = work_folder(spark, work_dir)
+    target = broker_at(spark, target_kafka, (folder / "topics").make_folder())
+    positions = Table.ensure(spark, folder / "offsets", _CONSUMER_OFFSETS)
+    planned = Table.ensure(spark, folder / "planned", TableSpec(_CONSUMER_OFFSETS.schema))
+
+    def is_before(ends: Table) -> str:
+        own = ends.read().where(f"group_name = {literal(group)}")
+        return compared_to(to_offsets(own.select(*PARTITION, "next_offset")), "<")
+
+    # A send's end is fixed before it goes out, so that a retry records exactly what went.
+    send = Batch(group, positions.refresh().number)
+    unread = _unread_messages(spark, data_dir, offsets or group, source_kafka)
+    unsent = unread.where(f"NOT ({is_before(positions)})")
+    planned.overwrite_partitions(_offsets_reached(unsent, group), send)
+    if planned.has_applied(send):
+        due = _keyed_by_order(unsent.where(is_before(planned)))
+        target.publish(target_topic, [(send.number, materialize(due))])
+        positions.upsert(planned.read())
+
+    return target.read_topic(target_topic).selectExpr(
+        f"shiftright(msg_serial, {_OFFSET_BITS}) AS source_partition",
+        f"msg_serial & {2**_OFFSET_BITS - 1} AS source_offset",
+        f"{utf8_text('msg_key')} AS msg_key",
+        "sha2(msg_value, 256) AS value_sha256",
+        *_POSITION,
+    )
+
+
+def _keyed_by_order(messages: DataFrame) -> DataFrame:
+    fits = f"msg_offset BETWEEN 0 AND {2**_OFFSET_BITS - 1}"
+    offset = f"IF({fits}, msg_offset, raise_error('an offset is too large for a serial number'))"
+    keyed = decode(messages, subset(ORDER, "order_id"), keep=MESSAGE.fieldNames())
+    return keyed.selectExpr(
+        "coalesce(CAST(order_id AS BINARY), msg_key) AS msg_key",
+        "msg_value",
+        f"msg_partition * {2**_OFFSET_BITS} + {offset} AS msg_serial",
+    )
 
 
 def order_file_backfill(
@@ -185,7 +264,7 @@ def order_file_backfill(
                 Write(table, "upsert", orders.where(ACCEPTED)),
             ]
         )
-    return table.read(table.consolidate()).selectExpr(*ORDER_FIELDS)
+    return table.read().selectExpr(*ORDER_FIELDS)
 
 
 def dead_letter_redrive(

@@ -5,62 +5,85 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.paths import SharedPath
 from freshet.runtime import work_folder
 from freshet.schemas import CHANGE, ORDER_TOPIC, RETRY_TOPIC, subset
-from freshet.sources.replay import Deliveries, batch_portions, stream_table
+from freshet.sources.replay import REPLAY_BATCH_CAP, Deliveries, batch_portions, stream_table
 from freshet.sources.tables import on_topics, read_changes
 from freshet.streaming.activity import WindowActivity
 from freshet.streaming.dedup import distinct_payloads
 from freshet.streaming.fulfilment import FulfilmentMatches
-from freshet.streaming.job import StreamJob
+from freshet.streaming.job import DEFAULT_TRIGGER_SECONDS, StreamJob
 from freshet.streaming.lateness import LateChanges
 from freshet.streaming.notices import StatusNotices
 from freshet.streaming.sessions import UserSessions
 from freshet.streaming.summary import CategorySummary
 
 
-def _changes(spark: SparkSession, data_dir: str, folder: SharedPath, *fields: str) -> DataFrame:
+def _changes(
+    spark: SparkSession, data_dir: str, folder: SharedPath, batch_cap: int, *fields: str
+) -> DataFrame:
     """The stream of changes with their ids, their time and the other `fields`."""
     schema = subset(CHANGE, "change_id", "order_id", "updated_time", *fields)
-    return stream_table(spark, data_dir, "order_changes", folder / "feed", schema)
+    return stream_table(spark, data_dir, "order_changes", folder / "feed", schema, batch_cap)
 
 
 def category_summary_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_cap: int = REPLAY_BATCH_CAP,
+    drain: bool = True,
+    trigger_seconds: float = DEFAULT_TRIGGER_SECONDS,
+    timeout_seconds: float | None = None,
 ) -> DataFrame:
-    """Keep orders, units and revenue per category current as versions supersede one another."""
+    """Keep orders, units and revenue per category current as versions supersede one another.
+
+    With `drain` the job ends when the changes are done. Otherwise it takes a batch every
+    `trigger_seconds` until the timeout or a shutdown.
+    """
     folder = work_folder(spark, work_dir)
-    changes = _changes(spark, data_dir, folder, "category", "price", "quantity")
+    changes = _changes(spark, data_dir, folder, batch_cap, "category", "price", "quantity")
     summary = CategorySummary(changes, folder)
-    summary.job.drain()
+    summary.job.run(None if drain else trigger_seconds, timeout_seconds)
     return summary.read()
 
 
 def stream_window_activity(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_cap: int = REPLAY_BATCH_CAP,
 ) -> DataFrame:
     """Track changes and completions per category in one-hour windows every quarter hour."""
     folder = work_folder(spark, work_dir)
-    changes = _changes(spark, data_dir, folder, "category", "order_status", "price", "quantity")
-    activity = WindowActivity(changes, folder)
+    fields = ["category", "order_status", "price", "quantity"]
+    activity = WindowActivity(_changes(spark, data_dir, folder, batch_cap, *fields), folder)
     activity.job.drain()
     return activity.read()
 
 
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_cap: int = REPLAY_BATCH_CAP,
 ) -> DataFrame:
     """Group each buyer's order placements into sessions that end after 30 idle minutes."""
     folder = work_folder(spark, work_dir)
-    sessions = UserSessions(_changes(spark, data_dir, folder, "user_id", "order_status"), folder)
+    changes = _changes(spark, data_dir, folder, batch_cap, "user_id", "order_status")
+    sessions = UserSessions(changes, folder)
     sessions.job.drain()
     return sessions.read()
 
 
 def stream_fulfilment_match(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_cap: int = REPLAY_BATCH_CAP,
 ) -> DataFrame:
     """Match payments with shipments, to find the payments not shipped within 72 hours."""
     folder = work_folder(spark, work_dir)
-    matches = FulfilmentMatches(_changes(spark, data_dir, folder, "order_status"), folder)
+    changes = _changes(spark, data_dir, folder, batch_cap, "order_status")
+    matches = FulfilmentMatches(changes, folder)
     matches.job.drain()
     return matches.read()
 
@@ -93,11 +116,14 @@ def stream_late_changes(
 
 
 def stream_dedup_messages(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_cap: int = REPLAY_BATCH_CAP,
 ) -> DataFrame:
     """Merge the order topic and its retry topic into a folder that has each payload once."""
     folder = work_folder(spark, work_dir)
-    messages = stream_table(spark, data_dir, "order_messages", folder / "topics")
+    messages = stream_table(spark, data_dir, "order_messages", folder / "topics", None, batch_cap)
     passed = distinct_payloads(messages.where(on_topics(ORDER_TOPIC, RETRY_TOPIC)))
     StreamJob.to_folder(passed, folder / "passed", folder / "checkpoint").drain()
     return (

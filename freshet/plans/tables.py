@@ -1,6 +1,5 @@
 """Jobs that create, change, audit and look after the category-partitioned order table."""
 
-from collections import Counter
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +8,17 @@ from freshet.functions.time import from_micros
 from freshet.operators.changes import (
     CHANGE_PRECEDENCE,
     MERGE_PRECEDENCE,
-    batch_ids,
     current_orders,
     latest_in_batch,
     split_batches,
 )
 from freshet.operators.grouping import latest, summarize
 from freshet.paths import SharedPath
-from freshet.runtime import small_frame, work_folder
+from freshet.runtime import work_folder
 from freshet.schemas import LONG, ORDER, ORDER_FIELDS, TEXT, record
-from freshet.sinks import maintenance
+from freshet.sinks import layout, maintenance
 from freshet.sinks.spec import Batch, TableSpec
-from freshet.sinks.table import TARGET_FILE_BYTES, Table, Write, apply_writes, partition_name, save
+from freshet.sinks.table import Table, Write, apply_writes, save
 from freshet.sources.tables import read_changes, read_stored, read_table
 
 ORDER_TABLE = TableSpec(ORDER, partition_by="category")
@@ -37,6 +35,8 @@ LOOK_BACK_TO = datetime(2025, 4, 15, tzinfo=timezone.utc)
 
 _FEED = "order_changes"
 
+_WRITTEN_COUNTS = TableSpec(record(batch_id=LONG, category=TEXT, row_count=LONG))
+
 
 def initial_load(table: Table, data_dir: str) -> Write:
     """The write that fills a new table with the stored orders, and does so only once."""
@@ -66,41 +66,50 @@ def overwrite_partitions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Apply each batch to the stored orders by replacing the categories that it touches."""
-    return _overwritten(spark, data_dir, work_folder(spark, work_dir)).read()
+    table = Table.ensure(spark, work_folder(spark, work_dir) / "orders", ORDER_TABLE)
+    apply_writes(_overwrites(table, data_dir))
+    return table.read()
 
 
-def _overwritten(spark: SparkSession, data_dir: str, folder: SharedPath) -> Table:
-    table = Table.ensure(spark, folder / "orders", ORDER_TABLE)
+def _overwrites(table: Table, data_dir: str) -> list[Write]:
     writes = [initial_load(table, data_dir)]
-    for number, changes in split_batches(read_changes(spark, data_dir)):
+    for number, changes in split_batches(read_changes(table.spark, data_dir)):
         kept = latest(changes, ["order_id"], CHANGE_PRECEDENCE)
         writes.append(Write(table, "overwrite_partitions", kept, Batch(_FEED, number)))
-    apply_writes(writes)
-    return table
+    return writes
 
 
 def batch_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Overwrite batch by batch and log what each one added, removed and left, in `audit`.
 
-    The counts come from the table's own files. An empty batch makes no version.
+    After each commit its rows are counted per category into `written`, and the log follows from
+    those counts alone. An empty batch makes no version.
     """
     folder = work_folder(spark, work_dir)
-    table = _overwritten(spark, data_dir, folder)
+    table = Table.ensure(spark, folder / "orders", ORDER_TABLE)
+    written = Table.ensure(spark, folder / "written", _WRITTEN_COUNTS)
+    for write in _overwrites(table, data_dir):
+        apply_writes([write])
+        batch_id = write.batch.number if write.batch.writer == _FEED else "NULL"
+        counts = summarize(table.last_written(), ["category"], "count(*) AS row_count")
+        written.append(counts.selectExpr("*", f"bigint({batch_id}) AS batch_id"), write.batch)
+
     inputs = summarize(read_changes(spark, data_dir), ["batch_id"], "count(*) AS input_rows")
-    batches = inputs.join(read_table(spark, data_dir, "batch_triggers"), "batch_id", "full")
-    loaded = [version for version in table.history() if _FEED not in version.applied][-1]
-    effects = maintenance.batch_effects(table, batch_ids(batches), since=loaded)
-    log = batches.join(effects, "batch_id").selectExpr(
-        "batch_id",
-        "trigger_time",
-        "version_no",
-        "coalesce(input_rows, 0) AS input_rows",
-        "added_rows",
-        "removed_rows",
-        "changed_partitions",
-        "total_rows",
+    counted = ["input_rows", "added_rows", "removed_rows", "changed_partitions"]
+    so_far = "OVER (ORDER BY batch_id)"
+    log = (
+        inputs.join(read_table(spark, data_dir, "batch_triggers"), "batch_id", "full")
+        .join(maintenance.overwrite_effects(written.read(), "category"), "batch_id", "full")
+        .fillna(0, counted)
+        .selectExpr(
+            "batch_id",
+            "trigger_time",
+            f"IF(input_rows > 0, count_if(input_rows > 0) {so_far}, NULL) AS version_no",
+            *counted,
+            f"sum(added_rows - removed_rows) {so_far} AS total_rows",
+        )
     )
-    return save(log, folder / "audit")
+    return save(log.where("batch_id IS NOT NULL"), folder / "audit")
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -120,7 +129,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
             ),
         ]
     )
-    return table.read(table.consolidate()).selectExpr(*ORDER_FIELDS)
+    return table.read().selectExpr(*ORDER_FIELDS)
 
 
 def table_scan_fresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -233,7 +242,7 @@ def table_compaction(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    target_bytes: int = TARGET_FILE_BYTES,
+    target_bytes: int = maintenance.TARGET_FILE_BYTES,
 ) -> DataFrame:
     """Append the batches one by one, merge the small files this leaves, and count them."""
     changes = read_changes(spark, data_dir)
@@ -243,23 +252,18 @@ def table_compaction(
         Write(table, "append", rows, Batch(_FEED, number))
         for number, rows in split_batches(changes)
     )
-    before, after = Counter(), Counter()
-    for part in table.refresh().parts:
-        before[part.partition] += part.files
-    for part in maintenance.compact(table, target_bytes).parts:
-        after[part.partition] += part.files
-
-    files = small_frame(
-        spark,
-        [(name, before[name], after[name]) for name in after],
-        record(partition=TEXT, files_before=LONG, files_after=LONG),
-    )
+    before = maintenance.cell_files(table, table.refresh())
+    after = maintenance.cell_files(table, maintenance.compact(table, target_bytes))
     contents = summarize(
         table.read(),
         ["category"],
         "count(*) AS row_count",
         "count(DISTINCT change_id) AS changes",
         "max(updated_time) AS last_update",
-        f"{partition_name(spec)} AS partition",
+        f"{layout.cell(spec)} AS cell",
+    )
+    return (
+        contents.join(before.selectExpr("cell", "files AS files_before"), "cell")
+        .join(after.selectExpr("cell", "files AS files_after"), "cell")
+        .drop("cell")
     )
-    return contents.join(files, "partition").drop("partition")

@@ -9,15 +9,27 @@ from freshet.functions.time import utc_date
 from freshet.operators import offsets
 from freshet.operators.changes import split_batches
 from freshet.operators.codec import decode, encode
+from freshet.paths import SharedPath
 from freshet.runtime import work_folder
 from freshet.schemas import ORDER, ORDER_TOPIC, RETRY_TOPIC, subset
-from freshet.sources.subscription import DEFAULT_BATCH_CAP, Offsets, Subscription
+from freshet.sources.kafka import KafkaBroker
+from freshet.sources.subscription import DEFAULT_BATCH_CAP, Broker, Offsets, Subscription
 from freshet.sources.tables import on_topics, read_changes, read_table, table_path
-from freshet.sources.topic_folder import Publisher, TopicFolder
+from freshet.sources.topic_folder import TopicFolder
 from freshet.streaming.job import StreamJob
 
 SUBSCRIBED_AT = datetime(2025, 6, 23, tzinfo=timezone.utc)
 
+# A stream that is only copied takes this many files at a time, so that a failure loses little.
+FILES_PER_TRIGGER = 1000
+
+
+def broker_at(
+    spark: SparkSession, kafka: str | None, folder: str | SharedPath, partitions: int = 8
+) -> Broker:
+    """The Kafka cluster with these bootstrap servers, or else the topics in `folder`."""
+    return KafkaBroker(spark, kafka) if kafka else TopicFolder(spark, folder, partitions=partitions)
+
 
 def change_sends(changes: DataFrame) -> list[tuple[int, DataFrame]]:
     """A send per batch, with each change as a message keyed by its order."""
@@ -28,14 +40,21 @@ def change_sends(changes: DataFrame) -> list[tuple[int, DataFrame]]:
 
 
 def order_publish(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, partitions: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    partitions: int = 8,
+    kafka: str | None = None,
 ) -> DataFrame:
-    """Publish the changes to a topic folder, once each and in order per key, and read it back."""
-    topic = TopicFolder(spark, work_folder(spark, work_dir) / "topics")
-    Publisher(topic, ORDER_TOPIC, partitions).send_all(change_sends(read_changes(spark, data_dir)))
+    """Publish the changes to a topic, once each and in order per key, and read it back.
+
+    The topic is a folder, unless `kafka` names a cluster, which takes each change at least once.
+    """
+    broker = broker_at(spark, kafka, work_folder(spark, work_dir) / "topics", partitions)
+    broker.publish(ORDER_TOPIC, change_sends(read_changes(spark, data_dir)))
     shown = subset(ORDER, "order_status", "updated_time")
     envelope = ["msg_serial", "msg_key", "msg_partition", "msg_offset"]
-    return decode(topic.read(), shown, keep=envelope).selectExpr(
+    return decode(broker.read_topic(ORDER_TOPIC), shown, keep=envelope).selectExpr(
         "msg_serial AS change_id",
         "CAST(msg_key AS STRING) AS msg_key",
         "msg_partition",
@@ -44,10 +63,15 @@ def order_publish(
     )
 
 
-def topic_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def topic_archive(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> DataFrame:
     """Append every raw record of the order and retry topics to an archive, and list it."""
     folder = work_folder(spark, work_dir)
-    topics = TopicFolder(spark, table_path(data_dir, "order_messages"))
+    topics = TopicFolder(spark, table_path(data_dir, "order_messages"), files_per_trigger)
     subscription = Subscription((ORDER_TOPIC, RETRY_TOPIC), start="earliest", batch_cap=None)
     records = topics.subscribe(subscription, folder / "checkpoint").selectExpr(
         "*", f"{utc_date('msg_time')} AS msg_date"

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import threading
-from collections import Counter, deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,18 +27,20 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-_CACHE_SETTINGS = {
     # Without this a cached plan keeps all of its shuffle partitions, however few rows they hold.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Compressing costs more than it saves for rows that are read twice and dropped.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Unlike the default, this type has statistics, so filters on times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small batch over many partitions is mostly the cost of opening files, which cores can share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing this many folders takes less time than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 _scope_lock = threading.Lock()
-_scope_depth: Counter = Counter()
-_scope_saved: dict = {}
+_scopes: defaultdict[tuple, dict] = defaultdict(dict)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,8 +81,7 @@ def cached(rows: DataFrame) -> Iterator[int]:
 
     The cache is filled up front; jobs that raced to fill it would each compute the rows.
     """
-    with scoped_settings(rows.sparkSession, _CACHE_SETTINGS):
-        rows.persist()
+    rows.persist()
     try:
         yield rows.count()
     finally:
@@ -91,28 +92,31 @@ def cached(rows: DataFrame) -> Iterator[int]:
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of the block, then put the caller's back.
 
-    Blocks may overlap across threads: a setting is restored when the last of them ends.
+    Blocks may nest, and overlap across threads: the one that began last and is still open decides.
     """
+    block = object()
+
+    def apply_latest(key: str) -> None:
+        value = next(reversed(_scopes[spark, key].values()))
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
     with _scope_lock:
         for key, value in settings.items():
-            if not _scope_depth[spark, key]:
-                _scope_saved[spark, key] = spark.conf.get(key, None)
-                spark.conf.set(key, value)
-            _scope_depth[spark, key] += 1
+            _scopes[spark, key].setdefault("caller", spark.conf.get(key, None))
+            _scopes[spark, key][block] = value
+            apply_latest(key)
     try:
         yield
     finally:
         with _scope_lock:
             for key in settings:
-                _scope_depth[spark, key] -= 1
-                if _scope_depth[spark, key]:
-                    continue
-                del _scope_depth[spark, key]
-                saved = _scope_saved.pop((spark, key))
-                if saved is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, saved)
+                del _scopes[spark, key][block]
+                apply_latest(key)
+                if len(_scopes[spark, key]) == 1:
+                    del _scopes[spark, key]
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,8 +1,6 @@
-"""Upkeep of a `Table`: compaction, repair, auditing, comparing and restoring versions."""
+"""Upkeep of a `Table`: compaction, repair, auditing and comparing versions."""
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +9,12 @@ from freshet.functions.text import quoted, trimmed
 from freshet.operators.grouping import summarize
 from freshet.runtime import concurrently, small_frame
 from freshet.schemas import INT, LONG, TEXT, record
+from freshet.sinks import layout
+from freshet.sinks.commits import Commit
 from freshet.sinks.spec import Batch
-from freshet.sinks.table import TARGET_FILE_BYTES, Table, partition_name
-from freshet.sinks.versions import Part, Version
+from freshet.sinks.table import Table
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Neighbouring rows compress well together, so compaction deals them out in runs of this length.
 _RUN_ROWS = 1024
@@ -23,62 +24,52 @@ class IntegrityError(RuntimeError):
     """A table doesn't hold what a maintenance job meant to leave in it."""
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Merge small files into files of about `target_bytes`, in the partitions that have any.
+def cell_files(table: Table, version: Commit) -> DataFrame:
+    """Per `cell` of a version, the number of its `files` and their `size` in bytes."""
+    if not version.cells:
+        return small_frame(table.spark, [], record(cell=TEXT, files=LONG, size=LONG))
+    files = table.read(version).selectExpr("_metadata.file_path", "_metadata.file_size").distinct()
+    cell = "regexp_extract(file_path, '([^/]+/[^/]+)/[^/]+$') AS cell"
+    return summarize(files, [cell], "count(*) AS files", "sum(file_size) AS size")
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Commit:
+    """Merge small files into files of about `target_bytes`, in the cells that have any.
 
     Merged files can come out smaller than planned, so this goes on until nothing is left to gain.
     The new files replace the old ones only after both were counted.
     """
-    version = table.consolidate()
-    while plan := _small_parts(version.parts, target_bytes):
-        old = [part for parts in plan.values() for part in parts]
-        dealt = _deal_to_files(table, version, plan, target_bytes)
-        new = table.write_parts(dealt, version.spec, balanced=True)
-        scans = [table.scan(parts, version.spec) for parts in (old, new)]
+    version = table.refresh()
+    while plan := _files_wanted(table, version, target_bytes):
+        old = table.read(version, plan)
+        staged = table.write_cells(_deal_to_files(table, old, plan), plan, balanced=True)
+        scans = [old, table.read_staged(staged)]
         before, after = concurrently(table.spark, lambda rows: rows.count(), scans)
         if before != after:
             raise IntegrityError(f"compacting {table.path} turned {before} rows into {after}")
-        kept = sorted(set(version.parts) - set(old))
-        version = table.commit(version, "compact", parts=(*kept, *new))
+        version = table.commit(version, "compact", staged)
     return version
 
 
-def _files_needed(parts: Sequence[Part], target_bytes: int) -> int:
-    return math.ceil(sum(part.size for part in parts) / target_bytes)
-
-
-def _small_parts(parts: Sequence[Part], target_bytes: int) -> dict[str, list[Part]]:
-    """Per partition, the parts whose rows would fit into fewer files than they have."""
-    by_partition = defaultdict(list)
-    for part in parts:
-        by_partition[part.partition].append(part)
-    plan = {}
-    for partition, members in by_partition.items():
-        if _files_needed(members, target_bytes) > 1:
-            members = [part for part in members if 2 * part.size < part.files * target_bytes]
-        if sum(part.files for part in members) > _files_needed(members, target_bytes):
-            plan[partition] = members
-    return plan
-
-
-def _deal_to_files(
-    table: Table, version: Version, plan: dict[str, list[Part]], target_bytes: int
-) -> DataFrame:
-    """The planned parts' rows, with one Spark partition for each file to be written."""
-    slots, total = [], 0
-    for partition, parts in plan.items():
-        files = _files_needed(parts, target_bytes)
-        slots.append((partition, total, files))
-        total += files
-    layout = small_frame(table.spark, slots, record(_partition=TEXT, _first=INT, _files=INT))
-    rows = table.scan([part for parts in plan.values() for part in parts], version.spec)
+def _files_wanted(table: Table, version: Commit, target_bytes: int) -> dict[str, int]:
+    """The cells that fit one file or whose files are under half full, and how many they need."""
+    cells = cell_files(table, version).selectExpr("*", f"ceil(size / {target_bytes}) AS wanted")
+    gains = f"files > wanted AND (wanted = 1 OR 2 * size < files * {target_bytes})"
+    return dict(cells.where(gains).select("cell", "wanted").collect())
+
+
+def _deal_to_files(table: Table, rows: DataFrame, plan: dict[str, int]) -> DataFrame:
+    """The rows of the planned cells, with one Spark partition for each file to be written."""
+    *firsts, total = accumulate(plan.values(), initial=0)
+    slots = zip(plan, firsts, plan.values(), strict=True)
+    slots = small_frame(table.spark, slots, record(_cell=TEXT, _first=INT, _files=INT))
     return (
         rows.selectExpr(
             "*",
-            f"{partition_name(version.spec)} AS _partition",
+            f"{layout.cell(table.spec)} AS _cell",
             f"hash(_metadata.file_name) + _metadata.row_index DIV {_RUN_ROWS} AS _run",
         )
-        .join(F.broadcast(layout), "_partition")
+        .join(F.broadcast(slots), "_cell")
         .repartitionById(total, F.expr("CAST(_first + pmod(_run, _files) AS INT)"))
     )
 
@@ -107,72 +98,42 @@ def surplus_rows(rows: DataFrame, key: str, partition: str, version: str) -> Dat
 
 def repair(table: Table, quarantine: Table, key: str, version: str) -> None:
     """Move keyless rows, and copies of a key in other partitions, from `table` to `quarantine`."""
-    start = table.consolidate()
+    start = table.refresh()
     partition = start.spec.partition_by
     surplus = surplus_rows(table.read(start), key, partition, version)
     attempt = Batch(f"repair of {table.path}", start.number)
     quarantine.append(surplus, attempt)
 
     if quarantine.has_applied(attempt):
-        removed = quarantine.last_added()
+        removed = quarantine.last_written()
         places = removed.selectExpr(f"{quoted(key)} AS _key", f"{quoted(partition)} AS _partition")
         same_place = F.expr(f"{quoted(key)} <=> _key AND {quoted(partition)} <=> _partition")
-        table.rewrite_partitions(
-            table.partitions_of(removed), lambda rows: rows.join(places, same_place, "left_anti")
-        )
+        cells = table.cells_of(removed)
+        kept = table.read(start, cells).join(places, same_place, "left_anti")
+        table.commit(start, "repair", table.write_cells(kept, cells))
 
     counts = summarize(table.read(), [f"{quoted(key)} AS _key"], "count(*) AS _rows")
     if not counts.where(f"_rows > 1 OR {trimmed('_key')} IS NULL").isEmpty():
         raise IntegrityError(f"{table.path} still doesn't have one row per {key}")
 
 
-def batch_effects(table: Table, batch_ids: Sequence[int], since: Version) -> DataFrame:
-    """What each batch committed after `since` did to the table, counted in the stored files.
+def overwrite_effects(counts: DataFrame, partition: str) -> DataFrame:
+    """Per `batch_id`, the rows that overwriting added and removed, and the partitions it changed.
 
-    `version_no` numbers the batches that made a version; the others changed nothing. This suits
-    tables written by append or partition overwrite. Counting reads only the files' footers.
+    `counts` has the `row_count` that each batch wrote to each partition. A batch removes what the
+    last one before it wrote there; a null `batch_id` stands for what the table began with.
     """
-    later = (table.version(number + 1) for number in range(since.number, table.refresh().number))
-    by_batch = {version.batch: version for version in later if version.batch is not None}
-    numbers = {batch_id: number for number, batch_id in enumerate(sorted(by_batch), start=1)}
-
-    held = set(since.parts)
-    seen, ledger = set(held), []
-    for batch_id in sorted(batch_ids):
-        before = held
-        if version := by_batch.get(batch_id):
-            before, held = set(table.version(version.number - 1).parts), set(version.parts)
-            seen |= before | held
-        # The first entry gives a batch its row even while the table has no files.
-        entries = [(None, None, None)]
-        for part in before | held:
-            fate = "removed" if part not in held else "kept" if part in before else "added"
-            entries.append((part.folder, part.partition, fate))
-        ledger += [(batch_id, numbers.get(batch_id), *entry) for entry in entries]
-
-    layout = record(batch_id=LONG, version_no=LONG, folder=TEXT, partition=TEXT, fate=TEXT)
-    fates = small_frame(table.spark, ledger, layout)
+    earlier = f"lag(row_count, 1, 0) OVER (PARTITION BY {quoted(partition)} ORDER BY batch_id)"
     return summarize(
-        fates.join(_rows_per_part(table, sorted(seen)), "folder", "left"),
-        ["batch_id", "version_no"],
-        "coalesce(sum(row_count) FILTER (WHERE fate = 'added'), 0) AS added_rows",
-        "coalesce(sum(row_count) FILTER (WHERE fate = 'removed'), 0) AS removed_rows",
-        "count(DISTINCT IF(fate != 'kept', partition, NULL)) AS changed_partitions",
-        "coalesce(sum(row_count) FILTER (WHERE fate != 'removed'), 0) AS total_rows",
-    )
-
-
-def _rows_per_part(table: Table, parts: Sequence[Part]) -> DataFrame:
-    if not parts:
-        return small_frame(table.spark, [], record(folder=TEXT, row_count=LONG))
-    files = summarize(
-        table.scan(parts, table.spec), ["_metadata.file_path AS file"], "count(*) AS row_count"
+        counts.selectExpr("*", f"{earlier} AS replaced"),
+        ["batch_id"],
+        "sum(row_count) AS added_rows",
+        "sum(replaced) AS removed_rows",
+        "count(*) AS changed_partitions",
     )
-    folder = "regexp_extract(file, '(data/[^/]+/[^/]+)/[^/]+$') AS folder"
-    return summarize(files, [folder], "sum(row_count) AS row_count")
 
 
-def changes_between(table: Table, old: Version, new: Version) -> DataFrame:
+def changes_between(table: Table, old: Commit, new: Commit) -> DataFrame:
     """The keys whose row differs between two versions of a table that has one row per key.
 
     `change_type` is insert, update or delete; the structs `before` and `after` hold the rest.
@@ -191,30 +152,3 @@ def changes_between(table: Table, old: Version, new: Version) -> DataFrame:
         .where("NOT (before <=> after)")
         .selectExpr("*", f"{kind} AS change_type")
     )
-
-
-def restore(table: Table, version: Version) -> Version:
-    """Make an earlier version the newest again, so that the batches after it can be run anew."""
-    return table.commit(
-        table.refresh(),
-        "restore",
-        spec=version.spec,
-        parts=version.parts,
-        pending=version.pending,
-        applied=version.applied,
-        notes=version.notes,
-    )
-
-
-def obsolete_folders(table: Table, keep_versions: int = 100) -> list[str]:
-    """The folders that only versions before the last `keep_versions` use.
-
-    The library deletes no table data. Hand these to the storage's own clean-up.
-    """
-    if keep_versions < 1:
-        raise ValueError("at least the newest version has to be kept")
-    folders = [
-        {part.folder for part in version.parts + version.pending} for version in table.history()
-    ]
-    obsolete = set().union(*folders[:-keep_versions]).difference(*folders[-keep_versions:])
-    return [str(table.path / folder) for folder in sorted(obsolete)]

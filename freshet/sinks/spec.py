@@ -17,8 +17,8 @@ class TableSpec:
     """A table's columns and, for one that takes upserts, how rows of one key are settled.
 
     The row that is greatest by the `precedence` expressions wins, nulls lowest. `counters` are
-    summed instead of replaced. A winner that meets `deleted_when` hides its key from readers but
-    stays stored, so that an older row that arrives later can't bring the key back.
+    summed instead of replaced. Rows are hashed into `buckets` by their keys, or by those of them in
+    `bucket_by`; the number is fixed when the table is created.
     """
 
     schema: StructType
@@ -26,15 +26,18 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
     counters: tuple[str, ...] = ()
-    deleted_when: str | None = None
+    bucket_by: tuple[str, ...] = ()
+    buckets: int | None = None
 
     def __post_init__(self):
-        for name in ("keys", "precedence", "counters"):
+        for name in ("keys", "precedence", "counters", "bucket_by"):
             object.__setattr__(self, name, tuple(getattr(self, name)))
         partition = [self.partition_by] if self.partition_by else []
-        require_columns(self.schema, [*partition, *self.keys, *self.counters])
+        require_columns(self.schema, [*partition, *self.keys, *self.counters, *self.bucket_by])
         if self.keys and not self.precedence:
             raise ValueError("a table with keys needs a precedence to choose among their rows")
+        if self.keys and not set(self.bucket_by) <= set(self.keys):
+            raise ValueError("a key must stay in its bucket, so only keys can choose it")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in its order and types, with null for absent ones."""
@@ -66,12 +69,18 @@ class TableSpec:
 class Batch:
     """The `number`-th batch of a `writer`. A table takes each batch once, so retries are safe.
 
-    `time` is recorded as the commit time in place of the clock, when history is replayed.
+    `time` is recorded as the commit time in place of the clock, when history is replayed. A batch
+    that was over its cap comes in several `part`s, each of which is a batch to its tables.
     """
 
     writer: str
     number: int
     time: datetime | None = None
+    part: int = 0
+
+    @property
+    def position(self) -> list[int]:
+        return [self.number, self.part]
 
 
 def require_columns(schema: StructType, names: list[str]) -> None:

@@ -1,58 +1,37 @@
-"""A partitioned Parquet table that takes appends, partition overwrites and upserts.
+"""Partitioned Parquet that takes appends, partition overwrites and upserts, a batch at a time.
 
-It needs nothing but a shared folder. Files are never changed or deleted, so a DataFrame from
-`read` keeps showing one whole version while later batches are written.
-
-An upsert writes only its own batch. A batch usually touches every partition, and rewriting them
-each time would make its cost grow with the table. Readers merge the pending batches in, and
-`consolidate` folds them into the partitions once they amount to a fair share of the table.
+Files are partitioned by the table's partition column and by a hash bucket of its key. A batch
+writes the cells that it changes to a new folder and leaves all others alone, at every size. Files
+are never changed, so a DataFrame from `read` shows one whole version while later ones are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.functions.text import quoted
-from freshet.operators.skew import is_small
 from freshet.paths import SharedPath
-from freshet.runtime import concurrently, scoped_settings, small_frame
-from freshet.schemas import TIME, record
+from freshet.runtime import concurrently, small_frame
+from freshet.schemas import INT, LONG, TEXT, record, subset
+from freshet.sinks import layout
+from freshet.sinks.commits import COMMIT_COLUMN, Commit, commit_folder, last_number
 from freshet.sinks.spec import Batch, TableSpec
-from freshet.sinks.versions import Part, Version, VersionLog
-
-MIB = 1024 * 1024
-TARGET_FILE_BYTES = 128 * MIB
-_SHUFFLE_BYTES_PER_FILE_BYTE = 3
-
-# Pending upserts are folded in at this share of the table's size, but not below one full file.
-PENDING_SHARE = 0.1
 
-# At this many small batches, pending or appended to an unpartitioned table, half are merged.
-MAX_SMALL_PARTS = 32
+# The buckets of a new table whose spec leaves them open. Aim at cells of a few hundred megabytes.
+BUCKETS_SETTING = "spark.freshet.keyBuckets"
+DEFAULT_BUCKETS = 2
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The names of cells are collected, so a batch that touches more than this many is refused.
+MAX_CELLS = 500_000
 
-_WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    # Unlike the default, this type has statistics, so filters on times skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-# A small batch over many partitions is mostly the cost of opening files, which the cores can share.
-_PARTITIONED_WRITE_SETTINGS = {
-    **_WRITE_SETTINGS,
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Write:
     """Rows on their way into a table.
 
@@ -68,10 +47,18 @@ class Write:
     unique: bool = False
 
 
+class Staged(NamedTuple):
+    """A `folder` of `cells` that no reader sees yet, and the stored cells that it `replaces`."""
+
+    folder: SharedPath
+    cells: Collection[str] = ()
+    replaces: Collection[str] = ()
+
+
 def apply_writes(writes: Iterable[Write]) -> None:
-    """Write the files of several batches or tables side by side, and commit them in order.
+    """Commit the writes in order. Those that depend on no earlier one are written side by side.
 
-    A write without rows makes no version. One that its table already holds is skipped, and so are
+    A write without rows makes no commit. One that its table already holds is skipped, and so are
     the earlier writes of the same batch: they were done too, though an empty one left no trace.
     """
     writes = list(writes)
@@ -79,10 +66,15 @@ def apply_writes(writes: Iterable[Write]) -> None:
         write.batch: n for n, write in enumerate(writes) if write.table.has_applied(write.batch)
     }
     due = [write for n, write in enumerate(writes) if n > done.get(write.batch, -1)]
-    if due:
-        staged = concurrently(due[0].table.spark, lambda write: write.table._stage(write), due)
-        for write, parts in zip(due, staged, strict=True):
-            write.table._publish(write, parts)
+    if not due:
+        return
+    firsts = {write.table: write for write in reversed(due)}
+    ahead = [write for write in due if write.mode != "upsert" or write is firsts[write.table]]
+    staged = concurrently(due[0].table.spark, lambda write: write.table._stage(write), ahead)
+    for write in due:
+        base = write.table.refresh()
+        written = next(staged) if write in ahead else write.table._stage(write)
+        write.table._publish(write, base, written)
 
 
 class Table:
@@ -91,7 +83,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str | SharedPath):
         self.spark = spark
         self.path = SharedPath(spark, path)
-        self._log = VersionLog(self.path / "versions")
+        self._newest: Commit | None = None
 
     @classmethod
     def ensure(
@@ -102,37 +94,39 @@ class Table:
         It is refused if it lacks columns of `spec`, unless `widen` allows adding them.
         """
         table = cls(spark, path)
-        existing = table._log.newest()
-        if existing is None:
-            table._log.add(Version(0, datetime.now(timezone.utc), "create", spec))
+        if last_number(table.path) < 0:
+            buckets = spec.buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            first = Commit(0, datetime.now(timezone.utc), "create", replace(spec, buckets=buckets))
+            first.publish(table.path, table.path.unique_child("staged"))
             return table
-        available = [*(spec.schema if widen else ()), *existing.spec.schema]
+        existing = table.spec
+        available = [*(spec.schema if widen else ()), *existing.schema]
         held = {field.name: field.dataType for field in available}
         same_columns = all(held.get(field.name) == field.dataType for field in spec.schema)
-        if not same_columns or replace(spec, schema=existing.spec.schema) != existing.spec:
-            raise ValueError(f"{path} holds a different table: {existing.spec}")
+        wanted = replace(spec, schema=existing.schema, buckets=spec.buckets or existing.buckets)
+        if not same_columns or wanted != existing:
+            raise ValueError(f"{path} holds a different table: {existing}")
         table.add_columns(spec.schema)
         return table
 
-    def refresh(self) -> Version:
+    def refresh(self) -> Commit:
         """The newest version, whoever committed it."""
-        version = self._log.newest()
-        if version is None:
+        known = self._newest
+        number = last_number(self.path, known.number if known else -1)
+        if number < 0:
             raise FileNotFoundError(f"no table in {self.path}")
-        return version
+        if known is None or number > known.number:
+            known = self._newest = self.version(number)
+        return known
 
     @property
     def spec(self) -> TableSpec:
         return self.refresh().spec
 
-    def version(self, number: int) -> Version:
-        return self._log.get(number)
-
-    def history(self) -> list[Version]:
-        """Every version, oldest first."""
-        return [self.version(number) for number in range(self.refresh().number + 1)]
+    def version(self, number: int) -> Commit:
+        return Commit.load(self.path, number)
 
-    def version_as_of(self, moment: datetime) -> Version:
+    def version_as_of(self, moment: datetime) -> Commit:
         """The last version committed at or before `moment`; the empty first one if none was."""
         version = self.refresh()
         while version.number > 0 and version.committed_at > moment:
@@ -141,60 +135,43 @@ class Table:
 
     def has_applied(self, batch: Batch | None) -> bool:
         last = self.refresh().applied.get(batch.writer) if batch else None
-        return last is not None and batch.number <= last
+        return last is not None and batch.position <= last
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of `version`, by default the newest."""
+    def read(self, version: Commit | None = None, cells: Iterable[str] | None = None) -> DataFrame:
+        """The rows of `version`, by default the newest, or only those in the given `cells`."""
         version = version or self.refresh()
-        return _live(self._merged(version, version.parts), version.spec)
-
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows whose partition column has one of the `values`.
-
-        Other partitions aren't opened, unless a pending upsert may have moved keys out of them.
-        """
-        version = self.refresh()
-        column = StructType([version.spec.schema[version.spec.partition_by]])
-        names = self.partitions_of(small_frame(self.spark, ([value] for value in values), column))
-        parts = [part for part in version.parts if version.pending or part.partition in names]
-        rows = _live(self._merged(version, parts), version.spec)
-        return rows.where(F.expr(partition_name(version.spec)).isin(names))
-
-    def last_added(self) -> DataFrame:
-        """The rows of the newest batch that was appended."""
+        folders = []
+        for cell in version.cells.keys() & (version.cells if cells is None else cells):
+            first, last = version.cells[cell]
+            numbers = ",".join(map(str, range(first, last + 1)))
+            pattern = numbers if first == last else f"{{{numbers}}}"
+            folders.append(commit_folder(self.path, pattern) / cell)
+        return self._scan(self.path, folders, version.spec)
+
+    def last_written(self) -> DataFrame:
+        """The rows in the files of the newest commit."""
         version = self.refresh()
-        while version.number > 0 and version.operation != "append":
-            version = self.version(version.number - 1)
-        earlier = self.version(version.number - 1).parts if version.number else ()
-        return self.scan(_swap(version.parts, earlier, ()), version.spec)
+        cells = [cell for cell, (_, last) in version.cells.items() if last == version.number]
+        return self.read_staged(Staged(commit_folder(self.path, version.number), cells))
 
-    def lookup(self, keys: DataFrame, at_most: int | None = None) -> DataFrame:
-        """The current row of each key in `keys`.
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._scan(staged.folder, [staged.folder / cell for cell in staged.cells], self.spec)
 
-        If `at_most` shows that the keys are few, they are broadcast and the table isn't shuffled.
-        """
-        version = self.refresh()
+    def read_buckets(self, rows: DataFrame, version: Commit | None = None) -> DataFrame:
+        """The stored rows of the buckets that `rows` fall into; no other file is opened."""
+        version = version or self.refresh()
         spec = version.spec
-        wanted = keys.selectExpr(*map(quoted, spec.keys)).distinct()
-        if at_most is not None and is_small(self.spark, at_most):
-            wanted = F.broadcast(wanted)
-        stored = self.scan(version.parts + version.pending, spec)
-        return _live(spec.reduce(stored.join(wanted, list(spec.keys), "left_semi")), spec)
-
-    def scan(self, parts: Sequence[Part], spec: TableSpec) -> DataFrame:
-        """The rows in `parts` as they are stored. Columns added since then are null."""
-        if not parts:
-            return small_frame(self.spark, [], spec.schema).limit(0)
-        folders = [str(self.path / part.folder) for part in parts]
-        # Spark would otherwise start a task per folder to list them.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(self.spark, {_LISTING_TASKS: tasks}):
-            return self.spark.read.schema(spec.schema).parquet(*folders)
+        hashed = subset(spec.schema, *(spec.bucket_by or spec.keys))
+        buckets = _distinct(rows.to(hashed), layout.bucket(spec)) if version.cells else ()
+        return self.read(version, (c for c in version.cells if layout.bucket_of(c) in buckets))
+
+    def lookup(self, keys: DataFrame, version: Commit | None = None) -> DataFrame:
+        """The stored rows of the keys in `keys`."""
+        return self.read_buckets(keys, version).join(keys, list(self.spec.keys), "left_semi")
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that `rows` belong to."""
-        names = rows.selectExpr(f"{partition_name(self.spec)} AS name").distinct()
-        return {row.name for row in names.collect()}
+    def cells_of(self, rows: DataFrame) -> set[str]:
+        """The names of the cells that `rows` belong to."""
+        return _distinct(rows, layout.cell(self.spec))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows as they are."""
@@ -222,148 +199,106 @@ class Table:
         added = StructType([field for field in columns if field.name not in schema.fieldNames()])
         if added.fields:
             spec = replace(version.spec, schema=record(schema, added))
-            self.commit(version, "add_columns", spec=spec)
+            self.commit(version, "add_columns", Staged(self.path.unique_child("staged")), spec=spec)
 
-    def consolidate(self) -> Version:
-        """Fold pending upserts into the partitions they enter or leave; the others stay put.
+    def write_cells(
+        self, rows: DataFrame, replaces: Collection[str] = (), *, balanced: bool = False
+    ) -> Staged:
+        """Write rows to a new folder, to be committed in place of the cells in `replaces`.
 
-        Finding where keys leave from takes a scan of the key column, unless the partition column
-        is itself a key.
+        Unless the caller has `balanced` them, Spark gathers small cells into one task each and
+        splits large ones over many. Sorting by key lets lookups skip most of a file.
         """
-        version = self.refresh()
-        if not version.pending:
-            return version
-        spec = version.spec
-        affected = version.parts
-        if affected and spec.partition_by:
-            touching = self.scan(version.pending, spec)
-            if spec.partition_by not in spec.keys:
-                left_behind = self.scan(affected, spec).join(touching, list(spec.keys), "left_semi")
-                touching = touching.unionByName(left_behind)
-            names = self.partitions_of(touching)
-            affected = [part for part in affected if part.partition in names]
-        with self._tasks_sized_for([*affected, *version.pending]):
-            written = self.write_parts(self._merged(version, affected), spec)
-        return self.commit(
-            version, "consolidate", parts=_swap(version.parts, affected, written), pending=()
-        )
-
-    def rewrite_partitions(
-        self, names: Collection[str], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Replace the rows of the named partitions by `change` of them, which may empty some."""
-        version = self.consolidate()
-        affected = [part for part in version.parts if part.partition in names]
-        if affected:
-            with self._tasks_sized_for(affected):
-                written = self.write_parts(change(self.scan(affected, version.spec)), version.spec)
-            self.commit(version, "rewrite", parts=_swap(version.parts, affected, written))
-
-    def write_parts(
-        self, rows: DataFrame, spec: TableSpec, *, balanced: bool = False
-    ) -> tuple[Part, ...]:
-        """Write rows to a new folder, a subfolder per partition. Readers don't see them yet.
-
-        Unless the caller has `balanced` them, Spark gathers small partitions into one task each
-        and splits large ones over many. Sorting by key lets lookups skip most of a file.
-        """
-        column = f"{spec.partition_by}_partition" if spec.partition_by else "table_partition"
-        rows = spec.conform(rows).selectExpr("*", f"{partition_name(spec)} AS {quoted(column)}")
-        if spec.partition_by:
-            rows = rows if balanced else rows.hint("rebalance", quoted(column))
-            rows = rows.sortWithinPartitions(*map(quoted, (column, *spec.keys)))
-        target = (self.path / "data").unique_child("write")
-        settings = _PARTITIONED_WRITE_SETTINGS if spec.partition_by else _WRITE_SETTINGS
-        with scoped_settings(rows.sparkSession, settings):
-            writer = rows.write.option("compression", "zstd")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            writer.partitionBy(column).parquet(str(target))
-        prefix = str(target).removeprefix(f"{self.path}/")
-        return tuple(
-            Part(f"{prefix}/{name}", name.rpartition("=")[2], *(target / name).usage())
-            for name in target.names()
+        spec = self.spec
+        columns = [layout.token_column(spec), layout.BUCKET_COLUMN]
+        rows = spec.conform(rows).selectExpr(
+            "*", f"{layout.token(spec)} AS {columns[0]}", f"{layout.bucket(spec)} AS {columns[1]}"
         )
+        if spec.partition_by or spec.keys:
+            rows = rows if balanced else rows.hint("rebalance", *columns)
+            rows = rows.sortWithinPartitions(*columns, *map(quoted, spec.keys))
+        folder = self.path.unique_child("staged")
+        writer = rows.write.option("compression", "zstd")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(columns).parquet(str(folder))
+        cells = [f"{name}/{inner}" for name in folder.names() for inner in (folder / name).names()]
+        return Staged(folder, cells, replaces)
 
     def commit(
-        self, base: Version, operation: str, batch: Batch | None = None, **changes
-    ) -> Version:
-        """Publish `base` with `changes` as the next version; fails if `base` isn't the newest."""
-        if batch:
-            changes["applied"] = {**base.applied, batch.writer: batch.number}
+        self, base: Commit, operation: str, staged: Staged, batch: Batch | None = None, **changes
+    ) -> Commit:
+        """Publish `staged` as the version after `base`; fails if `base` isn't the newest."""
+        number = base.number + 1
+        cells = {cell: held for cell, held in base.cells.items() if cell not in staged.replaces}
+        cells |= {cell: [cells.get(cell, [number])[0], number] for cell in staged.cells}
         version = replace(
             base,
-            number=base.number + 1,
+            number=number,
             committed_at=batch.time if batch and batch.time else datetime.now(timezone.utc),
             operation=operation,
-            batch=batch.number if batch else None,
+            cells=cells,
+            applied=base.applied | ({batch.writer: batch.position} if batch else {}),
             **changes,
         )
-        return self._log.add(version)
+        version.publish(self.path, staged.folder)
+        self._newest = version
+        return version
 
-    def _tasks_sized_for(self, parts: Sequence[Part]) -> AbstractContextManager:
-        """While `parts` are rewritten, aim at full files, or smaller ones if cores would idle."""
-        even_share = sum(part.size for part in parts) // self.spark.sparkContext.defaultParallelism
-        task_bytes = _SHUFFLE_BYTES_PER_FILE_BYTE * min(max(even_share, MIB), TARGET_FILE_BYTES)
-        setting = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
-        return scoped_settings(self.spark, setting)
+    def _scan(self, root: SharedPath, folders: list[SharedPath], spec: TableSpec) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], spec.schema).limit(0)
+        paths = sorted(map(str, folders))
+        placing = {COMMIT_COLUMN: LONG, layout.token_column(spec): TEXT, layout.BUCKET_COLUMN: INT}
+        reader = self.spark.read.schema(record(spec.schema, **placing))
+        rows = reader.option("basePath", str(root)).parquet(*paths)
+        return rows.selectExpr(*layout.columns(spec, paths))
 
-    def _merged(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        """The rows of `parts` with the version's pending upserts applied."""
-        spec = version.spec
-        if not version.pending:
-            return self.scan(parts, spec)
-        changes = self.scan(version.pending, spec)
-        if not parts:
-            return changes if len(version.pending) == 1 else spec.reduce(changes)
-        stored = self.scan(parts, spec)
-        untouched = stored.join(changes, list(spec.keys), "left_anti")
-        contested = stored.join(changes, list(spec.keys), "left_semi")
-        return spec.reduce(changes.unionByName(contested)).unionByName(untouched)
-
-    def _stage(self, write: Write) -> tuple[Part, ...]:
-        spec = self.spec
+    def _stage(self, write: Write) -> Staged | None:
         if write.mode != "upsert":
-            return self.write_parts(write.rows, spec)
+            return self.write_cells(write.rows)
+        spec = self.spec
         if not spec.keys:
             raise ValueError(f"the table in {self.path} has no keys to upsert by")
         has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in spec.keys)
         rows = spec.conform(write.rows).where(has_key)
-        return self._write_pending(rows if write.unique else spec.reduce(rows), spec)
+        offered = (rows if write.unique else spec.reduce(rows)).persist()
+        try:
+            return self._merge(offered)
+        finally:
+            offered.unpersist()
 
-    def _write_pending(self, rows: DataFrame, spec: TableSpec) -> tuple[Part, ...]:
-        return self.write_parts(rows, replace(spec, partition_by=None))
+    def _merge(self, offered: DataFrame) -> Staged | None:
+        """Rewrite the cells that the `offered` keys enter or leave.
 
-    def _publish(self, write: Write, written: tuple[Part, ...]) -> None:
-        if self.has_applied(write.batch) or not (written or write.mode == "replace"):
+        A key never changes its bucket, so only the keys in those buckets are searched for moves.
+        """
+        version = self.refresh()
+        spec, keys = version.spec, list(version.spec.keys)
+        cells = self.cells_of(offered)
+        if not cells:
+            return None
+        buckets = set(map(layout.bucket_of, cells))
+        others = [c for c in version.cells.keys() - cells if layout.bucket_of(c) in buckets]
+        if others and spec.partition_by not in keys:
+            cells |= self.cells_of(self.read(version, others).join(offered, keys, "left_semi"))
+        if cells.isdisjoint(version.cells):
+            return self.write_cells(offered)
+        stored = self.read(version, cells)
+        winners = spec.reduce(offered.unionByName(stored.join(offered, keys, "left_semi")))
+        return self.write_cells(winners.unionByName(stored.join(offered, keys, "left_anti")), cells)
+
+    def _publish(self, write: Write, base: Commit, staged: Staged | None) -> None:
+        has_rows = staged is not None and len(staged.cells) > 0
+        if self.has_applied(write.batch) or not (has_rows or write.mode == "replace"):
             return
-        if write.mode == "upsert":
-            base = self.refresh()
-            changes = {"pending": base.pending + written}
-        elif write.mode == "replace":
-            base = self.refresh()
-            changes = {"parts": written, "pending": ()}
-        else:
-            base = self.consolidate()
-            touched = {part.partition for part in written} if write.mode != "append" else ()
-            dropped = [part for part in base.parts if part.partition in touched]
-            changes = {"parts": _swap(base.parts, dropped, written)}
-        if write.notes:
-            changes["notes"] = {**base.notes, **write.notes(self.scan(written, base.spec))}
-        self._tidy(self.commit(base, write.mode, write.batch, **changes))
-
-    def _tidy(self, version: Version) -> None:
-        """Keep what readers have to open and merge small, however long a stream runs."""
-        spec = version.spec
-        stored = sum(part.size for part in version.parts)
-        pending = sum(part.size for part in version.pending)
-        if pending >= max(TARGET_FILE_BYTES, PENDING_SHARE * stored):
-            self.consolidate()
-        elif crowd := _smallest_if_crowded(version.pending):
-            merged = self._write_pending(spec.reduce(self.scan(crowd, spec)), spec)
-            self.commit(version, "merge_small", pending=_swap(version.pending, crowd, merged))
-        elif spec.partition_by is None and (crowd := _smallest_if_crowded(version.parts)):
-            merged = self.write_parts(self.scan(crowd, spec).hint("rebalance"), spec)
-            self.commit(version, "merge_small", parts=_swap(version.parts, crowd, merged))
+        if write.mode == "replace":
+            staged = staged._replace(replaces=base.cells)
+        elif write.mode == "overwrite_partitions":
+            touched = {cell.partition("/")[0] for cell in staged.cells}
+            replaced = {cell for cell in base.cells if cell.partition("/")[0] in touched}
+            staged = staged._replace(replaces=replaced)
+        notes = base.notes | (write.notes(self.read_staged(staged)) if write.notes else {})
+        self.commit(base, write.mode, staged, write.batch, notes=notes)
 
 
 def save(rows: DataFrame, path: str | SharedPath, partition_by: str | None = None) -> DataFrame:
@@ -383,34 +318,8 @@ def save_all(
     return [write.table.read() for write in writes]
 
 
-def partition_name(spec: TableSpec) -> str:
-    """The expression that names a row's partition folder.
-
-    Spark's own folder names confuse null with empty text and can't hold every value. These end in
-    a hash of the whole value after a readable hint, and the value itself stays in the files.
-    """
-    if spec.partition_by is None:
-        return "'all'"
-    value = quoted(spec.partition_by)
-    if spec.schema[spec.partition_by].dataType == TIME:
-        value = f"unix_micros({value})"
-    text = f"CAST({value} AS STRING)"
-    hint = f"regexp_replace(left({text}, 32), '[^A-Za-z0-9]', '_')"
-    return f"coalesce(concat({hint}, '-', hex(xxhash64({text}))), 'null')"
-
-
-def _live(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.where(f"({spec.deleted_when}) IS NOT TRUE") if spec.deleted_when else rows
-
-
-def _smallest_if_crowded(parts: Sequence[Part]) -> list[Part]:
-    small = [part for part in parts if part.size < TARGET_FILE_BYTES]
-    small.sort(key=lambda part: part.size)
-    return small[: MAX_SMALL_PARTS // 2] if len(small) >= MAX_SMALL_PARTS else []
-
-
-def _swap(
-    parts: Sequence[Part], dropped: Collection[Part], added: Sequence[Part]
-) -> tuple[Part, ...]:
-    gone = set(dropped)
-    return (*(part for part in parts if part not in gone), *added)
+def _distinct(rows: DataFrame, expression: str) -> set:
+    found = rows.selectExpr(f"{expression} AS value").distinct().limit(MAX_CELLS + 1).collect()
+    if len(found) > MAX_CELLS:
+        raise ValueError(f"a batch touches over {MAX_CELLS} cells; partition by a coarser column")
+    return {row.value for row in found}

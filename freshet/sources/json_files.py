@@ -7,6 +7,11 @@ from pyspark.sql.types import StructType
 
 from freshet.functions.text import utf8_text
 from freshet.operators.codec import decode, split_objects
+from freshet.paths import SharedPath
+from freshet.runtime import small_frame
+from freshet.schemas import TEXT, record
+
+JSON_NAMES = "*.[jJ][sS][oO][nN]"
 
 
 class LoadedFiles(NamedTuple):
@@ -16,20 +21,30 @@ class LoadedFiles(NamedTuple):
     unreadable: DataFrame
 
 
-def read_folder(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
-    """The files under `path` in the shape of the `order_files` table, with ids from their paths.
+def split_folder(spark: SparkSession, path: str, pattern: str = JSON_NAMES) -> DataFrame:
+    """`split_files` for every file under `path`, with an id made from its path.
 
-    Spark skips files of zero bytes.
+    Only files whose name matches the glob `pattern` are opened. The others get a `reason`, and so
+    do those that Spark can't read because they are hidden or have no bytes.
     """
-    files = spark.read.format("binaryFile").load(
-        path, pathGlobFilter=pattern, recursiveFileLookup=True
+
+    def scan(names: str) -> DataFrame:
+        reader = spark.read.format("binaryFile")
+        return reader.load(path, pathGlobFilter=names, recursiveFileLookup=True)
+
+    named = ["xxhash64(path) AS file_id", "path AS file_name"]
+    opened = split_files(scan(pattern).selectExpr(*named, f"{utf8_text('content')} AS file_text"))
+    skipped = (
+        (name, "hidden_file" if is_hidden else "empty_file")
+        for name, is_hidden in SharedPath(spark, path).skipped_files()
     )
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
-        "path AS file_name",
-        "modificationTime AS landed_time",
-        f"{utf8_text('content')} AS file_text",
+    others = (
+        scan("*")
+        .selectExpr("path", "'name_not_matched' AS reason")
+        .union(small_frame(spark, skipped, record(path=TEXT, reason=TEXT)))
+        .join(scan(pattern), "path", "left_anti")
     )
+    return opened.unionByName(others.selectExpr(*named, "reason"), allowMissingColumns=True)
 
 
 def split_files(files: DataFrame) -> DataFrame:

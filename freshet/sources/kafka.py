@@ -1,7 +1,7 @@
 """Topics on an Apache Kafka cluster. The session needs Spark's Kafka connector package."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -38,18 +38,30 @@ class KafkaBroker:
             options["maxOffsetsPerTrigger"] = str(subscription.batch_cap)
         return self._load(self.spark.readStream, options)
 
+    def admit(self, arrived: DataFrame, subscription: Subscription) -> Iterator[DataFrame]:
+        """The connector has kept the cap already, and gives each position once."""
+        yield arrived
+
+    def read_topic(self, topic: str) -> DataFrame:
+        """All messages that a topic holds."""
+        return self._load(self.spark.read, {"subscribe": topic, "startingOffsets": "earliest"})
+
     def read_from(self, offsets: Offsets) -> DataFrame:
         """The messages of the given partitions, from their offsets, inclusive, to the end."""
         assigned = {topic: sorted(partitions) for topic, partitions in offsets.items()}
         options = {"assign": json.dumps(assigned), "startingOffsets": json.dumps(offsets)}
         return self._load(self.spark.read, options)
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
+    def publish(self, topic: str, sends: Sequence[tuple[int, DataFrame]]) -> None:
         """Send encoded messages, acknowledged by all replicas, at least once each.
 
         Tasks send side by side, so a key's messages may overtake one another. Consumers can put
         them in order by `msg_serial`, which goes along as a header if the messages have it.
         """
+        for _, messages in sorted(sends, key=lambda send: send[0]):
+            self._send(topic, messages)
+
+    def _send(self, topic: str, messages: DataFrame) -> None:
         header = (
             f"named_struct('key', '{SERIAL_HEADER}', "
             "'value', CAST(CAST(msg_serial AS STRING) AS BINARY))"

@@ -7,13 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from freshet.operators.grouping import summarize
 from freshet.paths import SharedPath
 from freshet.schemas import TABLES
 from freshet.sources.tables import read_table, table_path
 
-# A backlog is played in this many micro-batches, or in more if they would be too large to cache.
+# Unless the caller says otherwise, a stored table is played in at least this many micro-batches,
+# none of which has more than this many rows.
 REPLAY_BATCHES = 3
-MAX_ROWS_PER_CORE = 2_000_000
+REPLAY_BATCH_CAP = 10_000_000
 
 # A batch gets a file per core, unless the files would hold fewer rows than this. Deliveries are
 # laid out before their number is known, so their files are sized for a usual one.
@@ -46,17 +48,11 @@ def stream_files(
     return reader.parquet(str(path))
 
 
-def stream_whole(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream whose first micro-batch is everything it holds by then."""
-    return stream_files(spark, SharedPath(spark, table_path(data_dir, name)), TABLES[name])
-
-
 class FileSet(NamedTuple):
     """Files to stream, and how many of them make a micro-batch."""
 
     path: SharedPath
     files_per_batch: int
-    rows_per_file: int
 
 
 def split_table(
@@ -65,36 +61,38 @@ def split_table(
     name: str,
     folder: SharedPath,
     schema: StructType | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_cap: int = REPLAY_BATCH_CAP,
+    min_batches: int = REPLAY_BATCHES,
 ) -> FileSet:
-    """A table as enough files for `batches` micro-batches or more.
+    """A table as files for at least `min_batches` micro-batches of at most `batch_cap` rows.
 
-    A table that has them is used where it lies. Only one of very few files is copied to `folder`.
+    Files that allow this are used where they lie. Otherwise the rows are copied to `folder`.
     """
     rows = read_table(spark, data_dir, name, schema)
-    files = len(rows.inputFiles())
-    max_rows = MAX_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    if files >= batches:
-        sizes = rows.groupBy("_metadata.file_path").count()
-        largest = sizes.selectExpr("max(count)").first()[0] or 1
-        per_batch = max(min(files // batches, max_rows // largest), 1)
-        return FileSet(SharedPath(spark, table_path(data_dir, name)), per_batch, largest)
-
     note = folder.read_note(_STAGED_NOTE)
     if note is None:
-        total = rows.count()
-        batches = max(batches, math.ceil(total / max_rows))
-        batch_rows = max(math.ceil(total / batches), 1)
-        per_file = min(_file_rows(spark, batch_rows), batch_rows)
+        sizes = rows.groupBy("_metadata.file_path").count()
+        files, largest, total = sizes.selectExpr("count(*)", "max(count)", "sum(count)").first()
+        per_batch = _files_per_batch(files, largest or 1, batch_cap, min_batches)
+        if per_batch or not total:
+            return FileSet(SharedPath(spark, table_path(data_dir, name)), max(per_batch, 1))
+        batch_rows = min(math.ceil(total / min_batches), batch_cap)
+        per_file = _file_rows(spark, batch_rows)
         target = folder.unique_child("files")
         rows.write.option("maxRecordsPerFile", per_file).parquet(str(target))
-        note = [str(target), math.ceil(len(target.names()) / batches), per_file]
+        per_batch = _files_per_batch(len(target.names()), per_file, batch_cap, min_batches)
+        note = [str(target), max(per_batch, 1)]
         folder.write_note(_STAGED_NOTE, note)
-    return FileSet(SharedPath(spark, note[0]), *note[1:])
+    return FileSet(SharedPath(spark, note[0]), note[1])
+
+
+def _files_per_batch(files: int, file_rows: int, batch_cap: int, min_batches: int) -> int:
+    return min(files // min_batches, batch_cap // file_rows)
 
 
 def _file_rows(spark: SparkSession, batch_rows: int) -> int:
-    return max(math.ceil(batch_rows / spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
+    files = min(batch_rows // _MIN_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
+    return math.ceil(batch_rows / files)
 
 
 def stream_table(
@@ -103,9 +101,10 @@ def stream_table(
     name: str,
     folder: SharedPath,
     schema: StructType | None = None,
+    batch_cap: int = REPLAY_BATCH_CAP,
 ) -> DataFrame:
     """A whole table as a stream of several micro-batches, cut wherever its files end."""
-    files = split_table(spark, data_dir, name, folder, schema)
+    files = split_table(spark, data_dir, name, folder, schema, batch_cap)
     return stream_files(spark, files.path, schema or TABLES[name], files.files_per_batch)
 
 
@@ -125,7 +124,8 @@ class Deliveries:
         if waiting is None:
             waiting = str(folder.unique_child("waiting"))
             numbered = rows.selectExpr("*", f"CAST({by} AS BIGINT) AS delivery")
-            per_file = _file_rows(rows.sparkSession, rows.count() // _USUAL_PORTIONS)
+            usual = max(rows.count() // _USUAL_PORTIONS, _MIN_FILE_ROWS)
+            per_file = _file_rows(rows.sparkSession, usual)
             writer = numbered.write.option("maxRecordsPerFile", per_file)
             writer.partitionBy("delivery").parquet(waiting)
             folder.write_note(_STAGED_NOTE, waiting)
@@ -135,6 +135,10 @@ class Deliveries:
         """The stream of what has been delivered."""
         return stream_files(self._rows.sparkSession, self.inbox, self._rows.schema)
 
+    def sizes(self) -> dict[int, int]:
+        """The number of rows in each portion."""
+        return dict(summarize(self._rows, [f"{self.by} AS delivery"], "count(*)").collect())
+
     def remaining(self) -> list[int]:
         """The numbers of the portions that are still to come, ascending."""
         return sorted(int(name.partition("=")[2]) for name in self._waiting.names())

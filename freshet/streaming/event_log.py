@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame
 from freshet.functions.time import to_micros
 from freshet.operators.skew import lookup_join
 from freshet.paths import SharedPath
+from freshet.schemas import LONG, record
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table, Write, apply_writes
 
+# The events of this many consecutive slots share a partition.
+PERIOD_SLOTS = 16
+
 
 class EventLog:
     """The events of a stream, which have a `key` and an `updated_time`, kept in `path`.
 
-    A state store would hold all of a key's events in one task. Here they are rows of a table, asked
-    for by key and slot of time, so a batch shuffles only the events near its own.
+    A state store would hold all of a key's events in one task. Here they are rows of a table that
+    is partitioned by period and key bucket, so a batch opens only the files near its own events.
     """
 
     def __init__(self, events: DataFrame, path: SharedPath, key: str, slot_length: timedelta):
-        self._table = Table.ensure(events.sparkSession, path, TableSpec(events.schema))
+        spec = TableSpec(record(events.schema, period=LONG), "period", bucket_by=(key,))
+        self._table = Table.ensure(events.sparkSession, path, spec)
         self._columns = events.columns
         self._key = key
         self._slot_micros = to_micros(slot_length)
@@ -39,13 +44,17 @@ class EventLog:
         def notes(stored: DataFrame) -> dict:
             return {"events": self.size + stored.count()}
 
-        apply_writes([Write(self._table, "append", events.distinct(), batch, notes)])
-        return self._table.last_added() if self._table.has_applied(batch) else None
+        period = f"{self.slot('updated_time')} DIV {PERIOD_SLOTS} AS period"
+        dated = events.distinct().selectExpr("*", period)
+        apply_writes([Write(self._table, "append", dated, batch, notes)])
+        return self._table.last_written() if self._table.has_applied(batch) else None
 
     def in_slots(self, slots: DataFrame, at_most: int) -> DataFrame:
         """The events joined to `slots`, which has `at_most` rows, one per key and `slot`."""
+        periods = slots.selectExpr(self._key, f"slot DIV {PERIOD_SLOTS} AS period")
+        nearby = self._table.read(cells=self._table.cells_of(periods))
         return lookup_join(
-            self._table.read().selectExpr("*", f"{self.slot('updated_time')} AS slot"),
+            nearby.selectExpr(*self._columns, f"{self.slot('updated_time')} AS slot"),
             slots,
             [self._key, "slot"],
             spread_by=self._columns,

@@ -1,13 +1,14 @@
 """Measuring how long messages take from their arrival to being readable in a table."""
 
 import time
+from collections import deque
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.operators.cleaning import ACCEPTED
 from freshet.operators.grouping import summarize
-from freshet.runtime import concurrently, small_frame
+from freshet.runtime import materialize, small_frame
 from freshet.schemas import DOUBLE, LONG, record
 from freshet.sinks.spec import Batch
 from freshet.sinks.table import Table
@@ -27,68 +28,72 @@ _REPORT = record(
 
 
 class FreshnessProbe:
-    """Feeds `deliveries` to an ingest, and reads each batch back through a `reader` of its own.
+    """Feeds `deliveries` to an ingest, and looks each batch's keys up through its own `reader`.
 
-    Give `check` to the ingest as its `after_write`, then call `measure`.
+    Give `note` to the ingest as its `after_write`, then call `measure`. The lookups run beside the
+    stream, so they don't lengthen the batches that are being timed.
     """
 
     def __init__(self, reader: Table, deliveries: Deliveries):
         self._reader = reader
         self._deliveries = deliveries
+        self._sizes = deliveries.sizes()
         self._offered_at: dict[int, float] = {}
-        self._awaited = set(deliveries.remaining())
+        self._unchecked: deque[tuple[int, list[int], DataFrame]] = deque()
         self._batches: dict[int, tuple] = {}
         self._durations: dict[int, float] = {}
 
-    def check(self, records: DataFrame, batch: Batch) -> None:
-        """Count the batch's keys that a reader now finds at that version or a newer one."""
-        spec = self._reader.spec
-        rank = f"struct({', '.join(spec.precedence)})"
-        written = spec.reduce(records.where(ACCEPTED)).selectExpr(*spec.keys, f"{rank} AS written")
-        found = self._reader.read().selectExpr(*spec.keys, f"{rank} AS found")
-        questions = [
-            written.join(found, list(spec.keys), "left").selectExpr(
-                "count(*)", "count_if(found >= written)"
-            ),
-            summarize(records, [f"{self._deliveries.by} AS delivery"], "count(*)"),
-        ]
-        [keys], sizes = concurrently(records.sparkSession, lambda rows: rows.collect(), questions)
-        messages = dict(sizes)
-        if messages:
-            wait = time.monotonic() - min(self._offered_at[number] for number in messages)
-            self._batches[batch.number] = (sum(messages.values()), *keys, wait)
-            self._awaited -= messages.keys()
-
-    def measure(self, job: StreamJob, trigger_seconds: float, feed_seconds: float) -> DataFrame:
-        """Run `job` on its trigger while the deliveries arrive, until all of them are readable.
+    def note(self, records: DataFrame, batch: Batch) -> None:
+        """Set aside which deliveries a batch held, and the version that it gave each key."""
+        numbers = [row[0] for row in records.selectExpr(self._deliveries.by).distinct().collect()]
+        written = records.where(ACCEPTED).selectExpr(*self._reader.spec.keys, self._rank("written"))
+        self._unchecked.append((batch.number, numbers, materialize(written)))
+
+    def measure(self, job: StreamJob, trigger_seconds: float, feed_rate: float) -> DataFrame:
+        """Run `job` on its trigger, fed `feed_rate` messages a second, until all are readable.
 
         Per micro-batch: `messages`, `orders` written and `orders_readable`, the longest wait from
-        arrival to the confirming read, and the batch's duration and throughput, that read included.
+        arrival to the confirming read, and the batch's duration and throughput.
         """
-        numbers = self._deliveries.remaining()
-        arrivals = iter(self._deliveries)
+        waiting, arrivals = deque(self._deliveries.remaining()), iter(self._deliveries)
+        due = time.monotonic()
 
-        def offer(number: int) -> None:
-            self._offered_at[number] = time.monotonic()
-            next(arrivals)
+        def offer_what_is_due() -> None:
+            nonlocal due
+            while waiting and due <= time.monotonic():
+                self._offered_at[waiting[0]] = time.monotonic()
+                next(arrivals)
+                due += self._sizes[waiting.popleft()] / feed_rate
 
-        if numbers:
-            offer(numbers[0])
+        offer_what_is_due()
         with job.running(trigger_seconds) as query:
-            for number in numbers[1:]:
-                self._wait(query, feed_seconds / (len(numbers) - 1))
-                offer(number)
-            while query.isActive and (self._awaited or self._batches.keys() - self._durations):
-                self._wait(query, _POLL_SECONDS)
+            while waiting or self._offered_at or self._batches.keys() - self._durations:
+                if query.awaitTermination(_POLL_SECONDS):
+                    break
+                offer_what_is_due()
+                if self._unchecked:
+                    self._check(*self._unchecked.popleft())
+                self._note_durations(query)
 
         rows = [(n, *found, self._durations.get(n)) for n, found in self._batches.items()]
         return small_frame(job.spark, rows, _REPORT).selectExpr(
             "*", "try_divide(messages, batch_seconds) AS messages_per_second"
         )
 
-    def _wait(self, query: StreamingQuery, seconds: float) -> None:
-        query.awaitTermination(max(seconds, _POLL_SECONDS))
-        if len(self._durations) < len(self._batches):
+    def _rank(self, name: str) -> str:
+        return f"struct({', '.join(self._reader.spec.precedence)}) AS {name}"
+
+    def _check(self, batch_no: int, numbers: list[int], written: DataFrame) -> None:
+        """Count the batch's keys that a reader now finds at that version or a newer one."""
+        keys = list(self._reader.spec.keys)
+        found = self._reader.lookup(written).selectExpr(*keys, self._rank("found"))
+        both = summarize(written, keys, "max(written) AS written").join(found, keys, "left")
+        counts = both.selectExpr("count(*)", "count_if(found >= written)").first()
+        wait = time.monotonic() - min(self._offered_at.pop(number) for number in numbers)
+        self._batches[batch_no] = (sum(self._sizes[number] for number in numbers), *counts, wait)
+
+    def _note_durations(self, query: StreamingQuery) -> None:
+        if self._batches.keys() - self._durations:
             for progress in query.recentProgress:
                 if "addBatch" in progress.durationMs:
                     self._durations[progress.batchId] = progress.batchDuration / 1000

@@ -9,8 +9,8 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -39,6 +39,28 @@ _QUERY_DEFAULTS = {
 
 _WRITER_NOTE = "writer.json"
 _POLL_SECONDS = 0.5
+_ONE_TRIGGER_SECONDS = 365 * 86400
+
+
+class _Pace:
+    """Spaces the parts of one trigger's backlog like triggers, until the query is told to stop."""
+
+    def __init__(self):
+        self.seconds = 0.0
+        self.stopping = threading.Event()
+
+    def __call__(self, parts: Iterator[DataFrame]) -> Iterator[DataFrame]:
+        due = None
+        for part in parts:
+            if due is not None and self.stopping.wait(max(due - time.monotonic(), 0)):
+                raise InterruptedError("stopped with a backlog left, which a restart picks up")
+            due = time.monotonic() + self.seconds
+            yield part
+
+
+def whole(rows: DataFrame) -> Iterator[DataFrame]:
+    """Admit all that a trigger found as one batch."""
+    yield rows
 
 
 @dataclass(frozen=True)
@@ -48,13 +70,22 @@ class StreamJob:
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: SharedPath
+    pace: _Pace = field(default_factory=_Pace)
 
     @classmethod
     def for_each_batch(
-        cls, stream: DataFrame, handle: BatchHandler, checkpoint: SharedPath, mode: str = "append"
+        cls,
+        stream: DataFrame,
+        handle: BatchHandler,
+        checkpoint: SharedPath,
+        mode: str = "append",
+        admit: Callable[[DataFrame], Iterator[DataFrame]] = whole,
     ) -> StreamJob:
         """Pass each micro-batch to `handle`, with the identity by which tables know a repeat.
 
+        `admit` may cut what a trigger found into several batches, the same way each time. They are
+        handled one per trigger interval.
+
         The writer's name lives in the checkpoint. A new checkpoint counts its batches from 0
         again, and must not be taken for the old one.
         """
@@ -62,10 +93,15 @@ class StreamJob:
         if name is None:
             name = uuid.uuid4().hex
             checkpoint.write_note(_WRITER_NOTE, name)
-        writer = stream.writeStream.outputMode(mode).foreachBatch(
-            lambda rows, number: handle(rows, Batch(name, number))
-        )
-        return cls(stream.sparkSession, writer, checkpoint)
+        pace = _Pace()
+
+        def handle_trigger(arrived: DataFrame, number: int) -> None:
+            with closing(admit(arrived)) as parts:
+                for part, rows in enumerate(pace(parts)):
+                    handle(rows, Batch(name, number, part=part))
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_trigger)
+        return cls(stream.sparkSession, writer, checkpoint, pace)
 
     @classmethod
     def to_folder(
@@ -93,6 +129,8 @@ class StreamJob:
             if trigger_seconds is None
             else {"processingTime": f"{int(trigger_seconds * 1000)} milliseconds"}
         )
+        self.pace.seconds = trigger_seconds or 0.0
+        self.pace.stopping.clear()
         # A query copies the session's settings when it starts.
         with scoped_settings(self.spark, self._unset_defaults()):
             query = self.writer.trigger(**trigger).start(checkpointLocation=str(self.checkpoint))
@@ -105,6 +143,7 @@ class StreamJob:
             log.exception("stream %s failed", query.id)
             raise
         finally:
+            self.pace.stopping.set()
             query.stop()
         log.info("stream %s stopped", query.id)
 
@@ -115,26 +154,36 @@ class StreamJob:
     ) -> bool:
         """Run until the timeout or a shutdown signal; without a trigger, until drained.
 
-        Returns whether the query came to its own end.
+        Returns whether the query came to its own end. A drain that is shut down is an error.
         """
         with _shutdown_signal() as shutdown, self.running(trigger_seconds) as query:
             limit = math.inf if timeout_seconds is None else time.monotonic() + timeout_seconds
             while not query.awaitTermination(_POLL_SECONDS):
+                if shutdown.is_set() and trigger_seconds is None:
+                    raise InterruptedError("shut down before the stream was drained")
                 if shutdown.is_set() or time.monotonic() >= limit:
                     return False
         return True
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""
-        if not self.run(trigger_seconds=None):
-            raise InterruptedError("shut down before the stream was drained")
+        self.run(trigger_seconds=None)
 
     def drain_each(self, arrivals: Iterable) -> None:
         """Drain after each step of `arrivals`, so that no two of them share a micro-batch."""
-        if (self.checkpoint / "metadata").exists():
-            self.drain()
-        for _ in arrivals:
-            self.drain()
+        with _shutdown_signal() as shutdown, self.running(trigger_seconds=0) as query:
+            query.processAllAvailable()
+            for _ in arrivals:
+                query.processAllAvailable()
+                if shutdown.is_set():
+                    raise InterruptedError("shut down before the stream was drained")
+
+    def step(self) -> None:
+        """Run a single trigger and stop cleanly, however much input is left."""
+        with self.running(_ONE_TRIGGER_SECONDS) as query:
+            while not query.awaitTermination(_POLL_SECONDS / 10):
+                if query.lastProgress or query.status["message"] == "Waiting for next trigger":
+                    return
 
     def _unset_defaults(self) -> dict[str, str]:
         # State partitions are never coalesced, so their number follows the cluster's size.

@@ -8,11 +8,9 @@ from freshet.sinks.spec import TableSpec
 from freshet.sinks.table import Table
 from freshet.streaming.job import StreamJob
 
+# A tombstone stays stored, so that an older message that arrives later can't bring its key back.
 _LAST_MESSAGES = TableSpec(
-    MESSAGE,
-    keys=("msg_key",),
-    precedence=("msg_time", "msg_partition", "msg_offset"),
-    deleted_when="msg_value IS NULL",
+    MESSAGE, keys=("msg_key",), precedence=("msg_time", "msg_partition", "msg_offset")
 )
 
 
@@ -24,4 +22,4 @@ class LastMessages:
         self.job = StreamJob.for_each_batch(messages, self.table.upsert, folder / "checkpoint")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("msg_value IS NOT NULL")

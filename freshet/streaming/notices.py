@@ -48,7 +48,7 @@ class StatusNotices:
 
     def _handle(self, changes: DataFrame, batch: Batch) -> None:
         with cached(changes) as size:
-            remembered = self._applied.lookup(changes, at_most=size)
+            remembered = self._applied.lookup(changes)
             with measured(remembered, size) as known:
                 notices = _notices(remembered, changes, at_most=known + size)
                 # The notices commit first, while what is remembered still predates the batch.

@@ -26,8 +26,9 @@ _SESSIONS = TableSpec(
     ),
     keys=("user_id", "session_start"),
     precedence=("revision", "changes"),
-    deleted_when="changes IS NULL",
+    bucket_by=("user_id",),
 )
+_STANDING = "changes IS NOT NULL"
 
 _DAY = ["user_id", "slot"]
 
@@ -53,7 +54,7 @@ class UserSessions:
         self.job = StreamJob.for_each_batch(placements, self._handle, folder / "checkpoint")
 
     def read(self) -> DataFrame:
-        return self._sessions.read().drop("revision")
+        return self._sessions.read().where(_STANDING).drop("revision")
 
     def _handle(self, placements: DataFrame, batch: Batch) -> None:
         arrived = self._log.add(placements, batch)
@@ -69,7 +70,7 @@ class UserSessions:
         stored = self._sessions.refresh()
         # Sessions lie more than a gap apart, so even a hot buyer has only a few per day.
         reached = (
-            self._by_day(self._sessions.read(stored))
+            self._by_day(self._sessions.read_buckets(arrived).where(_STANDING))
             .join(reach.selectExpr(*_DAY).distinct(), _DAY, "left_semi")
             .drop("slot")
             .distinct()

@@ -38,8 +38,8 @@ _IS_OUTSIZED = "abs(amount) >= 1e15"
 class CategorySummary:
     """Orders, units and revenue per category, kept in `folder` from a stream of changes.
 
-    A batch withdraws what its orders contributed so far and adds what they contribute now, so only
-    its own orders are shuffled.
+    A batch withdraws what its orders contributed so far and adds what they contribute now, so it
+    reads only the buckets of its own orders.
     """
 
     def __init__(self, changes: DataFrame, folder: SharedPath):
@@ -61,7 +61,7 @@ class CategorySummary:
         with cached(offered) as size:
             if size == 0:
                 return
-            old = self._contributions.lookup(offered, at_most=size)
+            old = self._contributions.lookup(offered)
             new = _CONTRIBUTIONS.reduce(old.unionByName(offered))
             entries = _signed(new, +1).unionByName(_signed(old, -1))
             totals = summarize(

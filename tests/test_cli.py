@@ -27,14 +27,19 @@ def test_a_job_takes_settings_and_writes_its_result(spark, odd_dir, tmp_path):
 def test_ingest_then_compact_then_query(spark, odd_dir, tmp_path, capsys):
     table, output = str(tmp_path / "orders"), str(tmp_path / "result")
     settings = tmp_path / "ingest.args"
-    settings.write_text(f"--table={table}\n--checkpoint={tmp_path / 'checkpoint'}\n")
+    settings.write_text(f"--table={table}\n--name=sold\n--checkpoint={tmp_path / 'checkpoint'}\n")
     topics = table_path(odd_dir, "order_messages")
     main(["ingest", f"@{settings}", "--topic-folder", topics, "--start", "earliest", "--drain"])
     main(["table", "compact", table])
     main(["table", "history", table])
     operations = [line.split("\t")[2] for line in capsys.readouterr().out.splitlines()]
-    assert operations == ["create", "upsert", "consolidate"]
+    assert operations == ["create", "upsert"]
 
     statement = f"SELECT {', '.join(ORDER_FIELDS)} FROM orders"
     main(["sql", statement, f"orders={table}", "--output", output])
     assert_matches_sql(spark.read.parquet(output), odd_dir, ingest_sql.ORDER_STREAM_UPSERT)
+
+    main(["sql", statement.replace("FROM orders", "FROM sold"), "--output", f"{output}2"])
+    assert_matches_sql(spark.read.parquet(f"{output}2"), odd_dir, ingest_sql.ORDER_STREAM_UPSERT)
+    main(["run", "top_k_recent", odd_dir, "table=sold", "count=100000", "--output", f"{output}3"])
+    assert spark.read.parquet(f"{output}3").count() == spark.table("sold").count()

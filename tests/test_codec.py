@@ -10,11 +10,24 @@ from hypothesis import strategies as st
 from freshet.operators.codec import classify_payloads, decode, encode, flatten
 from freshet.operators.payloads import dead_letters, member_census, recover
 from freshet.schemas import MESSAGE, ORDER
-from freshet.sources.json_files import load_files, read_folder, split_files
+from freshet.sources.json_files import load_files, split_folder
 from tests.compare import fetch, plain
 from tests.feeds import at, frame, message, to_arrow
 
+# Text after a value that would complete a naive frame around it.
+RUN_ON = [
+    b'{"order_id":"A"},"price":3',
+    b'{"order_id":"A"},"whole":true} junk',
+    b'null,"body":{"order_id":"B"}',
+    b'1,"end of frame"] junk',
+    b'{"order_id":"A"},{"end of frame":0}] junk',
+    b'{"order_id":"A"},{"order_id":"B"}',
+    b'{"order_id":"A"}]',
+]
+
 DECODED = [
+    *((payload, {}) for payload in RUN_ON),
+    (b'{"order_id":{"a":1},"user_id":"{}","n":{"k":1,"k":2}}', {"user_id": "{}"}),
     (b'{"order_id": 107, "price": 3}', {"order_id": "107", "price": 3.0}),
     (b'\r\n {"order\\u005fid":" \\u00e9 "}\t', {"order_id": " é "}),
     (b'{"order_id":"true","user_id":true}', {"order_id": "true"}),
@@ -47,7 +60,7 @@ DECODED = [
     (None, {}),
 ]
 
-MALFORMED = [b" ", b"{}{}", b"1,2", b"1]", b"[1,]", b"{'a':1}", b"NaN", b"01"]
+MALFORMED = [b" ", b"{}{}", b"1,2", b"1]", b"[1,]", b"{'a':1}", b"NaN", b"01", *RUN_ON]
 
 KINDS = {
     None: "tombstone",
@@ -94,6 +107,30 @@ def test_decoding_inverts_encoding(spark, orders):
     assert fetch(decode(encode(rows, ORDER), ORDER)) == fetch(rows)
 
 
+_TAILS = st.lists(st.sampled_from([*' \n,:"[]{}1x\\', '"price"', "true", "{}"]), max_size=7)
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(tails=st.lists(_TAILS.map("".join), min_size=100, max_size=150))
+def test_text_after_an_object_spoils_it_exactly_when_it_spoils_the_json(spark, tails):
+    def is_valid(payload):
+        try:
+            return bool(json.loads(payload))
+        except ValueError:
+            return False
+
+    heads = ['{"order_id":"A"}', '{"order_id":"A","price":"x"}', '{"order_id":"A"']
+    payloads = RUN_ON + [f"{head}{tail}".encode() for head in heads for tail in tails]
+    valid = {offset for offset, payload in enumerate(payloads) if is_valid(payload)}
+    rows = messages(spark, payloads)
+    for accepted in (
+        decode(rows, ORDER, keep=["msg_offset"]).where("order_id IS NOT NULL"),
+        classify_payloads(rows).where("payload_kind != 'malformed'"),
+        rows.exceptAll(dead_letters(rows, "order_id")),
+    ):
+        assert {row.msg_offset for row in accepted.collect()} == valid
+
+
 def test_payload_kinds(spark):
     rows = classify_payloads(messages(spark, KINDS)).orderBy("msg_offset").collect()
     assert [row.payload_kind for row in rows] == list(KINDS.values())
@@ -133,19 +170,30 @@ def test_flatten_reaches_any_depth_and_refuses_clashes(spark):
         flatten(nested.selectExpr("*", "0 AS b_e"))
 
 
-def test_a_folder_of_files_loads_like_the_table(spark, tmp_path):
+def test_every_file_of_a_folder_is_loaded_or_listed(spark, tmp_path):
     files = {
         "array.json": '[\r\n{"order_id": "A", "quantity": "x"},\r\n{"order_id": "A"}\r\n]',
         "deep/one.json": '{"order_id": "B"}',
         "none.json": "[]",
         "cut.json": '[{"order_id": "C"}, {"order',
         "mixed.json": '[{"order_id": "D"}, "{}"]',
-        "ignored.txt": '{"order_id": "E"}',
+        "other.txt": '{"order_id": "E"}',
+        "upper.JSON": '{"order_id": "F"}',
+        "deep/_hidden.json": '{"order_id": "G"}',
+        "empty.json": "",
     }
     (tmp_path / "deep").mkdir()
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    loaded = load_files(split_files(read_folder(spark, str(tmp_path))), ORDER)
-    assert sorted(row.order_id for row in loaded.records.collect()) == ["A", "A", "B"]
+    loaded = load_files(split_folder(spark, str(tmp_path)), ORDER)
+    assert sorted(row.order_id for row in loaded.records.collect()) == ["A", "A", "B", "F"]
     reasons = {row.file_name.rpartition("/")[2]: row.reason for row in loaded.unreadable.collect()}
-    assert reasons == {"cut.json": "not_an_array_or_object", "mixed.json": "element_not_an_object"}
+    assert reasons == {
+        "cut.json": "not_an_array_or_object",
+        "mixed.json": "element_not_an_object",
+        "other.txt": "name_not_matched",
+        "_hidden.json": "hidden_file",
+        "empty.json": "empty_file",
+    }
+    by_pattern = load_files(split_folder(spark, str(tmp_path), "*.txt"), ORDER)
+    assert [row.order_id for row in by_pattern.records.collect()] == ["E"]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter, DataFrameWriterV2
 from pyspark.sql.streaming import DataStreamReader
 
-from freshet.schemas import INT, NUMBERED_MESSAGE, TEXT, record
+from freshet.plans import recovery, topics
+from freshet.schemas import INT, NUMBERED_MESSAGE, ORDER_TOPIC, TEXT, record
 from freshet.sinks.catalog import CatalogTable
 from freshet.sinks.spec import TableSpec
 from freshet.sources.kafka import KafkaBroker
@@ -66,12 +67,19 @@ def test_a_replay_is_assigned_only_the_partitions_with_offsets(spark, asked):
 
 def test_publishing_waits_for_all_replicas_and_sends_the_serial(spark, asked):
     messages = frame(spark, [{"msg_value": b"{}", "msg_serial": 9}], NUMBERED_MESSAGE)
-    KafkaBroker(spark, SERVERS).publish("orders", messages)
+    KafkaBroker(spark, SERVERS).publish("orders", [(0, messages)])
     assert (asked["topic"], asked["kafka.acks"]) == ("orders", "all")
     assert asked["kafka.enable.idempotence"] == "true"
     assert asked["sent"] == [(None, b"{}", [("serial", b"9")])]
 
 
+def test_the_publish_and_replay_jobs_take_a_cluster(spark, odd_dir, asked):
+    topics.order_publish(spark, odd_dir, kafka=SERVERS)
+    assert asked["topic"] == asked["subscribe"] == ORDER_TOPIC and asked["sent"]
+    assert recovery.offset_replay(spark, odd_dir, kafka=SERVERS).first().msg_offset == 7
+    assert list(json.loads(asked["assign"])) == [ORDER_TOPIC]
+
+
 SCHEMA = record(key=TEXT, version=INT, shelf=TEXT)
 SPEC = TableSpec(SCHEMA, "shelf", keys=("key",), precedence=("version",))
 

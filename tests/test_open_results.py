@@ -14,6 +14,7 @@ from freshet.plans import (
     lifecycle,
     messages,
     products,
+    recovery,
     streams,
     tables,
     topics,
@@ -21,7 +22,9 @@ from freshet.plans import (
 from freshet.plans.shared_sql import (
     BY_VERSION,
     CURRENT_ORDERS,
+    DECODED_MESSAGES,
     DISTINCT_CHANGES,
+    LAST_COMMITS,
     NEWEST_CHANGE,
     STATUS,
     VERSIONS,
@@ -74,6 +77,25 @@ def test_published_changes_are_in_order_and_once_each(spark, data_dir, tmp_path)
         assert key is None or len({row["msg_partition"] for row in sent}) == 1
 
 
+def test_relayed_messages_are_keyed_by_order_and_sent_once(spark, data_dir, tmp_path):
+    for _ in range(2):
+        relayed = recovery.order_topic_relay(spark, data_dir, str(tmp_path), group="order-ingest")
+    assert_matches_sql(
+        relayed.drop("msg_partition", "msg_offset"),
+        data_dir,
+        f"""SELECT DISTINCT msg_partition AS source_partition, msg_offset AS source_offset,
+            coalesce(order_id, TRY(decode(msg_key))) AS msg_key, sha256(msg_value) AS value_sha256
+        FROM {DECODED_MESSAGES} JOIN {LAST_COMMITS} USING (topic, msg_partition)
+        WHERE group_name = 'order-ingest' AND msg_offset >= next_offset""",
+    )
+    rows = fetch(relayed.orderBy("source_partition", "source_offset"))
+    assert len(grouped(rows, "msg_partition")) == 8
+    for log in grouped(rows, "msg_partition").values():
+        assert [row["msg_offset"] for row in log] == list(range(len(log)))
+    for key, sent in grouped(rows, "msg_key").items():
+        assert key is None or len({row["msg_partition"] for row in sent}) == 1
+
+
 def test_compaction_keeps_rows_and_leaves_one_file(spark, data_dir):
     assert_matches_sql(
         tables.table_compaction(spark, data_dir).drop("files_before"),
@@ -119,12 +141,8 @@ def test_reads_during_ingest_each_see_one_whole_version(spark, data_dir):
             assert (answer["order_count"], answer["order_status"]) == (len(found), status)
 
 
-def test_freshness_report_accounts_for_every_message(spark, shop_dir):
-    report = fetch(
-        acceptance.stream_freshness_report(
-            spark, shop_dir, trigger_seconds=0.5, deadline_seconds=600
-        )
-    )
+def test_freshness_report_accounts_for_every_message_within_the_real_deadline(spark, shop_dir):
+    report = fetch(acceptance.stream_freshness_report(spark, shop_dir))
     topic = query(shop_dir, "FROM order_messages WHERE topic = 'ODS_ORDER_LOG'")
     assert sum(row["messages"] for row in report) == len(topic)
     for row in report:

@@ -157,17 +157,31 @@ def test_shared_accounts_with_every_item_propose_no_pairs(spark):
     assert pair[:3] == (17, 99_999, 3)
 
 
-@pytest.mark.parametrize("dense_states", [0, 100])
-def test_absorption_follows_loops_and_gives_traps_no_chance(spark, dense_states):
+def test_absorption_follows_loops_and_gives_traps_no_chance(spark):
     steps = [("a", "b", 2), ("a", "lost", 1), ("a", "x", 1), ("b", "a", 1), ("b", "won", 1)]
     steps += [("x", "y", 1), ("y", "x", 1), ("lost", "won", 9), ("won", "lost", 9)]
     schema = "state string, next_state string, transitions long"
     counts = frame(spark, steps, schema).selectExpr("string(NULL) AS shop", "*")
-    chances = absorption_chances(counts, "shop", "won", ["lost"], dense_states).collect()
+    chances = absorption_chances(counts, "shop", "won", ["lost"]).collect()
     expected = {"a": 1 / 3, "b": 2 / 3, "x": 0, "y": 0}
     assert {row.state: row.chance for row in chances} == pytest.approx(expected)
 
 
+def test_absorption_is_exact_on_a_long_random_walk(spark):
+    steps = [("shop", str(n), str(n + move), 1) for n in range(1, 5000) for move in (-1, 1)]
+    counts = frame(spark, steps, "shop string, state string, next_state string, transitions long")
+    for row in absorption_chances(counts, "shop", "5000", ["0"]).collect():
+        assert row.chance == pytest.approx(int(row.state) / 5000)
+
+
+@pytest.mark.parametrize("backlogs", [[1], [4, 4, 4], [1, 17, 6, 2]])
+def test_admitted_counts_follow_progress_and_then_partition(backlogs):
+    queue = sorted(((i + 1) / n, own) for own, n in enumerate(backlogs) for i in range(n))
+    for turns in range(len(queue) + 2):
+        entered = [own for _, own in queue[:turns]]
+        assert offsets.admitted(backlogs, turns) == list(map(entered.count, range(len(backlogs))))
+
+
 def test_offset_reports_hold_across_many_small_blocks(spark, shop_dir):
     messages = read_table(spark, shop_dir, "order_messages")
     commits = read_table(spark, shop_dir, "offset_commits")

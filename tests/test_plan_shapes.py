@@ -1,16 +1,19 @@
 """Properties of physical plans that the jobs' cost at scale depends on."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from freshet.operators.changes import current_orders
 from freshet.operators.codec import decode
-from freshet.plans import lookups, sales
+from freshet.plans import lookups, recovery, sales
 from freshet.plans.tables import MERGED_ORDER_TABLE
-from freshet.schemas import ORDER
+from freshet.schemas import ORDER, ORDER_TOPIC
+from freshet.sinks.spec import Batch
 from freshet.sinks.table import Table
 from freshet.sources.tables import read_changes, read_stored, read_table
+from freshet.streaming.event_log import EventLog
 
 
 @pytest.fixture
@@ -45,11 +48,26 @@ def test_the_most_recent_orders_need_no_full_sort(spark, shop_dir, plan_of):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-def test_a_key_filter_reaches_every_scan_of_a_table_with_pending_upserts(
-    spark, odd_dir, folder, plan_of
-):
+def test_a_table_is_one_scan_that_prunes_by_category(spark, shop_dir, folder, plan_of):
     table = Table.ensure(spark, folder, MERGED_ORDER_TABLE)
-    table.append(read_stored(spark, odd_dir))
-    table.upsert(read_changes(spark, odd_dir))
-    pushed = re.findall(r"PushedFilters: (.*)", plan_of(table.read().where("order_id = 'A7'")))
-    assert len(pushed) >= 3 and all("EqualTo(order_id,A7)" in filters for filters in pushed)
+    table.append(read_stored(spark, shop_dir))
+    table.upsert(read_changes(spark, shop_dir))
+    plan = plan_of(table.read().where("category = 'Toys' AND order_id = 'A7'"))
+    [partitions] = re.findall(r"PartitionFilters: (.*)", plan)
+    [pushed] = re.findall(r"PushedFilters: (.*)", plan)
+    assert "category_partition" in partitions and "Toys" in partitions
+    assert "EqualTo(order_id,A7)" in pushed and "Exchange" not in plan
+
+
+def test_a_replay_pushes_its_offsets_into_the_scan(spark, shop_dir, plan_of):
+    [pushed] = re.findall(r"PushedFilters: (.*)", plan_of(recovery.offset_replay(spark, shop_dir)))
+    assert f"EqualTo(topic,{ORDER_TOPIC})" in pushed and "GreaterThanOrEqual(msg_offset," in pushed
+
+
+def test_a_small_batch_opens_only_its_own_period_and_bucket_of_an_event_log(spark, folder):
+    hourly = "timestamp_seconds(id * 3600) AS updated_time"
+    events = spark.range(2000).selectExpr("id % 50 AS user", hourly)
+    log = EventLog(events, folder, "user", slot_length=timedelta(days=1))
+    assert len(log.add(events, Batch("feed", 0)).inputFiles()) > 10
+    nearby = log.in_slots(spark.sql("SELECT 7L AS user, 2L AS slot"), at_most=1)
+    assert len(nearby.inputFiles()) == nearby.count() == 1

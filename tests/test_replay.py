@@ -6,7 +6,6 @@ import pytest
 
 from freshet.plans.topics import topic_archive
 from freshet.schemas import ORDER_TOPIC, RETRY_TOPIC
-from freshet.sources import replay
 from freshet.sources.replay import Deliveries, stream_table
 from freshet.sources.subscription import Subscription
 from freshet.sources.tables import read_changes, table_path
@@ -42,13 +41,14 @@ def test_a_table_streams_in_several_batches_and_is_copied_only_if_it_must(
     assert (folder / "copy").exists() == (layout == "one file")
 
 
-def test_a_large_backlog_takes_more_batches(spark, odd_dir, folder, monkeypatch):
-    per_core = max(160 // spark.sparkContext.defaultParallelism, 1)
-    monkeypatch.setattr(replay, "MAX_ROWS_PER_CORE", per_core)
-    job, batches = recorder(stream_table(spark, odd_dir, "order_changes", folder / "copy"), folder)
+@pytest.mark.parametrize("files", [1, 3, 40])
+def test_a_table_keeps_the_batch_cap_whatever_its_files(spark, odd_dir, folder, files):
+    changes = read_changes(spark, odd_dir)
+    changes.repartition(files).write.parquet(table_path(folder, "order_changes"))
+    stream = stream_table(spark, str(folder), "order_changes", folder / "copy", batch_cap=160)
+    job, batches = recorder(stream, folder)
     job.drain()
-    assert sum(map(len, batches)) == read_changes(spark, odd_dir).count()
-    assert max(map(len, batches)) <= per_core * spark.sparkContext.defaultParallelism
+    assert sum(map(len, batches)) == changes.count() and max(map(len, batches)) <= 160
 
 
 def test_each_delivery_is_one_micro_batch_in_numeric_order(spark, odd_dir, folder):

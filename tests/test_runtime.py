@@ -42,6 +42,20 @@ def test_overlapping_scopes_restore_a_setting_when_the_last_one_ends(spark):
     assert spark.conf.get(SETTING, None) is None
 
 
+def test_an_inner_scope_holds_until_it_ends(spark):
+    with scoped_settings(spark, {SETTING: "7"}):
+        with scoped_settings(spark, {SETTING: "8"}):
+            assert spark.conf.get(SETTING) == "8"
+        assert spark.conf.get(SETTING) == "7"
+
+
+def test_a_store_without_atomic_renames_is_refused(folder, monkeypatch):
+    # The bucket is made up; nothing connects to it.
+    monkeypatch.setattr(type(folder), "qualified", lambda _: "s3a://bucket/table")
+    with pytest.raises(OSError, match="atomic renames"):
+        folder.write_note("note.json", 1)
+
+
 def test_concurrent_results_come_in_item_order(spark):
     def slowest_first(number):
         time.sleep(0.02 * (6 - number))

@@ -1,9 +1,12 @@
 """The stateful streams give their defined result though they crash after every commit."""
 
+from contextlib import suppress
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from freshet.plans import streams_sql
+from freshet.plans import ingest, ingest_sql, streams_sql
 from freshet.sinks.table import Table
 from freshet.sources.replay import Deliveries
 from freshet.sources.tables import read_changes, read_table
@@ -25,8 +28,8 @@ ANY_CUT = "_metadata.row_index % 2"
 def crash_after_each_commit(monkeypatch):
     commit = Table.commit
 
-    def commit_and_crash(table, base, operation, batch=None, **changes):
-        commit(table, base, operation, batch, **changes)
+    def commit_and_crash(*arguments, **changes):
+        commit(*arguments, **changes)
         raise OSError("crash after a commit")
 
     monkeypatch.setattr(Table, "commit", commit_and_crash)
@@ -72,6 +75,17 @@ def test_late_and_main_tables_split_the_feed_despite_crashes(spark, odd_dir, fol
     assert_matches_sql(stream.main.read().select("change_id"), odd_dir, others)
 
 
+@pytest.mark.usefixtures("crash_after_each_commit")
+def test_capped_batches_are_applied_and_logged_once_despite_crashes(spark, odd_dir, folder):
+    for crashes in count():
+        with suppress(StreamingQueryException):
+            log = ingest.capped_backlog_ingest(spark, odd_dir, str(folder), batch_cap=400)
+            break
+        assert crashes < 20
+    assert crashes == 2 * log.count() > 2
+    assert_matches_sql(log, odd_dir, ingest_sql.CAPPED_BACKLOG_INGEST.replace("3000", "400"))
+
+
 def test_passed_payloads_are_remembered_across_restarts(spark, odd_dir, folder):
     deliveries = Deliveries(read_table(spark, odd_dir, "order_messages"), ANY_CUT, folder / "feed")
     passed = distinct_payloads(deliveries.stream())

@@ -1,7 +1,6 @@
 """Writing, reading and looking after a table."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -9,14 +8,14 @@ from hypothesis import strategies as st
 
 from freshet.schemas import INT, LONG, TEXT, record
 from freshet.sinks import maintenance
-from freshet.sinks import table as table_module
+from freshet.sinks.commits import ConcurrentWriteError
+from freshet.sinks.naming import TableName
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table, Write, apply_writes, save
-from freshet.sinks.versions import ConcurrentWriteError
 from tests.feeds import at, frame
 
 SCHEMA = record(key=TEXT, shelf=TEXT, version=INT)
-SPEC = TableSpec(SCHEMA, "shelf", keys=("key",), precedence=("version", "shelf"))
+SPEC = TableSpec(SCHEMA, "shelf", keys=("key",), precedence=("version", "shelf"), buckets=1)
 
 
 @pytest.fixture
@@ -33,8 +32,9 @@ def contents(table, version=None):
     return sorted((tuple(row) for row in table.read(version).collect()), key=repr)
 
 
-def parts_on(table, shelf):
-    return [part for part in table.refresh().parts if part.partition.startswith(f"{shelf}-")]
+def files_on(table, shelf):
+    files = table.read().inputFiles()
+    return sorted(file for file in files if f"/shelf_partition={shelf}-" in file)
 
 
 def test_a_new_table_is_empty_and_ensuring_it_again_keeps_it(spark, table, rows):
@@ -56,55 +56,76 @@ def test_unknown_columns_and_missing_tables_are_refused(spark, folder, table, ro
 
 def test_overwrite_replaces_only_the_touched_partitions(table, rows):
     table.append(rows(("a", "x", 9), ("b", "y", 1), ("c", None, 1), ("d", "", 1)))
-    untouched = parts_on(table, "y")
+    untouched = files_on(table, "y")
     table.overwrite_partitions(rows(("e", "x", 1), ("f", "", 1)))
     assert contents(table) == [("b", "y", 1), ("c", None, 1), ("e", "x", 1), ("f", "", 1)]
-    assert parts_on(table, "y") == untouched
+    assert files_on(table, "y") == untouched
 
 
-def test_reading_partitions_opens_no_others_and_sees_moves(table, rows):
-    table.append(rows(("a", "x", 1), ("b", "y", 5), ("c", None, 1), ("d", "", 1)))
-    chosen = table.read_partitions(["x", None])
-    assert sorted(row.key for row in chosen.collect()) == ["a", "c"]
-    assert len(chosen.inputFiles()) == 2
-    table.upsert(rows(("a", "y", 2), ("b", "x", 4), ("d", "x", 2)))
-    assert table.read_partitions(["x"]).collect() == [("d", "x", 2)]
+@pytest.mark.parametrize("longest", [64, 300])
+def test_partition_values_come_back_exactly(table, rows, longest):
+    shelves = [None, "", " ", "null", "007", "a/b%2F=é~-", "A", "a", "x" * longest]
+    table.append(rows(*((str(n), shelf, 1) for n, shelf in enumerate(shelves))))
+    assert [row[1] for row in contents(table)] == shelves
+    assert table.read().where("shelf IS NULL OR shelf = 'a'").count() == 2
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, folder, rows):
+    table = Table.ensure(spark, folder, replace(SPEC, buckets=8))
+    table.upsert(rows(*((f"k{n}", "xyz"[n % 3], 1) for n in range(300))))
+    assert len(table.refresh().cells) == 24
+    assert len(table.lookup(rows(("k0", "x", 0))).inputFiles()) == 3
+
+    for change, rewritten in ((("k0", "x", 2), 1), (("k0", "y", 3), 2)):
+        before = set(table.read().inputFiles())
+        table.upsert(rows(change))
+        new = set(table.read().inputFiles()) - before
+        assert len(new) == rewritten and len({file.split("/")[-2] for file in new}) == 1
+        assert table.lookup(rows(change)).collect() == [change] and table.read().count() == 300
+
+
+def test_a_name_shows_exactly_the_current_rows(spark, folder, table, rows):
+    table.upsert(rows(("a", "x", 1), ("b", "", 1)))
+    name = TableName(table, "named_shelves", ["key", "shelf"], {"team": "it's"})
+    for change in (("b", None, 2), ("c", "x", 1)):
+        table.upsert(rows(change))
+        name.sync()
+        seen = spark.sql("SELECT key, shelf FROM named_shelves ORDER BY key").collect()
+        assert seen == [row[:2] for row in contents(table)]
+    assert dict(spark.sql("SHOW TBLPROPERTIES named_shelves").collect())["team"] == "it's"
+    assert contents(table, table.version(1)) == [("a", "x", 1), ("b", "", 1)]
+    with pytest.raises(ValueError, match="another table"):
+        TableName(Table.ensure(spark, folder / "other", SPEC), "named_shelves", ["key"])
 
 
 def test_upsert_moves_keys_ignores_older_rows_and_leaves_other_partitions(table, rows):
     table.append(rows(("a", "x", 1), ("b", "y", 5), ("c", "z", 1), ("c", "y", 1), (None, "z", 1)))
-    untouched = parts_on(table, "z")
+    untouched = files_on(table, "z")
     table.upsert(rows(("a", "y", 2), ("b", "y", 4), ("d", None, None), (None, "z", 7)))
     expected = [("a", "y", 2), ("b", "y", 5), ("c", "y", 1), ("c", "z", 1)]
     expected += [("d", None, None), (None, "z", 1)]
     assert contents(table) == expected
-    assert not table.consolidate().pending
-    assert contents(table) == expected
-    assert parts_on(table, "x") == [] and parts_on(table, "z") == untouched
+    assert files_on(table, "x") == [] and files_on(table, "z") == untouched
 
 
 def test_a_partition_column_among_the_keys_keeps_partitions_apart(spark, folder, rows):
     table = Table.ensure(spark, folder, replace(SPEC, keys=("key", "shelf")))
     table.append(rows(("a", "x", 1), ("a", "y", 1)))
-    untouched = parts_on(table, "x")
+    untouched = files_on(table, "x")
     table.upsert(rows(("a", "y", 2)))
-    assert contents(table, table.consolidate()) == [("a", "x", 1), ("a", "y", 2)]
-    assert parts_on(table, "x") == untouched
+    assert contents(table) == [("a", "x", 1), ("a", "y", 2)]
+    assert files_on(table, "x") == untouched
 
 
 _ROWS = st.tuples(st.sampled_from("abc"), st.sampled_from(["x", "y", ""]), st.integers(0, 3))
-_STEPS = st.tuples(st.lists(_ROWS, max_size=5), st.booleans())
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(steps=st.lists(_STEPS, min_size=2, max_size=4))
-def test_upserts_give_the_latest_rows_however_they_are_cut(spark, tmp_path_factory, steps):
-    table = Table.ensure(spark, str(tmp_path_factory.mktemp("table")), SPEC)
-    for batch, consolidate in steps:
-        table.upsert(frame(spark, batch, SCHEMA))
-        if consolidate:
-            table.consolidate()
-    ordered = sorted((row for batch, _ in steps for row in batch), key=lambda row: (row[2], row[1]))
+@given(batches=st.lists(st.lists(_ROWS, max_size=5), min_size=2, max_size=4))
+def test_upserts_give_the_latest_rows_however_they_are_cut(spark, tmp_path_factory, batches):
+    table = Table.ensure(spark, str(tmp_path_factory.mktemp("table")), replace(SPEC, buckets=3))
+    apply_writes(Write(table, "upsert", frame(spark, batch, SCHEMA)) for batch in batches)
+    ordered = sorted(sum(batches, []), key=lambda row: (row[2], row[1]))
     assert contents(table) == sorted({row[0]: row for row in ordered}.values())
 
 
@@ -125,7 +146,7 @@ def test_a_failed_write_leaves_no_trace_and_holds_back_later_ones(table, rows):
     batches = [rows(("a", "x", 1)), broken, rows(("c", "x", 1))]
     with pytest.raises(Exception, match="lost executor"):
         apply_writes(Write(table, "append", b, Batch("feed", n)) for n, b in enumerate(batches))
-    assert contents(table) == [("a", "x", 1)] and table.refresh().applied == {"feed": 0}
+    assert contents(table) == [("a", "x", 1)] and table.refresh().applied == {"feed": [0, 0]}
 
 
 def test_a_reader_keeps_its_version_until_it_reads_again(spark, table, rows):
@@ -141,10 +162,10 @@ def test_a_commit_on_an_outdated_version_is_refused(spark, table, rows):
     outdated = table.refresh()
     Table(spark, table.path).append(rows(("a", "x", 1)))
     with pytest.raises(ConcurrentWriteError):
-        table.commit(outdated, "append")
+        table.commit(outdated, "append", table.write_cells(rows(("b", "x", 1))))
 
 
-def test_earlier_versions_can_be_read_compared_and_restored(table, rows):
+def test_earlier_versions_can_be_read_and_compared(table, rows):
     table.upsert(rows(("a", "x", 1), ("b", "x", 1)), Batch("feed", 0, at("2025-01-01")))
     table.upsert(rows(("a", "y", 2), ("c", "x", 1)), Batch("feed", 1, at("2025-01-02")))
     first, second = table.version_as_of(at("2025-01-01")), table.refresh()
@@ -154,12 +175,6 @@ def test_earlier_versions_can_be_read_compared_and_restored(table, rows):
         changes = maintenance.changes_between(table, old, new).select("key", "change_type")
         assert dict(changes.collect()) == {"a": "update", "c": kind}
 
-    maintenance.restore(table, first)
-    assert contents(table) == contents(table, first) and not table.has_applied(Batch("feed", 1))
-    [obsolete] = maintenance.obsolete_folders(table, keep_versions=1)
-    assert obsolete.endswith(second.pending[1].folder) and Path(obsolete).exists()
-    assert maintenance.obsolete_folders(table, keep_versions=2) == []
-
 
 def test_added_columns_are_null_in_earlier_rows(table, rows):
     table.upsert(rows(("a", "x", 1)))
@@ -168,39 +183,20 @@ def test_added_columns_are_null_in_earlier_rows(table, rows):
     assert contents(table) == [("a", "x", 1, None), ("b", "x", 1, "new")]
 
 
-def test_counters_survive_the_merging_of_many_small_upserts(spark, folder, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_PARTS", 4)
+def test_counters_add_up_over_upserts(spark, folder, rows):
     spec = replace(SPEC, schema=record(SCHEMA, seen=LONG), counters=("seen",))
     table = Table.ensure(spark, folder, spec)
     for version in range(7):
         table.upsert(rows(("a", "x", version), ("a", "x", 0)).selectExpr("*", "1 AS seen"))
-        assert len(table.refresh().pending) < 4
-    assert contents(table) == contents(table, table.consolidate()) == [("a", "x", 6, 14)]
+    assert contents(table) == [("a", "x", 6, 14)]
 
 
-def test_a_log_of_many_small_appends_stays_in_few_folders(spark, folder, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_PARTS", 4)
-    table = Table.ensure(spark, folder, TableSpec(SCHEMA))
+def test_the_marker_does_not_grow_with_the_number_of_appends(table, rows):
     for version in range(6):
-        table.append(rows(("a", "x", version // 2)))
-        assert len(table.refresh().parts) < 4
-    assert [row[2] for row in contents(table)] == [0, 0, 1, 1, 2, 2]
-    assert table.last_added().collect() == [("a", "x", 2)]
-
-
-def test_large_upserts_are_folded_in_unasked(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "TARGET_FILE_BYTES", 1)
-    table.upsert(rows(("a", "x", 1)))
-    assert table.refresh().operation == "consolidate" and contents(table) == [("a", "x", 1)]
-
-
-def test_a_deleted_key_stays_deleted_for_older_rows(spark, folder, rows):
-    table = Table.ensure(spark, folder, replace(SPEC, deleted_when="shelf = 'gone'"))
-    table.upsert(rows(("a", "gone", 2), ("b", "gone", 2)))
-    table.consolidate()
-    table.upsert(rows(("a", "x", 1), ("b", None, 3)))
-    assert contents(table) == [("b", None, 3)]
-    assert table.lookup(rows(("a", "", 0), ("b", "", 0))).collect() == [("b", None, 3)]
+        table.append(rows(("a", "xy"[version % 2], version // 2)))
+    assert sorted(table.refresh().cells.values()) == [[1, 5], [2, 6]]
+    assert [row[2] for row in contents(table)] == [0, 1, 2, 0, 1, 2]
+    assert table.last_written().collect() == [("a", "y", 2)]
 
 
 def test_compaction_aims_at_the_target_and_then_rests(spark, table, rows):
@@ -210,19 +206,20 @@ def test_compaction_aims_at_the_target_and_then_rests(spark, table, rows):
     apply_writes(Write(table, "append", bulk.where(f"n = {n}")) for n in range(10))
     table.append(rows(("a", "small", 1), ("b", "single", 1)))
     table.append(rows(("a", "small", 1)))
-    before, single = contents(table), parts_on(table, "single")
-    target = sum(part.size for part in parts_on(table, "big")) * 2 // 5
+    before, single = contents(table), files_on(table, "single")
+    target = max(cell.size for cell in maintenance.cell_files(table, table.refresh()).collect())
+    target = target * 2 // 5
 
     compacted = maintenance.compact(table, target)
-    files = {shelf: sum(p.files for p in parts_on(table, shelf)) for shelf in ("big", "small")}
+    files = {shelf: len(files_on(table, shelf)) for shelf in ("big", "small")}
     assert files == {"big": 3, "small": 1} and len(table.read().inputFiles()) == 5
-    assert contents(table) == before and parts_on(table, "single") == single
+    assert contents(table) == before and files_on(table, "single") == single
     assert maintenance.compact(table, target) == compacted
 
 
 def test_repair_quarantines_surplus_rows_once(spark, folder, table, rows):
     table.append(rows(("a", "x", 1), ("a", None, 2), (" ", "x", 1), ("b", "y", 1)))
-    untouched = parts_on(table, "y")
+    untouched = files_on(table, "y")
     removed = TableSpec(record(SCHEMA, reason=TEXT, kept_shelf=TEXT))
     quarantine = Table.ensure(spark, folder / "quarantine", removed)
     for _ in range(2):
@@ -232,7 +229,7 @@ def test_repair_quarantines_surplus_rows_once(spark, folder, table, rows):
             (" ", "x", 1, "no_key", None),
             ("a", "x", 1, "superseded", None),
         ]
-    assert parts_on(table, "y") == untouched
+    assert files_on(table, "y") == untouched
 
 
 def test_saving_replaces_an_earlier_result_even_by_nothing(folder, rows):
