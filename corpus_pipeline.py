@@ -7,7 +7,7 @@ read again, so that a failure never sends the work back to an earlier stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.corpus import read, stored
+from freshet.llm.corpus import read, stored, temporary_store
 from freshet.llm.mixing import MixTarget, mix_sources
 from freshet.llm.near_dedup import drop_near_duplicates
 from freshet.llm.pieces import encode_and_verify
@@ -58,6 +58,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with temporary_store(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
