@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from freshet.operators.grouping import summarize
-from freshet.operators.skew import lookup_join
+from freshet.operators.skew import hot_keys, lookup_join
 from freshet.runtime import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -63,11 +63,14 @@ def page_rank(
     # The pool is the empty name; the other names get a prefix to stay apart from it.
     share = f"IF(source = '', {dead_ends}L, 1L) / {node_count}D"
     scores = flows.selectExpr("target AS source").distinct().selectExpr("*", f"{share} AS score")
+    flow_count = edge_count + 2 * node_count + 1
+    hot = hot_keys(flows, ["source"], ["target"], flow_count)
+    hot = None if hot is None else materialize(hot)
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
         moving = lookup_join(
-            flows, scores, ["source"], spread_by=["target"], at_most=edge_count + 2 * node_count + 1
+            flows, scores, ["source"], spread_by=["target"], at_most=flow_count, hot=hot
         )
         scores = summarize(
             moving.selectExpr("target AS source", "score * share AS inflow"),

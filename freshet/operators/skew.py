@@ -61,6 +61,23 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], at_most: int
+) -> DataFrame | None:
+    """The `keys` that a hash sample shows to be hot, with the `_salts` that each one needs.
+
+    There are MAX_SLICES of them at most. An input that is too small to matter gives None.
+    """
+    per_slice = slice_rows(rows.sparkSession, at_most)
+    if per_slice is None:
+        return None
+    names = [quoted(key) for key in keys]
+    share = min(_SAMPLES_PER_SLICE / per_slice, 1.0)
+    sample = rows.where(hash_sampled([*names, *map(quoted, spread_by)], share))
+    sizes = summarize(sample, names, f"CAST(count(*) / {share * per_slice}D AS INT) AS _salts")
+    return sizes.where("_salts > 1").orderBy(F.desc("_salts"), *names).limit(MAX_SLICES)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -71,6 +88,7 @@ def lookup_join(
     at_most: int,
     lookup_at_most: int | None = None,
     match_nulls: bool = False,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to `lookup`, which has few rows per key.
 
@@ -80,24 +98,20 @@ def lookup_join(
 
     `how` is inner, left, left_semi or left_anti. `at_most` bounds the number of `rows`; the size
     of the table they come from will do. If `lookup_at_most` shows that `lookup` is small, it is
-    broadcast and `rows` aren't shuffled at all.
+    broadcast and `rows` aren't shuffled at all. A caller that joins the same `rows` again and again
+    passes their `hot` keys.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         return null_safe_join(left, right, on, how) if match_nulls else left.join(right, on, how)
 
-    per_slice = slice_rows(rows.sparkSession, at_most)
-    if per_slice is None:
+    if is_small(rows.sparkSession, at_most):
         return join(rows, lookup, list(keys))
     if lookup_at_most is not None and is_small(rows.sparkSession, lookup_at_most):
         return join(rows, F.broadcast(lookup), list(keys))
 
     spread = [quoted(name) for name in spread_by]
-    names = [quoted(key) for key in keys]
-    share = min(_SAMPLES_PER_SLICE / per_slice, 1.0)
-    sample = rows.where(hash_sampled([*names, *spread], share))
-    sizes = summarize(sample, names, f"CAST(count(*) / {share * per_slice}D AS INT) AS _salts")
-    hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *names).limit(MAX_SLICES))
+    hot = F.broadcast(hot_keys(rows, keys, spread_by, at_most) if hot is None else hot)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = null_safe_join(side, hot, keys, "left")
