@@ -3,11 +3,13 @@
 An Aho-Corasick automaton over the pieces reads the text once. At each byte its output links list
 the pieces that end there, and each one relaxes the best score of that position (Viterbi).
 
-That is how SentencePiece segments with a unigram model. A BPE model's scores are merge ranks: its
-ids come out valid and decode to the same text, but they aren't always those that merging gives.
+That is how SentencePiece segments with a unigram model. A BPE model's scores are ranks that don't
+add up, so there all pieces score alike and a step is barred unless merging allows it; see
+`freshet.llm.merges`. The one path left is the one that merging gives.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from freshet.llm.arrays import bounds_of, from_lists, portions, ranges, to_lists
 from freshet.llm.automaton import NO_MATCH, Automaton
 from freshet.llm.corpus import map_portions, per_text, texts
+from freshet.llm.merges import MergeOrder
 from freshet.llm.words import text_bytes, to_binary
 
 # How the model format writes a space and an unknown id, and how it penalises unknown characters.
@@ -36,7 +39,8 @@ class PieceModel:
     """A vocabulary by id: the bytes that each id spells, and the `scores` of those that can match.
 
     `byte_ids` are the ids of the 256 single bytes, which stand in for characters without a piece.
-    With `leading_space` every text is encoded as if a space came before it.
+    With `leading_space` every text is encoded as if a space came before it. With `merging` the
+    scores are the priorities of a BPE model.
     """
 
     def __init__(
@@ -45,7 +49,15 @@ class PieceModel:
         scores: dict[int, float],
         byte_ids: Sequence[int],
         leading_space: bool = True,
+        merging: bool = False,
     ):
+        self._merges = None
+        if merging:
+            pieces = {spellings[piece].decode(): piece for piece in scores}
+            ranks = {text: -scores[piece] for text, piece in pieces.items()}
+            self._merges = MergeOrder(pieces, ranks, len(spellings))
+            scores = dict.fromkeys(self._merges.reachable, 0.0)
+
         self._spellings = pa.array([*spellings, _UNKNOWN_TEXT.encode()], pa.binary())
         self._sizes = np.array([len(spelling) for spelling in spellings])
         self._byte_ids, self._lead = np.array(byte_ids), " " * leading_space
@@ -111,7 +123,7 @@ class PieceModel:
     ) -> None:
         """Note each piece of the best paths in `chosen`, at its last byte. `sizes` descend."""
         automaton, origins = self._automaton, bounds_of(sizes + 1)
-        best, last = np.zeros(origins[-1]), np.zeros(origins[-1], np.int64)
+        best, last = np.zeros(origins[-1]), np.full(origins[-1], NO_MATCH)
         states = np.zeros(len(sizes), np.int64)
         for read in range(sizes.max(initial=0)):
             going = np.count_nonzero(sizes > read)
@@ -122,8 +134,11 @@ class PieceModel:
             piece = automaton.longest[states]
             while len(matched := np.flatnonzero(piece != NO_MATCH)):
                 piece, here = piece[matched], here[matched]
-                score = best[here - self._sizes[piece]] + self._scores[piece]
+                origin = here - self._sizes[piece]
+                score = best[origin] + self._scores[piece]
                 better = np.flatnonzero(score > best[here])
+                if self._merges:
+                    better = better[self._merges.can_adjoin(last[origin[better]], piece[better])]
                 best[here[better]], last[here[better]] = score[better], piece[better]
                 piece = automaton.shorter[piece]
 
@@ -139,12 +154,18 @@ class PieceModel:
         automaton = self._automaton
         tables = automaton.longest, automaton.shorter, self._sizes, self._scores, self._byte_ids
         longest, shorter, sizes, scores, byte_ids = map(memoryview, tables)
+
+        @cache
+        def allowed(left: int, right: int) -> bool:
+            return not self._merges or self._merges.can_adjoin([left], [right])[0]
+
         best, last = [0.0], [NO_MATCH]
         for symbol, state in zip(text, automaton.walk(text), strict=True):
             winner, piece = byte_ids[symbol], longest[state]
             top = best[-1] + scores[winner]
             while piece != NO_MATCH:
-                if (score := best[-sizes[piece]] + scores[piece]) > top:
+                score = best[-sizes[piece]] + scores[piece]
+                if score > top and allowed(last[-sizes[piece]], piece):
                     top, winner = score, piece
                 piece = shorter[piece]
             best.append(top)
@@ -155,10 +176,11 @@ class PieceModel:
             left -= sizes[last[left]]
 
 
-def load_pieces(path: str) -> PieceModel:
+def load_pieces(path: str, merging: bool | None = None) -> PieceModel:
     """Read the vocabulary of a SentencePiece model file that the submitting machine can open.
 
-    The model must be lossless: with byte fallback and without Unicode normalisation.
+    The model must be lossless: with byte fallback and without Unicode normalisation. Unless
+    `merging` says otherwise, it is taken for BPE if all its scores are whole numbers.
     """
     vocabulary = SentencePieceProcessor(model_file=path)
     probe = "Ａ  b\t"
@@ -176,7 +198,9 @@ def load_pieces(path: str) -> PieceModel:
         elif not (vocabulary.is_control(piece) or vocabulary.is_unused(piece)):
             spellings[piece] = vocabulary.id_to_piece(piece).replace(SPACE_MARK, " ").encode()
             scores[piece] = vocabulary.get_score(piece)
-    return PieceModel(spellings, scores, byte_ids, leading_space=normalised != probe)
+    if merging is None:
+        merging = all(score.is_integer() for score in scores.values())
+    return PieceModel(spellings, scores, byte_ids, normalised != probe, merging)
 
 
 def encode(model: PieceModel) -> Column:

@@ -9,11 +9,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from freshet.llm.automaton import NO_MATCH, Automaton
-from freshet.llm.pieces import SPACE_MARK, decode, encode, encode_and_verify
+from freshet.llm.pieces import SPACE_MARK, decode, encode, encode_and_verify, load_pieces
 from freshet.llm.queries import VOCABULARY_FILE, default_vocabulary
+from tests.compare import query
 from tests.llm.corpora import documents, odd_documents, odd_rows, prose
 
 LETTERS = st.lists(st.sampled_from([0, 63, 64, 255]), min_size=1, max_size=5).map(bytes)
+PIECE = st.integers(259, 31_999) | st.integers(259, 400)
 AWKWARD = st.sampled_from(["<s>", "<0x41>", " ▁ a▁", "é" * 200])
 
 
@@ -23,9 +25,13 @@ def model():
 
 
 @pytest.fixture(scope="module")
-def library():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return SentencePieceProcessor(model_file=path)
+def model_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
+@pytest.fixture(scope="module")
+def library(model_file):
+    return SentencePieceProcessor(model_file=model_file)
 
 
 @settings(deadline=None)
@@ -40,7 +46,8 @@ def test_output_links_list_every_pattern_that_ends_at_a_position(patterns, text)
         assert found == sorted(filter(text[:end].endswith, patterns), key=len, reverse=True)
 
 
-def test_no_segmentation_scores_higher(model, library):
+def test_with_scores_that_add_up_no_segmentation_is_better(model_file, library):
+    model = load_pieces(model_file, merging=False)
     scores = {library.id_to_piece(n): library.get_score(n) for n in range(259, len(library))}
 
     @cache
@@ -64,6 +71,19 @@ def test_any_text_survives_the_round_trip(model, library, texts):
     assert [library.decode(row) if row else "" for row in ids.to_pylist()] == texts
 
 
+@settings(deadline=None, max_examples=50)
+@given(parts=st.lists(st.tuples(PIECE, st.integers(1, 40))))
+def test_any_run_of_pieces_gets_the_librarys_ids(model, library, parts):
+    text = "".join(library.id_to_piece(piece) * times for piece, times in parts)
+    texts = [text.replace(SPACE_MARK, gap) for gap in (" ", "", "\n\U000e0041")]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_the_sample_documents_get_the_librarys_ids(model, library, shop_dir):
+    texts = [row["text"] for row in query(shop_dir, "SELECT text FROM documents")]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_the_librarys_ids_decode_too(model, library):
     texts = ["Hello, wörld!\n\t語 🙂", "  indented"]
     ids = library.encode(texts, add_bos=True, add_eos=True)
