@@ -28,14 +28,13 @@ def slots(values: np.ndarray, kind: int, bits: int) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One hash for every `size` consecutive `hashes`, built by doubling the length covered."""
-    covered, multiplier = 1, int(GOLDEN)
+    """A polynomial hash of every `size` consecutive `hashes`, built by doubling what it covers."""
+    covered = 1
     while covered < size:
         step = min(covered, size - covered)
-        combined = hashes[:-step] * np.uint64(multiplier)
+        combined = hashes[:-step] * np.uint64(pow(int(GOLDEN), step, 2**64))
         combined += hashes[step:]
         hashes, covered = combined, covered + step
-        multiplier = multiplier * int(_MIX_SECOND) % 2**64
     return hashes
 
 

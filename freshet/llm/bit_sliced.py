@@ -84,17 +84,21 @@ class SlicedBlock:
         """Query ids, row ids and inner products of the `k` best rows of this block per query."""
         nothing = np.zeros_like(self.slices[:, :1])
         addends = np.concatenate([self.slices, ~self.slices, nothing], axis=1)
-        greatest = (1 << len(self.slices)) - 1
         step = max(_WORDS_PER_STEP // self.slices.shape[-1], 1)
         for start in range(0, len(queries), step):
             asking, weights = query_ids[start : start + step], queries[start : start + step]
             sums = _weighted_sums(addends, weights)
             allowed = to_bitmaps((self.ids != asking[:, None]) | (not skip_own))
             query, row = top_rows(sums, allowed, k)
-            bits = sums[:64, query, row // 64].view(np.int64) >> row % 64 & 1
-            scores = (bits << np.arange(len(bits))[:, None]).sum(axis=0)
-            offsets = weights @ self.floor + np.minimum(weights, 0).sum(axis=1) * greatest
-            yield asking[query], self.ids[row], scores + offsets[query]
+            bits = sums[:, query, row // 64].view(np.int64) >> row % 64 & 1
+            yield asking[query], self.ids[row], self._scores(bits, weights, query)
+
+    def _scores(self, bits: np.ndarray, weights: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Read sums off their `bits` and add each query's constant, in unbounded integers."""
+        weights, greatest = weights.astype(object), (1 << len(self.slices)) - 1
+        constants = weights @ self.floor + np.minimum(weights, 0).sum(axis=1) * greatest
+        scores = 2 ** np.arange(len(bits), dtype=object) @ bits + constants[query]
+        return scores.clip(-(2**63), 2**63 - 1).astype(np.int64)
 
 
 def _weighted_sums(addends: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -23,10 +23,10 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, which has floor(`scale` * x) for each x of the `embedding`.
 
     Rows without an id, null vectors and vectors with a null or non-finite component are left out.
-    So is a vector whose own squared length overflows 64 bits, since its scores could too.
+    A component counts as infinite if it would take over 61 bits.
     """
     scaled = f"transform(embedding, x -> CAST(x AS DOUBLE) * {scale})"
-    fits = f"aggregate({scaled}, 0D, (total, x) -> total + pow(abs(x) + 1, 2)) < {2.0**63}D"
+    fits = f"forall({scaled}, x -> abs(x) < {2.0**61}D)"
     return embeddings.where(f"vec_id IS NOT NULL AND {fits}").selectExpr(
         "CAST(vec_id AS BIGINT) AS vec_id", f"transform({scaled}, x -> floor(x)) AS vector"
     )
@@ -61,7 +61,8 @@ def top_k(
 
     Ties go to the smaller `vec_id`, and with `skip_own` a query never finds its own id. Shorter
     vectors count as padded with zeros. A repeated query is answered once, while a repeated row of
-    the index takes a place each time. Without queries or without rows the result is empty.
+    the index takes a place each time. Without queries or without rows the result is empty. A score
+    beyond 64 bits is given as the nearest that fits.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

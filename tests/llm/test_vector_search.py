@@ -40,7 +40,7 @@ def test_search_over_many_blocks_with_odd_rows(spark):
     rng = np.random.default_rng(0)
     good = [(n, rng.normal(0, 0.2, 6).astype(np.float32).tolist()) for n in range(120)]
     good += [(n, good[0][1]) for n in range(120, 180)]
-    good += [good[10], (190, []), (200, [0.5]), (210, [1e6] * 9)]
+    good += [good[10], (190, []), (200, [0.5]), (210, [1e6] * 9), (211, [1e9, -1e9])]
     bad = [(300, None), (310, [1.0, None]), (320, [math.nan]), (330, [-math.inf]), (340, [1e30])]
     frame = spark.createDataFrame([*good, *bad, (None, [1.0])], EMBEDDINGS)
     vectors = quantise(frame.selectExpr("*", "1 AS vector", "2 AS block", "3 AS x"))
@@ -53,6 +53,12 @@ def test_search_over_many_blocks_with_odd_rows(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, queries, 5)
 
 
+def test_scores_beyond_64_bits_stop_at_the_limit():
+    block = SlicedBlock.build(np.arange(3), np.array([[2**60], [-(2**60)], [3]]))
+    [(_, rows, scores)] = block.search(np.array([9]), np.array([[2**60]]), 5, skip_own=True)
+    assert dict(zip(rows, scores, strict=True)) == {0: 2**63 - 1, 1: -(2**63), 2: 3 * 2**60}
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_rows_than_places(spark, count):
     vectors = quantise(spark.createDataFrame([(n, [1.0]) for n in range(count)], EMBEDDINGS))
