@@ -78,6 +78,10 @@ class SharedPath:
         finally:
             self._fs.delete(scratch._path, True)
 
+    def remove_empty_folder(self) -> None:
+        """Remove a folder that this run made and put nothing in; it fails on any other."""
+        self._fs.delete(self._path, False)
+
     def names(self) -> list[str]:
         """Sorted names in this folder, without the hidden ones that Spark skips too."""
         if not self.exists():

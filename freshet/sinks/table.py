@@ -222,6 +222,8 @@ class Table:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.partitionBy(columns).parquet(str(folder))
         cells = [f"{name}/{inner}" for name in folder.names() for inner in (folder / name).names()]
+        if not cells:
+            folder.remove_empty_folder()
         return Staged(folder, cells, replaces)
 
     def commit(
