@@ -83,11 +83,8 @@ def mixture_schedule(docs: DataFrame, target: MixTarget, tokens: Column | None =
         units = store(summarize(sized, ["row_key", "source"], *measures))
         totals = "sum(n_tokens) AS tokens", "count(*) AS units"
         sources = store(summarize(units, ["source"], *totals))
-        quotas = _quotas(sources, target)
-        bounds = {"at_most": units.count(), "lookup_at_most": sources.count()}
-        planned = lookup_join(
-            units, quotas, ["source"], spread_by=["row_key"], match_nulls=True, **bounds
-        )
+        salting = {"spread_by": ["row_key"], "at_most": units.count(), "match_nulls": True}
+        planned = lookup_join(units, _quotas(sources, target), ["source"], **salting)
         return stored(_draws(planned, target.seed))
 
 
