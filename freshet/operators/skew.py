@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from freshet.functions.numbers import hash_sampled
 from freshet.functions.text import quoted
@@ -27,6 +28,7 @@ MAX_SLICES = 100_000
 
 _SLICES_PER_CORE = 16
 _SAMPLES_PER_SLICE = 16
+_FIXED_WIDTH = (NumericType, BooleanType)
 
 
 def is_small(spark: SparkSession, rows: int) -> bool:
@@ -64,9 +66,9 @@ def null_safe_join(
 def hot_keys(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], at_most: int
 ) -> DataFrame | None:
-    """The `keys` that a hash sample shows to be hot, with the `_salts` that each one needs.
+    """The `_hot` hashes of the `keys` that a sample shows to be hot, with the `_salts` each needs.
 
-    There are MAX_SLICES of them at most. An input that is too small to matter gives None.
+    That is two numbers for MAX_SLICES keys at most. An input too small to matter gives None.
     """
     per_slice = slice_rows(rows.sparkSession, at_most)
     if per_slice is None:
@@ -74,8 +76,14 @@ def hot_keys(
     names = [quoted(key) for key in keys]
     share = min(_SAMPLES_PER_SLICE / per_slice, 1.0)
     sample = rows.where(hash_sampled([*names, *map(quoted, spread_by)], share))
-    sizes = summarize(sample, names, f"CAST(count(*) / {share * per_slice}D AS INT) AS _salts")
-    return sizes.where("_salts > 1").orderBy(F.desc("_salts"), *names).limit(MAX_SLICES)
+    salts = f"CAST(count(*) / {share * per_slice}D AS INT) AS _salts"
+    sizes = summarize(sample, [f"{_key_hash(rows, keys)} AS _hot"], salts)
+    return sizes.where("_salts > 1").orderBy(F.desc("_salts"), "_hot").limit(MAX_SLICES)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    typed = (f"CAST({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    return f"xxhash64({', '.join(typed)})"
 
 
 def lookup_join(
@@ -97,9 +105,9 @@ def lookup_join(
     alone, so a retried task deals its rows the same way.
 
     `how` is inner, left, left_semi or left_anti. `at_most` bounds the number of `rows`; the size
-    of the table they come from will do. If `lookup_at_most` shows that `lookup` is small, it is
-    broadcast and `rows` aren't shuffled at all. A caller that joins the same `rows` again and again
-    passes their `hot` keys.
+    of the table they come from will do. A `lookup` of only numbers and flags is broadcast if
+    `lookup_at_most` shows that it is small, and `rows` then aren't shuffled at all. A caller that
+    joins the same `rows` again and again passes their `hot` keys.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -107,15 +115,16 @@ def lookup_join(
 
     if is_small(rows.sparkSession, at_most):
         return join(rows, lookup, list(keys))
-    if lookup_at_most is not None and is_small(rows.sparkSession, lookup_at_most):
+    is_narrow = all(isinstance(field.dataType, _FIXED_WIDTH) for field in lookup.schema)
+    if is_narrow and lookup_at_most is not None and is_small(rows.sparkSession, lookup_at_most):
         return join(rows, F.broadcast(lookup), list(keys))
 
     spread = [quoted(name) for name in spread_by]
     hot = F.broadcast(hot_keys(rows, keys, spread_by, at_most) if hot is None else hot)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = null_safe_join(side, hot, keys, "left")
-        return marked.selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+        marked = side.join(hot, F.expr(f"{_key_hash(rows, keys)} = _hot"), "left")
+        return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
 
     dealt = salted(rows, f"pmod(hash({', '.join(spread)}), coalesce(_salts, 1))")
     repeated = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")

@@ -62,8 +62,8 @@ def status_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "arrival_time", "updated_time", "change_id", "order_status"
     )
     if is_small(spark, asked):
-        wanted = requests.selectExpr("order_id").distinct()
-        versions = versions.join(F.broadcast(wanted), "order_id", "left_semi")
+        wanted = F.broadcast(requests.selectExpr("xxhash64(order_id) AS wanted").distinct())
+        versions = versions.join(wanted, F.expr("xxhash64(order_id) = wanted"), "left_semi")
     version = "struct(updated_time, change_id, order_status)"
     facts = versions.selectExpr(
         "order_id",

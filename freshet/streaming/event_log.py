@@ -49,8 +49,8 @@ class EventLog:
         apply_writes([Write(self._table, "append", dated, batch, notes)])
         return self._table.last_written() if self._table.has_applied(batch) else None
 
-    def in_slots(self, slots: DataFrame, at_most: int) -> DataFrame:
-        """The events joined to `slots`, which has `at_most` rows, one per key and `slot`."""
+    def in_slots(self, slots: DataFrame) -> DataFrame:
+        """The events joined to `slots`, which has one row per key and `slot`."""
         periods = slots.selectExpr(self._key, f"slot DIV {PERIOD_SLOTS} AS period")
         nearby = self._table.read(cells=self._table.cells_of(periods))
         return lookup_join(
@@ -59,5 +59,4 @@ class EventLog:
             [self._key, "slot"],
             spread_by=self._columns,
             at_most=self.size,
-            lookup_at_most=at_most,
         )

@@ -55,8 +55,8 @@ class FulfilmentMatches:
         slots = arrived.selectExpr(
             "order_id", f"explode(array({own}, {own} + IF(is_shipment, -1, 1))) AS slot"
         ).distinct()
-        with measured(slots, 2 * self._log.size) as slot_count:
-            nearby = self._log.in_slots(slots, slot_count).drop("slot")
+        with measured(slots, 2 * self._log.size):
+            nearby = self._log.in_slots(slots).drop("slot")
             with measured(nearby, self._log.size) as size:
                 matches = self._match(nearby, size)
                 apply_writes([Write(self._matches, "upsert", matches, batch, unique=True)])

@@ -81,9 +81,9 @@ class UserSessions:
             "min(session_start) AS span_start",
             "max(session_end) AS span_end",
         )
-        with measured(spans, 2 * self._log.size) as span_count:
+        with measured(spans, 2 * self._log.size):
             affected = (
-                self._log.in_slots(spans, span_count)
+                self._log.in_slots(spans)
                 .where("updated_time BETWEEN span_start AND span_end")
                 .selectExpr(*placements.columns)
             )

@@ -69,5 +69,5 @@ def test_a_small_batch_opens_only_its_own_period_and_bucket_of_an_event_log(spar
     events = spark.range(2000).selectExpr("id % 50 AS user", hourly)
     log = EventLog(events, folder, "user", slot_length=timedelta(days=1))
     assert len(log.add(events, Batch("feed", 0)).inputFiles()) > 10
-    nearby = log.in_slots(spark.sql("SELECT 7L AS user, 2L AS slot"), at_most=1)
+    nearby = log.in_slots(spark.sql("SELECT 7L AS user, 2L AS slot"))
     assert len(nearby.inputFiles()) == nearby.count() == 1
