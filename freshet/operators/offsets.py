@@ -137,6 +137,27 @@ def partition_load(messages: DataFrame) -> DataFrame:
     ).selectExpr("*", "messages / avg(messages) OVER (PARTITION BY topic) AS load_ratio")
 
 
+def spread_keys(messages: DataFrame) -> DataFrame:
+    """The keys that lie in several partitions of a topic, with those partitions in order."""
+    keyed = messages.where("msg_key IS NOT NULL")
+    per_partition = summarize(
+        keyed.select(*PARTITION, "msg_offset", "msg_key", "msg_time").distinct(),
+        [*PARTITION, "msg_key"],
+        "count(*) AS messages",
+        "min(msg_time) AS first_seen",
+        "max(msg_time) AS last_seen",
+    )
+    return summarize(
+        per_partition,
+        ["topic", "msg_key"],
+        "count(*) AS partition_count",
+        "sort_array(collect_list(msg_partition)) AS partitions",
+        "sum(messages) AS messages",
+        "min(first_seen) AS first_seen",
+        "max(last_seen) AS last_seen",
+    ).where("partition_count > 1")
+
+
 def with_places(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Add `place`, the number of each row within its partition by offset, from 1."""
     return _logs(messages, PARTITION, block_bits).annotate(place=running_sum("1")).rows()

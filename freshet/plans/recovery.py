@@ -9,7 +9,7 @@ from freshet.functions.json import to_object
 from freshet.functions.text import literal, utf8_text
 from freshet.operators.cleaning import ACCEPTED, REJECTED, clean_orders
 from freshet.operators.codec import decode
-from freshet.operators.grouping import summarize
+from freshet.operators.grouping import latest, summarize
 from freshet.operators.offsets import CONSUMER, PARTITION, last_commits
 from freshet.operators.payloads import dead_letters, recover
 from freshet.plans.ingest import WHOLE_TOPIC
@@ -38,6 +38,7 @@ from freshet.sources.tables import (
     on_topics,
     read_order_files,
     read_order_topic,
+    read_stored,
     read_table,
     spread_for_parsing,
     table_path,
@@ -267,6 +268,37 @@ def order_file_backfill(
     return table.read().selectExpr(*ORDER_FIELDS)
 
 
+def order_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders that the stored table and the exported files lack or hold differently.
+
+    Each side is taken at its newest row of an order, and nothing is cleaned first.
+    """
+
+    def newest(rows: DataFrame, side: str, *tiebreak: str) -> DataFrame:
+        rows = latest(rows.where("order_id IS NOT NULL"), ["order_id"], ["updated_time", *tiebreak])
+        return rows.selectExpr("order_id", f"struct({', '.join(ORDER_FIELDS)}) AS {side}")
+
+    filed = load_files(split_files(read_order_files(spark, data_dir)), ORDER).records
+    exported = newest(filed, "exported", "file_id", "element_no")
+    stored = newest(read_stored(spark, data_dir), "stored", "category")
+    unequal = (f"IF(stored.{n} <=> exported.{n}, NULL, '{n}')" for n in sorted(ORDER_FIELDS))
+    differing = f"concat_ws(',', {', '.join(unequal)})"
+    findings = stored.join(exported, "order_id", "full").selectExpr(
+        "order_id",
+        """CASE
+            WHEN stored IS NULL THEN 'not_stored'
+            WHEN exported IS NULL THEN 'not_exported'
+            WHEN stored.updated_time <=> exported.updated_time THEN 'conflict'
+            WHEN struct(stored.updated_time) < struct(exported.updated_time) THEN 'stored_older'
+            ELSE 'stored_newer'
+        END AS finding""",
+        "stored.updated_time AS stored_time",
+        "exported.updated_time AS exported_time",
+        f"IF(stored IS NULL OR exported IS NULL, NULL, {differing}) AS differing_fields",
+    )
+    return findings.where("differing_fields IS DISTINCT FROM ''")
+
+
 def dead_letter_redrive(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

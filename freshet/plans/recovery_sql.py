@@ -10,8 +10,10 @@ from freshet.plans.shared_sql import (
     ORDER_DOCUMENTS,
     as_json,
     cleaned,
+    first_per,
     merged_into_stored,
 )
+from freshet.schemas import ORDER_FIELDS
 
 ORDER_STREAM_RESTART = f"""
     SELECT order_id, category, order_status, updated_time,
@@ -33,6 +35,27 @@ ORDER_FILE_BACKFILL = merged_into_stored(
     "updated_time DESC NULLS LAST, file_id DESC NULLS FIRST, element_no DESC",
 )
 
+_NEWEST = "updated_time DESC NULLS LAST"
+_UNEQUAL = ", ".join(
+    f"CASE WHEN s.{name} IS DISTINCT FROM e.{name} THEN '{name}' END"
+    for name in sorted(ORDER_FIELDS)
+)
+
+ORDER_EXPORT_RECONCILE = f"""
+    WITH s AS {first_per('order_id', f'{_NEWEST}, category DESC NULLS LAST', 'stored_orders')},
+    e AS {first_per('order_id', f'{_NEWEST}, file_id DESC, element_no DESC', FILED_ORDERS)}
+    SELECT coalesce(s.order_id, e.order_id) AS order_id,
+        CASE WHEN s.order_id IS NULL THEN 'not_stored'
+            WHEN e.order_id IS NULL THEN 'not_exported'
+            WHEN coalesce(s.updated_time, '-infinity') < e.updated_time THEN 'stored_older'
+            WHEN s.updated_time > coalesce(e.updated_time, '-infinity') THEN 'stored_newer'
+            ELSE 'conflict' END AS finding,
+        s.updated_time AS stored_time, e.updated_time AS exported_time,
+        CASE WHEN s.order_id = e.order_id THEN concat_ws(',', {_UNEQUAL}) END AS differing_fields
+    FROM s FULL JOIN e ON s.order_id = e.order_id
+    WHERE coalesce(s.order_id, e.order_id) IS NOT NULL AND differing_fields IS DISTINCT FROM ''
+"""
+
 _INNER_DOCUMENT = as_json("(doc ->> '$')")
 
 DEAD_LETTER_REDRIVE = f"""

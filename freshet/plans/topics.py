@@ -139,3 +139,17 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how evenly messages, bytes and keys spread over the partitions of each topic."""
     return offsets.partition_load(read_table(spark, data_dir, "order_messages"))
+
+
+def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find keys whose messages lie in several partitions, where offsets can't put them in order."""
+    return offsets.spread_keys(read_table(spark, data_dir, "order_messages")).selectExpr(
+        "topic",
+        "lower(hex(msg_key)) AS key_hex",
+        f"{utf8_text('msg_key')} AS msg_key",
+        "partition_count",
+        "array_join(CAST(partitions AS ARRAY<STRING>), ',') AS partition_list",
+        "messages",
+        "first_seen",
+        "last_seen",
+    )

@@ -68,3 +68,12 @@ TOPIC_PARTITION_LOAD = f"""
     FROM loads LEFT JOIN {first_per('topic, msg_partition', 'sent DESC, msg_key', 'keys')}
         USING (topic, msg_partition)
 """
+
+KEY_PARTITION_SPREAD = f"""
+    SELECT topic, lower(hex(sent.msg_key)) AS key_hex, TRY(decode(sent.msg_key)) AS msg_key,
+        count(DISTINCT msg_partition) AS partition_count,
+        array_to_string(list_sort(list(DISTINCT msg_partition)), ',') AS partition_list,
+        count(*) AS messages, min(msg_time) AS first_seen, max(msg_time) AS last_seen
+    FROM {DISTINCT_MESSAGES} AS sent WHERE sent.msg_key IS NOT NULL
+    GROUP BY topic, sent.msg_key HAVING partition_count > 1
+"""
