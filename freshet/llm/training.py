@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from freshet.llm.corpus import texts
 from freshet.runtime import small_frame
 
+_SPARE_DRAWS = 100
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -35,8 +37,12 @@ def bounded_sample(
     if among is not None:
         sizes = sizes.join(among, "doc_id")
     luck = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * thinning
+
+    # Rows without a real chance of a place go first; else every task would send `bound.rows`.
+    count, thinnest = sizes.agg(F.count("*"), F.max(F.lit(thinning))).first()
+    likely = sizes.where(luck * count < (2 * bound.rows + _SPARE_DRAWS) * (thinnest or 1))
     chosen, room = [], bound.text_bytes
-    for row in sizes.orderBy(luck, *sizes.columns).limit(bound.rows).collect():
+    for row in likely.orderBy(luck, *sizes.columns).limit(bound.rows).collect():
         if row.size <= room:
             chosen.append(row)
             room -= row.size
