@@ -79,7 +79,8 @@ def find_copied_spans(
     Words are runs of anything but ASCII white space. The spans cover exactly the words of every
     `window` consecutive ones that a document with a smaller id has too; `kept` is the other words,
     joined by spaces. Null texts have no words. Rows that share an id don't count against each
-    other, and rows without an id neither lose words nor serve as references.
+    other, and rows without an id neither lose words nor serve as references. A text of any length
+    is parsed whole, other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
@@ -159,7 +160,9 @@ def _nominations(corpus: DataFrame, window: int, shard_text_bytes: int) -> DataF
     size = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(size // shard_text_bytes, tasks)
-    postings = map_portions(corpus, partial(_postings, window, shards), _POSTINGS, _PORTION_BYTES)
+    # Postings depend on which texts share a portion, and a retried task must make the same ones.
+    ordered = corpus.sortWithinPartitions("doc_id", "text")
+    postings = map_portions(ordered, partial(_postings, window, shards), _POSTINGS, _PORTION_BYTES)
     links = map_groups(postings, "shard", _links, "doc_id long, source_id long, block long")
     return links.distinct()
 
