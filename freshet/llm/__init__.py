@@ -1,6 +1,9 @@
 """Operators that prepare a text corpus for training a language model.
 
 They take documents with a `doc_id` and a `text`. Nothing else in the library imports them.
+
+All of them process a text whole however long it is, and give no rows for no rows. Columns that an
+operator doesn't use are ignored or passed on unchanged, whatever their names.
 """
 
 import sys

@@ -185,6 +185,7 @@ def text_language(model: LanguageModel) -> Column:
     """The `lang` of each whole `text`, and as `score` the expected share of its words in it.
 
     Ties go to the language that sorts first. A null text or one without a letter is `UNDETERMINED`,
-    with a score of 0.
+    with a score of 0. Every word of a long text counts, equal texts get equal results, and no other
+    column matters.
     """
     return per_text(model.label_texts, "struct<lang: string, score: double>", _PORTION_BYTES)

@@ -72,7 +72,8 @@ def mixture_schedule(docs: DataFrame, target: MixTarget, tokens: Column | None =
 
     `tokens` sizes a document, by default as its words and an end mark. It counts as 1 at least, so
     null and empty texts are drawn like others. Null is a source of its own. Repeated rows are drawn
-    together, as one document of their total size. An empty corpus has an empty schedule.
+    together, as one document of their total size. A long document is never cut, sources of equal
+    size get equal weights, other columns are ignored, and an empty corpus has an empty schedule.
     """
     if tokens is None:
         tokens = F.regexp_count(text_or_empty(), F.lit(r"\S+")) + 1

@@ -74,14 +74,18 @@ def near_duplicate_classes(docs: DataFrame, rule: Resemblance = Resemblance()) -
     """Per row of `docs`: `doc_id`, and as `class_id` the smallest id that links lead to from it.
 
     Null, empty and blank texts form one class. Rows that share an id are one document, which has
-    the text with the greatest digest. A row without an id has no class.
+    the text with the greatest digest. A row without an id has no class. A similarity right at the
+    threshold is a link. Long texts count whole, other columns are ignored, and no rows give none.
     """
     ids = texts(docs).select("doc_id").join(_duplicates(docs, rule), "doc_id", "left")
     return ids.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """One whole row for each class, that of its smallest id, and the rows without an id."""
+    """One whole row for each class, that of its smallest id, and the rows without an id.
+
+    The classes are those of `near_duplicate_classes`. Of repeated rows one stays.
+    """
     digest = F.sha2(text_or_empty(), 256).alias("digest")
     rows = docs.select("doc_id", digest, F.struct("*").alias("row"))
     duplicates = shuffled(_duplicates(docs, rule))

@@ -223,7 +223,8 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row of `docs`: `doc_id`, `token_ids`, `n_tokens`, and whether they decode to the text.
 
     Nothing is shuffled, and repeated rows stay repeated. A null text counts as empty. A literal
-    space mark in a text is spelled in bytes, so `round_trip` holds for it too.
+    space mark in a text is spelled in bytes, so `round_trip` holds for it too. Long texts are
+    encoded whole, other columns are ignored, and no rows give no rows.
     """
 
     def compute(rows: pa.RecordBatch) -> pa.RecordBatch:

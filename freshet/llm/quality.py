@@ -182,7 +182,11 @@ def _train(features: np.ndarray, bags: np.ndarray, labels: np.ndarray, seed: int
 
 
 def quality_score(model: QualityModel) -> Column:
-    """The chance that each whole `text` has label 1. A null or empty text is one empty passage."""
+    """The chance that each whole `text` has label 1.
+
+    It depends on the text alone, however long: equal texts and repeated rows score alike, and no
+    other column matters. A null or empty text is one empty passage.
+    """
     return per_text(model.scores, "double")
 
 

@@ -56,7 +56,11 @@ def simhash(terms: DataFrame) -> DataFrame:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the `fingerprint` of its whole text. Equal texts have equal fingerprints."""
+    """`doc_id` and the `fingerprint` of its whole text. Equal texts have equal fingerprints.
+
+    Null and empty texts have fingerprint 0. There is one row per id, null being one, however often
+    its row is repeated. Other columns are ignored, and no rows give no rows.
+    """
     return simhash(weighted_words(docs))
 
 

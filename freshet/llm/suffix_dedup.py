@@ -66,7 +66,8 @@ def find_repeats(
     A span is a maximal run, from `start` up to `stop`, of UTF-8 bytes covered by a string of
     `length` bytes that also starts elsewhere, in the same text or another. All occurrences count,
     the first too. Null texts are empty, shorter texts have no spans, and repeated rows repeat each
-    other. Buckets of more than `bucket_excerpts` are split, which never changes the result.
+    other. A text of any length is searched whole, other columns are ignored, and no rows give no
+    rows. Buckets of more than `bucket_excerpts` are split, which never changes the result.
     """
     rows = _with_spans(texts(docs), length, bucket_excerpts)
     size = F.octet_length("row.text").cast("long").alias("n_bytes")

@@ -73,7 +73,11 @@ def fit_toxicity(
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
-    """The score of each whole `text`, from 0 to 1. Null and empty texts score the lowest."""
+    """The score of each whole `text`, from 0 to 1.
+
+    It depends on the text alone, however long: equal texts and repeated rows score alike, and no
+    other column matters. Null and empty texts score the lowest.
+    """
     return per_text(model.scores, "double")
 
 

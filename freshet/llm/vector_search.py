@@ -23,7 +23,7 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """`vec_id` and `vector`, which has floor(`scale` * x) for each x of the `embedding`.
 
     Rows without an id, null vectors and vectors with a null or non-finite component are left out.
-    A component counts as infinite if it would take over 61 bits.
+    A component counts as infinite if it would take over 61 bits. Other columns are ignored.
     """
     scaled = f"transform(embedding, x -> CAST(x AS DOUBLE) * {scale})"
     fits = f"forall({scaled}, x -> abs(x) < {2.0**61}D)"
