@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
 read again, so that a failure never sends the work back to an earlier stage.
+
+Every stage reads long texts whole and turns an empty table into an empty one. All but the last pass
+on the columns that they are given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +23,45 @@ PASSAGE_BYTES = 200
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the confirmed toxic ones, rejects."""
+    """Drop the documents that a classifier, learned from the confirmed toxic ones, rejects.
+
+    A score right at the threshold rejects. Null and empty texts get the lowest score, repeated rows
+    share their fate, and null labels teach nothing.
+    """
     model = toxicity_from_labels(docs, read(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, SCORE_THRESHOLD)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one document of each class of exact and near copies: that with the smallest id.
+
+    Null and blank texts are one class, repeated rows stay once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur more than once, and drop documents with no text left."""
+    """Cut out the passages that occur more than once, and drop documents with no text left.
+
+    That includes null and empty texts. Repeated rows repeat each other. `n_chars` is counted anew.
+    """
     cut = remove_repeats(docs, PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, so that each has its weight in the mixture."""
+    """Thin out large sources and repeat small ones, so that each has its weight in the mixture.
+
+    Null is a source of its own, a null or empty text is one token, and repeated rows go together.
+    """
     return mix_sources(docs, MixTarget())
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into SentencePiece ids, checked by decoding them."""
+    """Turn each document into SentencePiece ids, checked by decoding them.
+
+    There is one row for each row given. Null and empty texts have no ids.
+    """
     return encode_and_verify(docs, default_vocabulary())
 
 
