@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from freshet.llm.arrays import bounds_of, from_lists, portions, ranges, to_lists
+from freshet.llm.arrays import bounds_of, from_lists, portions, to_lists
 from freshet.llm.automaton import NO_MATCH, Automaton
 from freshet.llm.corpus import map_portions, per_text, texts
 from freshet.llm.merges import MergeOrder
