@@ -90,6 +90,8 @@ def batch_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     written = Table.ensure(spark, folder / "written", _WRITTEN_COUNTS)
     for write in _overwrites(table, data_dir):
         apply_writes([write])
+        if not table.has_applied(write.batch):
+            continue
         batch_id = write.batch.number if write.batch.writer == _FEED else "NULL"
         counts = summarize(table.last_written(), ["category"], "count(*) AS row_count")
         written.append(counts.selectExpr("*", f"bigint({batch_id}) AS batch_id"), write.batch)

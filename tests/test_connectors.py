@@ -110,7 +110,9 @@ def test_only_new_and_newer_rows_are_merged_into_a_catalog_table(spark, catalog_
 
 def test_an_empty_batch_overwrites_nothing_in_a_catalog_table(spark, catalog_table, monkeypatch):
     overwrites = []
-    monkeypatch.setattr(DataFrameWriterV2, "overwritePartitions", lambda _: overwrites.append(1))
+    monkeypatch.setattr(
+        DataFrameWriterV2, "overwritePartitions", lambda self: overwrites.append(self._df.collect())
+    )
     catalog_table.overwrite_partitions(frame(spark, [], SCHEMA))
     catalog_table.overwrite_partitions(frame(spark, [("c", 1, "x")], SCHEMA))
-    assert len(overwrites) == 1
+    assert overwrites == [[("c", 1, "x")]]
