@@ -201,7 +201,9 @@ def _without_spans(whole_characters: bool) -> Column:
 
     whole = F.col("row.text").cast("binary")
     touched = F.when(F.size("spans") > 0, whole)
-    return F.coalesce(F.arrow_udf(apply, "binary")(touched, F.col("spans")), whole)
+    # Otherwise a later filter on the text gets its own copy of this, in a second Python worker.
+    cut_once = F.arrow_udf(apply, "binary").asNondeterministic()
+    return F.coalesce(cut_once(touched, F.col("spans")), whole)
 
 
 def _located(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, **columns) -> pa.RecordBatch:

@@ -76,5 +76,10 @@ def test_removal_keeps_columns_nulls_and_whole_characters(spark):
     assert {(row.spans, row.row, row.variant) for row in rows} == {("own", 7, 8)}
 
 
+def test_a_filter_on_the_result_does_not_cut_again(spark, capsys):
+    remove_repeats(documents(spark, ["text"])).where("length(text) > 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_no_documents(spark):
     assert find_repeats(documents(spark, [])).collect() == []
