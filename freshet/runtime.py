@@ -147,6 +147,8 @@ def concurrently(
             for item in items:
                 # Wrapped per item, so that each job gets its own copy of the thread's properties.
                 running.append(pool.submit(inheritable_thread_target(spark)(action), item))
+                if len(running) > CONCURRENT_JOBS:
+                    yield running.popleft().result()
             while running:
                 yield running.popleft().result()
         finally:

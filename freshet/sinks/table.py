@@ -8,6 +8,7 @@ are never changed, so a DataFrame from `read` shows one whole version while late
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from typing import Literal, NamedTuple
@@ -56,7 +57,7 @@ class Staged(NamedTuple):
 
 
 def apply_writes(writes: Iterable[Write]) -> None:
-    """Commit the writes in order. Those that depend on no earlier one are written side by side.
+    """Commit the writes in order, doing side by side the work that needs no earlier commit.
 
     A write without rows makes no commit. One that its table already holds is skipped, and so are
     the earlier writes of the same batch: they were done too, though an empty one left no trace.
@@ -68,13 +69,11 @@ def apply_writes(writes: Iterable[Write]) -> None:
     due = [write for n, write in enumerate(writes) if n > done.get(write.batch, -1)]
     if not due:
         return
-    firsts = {write.table: write for write in reversed(due)}
-    ahead = [write for write in due if write.mode != "upsert" or write is firsts[write.table]]
-    staged = concurrently(due[0].table.spark, lambda write: write.table._stage(write), ahead)
-    for write in due:
-        base = write.table.refresh()
-        written = next(staged) if write in ahead else write.table._stage(write)
-        write.table._publish(write, base, written)
+    with ExitStack() as caches:
+        prepared = concurrently(due[0].table.spark, lambda w: w.table._prepare(w, caches), due)
+        for write, finish in zip(due, caches.enter_context(closing(prepared)), strict=True):
+            base = write.table.refresh()
+            write.table._publish(write, base, finish(base))
 
 
 class Table:
@@ -255,30 +254,33 @@ class Table:
         rows = reader.option("basePath", str(root)).parquet(*paths)
         return rows.selectExpr(*layout.columns(spec, paths))
 
-    def _stage(self, write: Write) -> Staged | None:
+    def _prepare(self, write: Write, caches: ExitStack) -> Callable[[Commit], Staged | None]:
+        """Do what a write needs whatever the table holds, and return what is left to do then."""
         if write.mode != "upsert":
-            return self.write_cells(write.rows)
+            staged = self.write_cells(write.rows)
+            return lambda _: staged
         spec = self.spec
         if not spec.keys:
             raise ValueError(f"the table in {self.path} has no keys to upsert by")
         has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in spec.keys)
         rows = spec.conform(write.rows).where(has_key)
         offered = (rows if write.unique else spec.reduce(rows)).persist()
-        try:
-            return self._merge(offered)
-        finally:
+        caches.callback(offered.unpersist)
+        cells = self.cells_of(offered)
+
+        def merge(version: Commit) -> Staged | None:
+            staged = self._merge(version, offered, cells) if cells else None
             offered.unpersist()
+            return staged
+
+        return merge
 
-    def _merge(self, offered: DataFrame) -> Staged | None:
-        """Rewrite the cells that the `offered` keys enter or leave.
+    def _merge(self, version: Commit, offered: DataFrame, cells: set[str]) -> Staged:
+        """Rewrite the `cells` that the `offered` keys enter, and those that they leave.
 
         A key never changes its bucket, so only the keys in those buckets are searched for moves.
         """
-        version = self.refresh()
         spec, keys = version.spec, list(version.spec.keys)
-        cells = self.cells_of(offered)
-        if not cells:
-            return None
         buckets = set(map(layout.bucket_of, cells))
         others = [c for c in version.cells.keys() - cells if layout.bucket_of(c) in buckets]
         if others and spec.partition_by not in keys:
