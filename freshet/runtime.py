@@ -35,8 +35,6 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A small batch over many partitions is mostly the cost of opening files, which cores can share.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # One batch compiles more classes than the default of 100, and the next needs them again.
-    "spark.sql.codegen.cache.maxEntries": "5000",
     # Listing this many folders takes less time than starting a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
