@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.operators.grouping import summarize
-from freshet.operators.skew import MAX_SLICES, is_small, null_safe_join, slice_rows
+from freshet.operators.skew import (
+    MAX_SLICES,
+    fit_a_broadcast,
+    is_small,
+    lookup_join,
+    null_safe_join,
+    slice_rows,
+)
 from freshet.runtime import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -76,10 +83,16 @@ def group_sum(value: str) -> Running:
 
 @dataclass(frozen=True)
 class _Sample:
-    """About one distinct row per chunk, and `limit` at most. Every use sees the same rows."""
+    """About one distinct row per chunk of a `population`. Every use sees the same rows.
+
+    There are `limit` at most. If as many of the widest rows are `narrow` enough, whatever has a row
+    per chunk is broadcast; otherwise it is shuffled.
+    """
 
     rows: DataFrame
+    population: int
     limit: int
+    narrow: bool
 
     @classmethod
     def draw(cls, rows: DataFrame, at_most: int) -> _Sample | None:
@@ -87,7 +100,24 @@ class _Sample:
         if per_chunk is None:
             return None
         limit = min(2 * at_most // per_chunk, MAX_SLICES)
-        return cls(materialize(rows.sample(1 / per_chunk, seed=0).distinct().limit(limit)), limit)
+        drawn = materialize(rows.sample(1 / per_chunk, seed=0).distinct().limit(limit))
+        return cls(drawn, at_most, limit, fit_a_broadcast(rows, limit))
+
+    def without_floods(self, rows: DataFrame, identity: list[str]) -> DataFrame:
+        """`rows`, with only one of those that agree in `identity` wherever there are many."""
+        if not self.narrow:
+            return rows.dropDuplicates(identity)
+        others = null_safe_join(rows, F.broadcast(self.rows), identity, "left_anti")
+        return others.unionByName(self.rows)
+
+    def with_cuts(self, rows: DataFrame, keys: Sequence[str], place: str) -> DataFrame:
+        """`rows` with the sorted `_cuts` of their group, if it was sampled more than once."""
+        cuts = summarize(self.rows, keys, f"sort_array(collect_list({place})) AS _cuts")
+        cuts = cuts.where("size(_cuts) > 1")
+        if self.narrow:
+            return null_safe_join(rows, F.broadcast(cuts), keys, "left")
+        salting = {"spread_by": rows.columns, "at_most": self.population, "match_nulls": True}
+        return lookup_join(rows, cuts, keys, "left", **salting)
 
 
 @dataclass(frozen=True)
@@ -102,6 +132,7 @@ class Sequences:
     order: Sequence[str]
     chunked: bool = False
     few_chunks: bool = False
+    narrow: bool = False
     null_keys: bool = True
 
     @classmethod
@@ -132,8 +163,8 @@ class Sequences:
         """
         sequences = cls(rows, keys, order)
         if sample := _Sample.draw(rows, at_most):
-            others = null_safe_join(rows, F.broadcast(sample.rows), [*keys, *order], "left_anti")
-            sequences = cls._cut_at(others.unionByName(sample.rows), keys, order, sample)
+            thinned = sample.without_floods(rows, [*keys, *order])
+            sequences = cls._cut_at(thinned, keys, order, sample)
         place = f"struct({', '.join(order)})"
         window = cls._window([*keys, *sequences._chunk_columns], order)
         marked = sequences.frame.selectExpr("*", f"lag({place}) OVER ({window}) AS _last")
@@ -145,8 +176,7 @@ class Sequences:
     ) -> Sequences:
         """Cut the groups that occur more than once in the sample."""
         place = f"struct({', '.join(order)})"
-        cuts = summarize(sample.rows, keys, f"sort_array(collect_list({place})) AS _cuts")
-        marked = null_safe_join(rows, F.broadcast(cuts.where("size(_cuts) > 1")), keys, "left")
+        marked = sample.with_cuts(rows, keys, place)
 
         # A binary search for the number of cuts at or before the row; null in an uncut group.
         marked = marked.selectExpr("*", "IF(_cuts IS NULL, NULL, 0) AS _chunk")
@@ -154,7 +184,7 @@ class Sequences:
             passed = f"get(_cuts, _chunk + {2**power - 1}) <= {place}"
             marked = marked.withColumn("_chunk", F.expr(f"_chunk + IF({passed}, {2**power}, 0)"))
         marked = marked.selectExpr("* EXCEPT (_cuts)", "_cuts IS NOT NULL AS _is_cut")
-        return cls(marked, keys, order, chunked=True, few_chunks=True)
+        return cls(marked, keys, order, chunked=True, few_chunks=True, narrow=sample.narrow)
 
     @classmethod
     def in_chunks(
@@ -234,8 +264,7 @@ class Sequences:
                 for name, running in columns.items()
             ),
         )
-        # Sampled cuts are limited to MAX_SLICES, which bounds the number of their chunks.
-        return F.broadcast(across) if self.few_chunks else across
+        return F.broadcast(across) if self.narrow else across
 
     @staticmethod
     def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import AtomicType, BinaryType, BooleanType, NumericType, StringType
 
 from freshet.functions.numbers import hash_sampled
 from freshet.functions.text import quoted
@@ -26,6 +26,10 @@ SLICE_ROWS = 500_000
 # The hard limit on the number of hot keys or cut points, and so on what is broadcast about them.
 MAX_SLICES = 100_000
 
+# Rows with text in them are broadcast only if they are proven to take no more than this.
+BROADCAST_BYTES = 128 << 20
+
+_FIELD_BYTES = 16
 _SLICES_PER_CORE = 16
 _SAMPLES_PER_SLICE = 16
 _FIXED_WIDTH = (NumericType, BooleanType)
@@ -53,6 +57,21 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int | None:
     return max(min(even_share, SLICE_ROWS), 2 * total_rows // MAX_SLICES, 1)
 
 
+def fit_a_broadcast(rows: DataFrame, count: int) -> bool:
+    """Whether any `count` of the `rows` stay within BROADCAST_BYTES, judged by the widest one."""
+    lengths = []
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            lengths.append(f"octet_length({quoted(field.name)})")
+        elif not isinstance(field.dataType, AtomicType):
+            lengths.append(f"octet_length(to_json({quoted(field.name)}))")
+    widest = _FIELD_BYTES * len(rows.columns)
+    if lengths:
+        varying = " + ".join(f"coalesce({length}, 0L)" for length in lengths)
+        widest += rows.selectExpr(f"max({varying})").first()[0] or 0
+    return count * widest <= BROADCAST_BYTES
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

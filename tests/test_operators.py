@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from freshet.operators import offsets
+from freshet.operators import offsets, skew
 from freshet.operators.cleaning import clean_orders
 from freshet.operators.cooccurrence import frequent_pairs
 from freshet.operators.graphs import connected_components, page_rank
@@ -45,8 +45,10 @@ def skewed(spark):
     return frame(spark, rows, "key string, day int, serial int, value int, rare int")
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("cut", ["sampled", "with copies", "by expression"])
-def test_sequences_equal_plain_windows(skewed, cut):
+def test_sequences_equal_plain_windows(skewed, cut, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     keys, order = ["key"], ["day", "serial"]
     sequences = {
         "sampled": Sequences.of(skewed, keys, order, at_most=ROWS),
@@ -91,6 +93,16 @@ def test_a_hot_group_is_cut_into_small_chunks(skewed):
     assert max(chunk["count"] for chunk in chunks) < ROWS / 6
 
 
+@pytest.mark.parametrize("holder", ["{}", "binary({})", "array({})"])
+def test_one_wide_row_turns_the_broadcasts_into_shuffles(skewed, holder, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1 << 20)
+    for size, broadcast in ((10, True), (1 << 20, False)):
+        note = holder.format(f"repeat('x', IF(serial = 77, {size}, 1))")
+        rows = skewed.selectExpr("key", "serial", f"{note} AS note")
+        lines = Sequences.of_distinct(rows, ["key"], ["serial"], at_most=ROWS)
+        assert lines.chunked and lines.narrow == broadcast
+
+
 def test_a_flood_of_copies_never_reaches_the_shuffle(spark, skewed, monkeypatch):
     flood = spark.range(ROWS).selectExpr("'flooded'", "0", "-1", "0", "0")
     shuffled = []
