@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freshet.functions.time import whole_seconds
 from freshet.operators.changes import current_orders
 from freshet.operators.lookups import answer_all, answer_in_sql
-from freshet.plans.ingest import MESSAGE_WEEK, WHOLE_TOPIC
+from freshet.plans.ingest import MESSAGE_WEEK, WHOLE_TOPIC, order_destination
 from freshet.plans.tables import MERGED_ORDER_TABLE
 from freshet.plans.topics import change_sends
 from freshet.runtime import concurrently, small_frame, work_folder
@@ -19,10 +19,10 @@ from freshet.sinks.commits import Commit
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table
 from freshet.sources.replay import REPLAY_BATCH_CAP, Deliveries, batch_portions, stream_table
-from freshet.sources.tables import on_topics, read_changes, read_stored, read_table
+from freshet.sources.tables import on_topics, read_changes, read_stored, read_table, table_bytes
 from freshet.sources.topic_folder import Publisher, TopicFolder
 from freshet.streaming.freshness import FreshnessProbe
-from freshet.streaming.ingest import CLEAN_ORDERS, Destination, Feed, Ingest
+from freshet.streaming.ingest import CLEAN_ORDERS, Feed, Ingest
 from freshet.streaming.job import DEFAULT_TRIGGER_SECONDS, StreamJob
 
 _NUMBERED_ORDERS = Feed(ORDER, "order_id", "updated_time", "category", tiebreak=("msg_serial",))
@@ -63,7 +63,7 @@ def order_round_trip_check(
     changes = read_changes(spark, data_dir)
     topic = TopicFolder(spark, folder / "topics")
     publisher = Publisher(topic, ORDER_TOPIC)
-    destination = Destination(folder / "orders", folder / "checkpoint")
+    destination = order_destination(folder, spark, data_dir, "order_changes")
     ingest = Ingest.from_topics(spark, topic, WHOLE_TOPIC, _NUMBERED_ORDERS, destination)
     report = Table.ensure(spark, folder / "report", TableSpec(_ROUND_TRIP))
 
@@ -115,10 +115,11 @@ def order_table_sql(
     folder = work_folder(spark, work_dir)
     name = name or f"orders_{sha256(str(folder).encode()).hexdigest()[:12]}"
     changes = stream_table(spark, data_dir, "order_changes", folder / "feed", batch_cap=batch_cap)
+    destination = order_destination(folder, spark, data_dir, "order_changes")
     ingest = Ingest(
         changes.selectExpr(*ORDER_FIELDS, "change_id AS msg_serial"),
         replace(_NUMBERED_ORDERS, tiebreak=("msg_serial", "category")),
-        Destination(folder / "orders", folder / "checkpoint", name=name, properties=properties),
+        replace(destination, name=name, properties=properties),
     )
     stored = read_stored(spark, data_dir).selectExpr("*", "bigint(NULL) AS msg_serial")
     ingest.take(stored, Batch("initial load", 0))
@@ -140,7 +141,8 @@ def read_during_ingest(
     requests = read_table(spark, data_dir, "order_lookups")
     deliveries = Deliveries(changes, batch_portions(changes), folder / "feed")
     portions = deliveries.remaining() or [None]
-    writer = Table.ensure(spark, folder / "orders", MERGED_ORDER_TABLE)
+    size = table_bytes(spark, data_dir, "order_changes")
+    writer = Table.ensure(spark, folder / "orders", MERGED_ORDER_TABLE, expected_bytes=size)
     reader = Table(spark, writer.path)
     answers = Table.ensure(spark, folder / "answers", _ANSWERS)
 
@@ -182,7 +184,7 @@ def stream_freshness_report(
     folder = work_folder(spark, work_dir).unique_child("run")
     messages = read_table(spark, data_dir, "order_messages").where(on_topics(ORDER_TOPIC))
     weeks = Deliveries(messages, MESSAGE_WEEK, folder / "topic")
-    destination = Destination(folder / "orders", folder / "checkpoint")
+    destination = order_destination(folder, spark, data_dir)
     probe = FreshnessProbe(Table(spark, destination.table), weeks)
     topic = TopicFolder(spark, weeks.inbox)
     ingest = Ingest.from_topics(spark, topic, WHOLE_TOPIC, CLEAN_ORDERS, destination, probe.note)

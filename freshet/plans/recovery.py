@@ -12,7 +12,7 @@ from freshet.operators.codec import decode
 from freshet.operators.grouping import latest, summarize
 from freshet.operators.offsets import CONSUMER, PARTITION, last_commits
 from freshet.operators.payloads import dead_letters, recover
-from freshet.plans.ingest import WHOLE_TOPIC
+from freshet.plans.ingest import WHOLE_TOPIC, order_destination
 from freshet.plans.tables import initial_load
 from freshet.plans.topics import broker_at
 from freshet.runtime import cached, materialize, work_folder
@@ -41,10 +41,11 @@ from freshet.sources.tables import (
     read_stored,
     read_table,
     spread_for_parsing,
+    table_bytes,
     table_path,
 )
 from freshet.sources.topic_folder import TopicFolder, compared_to, to_offsets
-from freshet.streaming.ingest import RAW_ORDERS, Destination, Ingest
+from freshet.streaming.ingest import RAW_ORDERS, Ingest
 
 INGEST_GROUP = "order-ingest"
 RELAY_GROUP = "order-legacy"
@@ -103,7 +104,7 @@ def order_stream_restart(
     folder = work_folder(spark, work_dir)
     files = split_table(spark, data_dir, "order_messages", folder / "topic", batch_cap=batch_cap)
     topic = TopicFolder(spark, files.path, files.files_per_batch)
-    destination = Destination(folder / "orders", folder / "checkpoint")
+    destination = order_destination(folder, spark, data_dir)
     settings = (spark, topic, WHOLE_TOPIC, _COUNTED_ORDERS, destination)
     ingest, crashes = Ingest.from_topics(*settings), []
 
@@ -173,7 +174,8 @@ def order_replay_merge(
     committed to the table `offsets` only after the orders are.
     """
     folder = work_folder(spark, work_dir)
-    table = Table.ensure(spark, folder / "orders", _REPLAYED_ORDERS)
+    size = table_bytes(spark, data_dir, "stored_orders")
+    table = Table.ensure(spark, folder / "orders", _REPLAYED_ORDERS, expected_bytes=size)
     positions = Table.ensure(spark, folder / "offsets", _CONSUMER_OFFSETS)
     unread = _unread_messages(spark, data_dir, group, kafka)
     stored_topic = table_path(data_dir, "order_messages")
@@ -248,7 +250,8 @@ def order_file_backfill(
 ) -> DataFrame:
     """Restore missing and stale orders from exported files; what is unfit goes to `quarantine`."""
     folder = work_folder(spark, work_dir)
-    table = Table.ensure(spark, folder / "orders", _BACKFILLED_ORDERS)
+    size = table_bytes(spark, data_dir, "stored_orders")
+    table = Table.ensure(spark, folder / "orders", _BACKFILLED_ORDERS, expected_bytes=size)
     files = split_files(read_order_files(spark, data_dir))
     with cached(files):
         loaded = load_files(files, ORDER)

@@ -19,7 +19,7 @@ from freshet.schemas import LONG, ORDER, ORDER_FIELDS, TEXT, record
 from freshet.sinks import layout, maintenance
 from freshet.sinks.spec import Batch, TableSpec
 from freshet.sinks.table import Table, Write, apply_writes, save
-from freshet.sources.tables import read_changes, read_stored, read_table
+from freshet.sources.tables import read_changes, read_stored, read_table, table_bytes
 
 ORDER_TABLE = TableSpec(ORDER, partition_by="category")
 
@@ -118,7 +118,8 @@ def keyed_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
     """Merge each batch into the stored orders by key; changes without one go to `quarantine`."""
     folder = work_folder(spark, work_dir)
     changes = read_changes(spark, data_dir)
-    table = Table.ensure(spark, folder / "orders", MERGED_ORDER_TABLE)
+    size = table_bytes(spark, data_dir, "stored_orders", _FEED)
+    table = Table.ensure(spark, folder / "orders", MERGED_ORDER_TABLE, expected_bytes=size)
     keyless = changes.where("order_id IS NULL").selectExpr("*", "'no_order_id' AS reject_reason")
     quarantine = Table.ensure(spark, folder / "quarantine", TableSpec(keyless.schema))
     apply_writes(
@@ -224,7 +225,8 @@ def table_version_diff(
 
 
 def _upserted_on_triggers(spark: SparkSession, data_dir: str, folder: SharedPath) -> Table:
-    table = Table.ensure(spark, folder / "orders", MERGED_ORDER_TABLE)
+    size = table_bytes(spark, data_dir, _FEED)
+    table = Table.ensure(spark, folder / "orders", MERGED_ORDER_TABLE, expected_bytes=size)
     changes = read_changes(spark, data_dir)
     triggers = read_table(spark, data_dir, "batch_triggers")
     schedule = sorted(triggers.selectExpr("unix_micros(trigger_time)", "batch_id").collect())

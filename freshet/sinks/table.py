@@ -28,6 +28,10 @@ from freshet.sinks.spec import Batch, TableSpec
 BUCKETS_SETTING = "spark.freshet.keyBuckets"
 DEFAULT_BUCKETS = 2
 
+# Without that setting, a table whose size is known beforehand gets a bucket for this many bytes.
+BUCKET_BYTES = 1 << 30
+MAX_SIZED_BUCKETS = 2048
+
 # The names of cells are collected, so a batch that touches more than this many is refused.
 MAX_CELLS = 500_000
 
@@ -56,6 +60,12 @@ class Staged(NamedTuple):
     replaces: Collection[str] = ()
 
 
+def key_buckets(spark: SparkSession, expected_bytes: int | None) -> int:
+    """The buckets for a new table. Too few make one key rewrite much, too many make tiny files."""
+    sized = DEFAULT_BUCKETS if expected_bytes is None else expected_bytes // BUCKET_BYTES + 1
+    return int(spark.conf.get(BUCKETS_SETTING, None) or min(sized, MAX_SIZED_BUCKETS))
+
+
 def apply_writes(writes: Iterable[Write]) -> None:
     """Commit the writes in order, doing side by side the work that needs no earlier commit.
 
@@ -86,15 +96,21 @@ class Table:
 
     @classmethod
     def ensure(
-        cls, spark: SparkSession, path: str | SharedPath, spec: TableSpec, widen: bool = False
+        cls,
+        spark: SparkSession,
+        path: str | SharedPath,
+        spec: TableSpec,
+        widen: bool = False,
+        expected_bytes: int | None = None,
     ) -> Table:
         """Create the table if it is absent. An existing one keeps its columns and rows.
 
-        It is refused if it lacks columns of `spec`, unless `widen` allows adding them.
+        It is refused if it lacks columns of `spec`, unless `widen` allows adding them. The
+        `expected_bytes` of a new table size its buckets, unless the spec or the session does.
         """
         table = cls(spark, path)
         if last_number(table.path) < 0:
-            buckets = spec.buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            buckets = spec.buckets or key_buckets(spark, expected_bytes)
             first = Commit(0, datetime.now(timezone.utc), "create", replace(spec, buckets=buckets))
             first.publish(table.path, table.path.unique_child("staged"))
             return table

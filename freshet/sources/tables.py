@@ -22,6 +22,11 @@ def read_table(
     return spark.read.schema(schema or TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def table_bytes(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """The size of the files of these tables together."""
+    return sum(SharedPath(spark, table_path(data_dir, name)).usage()[1] for name in names)
+
+
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_changes")
 

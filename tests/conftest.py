@@ -6,12 +6,16 @@ import pytest
 from freshet.operators.skew import SMALL_INPUT_SETTING
 from freshet.paths import SharedPath
 from freshet.runtime import build_session, scoped_settings
+from freshet.sinks.table import BUCKETS_SETTING
 from tests import feeds
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session in a zone with daylight saving, which no result may depend on.
+
+    Tables get several key buckets, however small they are.
+    """
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -22,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            BUCKETS_SETTING: "2",
         }
     )
     session.sparkContext.setLogLevel("OFF")

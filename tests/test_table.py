@@ -6,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from freshet.runtime import scoped_settings
 from freshet.schemas import INT, LONG, TEXT, record
 from freshet.sinks import maintenance
 from freshet.sinks.commits import ConcurrentWriteError
 from freshet.sinks.naming import TableName
 from freshet.sinks.spec import Batch, TableSpec
-from freshet.sinks.table import Table, Write, apply_writes, save
+from freshet.sinks.table import BUCKET_BYTES, BUCKETS_SETTING, Table, Write, apply_writes, save
 from tests.feeds import at, frame
 
 SCHEMA = record(key=TEXT, shelf=TEXT, version=INT)
@@ -84,6 +85,18 @@ def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, folder, rows):
         assert table.lookup(rows(change)).collect() == [change] and table.read().count() == 300
 
 
+def test_buckets_follow_the_expected_size_unless_they_are_chosen(spark, folder):
+    def buckets(name, size, chosen=None):
+        spec = replace(SPEC, buckets=chosen)
+        return Table.ensure(spark, folder / name, spec, expected_bytes=size).spec.buckets
+
+    with scoped_settings(spark, {BUCKETS_SETTING: ""}):
+        assert buckets("small", 0) == 1 and buckets("unknown", None) == 2
+        assert buckets("large", 99 * BUCKET_BYTES) == buckets("large", 0) == 100
+    with scoped_settings(spark, {BUCKETS_SETTING: "5"}):
+        assert buckets("by_session", 99 * BUCKET_BYTES) == 5 and buckets("by_spec", 0, 7) == 7
+
+
 def test_a_name_shows_exactly_the_current_rows(spark, folder, table, rows):
     table.upsert(rows(("a", "x", 1), ("b", "", 1)))
     name = TableName(table, "named_shelves", ["key", "shelf"], {"team": "it's"})
