@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from freshet.functions.text import literal, quoted
 from freshet.operators.grouping import summarize
 from freshet.runtime import small_frame
-from freshet.schemas import TEXT, record
+from freshet.schemas import LONG, TEXT, record
 
 # A split-block Bloom filter (Putze, Sanders and Singler, 2007). Sixteen keys share four 64-bit
 # words and set two bits in each: two bytes per key, and about 2 false positives in 1000.
@@ -77,18 +77,21 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float) -> DataF
 
     A first pass with a fixed number of counters (Misra and Gries, 1982) finds at most 2/share
     candidates per field, and a second counts only those. The other values are never shuffled.
+    Candidates travel as hashes, so their size is fixed however long the values are.
     """
-    found = rows.stat.freqItems(list(fields), share / 2).first()
+    hashed = rows.selectExpr(*(f"xxhash64({name}) AS {name}" for name in map(quoted, fields)))
+    found = hashed.stat.freqItems(list(fields), share / 2).first()
     candidates = small_frame(
         rows.sparkSession,
-        [(field, value) for field, values in zip(fields, found) for value in values],
-        record(field_name=TEXT, key_value=TEXT),
+        [(field, key_hash) for field, hashes in zip(fields, found) for key_hash in hashes],
+        record(field_name=TEXT, key_hash=LONG),
     )
     cells = ", ".join(f"{literal(field)}, {quoted(field)}" for field in fields)
     values = rows.selectExpr(f"stack({len(fields)}, {cells}) AS (field_name, key_value)")
+    values = values.dropna().withColumn("key_hash", F.xxhash64("key_value"))
     counts = summarize(
         values.join(F.broadcast(candidates), candidates.columns, "left_semi"),
-        candidates.columns,
+        ["field_name", "key_value"],
         "count(*) AS estimated_rows",
     )
     return counts.where(f"estimated_rows / {max(rows.count(), 1)} >= {share}D")
