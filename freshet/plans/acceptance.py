@@ -178,8 +178,9 @@ def stream_freshness_report(
 ) -> DataFrame:
     """Time the triggered ingest against a live feed, and check how soon orders are readable.
 
-    The order topic arrives week by week, `feed_rate` messages a second, while the ingest runs. The
-    result has a row per micro-batch; its times are measured, and differ from run to run.
+    The order topic arrives week by week, `feed_rate` messages a second, while the ingest runs;
+    trigger intervals in which nothing would happen are skipped. The result has a row per
+    micro-batch; its times are measured, and differ from run to run.
     """
     folder = work_folder(spark, work_dir).unique_child("run")
     messages = read_table(spark, data_dir, "order_messages").where(on_topics(ORDER_TOPIC))

@@ -54,12 +54,17 @@ class FreshnessProbe:
 
         Per micro-batch: `messages`, `orders` written and `orders_readable`, the longest wait from
         arrival to the confirming read, and the batch's duration and throughput.
+
+        Once all that was offered is confirmed, the triggers that would find nothing aren't waited
+        for. The feed skips whole intervals, so each delivery meets the trigger as it would have.
         """
         waiting, arrivals = deque(self._deliveries.remaining()), iter(self._deliveries)
         due = time.monotonic()
 
         def offer_what_is_due() -> None:
             nonlocal due
+            if not self._offered_at and (pause := due - time.monotonic()) > 0:
+                due -= pause - pause % trigger_seconds if trigger_seconds else pause
             while waiting and due <= time.monotonic():
                 self._offered_at[waiting[0]] = time.monotonic()
                 next(arrivals)

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -33,7 +34,7 @@ from freshet.plans.shared_sql import (
 )
 from freshet.schemas import ORDER_FIELDS
 from tests.compare import assert_matches_sql, assert_same_rows, fetch, query
-from tests.feeds import on_the_wire
+from tests.feeds import at, message, on_the_wire, write_tables
 
 
 def grouped(rows, key):
@@ -151,6 +152,18 @@ def test_freshness_report_accounts_for_every_message_within_the_real_deadline(sp
         assert row["messages_per_second"] == pytest.approx(row["messages"] / row["batch_seconds"])
 
 
+def test_freshness_report_does_not_wait_for_triggers_that_find_nothing(spark, tmp_path):
+    days = ["2025-06-02", "2025-06-09"]
+    sent = [message(n, {"order_id": day}, msg_time=at(day)) for n, day in enumerate(days)]
+    data_dir, pause_seconds = write_tables(tmp_path, order_messages=sent), 300
+    started = time.monotonic()
+    report = acceptance.stream_freshness_report(
+        spark, data_dir, trigger_seconds=1, feed_rate=1 / pause_seconds
+    )
+    assert time.monotonic() - started < pause_seconds
+    assert sorted(row[:4] for row in report.collect()) == [(0, 1, 1, 1), (1, 1, 1, 1)]
+
+
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     exact = query(
         data_dir,
