@@ -1,5 +1,6 @@
 """Upkeep of a `Table`: compaction, repair, auditing and comparing versions."""
 
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ def cell_files(table: Table, version: Commit) -> DataFrame:
     """Per `cell` of a version, the number of its `files` and their `size` in bytes."""
     if not version.cells:
         return small_frame(table.spark, [], record(cell=TEXT, files=LONG, size=LONG))
-    files = table.read(version).selectExpr("_metadata.file_path", "_metadata.file_size").distinct()
+    stored = table.read(replace(version, unmerged=False))
+    files = stored.selectExpr("_metadata.file_path", "_metadata.file_size").distinct()
     cell = "regexp_extract(file_path, '([^/]+/[^/]+)/[^/]+$') AS cell"
     return summarize(files, [cell], "count(*) AS files", "sum(file_size) AS size")
 
@@ -39,7 +41,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Commit:
     Merged files can come out smaller than planned, so this goes on until nothing is left to gain.
     The new files replace the old ones only after both were counted.
     """
-    version = table.refresh()
+    version = table.merged()
     while plan := _files_wanted(table, version, target_bytes):
         old = table.read(version, plan)
         staged = table.write_cells(_deal_to_files(table, old, plan), plan, balanced=True)
@@ -98,7 +100,7 @@ def surplus_rows(rows: DataFrame, key: str, partition: str, version: str) -> Dat
 
 def repair(table: Table, quarantine: Table, key: str, version: str) -> None:
     """Move keyless rows, and copies of a key in other partitions, from `table` to `quarantine`."""
-    start = table.refresh()
+    start = table.merged()
     partition = start.spec.partition_by
     surplus = surplus_rows(table.read(start), key, partition, version)
     attempt = Batch(f"repair of {table.path}", start.number)

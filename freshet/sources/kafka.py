@@ -6,9 +6,11 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.functions.time import EPOCH
 from freshet.paths import SharedPath
+from freshet.sinks.spec import PART_COLUMN
 from freshet.sources.subscription import Offsets, Subscription
 
 SERIAL_HEADER = "serial"
@@ -42,6 +44,12 @@ class KafkaBroker:
         """The connector has kept the cap already, and gives each position once."""
         yield arrived
 
+    def admit_runs(
+        self, arrived: DataFrame, subscription: Subscription, length: int
+    ) -> Iterator[tuple[DataFrame, range]]:
+        """A trigger finds one batch, which is a run of its own."""
+        yield arrived.withColumn(PART_COLUMN, F.lit(0)), range(1)
+
     def read_topic(self, topic: str) -> DataFrame:
         """All messages that a topic holds."""
         return self._load(self.spark.read, {"subscribe": topic, "startingOffsets": "earliest"})

@@ -11,7 +11,7 @@ from freshet.schemas import INT, LONG, TEXT, record
 from freshet.sinks import maintenance
 from freshet.sinks.commits import ConcurrentWriteError
 from freshet.sinks.naming import TableName
-from freshet.sinks.spec import Batch, TableSpec
+from freshet.sinks.spec import PART_COLUMN, Batch, TableSpec
 from freshet.sinks.table import BUCKET_BYTES, BUCKETS_SETTING, Table, Write, apply_writes, save
 from tests.feeds import at, frame
 
@@ -142,6 +142,44 @@ def test_upserts_give_the_latest_rows_however_they_are_cut(spark, tmp_path_facto
     assert contents(table) == sorted({row[0]: row for row in ordered}.values())
 
 
+_RUN = [
+    [("a", "x", 2), ("a", "x", 1), ("b", "y", 4), (None, "x", 1)],
+    [(None, "y", 1)],
+    [("a", None, 3), ("c", "", None)],
+    [("a", "x", 2), ("b", "z", 6)],
+    [],
+]
+
+
+@pytest.fixture
+def run(spark):
+    values = [(*row, part) for part, batch in enumerate(_RUN) for row in batch]
+    batches = [Batch("feed", 0, part=part) for part in range(len(_RUN))]
+    return frame(spark, values, record(SCHEMA, **{PART_COLUMN: INT})), batches
+
+
+def test_a_run_of_upserts_makes_the_versions_that_single_ones_do(spark, folder, table, rows, run):
+    together = Table.ensure(spark, folder / "together", replace(SPEC, buckets=2))
+    for each in (table, together):
+        each.upsert(rows(("a", "y", 1), ("b", "x", 5), ("d", "z", 1)))
+    with together.upserting(*run) as upsert:
+        for batch in run[1]:
+            upsert(batch)
+            table.upsert(rows(*_RUN[batch.part]), batch)
+            assert contents(Table(spark, together.path)) == contents(table)
+            assert together.refresh().number == table.refresh().number
+    assert not together.refresh().unmerged
+
+
+def test_a_run_of_upserts_that_broke_off_revives_no_superseded_row(table, rows, run):
+    with table.upserting(*run) as upsert:
+        for batch in run[1][:3]:
+            upsert(batch)
+    assert table.read(cells=table.cells_of(rows(("a", "x", 2)))).isEmpty()
+    table.overwrite_partitions(rows(("e", None, 1)))
+    assert contents(table) == [("b", "y", 4), ("c", "", None), ("e", None, 1)]
+
+
 @pytest.mark.parametrize("mode", ["append", "overwrite_partitions", "upsert"])
 def test_empty_and_repeated_batches_make_no_version(table, rows, mode):
     write = getattr(table, mode)
