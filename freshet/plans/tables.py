@@ -258,8 +258,9 @@ def table_compaction(
     )
     before = maintenance.cell_files(table, table.refresh())
     after = maintenance.cell_files(table, maintenance.compact(table, target_bytes))
+    # Unless they are spread first, one task holds the distinct ids of a whole compacted file.
     contents = summarize(
-        table.read(),
+        table.read().repartition("change_id"),
         ["category"],
         "count(*) AS row_count",
         "count(DISTINCT change_id) AS changes",

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from freshet.runtime import scoped_settings
 from freshet.schemas import INT, LONG, TEXT, record
@@ -268,6 +269,25 @@ def test_compaction_aims_at_the_target_and_then_rests(spark, table, rows):
     assert maintenance.compact(table, target) == compacted
 
 
+def test_compacting_a_table_without_keys_sorts_nothing(spark, folder, rows, monkeypatch, capsys):
+    table = Table.ensure(spark, folder, TableSpec(SCHEMA, "shelf"))
+    for version in range(2):
+        table.append(rows(("a", "x", version), ("b", None, version)))
+    before, parquet, open_files = contents(table), DataFrameWriter.parquet, []
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        open_files.append(int(spark.conf.get(setting)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    maintenance.compact(table)
+    assert "Sort" not in capsys.readouterr().out
+    assert open_files == [2] and spark.conf.get(setting) == "0"
+    assert contents(table) == before and len(table.read().inputFiles()) == 2
+
+
 def test_repair_quarantines_surplus_rows_once(spark, folder, table, rows):
     table.append(rows(("a", "x", 1), ("a", None, 2), (" ", "x", 1), ("b", "y", 1)))
     untouched = files_on(table, "y")
