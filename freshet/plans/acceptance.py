@@ -57,7 +57,8 @@ def order_round_trip_check(
 ) -> DataFrame:
     """Publish and ingest each batch, and check presence, status, name and sequence after it.
 
-    Every run starts from a topic, table and checkpoint of its own.
+    Every run starts from a topic, table and checkpoint of its own. A check opens the version that
+    its batch left before the next one is published, and reads it while that one is ingested.
     """
     folder = work_folder(spark, work_dir).unique_child("run")
     changes = read_changes(spark, data_dir)
@@ -67,33 +68,41 @@ def order_round_trip_check(
     ingest = Ingest.from_topics(spark, topic, WHOLE_TOPIC, _NUMBERED_ORDERS, destination)
     report = Table.ensure(spark, folder / "report", TableSpec(_ROUND_TRIP))
 
+    def check(batch_id: int, table: Table, version: Commit) -> None:
+        figures = _compare_with_sent(table, version, changes.where(f"batch_id = {batch_id}"))
+        report.append(small_frame(spark, [(batch_id, *figures)], _ROUND_TRIP))
+
     def publish_then_check() -> Iterator[int]:
+        unchecked = None
         for batch_id in publisher.send_each(change_sends(changes)):
+            if unchecked:
+                check(*unchecked)
             yield batch_id
-            sent = changes.where(f"batch_id = {batch_id}")
-            figures = _compare_with_sent(Table(spark, destination.table), sent)
-            report.append(small_frame(spark, [(batch_id, *figures)], _ROUND_TRIP))
+            table = Table(spark, destination.table)
+            unchecked = batch_id, table, table.refresh()
+        if unchecked:
+            check(*unchecked)
 
     ingest.job.drain_each(publish_then_check())
     return report.read().where("orders_sent > 0")
 
 
-def _compare_with_sent(table: Table, changes: DataFrame) -> tuple:
-    """Look up the orders of one batch in the table, and name the table's two newest."""
+def _compare_with_sent(table: Table, version: Commit, changes: DataFrame) -> tuple:
+    """Look up the orders of one batch in a version of the table, and name its two newest."""
     on_the_wire = changes.selectExpr(
         "* EXCEPT (updated_time)", f"{whole_seconds('updated_time')} AS updated_time"
     )
     sent = current_orders(on_the_wire).selectExpr(
         "order_id", "order_status AS sent_status", "product_name AS sent_name"
     )
-    found = table.lookup(changes).selectExpr("*", "true AS found")
+    found = table.read_buckets(changes, version).selectExpr("*", "true AS found")
     matches = sent.join(found, "order_id", "left").selectExpr(
         "count(DISTINCT order_id)",
         "count(found)",
         "count_if(found AND order_status <=> sent_status)",
         "count_if(found AND product_name <=> sent_name)",
     )
-    recent = table.read().orderBy(F.desc_nulls_last("updated_time"), "order_id").limit(2)
+    recent = table.read(version).orderBy(F.desc_nulls_last("updated_time"), "order_id").limit(2)
     questions = [matches, recent.select("order_id")]
     [counts], newest = concurrently(table.spark, lambda rows: rows.collect(), questions)
     return *counts, *[*(row.order_id for row in newest), None, None][:2]
