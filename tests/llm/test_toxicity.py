@@ -57,6 +57,16 @@ def test_unseen_texts_are_told_apart_without_any_confirmed_harmless_one(spark, m
     assert [row.text for row in kept.collect()] == harmless
 
 
+@pytest.mark.parametrize("text, is_slur", [("zorp blat", False), ("blat", True)])
+def test_a_rare_word_is_a_slur_unless_a_common_one_explains_all_texts(spark, text, is_slur):
+    confirmed = ["zorp"] * 18 + [text] * 4
+    docs = documents(spark, confirmed + ["zorp"] * 7 + ["blat"] + ["words"] * 270)
+    model = fit_toxicity(docs, ids(spark, range(len(confirmed))), prior=0.1)
+    common, rare, empty = scores(documents(spark, ["zorp", "blat", ""]), model)
+    assert common > 0.7
+    assert (rare > 0.7) if is_slur else (rare == empty < 0.3)
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     assert drop_toxic(docs, model, 0.3).collect() == docs.collect()
